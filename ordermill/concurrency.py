@@ -1,5 +1,6 @@
 """Submit independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -10,15 +11,20 @@ from pyspark.sql import SparkSession
 MAX_THREADS = 8
 
 
-def concurrently[R](spark: SparkSession, steps: Iterable[Callable[[], R]]) -> list[R]:
-    """Run the steps in threads and return their results in order.
+def concurrently[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run the step on each item in a thread of its own, and return the results in order.
 
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
     If a step fails, its error is raised once all the others have ended.
     """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
+            for item in items
         ]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Like ``concurrently``, for steps that differ from each other."""
+    return concurrently(spark, operator.call, steps)

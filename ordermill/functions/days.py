@@ -1,5 +1,7 @@
 """Calendar days, holidays and lateness. The time of day never matters in a report."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ SHIPMENT_DAY = "cast(shipment_date as date) as shipment_day"
 DELIVERY_DAY = "cast(delivery_date as date) as delivery_day"
 
 # The dispatch day of a parcel that is still on its way, else null. Only such parcels can be late.
-IN_TRANSIT_SINCE = "if(delivery_date is null, cast(shipment_date as date), null) as in_transit_since"
+IN_TRANSIT_SINCE = "if(delivery_date is null, date(shipment_date), null) as in_transit_since"
 
 
 def is_public_holiday() -> Column:
@@ -30,5 +32,6 @@ def iso_weekday(day: str) -> Column:
     return F.expr(f"weekday({day}) + 1")
 
 
-def month_label(day: str) -> Column:
-    return F.date_format(day, "yyyy-MM")
+def is_before(timestamp: str, day: date) -> Column:
+    """Whether a timestamp lies before a day. Unlike a test of its date, this reaches the scan."""
+    return F.expr(f"{timestamp} < timestamp_ntz'{day.isoformat()}'")

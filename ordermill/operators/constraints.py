@@ -2,20 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.schemas import TEXT, Limit, TableSpec
+from ordermill.schemas import INT, INT_RANGE, TEXT, Limit, TableSpec
 
 
 class ConstraintError(ValueError):
     """Rows break the rules of the table that they were meant for."""
 
 
-def _measure(rows: DataFrame, column: str) -> str:
-    return f"length({column})" if rows.schema[column].dataType == TEXT else column
-
-
 def _row_per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
     """Evaluate every column's named aggregates in one pass, and give each column a row."""
     structs = ", ".join(f"struct('{name}' as column_name, {sql})" for name, sql in figures.items())
@@ -31,21 +27,22 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def limit_violations(rows: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
     """For each column: the values ``checked``, the ``violations``, and the extreme measures."""
 
-    def figures(measure: str, limit: Limit) -> str:
+    def figures(column: str, limit: Limit) -> str:
+        measure = f"length({column})" if rows.schema[column].dataType == TEXT else column
         return f"""count({measure}) as checked,
                    count_if({measure} not between {limit.low} and {limit.high}) as violations,
                    bigint(min({measure})) as min_measure, bigint(max({measure})) as max_measure"""
 
-    return _row_per_column(rows, {c: figures(_measure(rows, c), limits[c]) for c in limits})
+    return _row_per_column(rows, {column: figures(column, limits[column]) for column in limits})
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """For each ``key_value`` in several rows: its ``row_count`` and its distinct ``variants``."""
     return (
         rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
+        .agg(F.expr("count(*) as _copies"))
+        .groupBy(F.expr(f"{key} as key_value"))
+        .agg(F.expr("sum(_copies) as row_count"), F.expr("count(*) as variants"))
         .where("row_count > 1")
     )
 
@@ -57,20 +54,24 @@ def require_unique(rows: DataFrame, key: str) -> None:
 
 
 def missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """Compare two one-column frames: each ``missing_value`` that only children have, with a count."""
-    counted = children.toDF("value").dropna().groupBy("value").agg(F.count("*").alias("row_count"))
+    """Of two one-column frames, each ``missing_value`` that only children have, with a count."""
+    counted = children.toDF("value").dropna().groupBy("value").agg(F.expr("count(*) as row_count"))
     orphans = counted.join(parents.toDF("value").distinct(), "value", "left_anti")
     return orphans.selectExpr("string(value) as missing_value", "row_count")
 
 
-def broken_rules(rows: DataFrame, spec: TableSpec) -> Column:
-    """The rules of ``spec`` that a row breaks, in words; the empty string if there are none."""
-    checks = [f"if({column} is null, '{column} is null', null)" for column in spec.required]
-    for column, limit in spec.limits.items():
-        measure, bounds = _measure(rows, column), f"between {limit.low} and {limit.high}"
-        checks.append(f"if({measure} not {bounds}, '{measure} is not {bounds}', null)")
-    problems = [F.expr(check) for check in checks]
-    if spec.key:
-        repeats = F.count("*").over(Window.partitionBy(*spec.key)) > 1
-        problems.append(F.when(repeats, f"{', '.join(spec.key)} is not unique"))
-    return F.concat_ws("; ", *problems)
+def broken_rules(row: Mapping, spec: TableSpec) -> list[str]:
+    """The not-null and length rules that a report row breaks, in words.
+
+    A count that its column's type can't hold is an error, since no such row can exist at all.
+    """
+    for column in spec.schema:
+        value = row[column.name]
+        if column.dataType == INT and value is not None and value not in INT_RANGE:
+            raise ConstraintError(f"{spec.name}.{column.name}: {value} doesn't fit 32 bits")
+    nulls = [f"{column} is null" for column in spec.required if row[column] is None]
+    return nulls + [
+        f"{column} has over {limit.high} characters"
+        for column, limit in spec.limits.items()
+        if len(row[column] or "") not in limit
+    ]

@@ -4,8 +4,9 @@ Hot keys are found in a sample, which only decides how the work is spread. The r
 a plain join whichever keys the sample happens to find.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 1_000
 
+# More pieces than partitions, because hashing doesn't deal the pieces out evenly.
+PIECES_PER_PARTITION = 8
+
 # For rows of a few ids, numbers or file names, which keeps a broadcast below about 500 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -23,18 +27,21 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join key, each listed under the side that has more of it."""
+    """The most frequent values of a join key, each with the number of pieces to cut its rows into.
+
+    A value is listed under the side that has more of it.
+    """
 
-    left: tuple[int, ...] = ()
-    right: tuple[int, ...] = ()
+    left: Mapping[int, int] = field(default_factory=dict)
+    right: Mapping[int, int] = field(default_factory=dict)
 
     @property
-    def all(self) -> tuple[int, ...]:
-        return self.left + self.right
+    def all(self) -> list[int]:
+        return [*self.left, *self.right]
 
 
 def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Scan the integer column ``key`` for values with thousands of rows, shuffling only a sample."""
+    """Scan the integer column ``key`` for values with thousands of rows. Only a sample shuffles."""
     keys = left.selectExpr(key, "1 as side")
     if right is not None:
         keys = keys.union(right.selectExpr(key, "-1 as side"))
@@ -42,48 +49,55 @@ def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) ->
         keys.where(f"{key} is not null")
         .sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
-        .agg(F.expr("count(*) as sampled"), F.expr("sum(side) >= 0 as on_left"))
-        .where(f"sampled >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
-        .orderBy(F.desc("sampled"))
+        .agg(
+            F.expr(f"count(*) div {round(HOT_KEY_ROWS * SAMPLE_FRACTION)} as pieces"),
+            F.expr("sum(side) >= 0 as on_left"),
+        )
+        .where("pieces > 0")
+        .orderBy(F.desc("pieces"))
         .take(MAX_HOT_KEYS)
     )
+    most = PIECES_PER_PARTITION * shuffle_partitions(left)
     return HotKeys(
-        left=tuple(row[key] for row in found if row.on_left),
-        right=tuple(row[key] for row in found if not row.on_left),
+        left={row[key]: min(row.pieces, most) for row in found if row.on_left},
+        right={row[key]: min(row.pieces, most) for row in found if not row.on_left},
     )
 
 
 def is_among(key: str, values: Collection[int]) -> Column:
-    """Like ``isin`` for integers, but false for null and built in one call however many there are."""
+    """Like ``isin`` for integers, but false for null, and built with one call to the JVM."""
     listed = ", ".join(f"{value:d}L" for value in values)
-    return F.expr(f"coalesce({key} in ({listed}), false)" if values else "false")
+    return F.expr(f"{key} is not null and {key} in ({listed})" if values else "false")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted(rows: DataFrame, key: str, spread: Collection[int], copied: Collection[int]) -> DataFrame:
-    """Spread the rows of some keys over all salts, and copy those of others to every salt."""
-    salts = shuffle_partitions(rows)
+def _salted(
+    rows: DataFrame, key: str, spread: Mapping[int, int], copied: Mapping[int, int]
+) -> DataFrame:
+    """Deal the rows of some keys out to their pieces, and copy those of others to every piece."""
+    listed = ", ".join(f"{value:d}L, {count:d}" for value, count in {**spread, **copied}.items())
+    pieces = f"map({listed})[{key}]"
     # Unlike a random salt, this one is the same when a lost task is run again. The partition
     # number separates exact copies of a row.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    chosen = (
-        F.when(is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.expr(pieces))
+    salts = (
+        F.when(is_among(key, copied), F.expr(f"sequence(0, {pieces} - 1)"))
         .when(is_among(key, spread), F.array(own_salt))
-        .otherwise(F.array(F.lit(0)))
+        .otherwise(F.expr("array(0)"))
     )
-    return rows.withColumn("_salts", chosen).withColumn(_SALT, F.explode("_salts")).drop("_salts")
+    return rows.withColumn("_salts", salts).selectExpr(*rows.columns, f"explode(_salts) as {_SALT}")
 
 
 def skew_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An ``inner``, ``left`` or ``full`` join on an integer key, with the hot keys salted.
+    """An inner or outer join on an integer key, with the hot keys salted.
 
-    Pass ``hot`` where sampling the two sides would mean computing them twice. A key listed for a
-    side whose rows may be missing from the result must occur on that side.
+    Pass ``hot`` where sampling the two sides would mean computing them twice. In an outer join, a
+    key must then occur on the side that it is listed for.
     """
     hot = find_hot_keys(key, left, right) if hot is None else hot
     if not hot.all:
@@ -97,28 +111,34 @@ def skew_join(
     return left.join(right, [key, _SALT], how).where(~spare_copy).drop(_SALT, "_left", "_right")
 
 
-def _collapsed(rows: DataFrame, key: str, hot: HotKeys, weight: str) -> DataFrame:
-    """Reduce equal rows of the hot keys to one row with a count. If the list is full, of all keys."""
+def with_hot_copies_counted(rows: DataFrame, key: str, hot: HotKeys, weight: str) -> DataFrame:
+    """Reduce equal rows of the hot keys to one row with a count; all other rows count 1.
+
+    If the list of hot keys is full, there may be more of them, so all keys are treated as hot.
+    """
 
     def counted(some: DataFrame) -> DataFrame:
-        return some.groupBy(rows.columns).agg(F.count("*").alias(weight))
+        return some.groupBy(rows.columns).agg(F.expr(f"count(*) as {weight}"))
 
+    if not hot.all:
+        return rows.withColumn(weight, F.expr("1L"))
     if len(hot.all) >= MAX_HOT_KEYS:
         return counted(rows)
     is_hot = is_among(key, hot.all)
-    return rows.where(~is_hot).withColumn(weight, F.lit(1)).union(counted(rows.where(is_hot)))
+    return rows.where(~is_hot).withColumn(weight, F.expr("1L")).union(counted(rows.where(is_hot)))
 
 
-def weighted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def weighted_join(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """An inner join to aggregate over: each row stands for ``weight`` equal pairs.
 
     A key that repeats on both sides has quadratically many pairs. They are counted rather than
     produced, so give each side only the columns that the aggregate needs.
     """
-    hot = find_hot_keys(key, left, right)
-    if not hot.all:
-        return left.join(right, key).withColumn(WEIGHT, F.expr("1L"))
-    left, right = _collapsed(left, key, hot, "_lefts"), _collapsed(right, key, hot, "_rights")
+    hot = find_hot_keys(key, left, right) if hot is None else hot
+    left = with_hot_copies_counted(left, key, hot, "_lefts")
+    right = with_hot_copies_counted(right, key, hot, "_rights")
     pairs = skew_join(left, right, key, hot=hot)
     return pairs.withColumn(WEIGHT, F.expr("_lefts * _rights")).drop("_lefts", "_rights")
 
@@ -132,21 +152,28 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, row_count: int | None = None
+) -> DataFrame:
+    """Left-join narrow rows with one row per key: broadcast if they are few enough, else salted."""
+    row_count = lookup.count() if row_count is None else row_count
+    if row_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return skew_join(rows, lookup, key, "left", find_hot_keys(key, rows))
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch that is cheap to read twice.
 
     The batch's key range reaches the scan, where it skips most files of a table with serial ids.
     """
-    batch = keys.select(key)
-    count, low, high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
+    count, low, high = keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
     if not count:
         return rows.limit(0)
-    in_range = rows.where(F.col(key).between(low, high))
-    return in_range.join(broadcast_if_small(batch, count), key, "left_semi").select(rows.columns)
+    batch = broadcast_if_small(keys.select(key).distinct(), count)
+    in_range = rows.where(f"{key} between {low:d}L and {high:d}L")
+    return in_range.join(batch, key, "left_semi").select(rows.columns)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    first, *others = frames
-    for other in others:
-        first = first.unionByName(other)
-    return first
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), frames)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import WEIGHT, rows_with_keys
-
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -22,27 +20,21 @@ def latest_per_key(
     return grouped.selectExpr(*own, *grouped.columns[len(key) + 1 :])
 
 
-def newer_changes(stored: DataFrame, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """The latest change of each key, unless that version or a later one is stored already.
+def newer_rows(stored: DataFrame, rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The latest of each key's ``rows``, unless that version or a later one is stored already.
 
     This makes a merge indifferent to repeats and to the order of arrival. Stored rows without a
-    version are older than every change, and their files are skipped by the scan.
+    version are older than all others, and the scan skips their files.
     """
-    held = stored.where(f"{version} is not null").selectExpr(f"{key} as _key", f"{version} as _held")
-    outdated = F.expr(f"{key} = _key and {version} <= _held")
-    return latest_per_key(changes, [key], [version]).join(held, outdated, "left_anti")
+    as_one = f"struct({', '.join(version)})"
+    held = stored.where(f"{version[0]} is not null").selectExpr(
+        f"{key} as _key", f"{as_one} as _held"
+    )
+    outdated = F.expr(f"{key} = _key and {as_one} <= _held")
+    return latest_per_key(rows, [key], version).join(held, outdated, "left_anti")
 
 
 def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows of all other keys, and ``rows``."""
     kept = stored.join(rows.select(*key), list(key), "left_anti")
     return kept.unionByName(rows).select(stored.columns)
-
-
-def signed_difference(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """What an upsert does to a table: weight 1 for each winner, -1 for each row that it replaces.
-
-    Any count over the table changes by the weighted count over these rows.
-    """
-    replaced = rows_with_keys(stored, winners, key)
-    return winners.withColumn(WEIGHT, F.lit(1)).unionByName(replaced.withColumn(WEIGHT, F.lit(-1)))

@@ -3,36 +3,58 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import find_hot_keys, is_among, rows_with_keys, skew_join
+from ordermill.operators.joins import find_hot_keys, is_among, rows_with_keys
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.ordering import block_of_hot_keys, with_neighbours
 
 
 def classify_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Whether each order's latest change inserts it, updates it or leaves it as it is."""
-    values = [column for column in orders.columns if column != "order_id"]
-    latest = latest_per_key(changes.select("change_id", *orders.columns), ["order_id"], ["change_id"])
-    stored = rows_with_keys(orders, changes, "order_id")
-    compared = skew_join(
-        stored.selectExpr("order_id", f"struct({', '.join(values)}) as stored"),
-        latest,
-        "order_id",
-        "full",
-        find_hot_keys("order_id", orders),
+    """Whether each order's latest change inserts it, updates it or leaves it as it is.
+
+    A value equals that of all the order's stored rows exactly if it equals their least and their
+    greatest, and nulls aren't mixed with values. So one row per order is enough to compare with.
+    """
+    key, values = "order_id", [column for column in orders.columns if column != "order_id"]
+    latest = latest_per_key(changes.select("change_id", *orders.columns), [key], ["change_id"])
+    stored = (
+        rows_with_keys(orders, changes, key)
+        .groupBy(key)
+        .agg(
+            F.expr("true as is_stored"),
+            *(F.expr(f"min({c}) as stored_{c}") for c in values),
+            *(
+                F.expr(f"min({c}) <=> max({c}) and count({c}) in (0, count(*)) as uniform_{c}")
+                for c in values
+            ),
+        )
     )
     differing = ", ".join(
-        f"if(any(stored is not null and not stored.{c} <=> {c}), '{c}', null)" for c in values
+        f"if(is_stored and not (uniform_{c} and stored_{c} <=> {c}), '{c}', null)" for c in values
     )
+    action = """case when is_stored is null then 'insert'
+                     when changed_columns = '' then 'unchanged' else 'update' end as action"""
     return (
-        compared.where("change_id is not null")
-        .groupBy("order_id", "change_id")
-        .agg(F.expr("count(stored) as rows"), F.expr(f"concat_ws(',', {differing}) as changed_columns"))
-        .selectExpr(
-            "order_id",
-            "change_id",
-            """case when rows = 0 then 'insert' when changed_columns = '' then 'unchanged'
-                    else 'update' end as action""",
-            "changed_columns",
+        latest.join(stored, key, "left")
+        .withColumn("changed_columns", F.expr(f"concat_ws(',', {differing})"))
+        .selectExpr(key, "change_id", action, "changed_columns")
+    )
+
+
+def with_order_month(orders: DataFrame) -> DataFrame:
+    month = "coalesce(date_format(cast(order_date as date), 'yyyy-MM'), 'unknown')"
+    return orders.withColumn("order_month", F.expr(month))
+
+
+def month_sizes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of each ``order_month`` in two states of a table, and its quantity in the second."""
+    return (
+        before.selectExpr("order_month", "false as is_after", "0 as quantity")
+        .union(after.selectExpr("order_month", "true as is_after", "quantity"))
+        .groupBy("order_month")
+        .agg(
+            F.expr("count_if(not is_after) as rows_before"),
+            F.expr("count_if(is_after) as rows_after"),
+            F.expr("coalesce(sum(quantity), 0) as quantity_after"),
         )
     )
 
@@ -40,12 +62,14 @@ def classify_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 def shipment_versions(changes: DataFrame) -> DataFrame:
     """One row for each run of equal states of a shipment, valid from one change up to another."""
     key, order = "shipment_id", "change_id"
-    states = changes.selectExpr(key, order, "struct(order_id, shipment_date, delivery_date) as state")
+    state = "struct(order_id, shipment_date, delivery_date) as state"
+    states = changes.selectExpr(key, order, state)
     hot = find_hot_keys(key, changes).left
     block = block_of_hot_keys(changes, key, order, hot)
     if hot:
         # A copy of a change starts no version, but many copies would all fall into one block.
-        states = states.where(~is_among(key, hot)).union(states.where(is_among(key, hot)).distinct())
+        is_hot = is_among(key, hot)
+        states = states.where(~is_hot).union(states.where(is_hot).distinct())
     starts = with_neighbours(states, key, order, "state", block).where("not state <=> previous")
     return with_neighbours(starts.select(states.columns), key, order, order, block).selectExpr(
         key,
@@ -63,7 +87,8 @@ def audit_shipment_drops(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     At most one change per shipment and drop takes effect, so the window over a shipment has one
     row per drop however many changes it has.
     """
-    earlier = Window.partitionBy("shipment_id").orderBy("drop_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_drop = Window.partitionBy("shipment_id").orderBy("drop_date")
+    earlier = by_drop.rowsBetween(Window.unboundedPreceding, -1)
     stored = rows_with_keys(shipments.select("shipment_id"), changes, "shipment_id").distinct()
     return (
         changes.groupBy("shipment_id", "drop_date")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.schemas import DATASETS
-from ordermill.sources.csv import header_names
+from ordermill.functions.measures import percent
+from ordermill.schemas import DATASETS, TEXT, Dataset
+from ordermill.sources.csv import IS_STAGED, header_names
 from ordermill.sources.landing import FILE, Delivery
 
 
@@ -18,12 +19,13 @@ def manifest(delivery: Delivery) -> DataFrame:
         for name in (dataset.name for dataset in DATASETS)
     )
     status = "case when files = 0 then 'missing' when data_lines = 0 then 'empty' else 'ok' end"
+    drop_ready = F.expr("every(status = 'ok')").over(Window.partitionBy("drop_date"))
     return (
         delivery.files.groupBy("drop_date")
         .agg(F.expr(f"array({figures}) as datasets"))
         .selectExpr("drop_date", "inline(datasets)")
         .withColumn("status", F.expr(status))
-        .withColumn("drop_ready", F.expr("every(status = 'ok')").over(Window.partitionBy("drop_date")))
+        .withColumn("drop_ready", drop_ready)
     )
 
 
@@ -49,3 +51,33 @@ def header_drift(delivery: Delivery) -> DataFrame:
             "data_lines",
         )
     )
+
+
+def outcomes_by_file(lines: DataFrame) -> DataFrame:
+    """Per file with data lines, how many were accepted, and how many rejected for each reason."""
+    reasons = ("header", "shape", "value")
+    return (
+        lines.groupBy(FILE)
+        .agg(
+            F.expr("count(*) as data_lines"),
+            F.expr("count_if(reason is null) as accepted"),
+            *(F.expr(f"count_if(reason = '{reason}') as bad_{reason}") for reason in reasons),
+            F.expr("min(if(reason is null, null, line_no)) as first_rejected_line"),
+        )
+        .withColumn("pct_rejected", percent("data_lines - accepted", "data_lines"))
+    )
+
+
+def staging_totals(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row of control totals over the lines of a copy, to compare with the sender's."""
+    columns = dataset.fact.columns
+    summed_id = "product_id" if "product_id" in columns else "order_id"
+    texts = [column for column in columns if dataset.staging.schema[column].dataType == TEXT]
+    characters = " + ".join(f"bigint(coalesce(length({column}), 0))" for column in texts)
+    return lines.selectExpr(
+        f"'{dataset.name}' as dataset",
+        f"count_if({IS_STAGED}) as rows_loaded",
+        f"count_if(not {IS_STAGED}) as lines_refused",
+        f"coalesce(sum(if({IS_STAGED}, cast({summed_id} as decimal(38, 0)), null)), 0) as id_sum",
+        f"coalesce(sum(if({IS_STAGED}, {characters}, 0)), 0) as text_chars",
+    )

@@ -22,6 +22,9 @@ class Limit:
     low: int
     high: int
 
+    def __contains__(self, measure: int) -> bool:
+        return self.low <= measure <= self.high
+
 
 INT_RANGE = Limit(-(2**31), 2**31 - 1)
 
@@ -93,7 +96,9 @@ STAGING_ORDERS = TableSpec(
     ),
 )
 STAGING_REVIEWS = TableSpec(
-    "staging_reviews", struct_of(review_id=BIGINT, product_id=BIGINT, review=TEXT), key=("review_id",)
+    "staging_reviews",
+    struct_of(review_id=BIGINT, product_id=BIGINT, review=TEXT),
+    key=("review_id",),
 )
 STAGING_SHIPMENTS = TableSpec(
     "staging_shipment_deliveries",
@@ -101,8 +106,18 @@ STAGING_SHIPMENTS = TableSpec(
     limits={"shipment_date": Limit(0, 200), "delivery_date": Limit(0, 200)},
 )
 
+STORED_TABLES = {
+    spec.name: spec
+    for spec in (
+        *(FACT_ORDERS, FACT_REVIEWS, FACT_SHIPMENTS),
+        *(DIM_PRODUCTS, DIM_DATES),
+        *(STAGING_ORDERS, STAGING_REVIEWS, STAGING_SHIPMENTS),
+    )
+}
+
 LANDING_LINES = TableSpec(
-    "landing_lines", struct_of(dataset=TEXT, drop_date=DATE, file_name=TEXT, line_no=BIGINT, line=TEXT)
+    "landing_lines",
+    struct_of(dataset=TEXT, drop_date=DATE, file_name=TEXT, line_no=BIGINT, line=TEXT),
 )
 
 
@@ -124,13 +139,18 @@ class Dataset:
     fact: TableSpec
     staging: TableSpec
 
+    @property
+    def quarantine(self) -> str:
+        """The table of the delivered lines that can't become facts."""
+        return f"rejected_{self.name}"
+
 
 ORDERS = Dataset("orders", FACT_ORDERS, STAGING_ORDERS)
 REVIEWS = Dataset("reviews", FACT_REVIEWS, STAGING_REVIEWS)
 SHIPMENTS = Dataset("shipment_deliveries", FACT_SHIPMENTS, STAGING_SHIPMENTS)
 DATASETS = (ORDERS, REVIEWS, SHIPMENTS)
 
-# The published column names of the star shares (1 to 5) and of the holiday orders (months 1 to 12).
+# The published column names of the star shares (1 to 5) and of the holiday orders (by month).
 STAR_COLUMNS = {
     stars: f"pct_{word}_star_review"
     for stars, word in enumerate("one two three four five".split(), start=1)
@@ -142,10 +162,9 @@ MONTH_COLUMNS = {
 
 
 def _daily_report(name: str, limits: Mapping[str, Limit], **columns: T.DataType) -> TableSpec:
-    """One row per ingestion date, without nulls, whose counts fit 32 bits."""
+    """One row per ingestion date, without nulls."""
     schema = struct_of(ingestion_date=DATE, **columns)
-    counts = {column: INT_RANGE for column, kind in columns.items() if kind == INT}
-    return TableSpec(name, schema, tuple(schema.names), ("ingestion_date",), {**counts, **limits})
+    return TableSpec(name, schema, tuple(schema.names), ("ingestion_date",), limits)
 
 
 BEST_PERFORMING_PRODUCT = _daily_report(

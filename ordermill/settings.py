@@ -1,4 +1,4 @@
-"""Business parameters of the reports."""
+"""Parameters that many jobs share."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -28,4 +28,19 @@ class Rules:
     calendar_holiday_flag: bool = False
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    Attributes:
+        files_per_batch: the most files in one batch. By default a batch takes all new files.
+        watch_every: keep running and look for new files at this interval, such as ``5 minutes``.
+            By default the job ends when it has caught up.
+    """
+
+    files_per_batch: int | None = None
+    watch_every: str | None = None
+
+
 DEFAULT_RULES = Rules()
+ALL_AT_ONCE = Pace()

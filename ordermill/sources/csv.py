@@ -1,28 +1,26 @@
-"""Delivered lines as typed rows: by column name, by position, or with inferred types.
+"""Delivered lines as typed rows, by column name or by position.
 
-The first two return every data line with a ``reason`` that is null if the line is good, so that the
+Both readers return every data line with a ``reason`` that is null if the line is good, so that the
 accepted and the rejected lines of a file always add up.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from ordermill.functions import parsing
 from ordermill.operators.conversion import typed_columns, where_computed, with_typed_values
 from ordermill.operators.joins import broadcast_if_small
-from ordermill.schemas import BIGINT, DOUBLE, EXACT, TEXT, Dataset
+from ordermill.schemas import EXACT, TEXT, Dataset
 from ordermill.sources.landing import FILE, Delivery
-from ordermill.storage.scratch import materialize
 
 PLACE = [*FILE, "line_no"]
+ARRIVAL_ORDER = ["drop_date", "file_name", "line_no"]
 REJECT_COLUMNS = [*PLACE, "reason", "bad_column", "line"]
 
 # The lines of ``read_by_position`` that reach the staging table.
-IS_STAGED = "reason is null or reason = 'precision'"
+IS_STAGED = "(reason is null or reason = 'precision')"
 
 _LINE_IF_REJECTED = "if(reason is null, null, line) as line"
 
@@ -124,95 +122,16 @@ def read_by_position(delivery: Delivery, dataset: Dataset) -> DataFrame:
     )
 
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The quarantine rows among the lines of ``read_by_name`` or ``read_by_position``."""
-    return where_computed(lines.select(REJECT_COLUMNS), "reason is not null")
-
-
-@dataclass(frozen=True)
-class InferredColumn:
-    dataset: str
-    column_name: str
-    inferred_kind: str
-    row_count: int
-    null_count: int
-
-    @property
-    def data_type(self) -> DataType:
-        return {"integer": BIGINT, "number": DOUBLE, "text": TEXT}[self.inferred_kind]
-
-
-def usable_headers(delivery: Delivery) -> DataFrame:
-    """The ``names`` of each file whose header names every column, and none twice."""
-    usable = "not array_contains(names, '') and size(array_distinct(names)) = size(names)"
-    return materialize(header_names(delivery.headers).where(usable))
-
-
-def read_untyped(delivery: Delivery, headers: DataFrame) -> DataFrame:
-    """The lines that fit one of the ``usable_headers``, as ``names`` and still quoted ``fields``."""
-    split = delivery.lines.join(headers, FILE).withColumn("fields", parsing.csv_fields("line"))
-    return where_computed(split.select("dataset", "names", "fields"), "size(fields) = size(names)")
-
+def accepted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the good lines of ``read_by_name``, once those are cached or written."""
+    return lines.where("reason is null").select(*columns)
 
-def infer_columns(records: DataFrame, headers: DataFrame) -> list[InferredColumn]:
-    """Find the narrowest kind that fits all values of each column, in the order of the headers.
 
-    Every value is looked at, because one word in the last file makes a column text.
-    """
-    cells = (
-        records.selectExpr("dataset", "names", "posexplode(fields) as (index, value)")
-        .withColumn("value", parsing.unquoted("value"))
-        .withColumn("value", parsing.value_or_null("value"))
-        .withColumn("as_integer", parsing.parsed("value", BIGINT))
-        .selectExpr(
-            "dataset",
-            "names[index] as column_name",
-            "index",
-            "index = 0 as starts_row",
-            f"""case when value is null then null when as_integer is not null then 0
-                     when {parsing.is_number("value")} then 1 else 2 end as generality""",
-        )
-    )
-    declared = headers.selectExpr("dataset", "posexplode(names) as (index, column_name)")
-    found = (
-        cells.unionByName(declared, allowMissingColumns=True)
-        .groupBy("dataset", "column_name")
-        .agg(
-            F.expr("min(index) as position"),
-            F.expr("count_if(starts_row) as rows_started"),
-            F.expr("count(generality) as filled"),
-            F.expr("array('integer', 'number', 'text')[coalesce(max(generality), 2)] as kind"),
-        )
-        .collect()
-    )
-    rows = dict.fromkeys((column.dataset for column in found), 0)
-    for column in found:
-        rows[column.dataset] += column.rows_started
-    return [
-        InferredColumn(c.dataset, c.column_name, c.kind, rows[c.dataset], rows[c.dataset] - c.filled)
-        for c in sorted(found, key=lambda c: (c.dataset, c.position, c.column_name))
-    ]
-
-
-def read_inferred(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
-    """The rows of the one dataset that ``columns`` describe. Columns that a file lacks are null."""
-    slots = {f"c{number}": column for number, column in enumerate(columns)}
-    index_of = {s: F.array_position("names", c.column_name).cast("int") - 1 for s, c in slots.items()}
-    return (
-        records.where(F.col("dataset") == columns[0].dataset)
-        .select(*(F.get("fields", index).alias(slot) for slot, index in index_of.items()))
-        .withColumns({slot: parsing.unquoted(slot) for slot in slots})
-        .withColumns({slot: parsing.value_or_null(slot) for slot in slots})
-        .select(*(F.col(slot).cast(column.data_type) for slot, column in slots.items()))
-        .toDF(*_distinct_ignoring_case([column.column_name for column in columns]))
-    )
+def staged(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the lines of ``read_by_position`` that reach the staging table."""
+    return where_computed(lines, IS_STAGED).select(*columns)
 
 
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
-    """Spark can't store both ``ID`` and ``id``, so the later one gets a trailing underscore."""
-    chosen: dict[str, str] = {}
-    for name in names:
-        while name.lower() in chosen:
-            name += "_"
-        chosen[name.lower()] = name
-    return list(chosen.values())
+def rejected(lines: DataFrame) -> DataFrame:
+    """The quarantine rows among the lines of ``read_by_name`` or ``read_by_position``."""
+    return where_computed(lines.select(REJECT_COLUMNS), "reason is not null")

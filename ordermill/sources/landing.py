@@ -3,17 +3,17 @@
 A landing folder holds ``<dataset>/<drop date>/<file>``, for example
 ``orders/2022-09-01/orders-0000.csv``. A level may be written as ``key=value``, and a large file may
 be a folder of parts, which are read in the order of their names. Loads that don't need drop dates
-also take ``<dataset>/<file>`` and ``<dataset>.csv``.
+also take ``<dataset>/<file>`` and ``<dataset>.csv``. Files must appear whole and then stay as they
+are.
 
 An archive of earlier deliveries, the table ``landing_lines``, can stand in for the folder.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.schemas import DATE, LANDING_LINES, TEXT, Dataset, struct_of
-from ordermill.sources.tables import Inputs, MissingInputError
+from ordermill.sources.tables import Inputs, MissingInputError, Source, locations_of
 from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.scratch import local_rows, materialize
 
-FILE_SCHEMA = struct_of(dataset=TEXT, drop_date=DATE, file_name=TEXT)
-FILE = FILE_SCHEMA.fieldNames()
+FILE = ["dataset", "drop_date", "file_name"]
 _LISTING_SCHEMA = struct_of(listed=TEXT, dataset=TEXT, drop_date=DATE, file_name=TEXT)
 
 # Another spelling under which the shipment file is delivered to a flat folder.
@@ -42,10 +41,6 @@ class DeliveredFile(NamedTuple):
     drop_date: date
     file_name: str
 
-    @property
-    def label(self) -> str:
-        return f"{self.dataset}/{self.drop_date}/{self.file_name}"
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -77,24 +72,17 @@ class Delivery:
 class Landing(ABC):
     """The place where files are delivered."""
 
-    @property
     @abstractmethod
-    def files(self) -> list[DeliveredFile]:
-        """The names of all delivered files, oldest drop first within each dataset."""
+    def has(self, dataset: Dataset) -> bool:
+        """Whether the dataset has a file."""
 
     @abstractmethod
-    def read(self, files: Collection[DeliveredFile] | None = None) -> Delivery:
-        """The given files, or all of them."""
-
-    def files_of(self, dataset: Dataset) -> list[DeliveredFile]:
-        return [file for file in self.files if file.dataset == dataset.name]
-
-    def read_dataset(self, dataset: Dataset) -> Delivery:
-        return self.read(self.files_of(dataset))
+    def read(self, dataset: Dataset | None = None) -> Delivery:
+        """The files of one dataset, or all files."""
 
     def require(self, datasets: Sequence[Dataset]) -> None:
         """Fail, naming them, if some of the datasets have no file."""
-        missing = [dataset.name for dataset in datasets if not self.files_of(dataset)]
+        missing = [dataset.name for dataset in datasets if not self.has(dataset)]
         if missing:
             raise MissingInputError(f"no delivered file for {', '.join(missing)}")
 
@@ -105,74 +93,73 @@ class LandingTable(Landing):
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    @cached_property
-    def files(self) -> list[DeliveredFile]:
-        return sorted(DeliveredFile(*row) for row in self._lines.select(FILE).distinct().collect())
-
-    def read(self, files: Collection[DeliveredFile] | None = None) -> Delivery:
-        if files is None:
-            return Delivery.of_lines(self._lines)
-        wanted = local_rows(self._lines.sparkSession, [f._asdict() for f in files], FILE_SCHEMA)
-        nearby = self._lines.where(
-            F.col("dataset").isin(sorted({file.dataset for file in files}))
-            & F.col("drop_date").isin(sorted({file.drop_date for file in files}))
-        )
-        lines = nearby.join(broadcast_if_small(wanted, len(files)), FILE, "left_semi")
-        return Delivery.of_lines(lines, len(files))
+    def has(self, dataset: Dataset) -> bool:
+        return not self._lines_of(dataset).isEmpty()
 
-    def read_dataset(self, dataset: Dataset) -> Delivery:
-        return Delivery.of_lines(self._lines.where(F.col("dataset") == dataset.name))
+    def read(self, dataset: Dataset | None = None) -> Delivery:
+        return Delivery.of_lines(self._lines_of(dataset) if dataset else self._lines)
+
+    def _lines_of(self, dataset: Dataset) -> DataFrame:
+        return self._lines.where(F.col("dataset") == dataset.name)
 
 
 class LandingFolder(Landing):
-    """Text files in a folder. Files without a dated folder count as dropped on ``undated``."""
+    """The text files in a folder, or those of them whose ``uris`` are given.
+
+    Files outside a dated folder count as dropped on ``undated``; without that day they are refused.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, undated: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        undated: date | None = None,
+        uris: Iterable[str] | None = None,
+    ):
         self._spark = spark
-        folder = Folder(spark, location)
-        if not folder.has():
-            raise MissingInputError(f"no landing folder {folder.location}")
-        listing = spark.read.option("recursiveFileLookup", True).text(literal_path(folder.location))
-        root = _without_host(folder.location).rstrip("/")
+        location = landing_location(spark, location)
+        if uris is None:
+            uris = spark.read.text(literal_path(location), recursiveFileLookup=True).inputFiles()
+        root = _without_host(location).rstrip("/")
         self._file_at: dict[str, DeliveredFile] = {}
-        for uri in listing.inputFiles():
+        for uri in uris:
             levels = unquote(_without_host(uri)).removeprefix(f"{root}/").split("/")
             if file := _identify(levels, undated):
                 self._file_at[uri] = file
 
     @property
-    def files(self) -> list[DeliveredFile]:
-        return sorted(set(self._file_at.values()))
-
-    def read(self, files: Collection[DeliveredFile] | None = None) -> Delivery:
-        wanted = set(self._file_at.values() if files is None else files)
-        file_at = {uri: file for uri, file in self._file_at.items() if file in wanted}
+    def files(self) -> set[DeliveredFile]:
+        return set(self._file_at.values())
+
+    def has(self, dataset: Dataset) -> bool:
+        return any(file.dataset == dataset.name for file in self._file_at.values())
+
+    def read(self, dataset: Dataset | None = None) -> Delivery:
+        file_at = {
+            uri: file
+            for uri, file in self._file_at.items()
+            if dataset is None or file.dataset == dataset.name
+        }
         if not file_at:
             return Delivery.of_lines(local_rows(self._spark, [], LANDING_LINES.schema), 0)
-        _fix_split_size(self._spark)
-        paths = [literal_path(unquote(uri)) for uri in file_at]
-        return _number_lines(with_split(self._spark.read.text(paths, lineSep="\n")), file_at, "right")
+        return _numbered_lines(self._spark, file_at)
+
 
-    def read_batch(self, text: DataFrame) -> Delivery:
-        """The files whose text, as given by ``with_split``, is one batch of a stream."""
-        return _number_lines(text, self._file_at, "inner")
+def landing_location(spark: SparkSession, source: Source) -> str:
+    """The first folder of a source, which is the one that files are delivered to."""
+    folder = Folder(spark, locations_of(source)[0])
+    if not folder.has():
+        raise MissingInputError(f"no landing folder {folder.location}")
+    return folder.location
 
 
-def open_landing(spark: SparkSession, location: str, dated_only: bool = False) -> Landing:
-    """The table ``landing_lines`` in the folder if there is one, else the folder's CSV files."""
+def open_landing(spark: SparkSession, source: Source) -> Landing:
+    """The table ``landing_lines`` if the source's first folder has one, else its CSV files."""
+    location = locations_of(source)[0]
     try:
         return LandingTable(Inputs(spark, location).read(LANDING_LINES))
     except MissingInputError:
-        return LandingFolder(spark, location, None if dated_only else date.today())
-
-
-def with_split(text: DataFrame) -> DataFrame:
-    """The lines of the text source without their endings, each with the piece of file it is from."""
-    return text.selectExpr(
-        "_metadata.file_path as path",
-        "_metadata.file_block_start as split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line",
-    )
+        return LandingFolder(spark, location, undated=date.today())
 
 
 def _without_host(uri: str) -> str:
@@ -188,7 +175,7 @@ def _level_value(level: str, key: str) -> str:
 
 def _identify(levels: Sequence[str], undated: date | None) -> DeliveredFile | None:
     """Which delivered file a path below the landing folder belongs to, if any."""
-    if levels[0].endswith(".parquet") or (len(levels) == 1 and ".csv" not in levels[0].lower()):
+    if levels[-1].endswith(".parquet") or (len(levels) == 1 and ".csv" not in levels[0].lower()):
         return None
     if len(levels) in (3, 4):
         dataset, day, name = (_level_value(level, key) for level, key in zip(levels, FILE))
@@ -202,26 +189,31 @@ def _identify(levels: Sequence[str], undated: date | None) -> DeliveredFile | No
     raise ValueError(f"{'/'.join(levels)} is not <dataset>/<yyyy-MM-dd>/<file>")
 
 
-def _fix_split_size(spark: SparkSession) -> None:
-    """Make two scans of the same files cut them alike, even if executors come or go in between."""
+def _placed_text(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """Each ``line``, with the ``split`` of the ``path`` it is from and its ``place`` in the scan."""
+    # Left unset, the split size follows the number of executors, and two scans could differ.
     setting = "spark.sql.files.minPartitionNum"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return spark.read.text([literal_path(unquote(uri)) for uri in uris], lineSep="\n").selectExpr(
+        "_metadata.file_path as path",
+        "_metadata.file_block_start as split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) as line",
+        "monotonically_increasing_id() as place",
+    )
 
 
-def _number_lines(text: DataFrame, file_at: Mapping[str, DeliveredFile], how: str) -> Delivery:
+def _numbered_lines(spark: SparkSession, file_at: Mapping[str, DeliveredFile]) -> Delivery:
     """Number the lines without moving them.
 
-    One scan counts the lines of each split. The sum of the counts before a split then turns a line's
-    place in its task into its place in the file, so a large file is read by many tasks at once.
-    ``how`` is ``right`` to keep listed files that have no text, and ``inner`` to leave them out.
+    One scan counts the lines of each split. The sum of the counts before a split then turns a
+    line's place in its task into its place in the file, so many tasks can share a large file.
     """
     listed = [{"listed": _without_host(uri), **file._asdict()} for uri, file in file_at.items()]
-    listing = local_rows(text.sparkSession, listed, _LISTING_SCHEMA)
-    placed = text.withColumn("place", F.monotonically_increasing_id())
-    in_file = Window.partitionBy(FILE).orderBy("listed", "split")
+    text = _placed_text(spark, file_at)
+    in_file = Window.partitionBy(FILE).orderBy(F.length("listed"), "listed", "split")
     splits = materialize(
-        placed.groupBy("path", "split")
+        text.groupBy("path", "split")
         .agg(
             F.expr("count(*) as size"),
             F.expr("count_if(line != '') as filled"),
@@ -229,7 +221,7 @@ def _number_lines(text: DataFrame, file_at: Mapping[str, DeliveredFile], how: st
             F.expr("min_by(line, place) as first_line"),
         )
         .withColumn("listed", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
-        .join(listing, "listed", how)
+        .join(local_rows(spark, listed, _LISTING_SCHEMA), "listed", "right")
         .withColumn("before", F.sum("size").over(in_file) - F.col("size"))
         .withColumn("header", F.expr("if(before = 0, first_line, null)"))
         .drop("listed", "first_line")
@@ -241,7 +233,7 @@ def _number_lines(text: DataFrame, file_at: Mapping[str, DeliveredFile], how: st
     return Delivery(
         files=splits.groupBy(FILE).agg(F.expr(data_lines)),
         headers=splits.where("header is not null").select(*FILE, "header"),
-        lines=placed.join(broadcast_if_small(offsets), ["path", "split"], "left")
+        lines=text.join(broadcast_if_small(offsets), ["path", "split"], "left")
         .selectExpr(*FILE, f"{line_no} as line_no", "line")
         .where("line_no > 1 and line != ''"),
         file_count=len(set(file_at.values())),

@@ -4,9 +4,12 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.schemas import TableSpec
+from ordermill.settings import Pace
 from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.table import Table
 
@@ -17,6 +20,18 @@ class MissingInputError(FileNotFoundError):
     """A table or a delivered dataset that a job needs isn't there."""
 
 
+def locations_of(source: Source) -> Sequence[str]:
+    return [source] if isinstance(source, str | os.PathLike) else source
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
+    # By default a file stream passes over files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader
+
+
 class Inputs:
     """The tables in one folder, or in several that are searched in order.
 
@@ -26,8 +41,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        locations = [source] if isinstance(source, str | os.PathLike) else source
-        self._folders = [Folder(spark, location) for location in locations]
+        self._folders = [Folder(spark, location) for location in locations_of(source)]
 
     def read(self, spec: TableSpec) -> DataFrame:
         for folder in self._folders:
@@ -39,15 +53,18 @@ class Inputs:
                 return table.read()
         raise self._missing(spec)
 
-    def read_stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
+    def require(self, *specs: TableSpec) -> None:
+        """Fail now, rather than halfway through a job, if one of the tables is missing."""
+        for spec in specs:
+            self.read(spec)
+
+    def read_stream(self, spec: TableSpec, pace: Pace) -> DataFrame:
         """The rows of ``<name>.parquet`` as a stream that grows as files are added to it."""
         for folder in self._folders:
             if folder.has(f"{spec.name}.parquet"):
-                reader = self.spark.readStream.schema(spec.schema)
-                if files_per_batch:
-                    reader = reader.option("maxFilesPerTrigger", files_per_batch)
                 # The file source takes a single file only if a pattern names it.
-                return reader.parquet(f"{literal_path(folder.location)}/{{{spec.name}.parquet}}")
+                pattern = f"{literal_path(folder.location)}/{{{spec.name}.parquet}}"
+                return file_stream(self.spark, spec.schema, pace).parquet(pattern)
         raise self._missing(spec)
 
     def _missing(self, spec: TableSpec) -> MissingInputError:

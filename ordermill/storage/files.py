@@ -11,12 +11,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def safe_name(text: str) -> str:
+    """Text from the data as a single folder name. Different texts get different names."""
+    return re.sub(r"\W", lambda match: f"-{ord(match[0]):x}-", text, flags=re.ASCII)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(path).toString()
@@ -34,10 +38,7 @@ class Folder:
         """The entries of a subfolder; none if it doesn't exist."""
         if not self.has(name):
             return []
-        statuses = self._fs.listStatus(self._at(name))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return [path.rpartition("/")[2] for path in joined.split("\n") if path]
+        return [status.getPath().getName() for status in self._fs.listStatus(self._at(name))]
 
     def bytes_in(self, name: str) -> int:
         return self._fs.getContentSummary(self._at(name)).getLength()

@@ -45,8 +45,9 @@ def scratch_path(spark: SparkSession, prefix: str = "rows") -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Clear the block's intermediate results when it ends, so that long loops don't pile them up."""
-    folder = Folder(spark, _application_folder(spark, _shared_folder(spark))).make_temporary("step")
+    """Clear the block's intermediate results when it ends, so that a loop doesn't pile them up."""
+    parent = Folder(spark, _application_folder(spark, _shared_folder(spark)))
+    folder = parent.make_temporary("step")
     token = _scope.set(folder.location)
     try:
         yield
@@ -55,12 +56,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to the shared scratch folder and read them back, in ``spark`` if it is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared scratch folder and read them back.
 
     This cuts the lineage, and gives the planner the true size of the rows.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))
@@ -76,12 +77,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def collect_small(rows: DataFrame) -> DataFrame:
-    """Evaluate a result that is small by construction, such as one row per day, and hold it."""
-    table = rows.limit(MAX_COLLECTED_ROWS + 1).toArrow()
-    if table.num_rows > MAX_COLLECTED_ROWS:
+def collect_small(rows: DataFrame) -> list[dict]:
+    """Fetch a result that is small by construction, such as one row per day; fail if it isn't."""
+    found = rows.take(MAX_COLLECTED_ROWS + 1)
+    if len(found) > MAX_COLLECTED_ROWS:
         raise ValueError(f"expected at most {MAX_COLLECTED_ROWS} rows of {rows.columns}")
-    return rows.sparkSession.createDataFrame(table, rows.schema)
+    return [row.asDict() for row in found]
+
+
+def evaluated(rows: DataFrame) -> DataFrame:
+    """Compute a small result now, and hold it as a DataFrame that costs nothing to use again."""
+    return local_rows(rows.sparkSession, collect_small(rows), rows.schema)
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:

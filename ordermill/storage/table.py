@@ -1,9 +1,9 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
 Spark's ``overwrite`` deletes a table before its replacement exists, and plain Parquet has no
-``MERGE``. So every write here goes to a new folder, and then a small version file lists the folders
-that make up the table. Readers see the last version whole; nothing is changed in place or deleted.
-A table has one writer at a time.
+``MERGE``. So every write here is an ordinary ``write.parquet`` to a new folder, after which a small
+version file lists the folders that make up the table. Readers see the last version whole; nothing
+is changed in place or deleted. A table has one writer at a time.
 """
 
 import json
@@ -22,10 +22,10 @@ from ordermill.schemas import BIGINT, BOOLEAN, struct_of
 from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.scratch import local_rows
 
-# Upserted rows are folded into the table once there are this many folders of them ...
+# Folders of upserted rows are combined once there are this many of them.
 MAX_UPDATE_FOLDERS = 32
-# ... or once they outgrow both this size and this share of the table.
-MIN_COMPACTION_BYTES = 256 * 2**20
+# The table is rewritten once they outgrow both this size and this share of it.
+MIN_REWRITE_BYTES = 256 * 2**20
 MAX_UPDATE_SHARE = 0.25
 
 _UPDATE_COLUMNS = struct_of(_version=BIGINT, _deleted=BOOLEAN)
@@ -46,13 +46,14 @@ class _Version:
 class Table:
     """A table at ``location``, read with ``schema`` or else with the schema last written.
 
-    Each write accepts ``progress``, a note of the input that the table now holds. The note is stored
+    Each write accepts ``progress``, a note of the input that the table now holds. It is stored
     together with the rows, so a restarted job can tell exactly what is still to do.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self._declared = schema
         names = [n for n in self._folder.names_in("_versions") if re.fullmatch(r"\d+\.json", n)]
         stored = json.loads(self._folder.read_text(f"_versions/{max(names)}")) if names else {}
@@ -66,13 +67,15 @@ class Table:
     def progress(self) -> Mapping:
         return self._version.progress
 
+    def has_done(self, step: Sequence) -> bool:
+        """Whether the ``step`` noted as progress, such as a batch number, is this or a later one."""
+        return self.progress.get("step", []) >= list(step)
+
     @property
     def schema(self) -> StructType:
-        if self._declared is not None:
-            return self._declared
-        if not self.exists:
-            raise FileNotFoundError(f"no table at {self._folder.location}")
-        return StructType.fromJson(self._version.schema)
+        if self._declared is None and not self.exists:
+            raise FileNotFoundError(f"no table at {self.location}")
+        return self._declared or self._stored_schema
 
     @property
     def data_folders(self) -> list[str]:
@@ -122,8 +125,8 @@ class Table:
         self,
         rows: DataFrame,
         key: Sequence[str],
-        deleted: str = "false",
         progress: Mapping | None = None,
+        deleted: str = "false",
     ) -> None:
         """Let each row, one per key, take the place of all stored rows with that key.
 
@@ -133,30 +136,32 @@ class Table:
         if not self.exists:
             self.replace(rows.where(f"not ({deleted})"), progress)
             return
-        number = self._version.number + 1
-        name = self._write(rows.selectExpr("*", f"{number}L as _version", f"{deleted} as _deleted"))
+        schema, earlier = self._widened(rows.schema), self._version
+        updates = rows.selectExpr(
+            "*", f"{earlier.number + 1}L as _version", f"{deleted} as _deleted"
+        )
+        if len(earlier.updates) >= MAX_UPDATE_FOLDERS:
+            combined = self._updates(schema).unionByName(updates, allowMissingColumns=True)
+            updates = latest_per_key(combined, key, ["_version"])
+            earlier = replace(earlier, updates=[], update_bytes=0)
+        name = self._write(updates)
+        size = earlier.update_bytes + self._folder.bytes_in(name)
         self._commit(
-            self._widened(rows.schema),
-            progress,
-            key=list(key),
-            updates=[*self._version.updates, name],
-            update_bytes=self._version.update_bytes + self._folder.bytes_in(name),
+            schema, progress, key=list(key), updates=[*earlier.updates, name], update_bytes=size
         )
-        if self._updates_have_piled_up():
+        if size >= MIN_REWRITE_BYTES and size > MAX_UPDATE_SHARE * self._stored_bytes():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as a single folder of plain Parquet files."""
-        self.replace(self._rows(self._version.folders, StructType.fromJson(self._version.schema)))
+        self.replace(self._rows(self._version.folders, self._stored_schema), self.progress)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromJson(self._version.schema) if self.exists else StructType()
 
-    def _updates_have_piled_up(self) -> bool:
-        version = self._version
-        if len(version.updates) >= MAX_UPDATE_FOLDERS:
-            return True
-        if version.update_bytes < MIN_COMPACTION_BYTES:
-            return False
-        stored_bytes = sum(self._folder.bytes_in(name) for name in version.folders)
-        return version.update_bytes > MAX_UPDATE_SHARE * stored_bytes
+    def _stored_bytes(self) -> int:
+        return sum(self._folder.bytes_in(name) for name in self._version.folders)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -164,11 +169,14 @@ class Table:
         paths = [literal_path(self._folder.path(name)) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _updates(self, schema: StructType) -> DataFrame:
+        return self._scan(self._version.updates, StructType([*schema, *_UPDATE_COLUMNS]))
+
     def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         rows, key = self._scan(folders, schema), self._version.key
         if not self._version.updates:
             return rows
-        updates = self._scan(self._version.updates, StructType([*schema, *_UPDATE_COLUMNS]))
+        updates = self._updates(schema)
         untouched = rows.join(updates.select(key), key, "left_anti").select(schema.names)
         if len(self._version.updates) > 1:
             updates = latest_per_key(updates, key, ["_version"])
@@ -176,7 +184,7 @@ class Table:
 
     def _widened(self, schema: StructType) -> StructType:
         """The stored columns followed by the new ones, which older rows read as null."""
-        stored = StructType.fromJson(self._version.schema) if self.exists else StructType()
+        stored = self._stored_schema
         return StructType([*stored, *(f for f in schema if f.name not in stored.names)])
 
     def _write(self, rows: DataFrame) -> str:
@@ -189,10 +197,11 @@ class Table:
             self._version,
             number=self._version.number + 1,
             schema=schema.toNullable().jsonValue(),
-            progress={**self._version.progress, **(progress or {})},
+            progress=dict(progress or {}),
             **changes,
         )
-        self._folder.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        name = f"_versions/{version.number:010d}.json"
+        self._folder.create_text(name, json.dumps(asdict(version)))
         self._version = version
 
 

@@ -1,23 +1,29 @@
 """The output folder of the jobs, and its databases in the Spark catalog."""
 
+import logging
 import re
+from collections.abc import Mapping, Sequence
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.operators.constraints import ConstraintError, broken_rules
 from ordermill.schemas import TableSpec
 from ordermill.storage.files import Folder
-from ordermill.storage.scratch import scratch_path
+from ordermill.storage.scratch import local_rows, scratch_path
 from ordermill.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """All tables and stream checkpoints below one folder.
 
     The catalog databases are named after the folder: ``s3a://lake/shop`` has ``shop_staging`` and
-    ``shop_analytics``. Without a folder this is a trial run, whose tables last until the application
-    ends.
+    ``shop_analytics``. Without a folder this is a trial run, whose tables last until the
+    application ends.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -25,46 +31,78 @@ class Warehouse:
         self._folder = Folder(spark, location or scratch_path(spark, "trial"))
         self.location = self._folder.location
         self._name = re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII).lower()
-        self._databases: set[str] = set()
+        self._created: set[str] = set()
         self._catalog_lock = Lock()
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         return Table(self.spark, self._folder.path(name), schema)
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table as a whole, and return its rows as stored."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
+
     def checkpoint(self, stream: str) -> str:
-        """A stream's checkpoint lies beside its tables, because each is useless without the other."""
+        """A stream's checkpoint lies beside its tables, since each is useless without the other."""
         return self._folder.path(f"_checkpoints/{stream}")
 
     def staging_table(self, spec: TableSpec) -> str:
         """Create the raw, append-only table if it is absent, and return its catalog name."""
         return self._create_table("staging", spec, self._folder.path(f"{spec.name}.parquet"))
 
-    def publish(self, spec: TableSpec, table: Table) -> str:
-        """Point the analytics table, created if absent, at the version just written."""
+    def save_report(self, spec: TableSpec, rows: Sequence[Mapping]) -> DataFrame:
+        """Upsert daily report rows by ingestion date into an analytics table, created if absent.
+
+        A row that breaks the table's rules is logged and left out, but all rows are returned. The
+        table has one row per day, so it is rewritten as one file that any SQL client can read.
+        """
+        passed = publishable(spec, rows)
+        table = self.table(spec.name, spec.schema)
+        content = local_rows(self.spark, passed, spec.schema)
+        if table.exists:
+            is_rerun = F.col("ingestion_date").isin([row["ingestion_date"] for row in passed])
+            content = table.read().where(~is_rerun).union(content)
+        table.replace(content.coalesce(1))
         (location,) = table.data_folders
         name = self._create_table("analytics", spec, location)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-        return name
+        return local_rows(self.spark, rows, spec.schema)
 
     def _create_table(self, area: str, spec: TableSpec, location: str) -> str:
-        name = f"{self._database(area)}.{spec.name}"
+        database = f"{self._name}_{area}"
+        name = f"{database}.{spec.name}"
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(location)}"
-        )
-        return name
-
-    def _database(self, area: str) -> str:
-        name, location = f"{self._name}_{area}", self._folder.path(f"_databases/{area}")
         with self._catalog_lock:
-            if name not in self._databases:
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-                owner = self.spark.catalog.getDatabase(name).locationUri
-                if Folder(self.spark, owner).location != location:
-                    raise ValueError(f"database {name} already belongs to {owner}")
-                self._databases.add(name)
+            if database not in self._created:
+                self._create_database(database, self._folder.path(f"_databases/{area}"))
+            if name not in self._created:
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({columns})"
+                    f" USING parquet LOCATION {_quoted(location)}"
+                )
+            self._created |= {database, name}
         return name
 
+    def _create_database(self, name: str, location: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+        owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+        if Folder(self.spark, owner).location != location:
+            raise ValueError(f"database {name} already belongs to {owner}")
+
+
+def publishable(spec: TableSpec, rows: Sequence[Mapping]) -> list[Mapping]:
+    """The report rows that keep the rules of their table. The others are logged as errors."""
+    if len({tuple(row[column] for column in spec.key) for row in rows}) < len(rows):
+        raise ConstraintError(f"{spec.name}: {', '.join(spec.key)} is not unique")
+    passed = []
+    for row in rows:
+        if problems := broken_rules(row, spec):
+            log.error("%s: row not written, because %s: %s", spec.name, "; ".join(problems), row)
+        else:
+            passed.append(row)
+    return passed
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

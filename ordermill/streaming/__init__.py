@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables current and resume where they stopped."""
+"""Jobs that keep a table current from a stream of files.
+
+Each takes what has arrived and then ends, unless its ``pace`` says to keep watching. Checkpoints
+lie in the output folder, so the next run with the same output goes on where the last one stopped.
+The folder ``sql`` restates the final results in plain DuckDB SQL, as a second opinion for tests.
+"""
