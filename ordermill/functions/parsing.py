@@ -1,24 +1,24 @@
-"""Strict reading of delivered text.
+"""Strict reading of delivered text. Each function takes and returns SQL, so that they nest.
 
-Spark's CSV reader repairs stray quotes, and its casts accept ``+7``, ``1e3`` or ``2021-3-4``. A load
-that must account for every line needs to refuse those, so each form is matched before it is cast.
+Spark's CSV reader repairs stray quotes, and its casts accept ``+7``, ``1e3`` or ``2021-3-4``. A
+load that accounts for every line must refuse those, so each form is matched before it is cast.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The texts that mean "no value" in the delivered files.
 MISSING_WORDS = ("", "NA", "NaN", "NULL")
 
 # Possessive quantifiers never backtrack, so a line of any length takes one pass and no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_IN_QUOTES, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|{_BARE})'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_CONTENT = rf'"?+((?<="){_IN_QUOTES}|{_BARE})"?+,'
 
 _INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
-_SCIENTIFIC = r"\A-?[0-9]++(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"
-_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_SCIENTIFIC = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
+_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2})?\z"
 
 _FORMS = {
     T.IntegerType: _INTEGER,
@@ -28,46 +28,39 @@ _FORMS = {
     T.TimestampNTZType: _TIMESTAMP,
 }
 
+# A number with at most this many digits is a finite double.
+_DOUBLE_DIGITS = 308
 
-def csv_fields(line: str) -> Column:
-    """The fields of an RFC 4180 record, still in their quotes; null if the line is malformed."""
-    return F.expr(
-        f"""case when not contains({line}, '"') then split({line}, ',')
-                 when {line} rlike r'{_RECORD}'
-                 then regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1) end"""
-    )
 
+def csv_fields(line: str) -> str:
+    """The fields of an RFC 4180 record without their outer quotes; null if it is malformed."""
+    return f"""case when not contains({line}, '"') then split({line}, ',')
+                    when {line} rlike r'{_RECORD}'
+                    then regexp_extract_all(concat({line}, ','), r'{_CONTENT}') end"""
 
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
+def unescaped(field: str) -> str:
+    """One of ``csv_fields`` as text. Numbers and dates hold no quotes, and can do without this."""
+    return f"""replace({field}, '""', '"')"""
 
-def unquoted(field: str) -> Column:
-    """The text of one of ``csv_fields``."""
-    return F.expr(_unquoted(field))
 
-
-def all_unquoted(fields: str) -> Column:
-    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
-
-
-def value_or_null(text: str) -> Column:
-    """The text without outer spaces, or null if it stands for a missing value."""
+def is_missing(text: str) -> str:
     words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    return F.expr(f"if(trim({text}) in ({words}), null, trim({text}))")
+    return f"({text} is null or array_contains(array({words}), {text}))"
 
 
-def parsed(text: str, kind: T.DataType) -> Column:
+def parsed(text: str, kind: T.DataType) -> str:
     """The text as a number or timestamp; null if it has another form or is out of range."""
     value = f"try_cast({text} as {kind.simpleString()})"
+    is_readable = f"{text} rlike r'{_FORMS[type(kind)]}'"
     if isinstance(kind, T.DoubleType):
-        value = f"if(abs({value}) < double('infinity'), {value}, null)"
-    return F.expr(f"if({text} rlike r'{_FORMS[type(kind)]}', {value}, null)")
+        is_finite = f"octet_length({text}) <= {_DOUBLE_DIGITS} or abs({value}) < double('infinity')"
+        is_readable += f" and ({is_finite})"
+    return f"if({is_readable}, {value}, null)"
 
 
 def is_decimal(text: str) -> str:
-    """The SQL condition that the text is digits with an optional minus and fraction, however many."""
+    """Whether the text is digits with an optional minus and fraction, however many."""
     return f"({text} rlike r'{_DECIMAL}')"
 
 
@@ -77,7 +70,7 @@ def is_number(text: str) -> str:
 
 
 def fits_exactly(text: str, kind: T.DecimalType) -> str:
-    """The SQL condition that ``kind`` can hold every digit of a decimal text."""
+    """Whether ``kind`` can hold every digit of a decimal text."""
     whole = kind.precision - kind.scale
     digits = rf"\A-?0*[0-9]{{1,{whole}}}(\.[0-9]{{1,{kind.scale}}}0*)?\z"
     return f"(octet_length({text}) <= {min(whole, kind.scale)} or {text} rlike r'{digits}')"

@@ -9,7 +9,7 @@ from ordermill.operators.merge import upserted
 from ordermill.plans import changes
 from ordermill.schemas import FACT_ORDERS, TEXT, struct_of
 from ordermill.sources.tables import Inputs, Source
-from ordermill.storage.latest import LatestRows
+from ordermill.storage.latest import LatestRows, unchanged
 from ordermill.storage.scratch import collect_small, materialize
 from ordermill.storage.warehouse import Warehouse
 
@@ -26,8 +26,7 @@ def merge_order_changes(
     """
     inputs = Inputs(spark, source)
     orders = LatestRows(Warehouse(spark, output), FACT_ORDERS.name, FACT_ORDERS.schema, "order_id")
-    if not orders.table.exists:
-        orders.table.replace(inputs.orders)
+    orders.start_from(inputs.orders)
     orders.merge(inputs.order_changes)
     return orders.table.read()
 
@@ -49,7 +48,7 @@ def refresh_order_months(
     orders = LatestRows(Warehouse(spark, output), "orders_by_month", _ORDERS_BY_MONTH, "order_id")
     table = orders.table
     if not table.exists:
-        table.replace_partitions(changes.with_order_month(inputs.orders), "order_month")
+        table.replace_partitions(unchanged(changes.with_order_month(inputs.orders)), "order_month")
     before = table.read()
     winners = materialize(orders.newer(changes.with_order_month(inputs.order_changes)))
     moved = rows_with_keys(before, winners, "order_id").unionByName(winners)

@@ -4,6 +4,7 @@ The first folder of ``source`` is the landing folder. The dimension tables may l
 ``source``, or in the output.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,54 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.concurrency import concurrently, together
-from ordermill.jobs.loads import replace_facts
+from ordermill.jobs.loads import Increment, replace_facts
 from ordermill.jobs.reports import all_reports
-from ordermill.operators.merge import newer_rows
-from ordermill.schemas import (
-    BIGINT,
-    DAILY_REPORTS,
-    DATASETS,
-    DATE,
-    DIM_DATES,
-    DIM_PRODUCTS,
-    Dataset,
-    struct_of,
-)
+from ordermill.operators.joins import union_all
+from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TableSpec, struct_of
 from ordermill.settings import ALL_AT_ONCE, DEFAULT_RULES, FIRST_INGESTION_DATE, Pace, Rules
-from ordermill.sources import csv
 from ordermill.sources.landing import LandingFolder, open_landing
-from ordermill.sources.tables import Inputs, Source, locations_of
-from ordermill.storage.scratch import local_rows, materialize
-from ordermill.storage.table import Table
+from ordermill.sources.tables import Inputs, Shop, Source, locations_of
+from ordermill.storage.scratch import collect_small, local_rows
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.landing import for_new_files
 
+log = logging.getLogger(__name__)
 
-class _Reporter:
-    """Writes the reports on the facts in a warehouse, and sums up the run in one row."""
-
-    def __init__(self, warehouse: Warehouse, source: Source, counted_as: str):
-        self._warehouse = warehouse
-        self._inputs = Inputs(warehouse.spark, [warehouse.location, *locations_of(source)])
-        self._inputs.require(DIM_PRODUCTS, DIM_DATES)
-        self._counts = [f"{name}_{counted_as}" for name in ("orders", "reviews", "shipments")]
-        head = struct_of(ingestion_date=DATE, **dict.fromkeys(self._counts, BIGINT))
-        figures = [column for spec in DAILY_REPORTS for column in spec.schema.fields[1:]]
-        self.schema = StructType([*head, *figures])
-
-    def run(self, ingestion_date: date, rules: Rules) -> DataFrame:
-        spark = self._warehouse.spark
-        reports, counts = together(
-            spark,
-            lambda: all_reports(self._inputs, ingestion_date, rules),
-            lambda: [self._inputs.read(dataset.fact).count() for dataset in DATASETS],
-        )
-        concurrently(spark, lambda report: self._warehouse.save_report(*report), reports)
-        summary = {"ingestion_date": ingestion_date, **dict(zip(self._counts, counts))}
-        for report in reports:
-            for row in report.rows:
-                summary.update(row)
-        return local_rows(spark, [summary], self.schema)
+_LOADED = ("orders_loaded", "reviews_loaded", "shipments_loaded")
+_STORED = ("orders_stored", "reviews_stored", "shipments_stored")
 
 
 def daily_full_load(
@@ -74,12 +42,13 @@ def daily_full_load(
     Returns the row counts and the reports side by side. Nothing is written if an input is missing,
     and no report if a load fails. A stopped run is finished by running it again.
     """
-    landing = open_landing(spark, source)
+    landing, warehouse = open_landing(spark, source), Warehouse(spark, output)
     landing.require(DATASETS)
-    warehouse = Warehouse(spark, output)
-    reporter = _Reporter(warehouse, source, "loaded")
-    concurrently(spark, lambda dataset: replace_facts(landing, dataset, warehouse), DATASETS)
-    return reporter.run(ingestion_date, rules)
+    dimensions = _dimensions(warehouse, source)
+    facts = concurrently(spark, lambda each: replace_facts(landing, each, warehouse), DATASETS)
+    summary = _summary(Shop(*facts, *dimensions), _LOADED, ingestion_date, rules)
+    _save_reports(warehouse, [summary])
+    return local_rows(spark, [summary], _summary_schema(_LOADED))
 
 
 def incremental_daily_load(
@@ -89,62 +58,70 @@ def incremental_daily_load(
     rules: Rules = DEFAULT_RULES,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Load only the newly delivered files, drop by drop, and write each drop's three reports.
+    """Load only the newly delivered files, and write the three reports as of each new drop.
 
     Orders and shipments keep the line delivered last for each id; reviews are appended. Returns
     the table ``daily_runs``, with the row counts and reports after each drop so far. A file that
     arrives after later drops were reported counts from the last reported day on.
+
+    A batch of files takes three steps, each of which a restart skips or safely repeats: note the
+    figures after each of its drops, merge its rows into the facts, and publish the noted figures.
     """
     warehouse = Warehouse(spark, output)
-    reporter = _Reporter(warehouse, source, "stored")
-    runs = warehouse.table("daily_runs", reporter.schema)
+    runs = warehouse.table("daily_runs", _summary_schema(_STORED))
 
     def load(landing: LandingFolder, batch: int) -> None:
-        arrived = [dataset for dataset in DATASETS if landing.has(dataset)]
-        loads = concurrently(spark, lambda d: _Increment(landing, d, warehouse, batch), arrived)
-        _, last_day = runs.progress.get("step", (0, str(date.min)))
-        for day in sorted({max(f.drop_date, date.fromisoformat(last_day)) for f in landing.files}):
-            step = [batch, str(day)]
-            if not runs.has_done(step):
-                concurrently(spark, lambda increment: increment.merge(day, step), loads)
-                runs.upsert(reporter.run(day, rules), ["ingestion_date"], {"step": step})
-
+        dimensions = _dimensions(warehouse, source)
+        increments = concurrently(spark, lambda d: Increment(landing, d, warehouse, batch), DATASETS)
+
+        def summary_after(day: date) -> dict:
+            facts = concurrently(spark, lambda increment: increment.facts_after(day), increments)
+            return _summary(Shop(*facts, *dimensions), _STORED, day, rules)
+
+        if not runs.has_batch(batch):
+            last_day = date.fromisoformat(max(runs.progress.get("days", [str(date.min)])))
+            days = sorted({max(file.drop_date, last_day) for file in landing.files})
+            summaries = local_rows(spark, concurrently(spark, summary_after, days), runs.schema)
+            progress = {"batch": batch, "days": [str(day) for day in days]}
+            runs.upsert(summaries.coalesce(1), ["ingestion_date"], progress)
+        concurrently(spark, Increment.commit, increments)
+        is_noted = F.col("ingestion_date").cast("string").isin(runs.progress["days"])
+        _save_reports(warehouse, collect_small(runs.read().where(is_noted)))
+
+    _dimensions(warehouse, source)
     for_new_files(spark, source, warehouse.checkpoint("incremental_daily_load"), pace, load)
     return runs.read()
 
 
-class _Increment:
-    """The new files of one dataset: parsed and quarantined at once, then merged day by day."""
-
-    def __init__(self, landing: LandingFolder, dataset: Dataset, warehouse: Warehouse, batch: int):
-        self._key = dataset.fact.key
-        self._batch = batch
-        lines = materialize(csv.read_by_name(landing.read(dataset), dataset))
-        self._rows = csv.accepted(lines, [*dataset.fact.columns, *csv.ARRIVAL_ORDER])
-        self._facts = _own_table(warehouse, dataset.fact.name, self._rows.schema)
-        quarantine = _own_table(warehouse, dataset.quarantine)
-        if not quarantine.has_done([batch]):
-            quarantine.append(csv.rejected(lines), {"step": [batch]})
-
-    def merge(self, day: date, step: Sequence) -> None:
-        """Merge the lines dropped up to ``day`` that the facts don't hold yet."""
-        if self._facts.has_done(step):
-            return
-        rows = self._rows.where(F.col("drop_date") <= day)
-        batch, merged_until = self._facts.progress.get("step", (None, None))
-        if batch == self._batch:
-            rows = rows.where(F.col("drop_date") > date.fromisoformat(merged_until))
-        if not self._key:
-            self._facts.append(rows, {"step": step})
-            return
-        # Only files of an earlier run can be newer than these.
-        stored = self._facts.read().where(F.lit(batch != self._batch))
-        winners = newer_rows(stored, rows, self._key[0], csv.ARRIVAL_ORDER)
-        self._facts.upsert(winners, self._key, {"step": step})
-
-
-def _own_table(warehouse: Warehouse, name: str, schema: StructType | None = None) -> Table:
-    table = warehouse.table(name, schema)
-    if table.exists and "step" not in table.progress:
-        raise ValueError(f"{table.location} was written by another job; choose another output")
-    return table
+def _dimensions(warehouse: Warehouse, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The products and the calendar as they are now. Fails if one of them is missing."""
+    inputs = Inputs(warehouse.spark, [warehouse.location, *locations_of(source)])
+    return inputs.products, inputs.dates
+
+
+def _summary_schema(counts: Sequence[str]) -> StructType:
+    head = struct_of(ingestion_date=DATE, **dict.fromkeys(counts, BIGINT))
+    return StructType([*head, *(column for spec in DAILY_REPORTS for column in spec.schema[1:])])
+
+
+def _summary(shop: Shop, counts: Sequence[str], day: date, rules: Rules) -> dict:
+    """The sizes of the facts and the columns of those reports that have a row."""
+    facts = union_all(rows.selectExpr(f"'{name}' as fact") for name, rows in zip(counts, shop))
+    sizes = facts.selectExpr(*(f"count_if(fact = '{name}') as {name}" for name in counts))
+    reports, (summary,) = together(
+        sizes.sparkSession, lambda: all_reports(shop, day, rules), lambda: collect_small(sizes)
+    )
+    log.info("facts for %s: %s", day, summary)
+    for report in reports:
+        for row in report.rows:
+            summary |= row
+    return summary | {"ingestion_date": day}
+
+
+def _save_reports(warehouse: Warehouse, summaries: Sequence[dict]) -> None:
+    def save(spec: TableSpec) -> None:
+        figures = [column for column in spec.columns if column not in spec.key]
+        reported = [row for row in summaries if any(row.get(c) is not None for c in figures)]
+        warehouse.save_report(spec, [{c: row[c] for c in spec.columns} for row in reported])
+
+    concurrently(warehouse.spark, save, DAILY_REPORTS)

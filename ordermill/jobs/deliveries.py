@@ -38,7 +38,7 @@ def landing_header_check(spark: SparkSession, source: Source) -> DataFrame:
 def _checked_lines(spark: SparkSession, source: Source) -> list[DataFrame]:
     landing = open_landing(spark, source)
     return concurrently(
-        spark, lambda dataset: csv.read_by_name(landing.read(dataset), dataset), DATASETS
+        spark, lambda dataset: csv.read_by_name(landing.read(dataset.name), dataset), DATASETS
     )
 
 

@@ -1,17 +1,19 @@
-"""Loads that replace a table with the content of all delivered CSV files."""
+"""Loading delivered CSV files into typed tables, as a whole or as an increment."""
 
 from dataclasses import asdict
-from itertools import groupby
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermill.concurrency import concurrently, together
+from ordermill.concurrency import concurrently
+from ordermill.operators.merge import newer_rows, upserted
 from ordermill.schemas import BIGINT, ORDERS, REVIEWS, SHIPMENTS, TEXT, Dataset, struct_of
 from ordermill.sources import csv, inference
 from ordermill.sources.landing import Landing, open_landing
 from ordermill.sources.tables import Source
 from ordermill.storage.files import safe_name
-from ordermill.storage.scratch import cached, local_rows
+from ordermill.storage.scratch import cached, local_rows, materialize
 from ordermill.storage.warehouse import Warehouse
 
 _INFERRED_COLUMNS = struct_of(
@@ -21,13 +23,50 @@ _INFERRED_COLUMNS = struct_of(
 
 def replace_facts(landing: Landing, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
     """Replace a fact table and its quarantine, parsing each line once. Returns the stored facts."""
-    with cached(csv.read_by_name(landing.read(dataset), dataset)) as lines:
-        facts, _ = together(
-            warehouse.spark,
-            lambda: warehouse.save(dataset.fact.name, csv.accepted(lines, dataset.fact.columns)),
-            lambda: warehouse.save(dataset.quarantine, csv.rejected(lines)),
-        )
-    return facts
+    with cached(csv.read_by_name(landing.read(dataset.name), dataset)) as lines:
+        warehouse.table(dataset.quarantine).replace(csv.rejected(lines))
+        return warehouse.save(dataset.fact.name, csv.accepted(lines, dataset.fact.columns))
+
+
+class Increment:
+    """One dataset's files in a numbered batch of new files, parsed and ready to be merged.
+
+    The facts keep each row's place of delivery, so the line delivered last wins in whatever order
+    the files are loaded. Facts without a key are appended to.
+    """
+
+    def __init__(self, landing: Landing, dataset: Dataset, warehouse: Warehouse, batch: int):
+        self._key, self._batch = dataset.fact.key, batch
+        self._lines = materialize(csv.read_by_name(landing.read(dataset.name), dataset))
+        self._rows = csv.accepted(self._lines, [*dataset.fact.columns, *csv.ARRIVAL_ORDER])
+        self._facts = warehouse.table(dataset.fact.name, self._rows.schema)
+        self._quarantine = warehouse.table(dataset.quarantine)
+        if self._facts.exists and not self._facts.has_batch(0):
+            raise ValueError(f"{self._facts.location} belongs to another job; use another output")
+
+    def facts_after(self, day: date) -> DataFrame:
+        """The facts as they would be with the lines dropped up to ``day`` merged in."""
+        rows = self._winners(self._rows.where(F.col("drop_date") <= day))
+        if not self._key:
+            return self._facts.read().union(rows)
+        return upserted(self._facts.read(), materialize(rows), self._key)
+
+    def commit(self) -> None:
+        """Merge the good lines and quarantine the others, unless an earlier attempt has."""
+        progress = {"batch": self._batch}
+        if not self._quarantine.has_batch(self._batch):
+            self._quarantine.append(csv.rejected(self._lines), progress)
+        if self._facts.has_batch(self._batch):
+            return
+        if self._key:
+            self._facts.upsert(self._winners(self._rows), self._key, progress)
+        else:
+            self._facts.append(self._rows, progress)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        return newer_rows(self._facts.read(), rows, self._key[0], csv.ARRIVAL_ORDER)
 
 
 def _load(spark: SparkSession, source: Source, output: str | None, dataset: Dataset) -> DataFrame:
@@ -67,14 +106,15 @@ def inferred_schema_load(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Land every dataset as the table ``inferred_<dataset>``, and report the column types found."""
-    delivery, warehouse = open_landing(spark, source).read(), Warehouse(spark, output)
-    headers = inference.usable_headers(delivery)
-    records = inference.read_untyped(delivery, headers)
-    found = inference.infer_columns(records, headers)
-
-    def land(columns: list[inference.InferredColumn]) -> None:
-        table = warehouse.table(f"inferred_{safe_name(columns[0].dataset)}")
-        table.replace(inference.read_inferred(records, columns))
-
-    concurrently(spark, land, [list(columns) for _, columns in groupby(found, lambda c: c.dataset)])
-    return local_rows(spark, [asdict(column) for column in found], _INFERRED_COLUMNS)
+    landing, warehouse = open_landing(spark, source), Warehouse(spark, output)
+
+    def land(dataset: str) -> list[dict]:
+        delivery = landing.read(dataset)
+        columns = inference.infer_columns(delivery)
+        if columns:
+            table = warehouse.table(f"inferred_{safe_name(dataset)}")
+            table.replace(inference.read_inferred(delivery, columns))
+        return [{"dataset": dataset, **asdict(column)} for column in columns]
+
+    found = concurrently(spark, land, sorted(landing.datasets()))
+    return local_rows(spark, [row for rows in found for row in rows], _INFERRED_COLUMNS)

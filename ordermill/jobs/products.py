@@ -39,11 +39,9 @@ def best_product_breakdown(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show the counts behind the best-product report, even on a day when it has no row."""
-    inputs = Inputs(spark, source)
+    figures = products.best_product_figures(*Inputs(spark, source).shop, rules)
     counts = [*products.STAR_COUNTS.values(), "early_shipments", "late_shipments"]
-    return products.best_product_figures(
-        inputs.reviews, inputs.orders, inputs.shipments, inputs.products, inputs.dates, rules
-    ).select(*SCORECARD_COLUMNS, *counts, "is_working_day")
+    return figures.select(*SCORECARD_COLUMNS, *counts, "is_working_day")
 
 
 def top_reviewed_products(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:

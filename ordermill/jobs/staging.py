@@ -41,7 +41,7 @@ def staging_copy_load(spark: SparkSession, source: Source, output: str | None =
 
     def copy(dataset: Dataset) -> DataFrame:
         table = warehouse.staging_table(dataset.staging)
-        with cached(csv.read_by_position(landing.read(dataset), dataset)) as lines:
+        with cached(csv.read_by_position(landing.read(dataset.name), dataset)) as lines:
             if dataset is REVIEWS:
                 rows = _numbered_reviews(lines, spark.table(table))
             else:
@@ -67,7 +67,7 @@ def append_reviews_with_serial_ids(
     table = Warehouse(spark, output).staging_table(STAGING_REVIEWS)
     if spark.table(table).isEmpty():
         Inputs(spark, source).read(STAGING_REVIEWS).write.insertInto(table)
-    lines = csv.read_by_position(open_landing(spark, source).read(REVIEWS), REVIEWS)
+    lines = csv.read_by_position(open_landing(spark, source).read(REVIEWS.name), REVIEWS)
     added = _numbered_reviews(lines, spark.table(table))
     require_unique(spark.table(table).union(added), "review_id")
     added.write.insertInto(table)

@@ -1,9 +1,8 @@
 """Turning text columns into the types of a table, without ever hiding a bad value as null."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ordermill.functions.parsing import parsed, value_or_null
+from ordermill.functions.parsing import is_missing, parsed
 from ordermill.schemas import TEXT, TableSpec
 
 
@@ -13,29 +12,26 @@ def with_typed_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ``bad_column`` is the first column whose text is unreadable or whose required value is missing,
     and ``problem`` says which of the two. Both are null for a good row.
     """
-    texts = [c for c in spec.columns if rows.schema[c].dataType == TEXT]
-    values, failures = {}, []
-    for field in spec.schema:
-        name, given = field.name, f"_given_{field.name}" if field.name in texts else field.name
-        values[f"typed_{name}"] = (
-            parsed(given, field.dataType)
-            if name in texts
-            else F.expr(f"cast({name} as {field.dataType.simpleString()})")
-        )
-        if name in spec.required:
-            failures.append((f"{given} is null", name, "missing"))
-        if name in texts:
-            failures.append((f"{given} is not null and typed_{name} is null", name, "unreadable"))
-    bad_column = " ".join(f"when {condition} then '{name}'" for condition, name, _ in failures)
-    problem = " ".join(f"when {condition} then '{kind}'" for condition, _, kind in failures)
+    texts, values, bad_column, problem = [], [], [], []
+    for column in spec.schema:
+        name = column.name
+        if rows.schema[name].dataType == TEXT:
+            texts.append(f"trim({name}) as _text_{name}")
+            value, absent = parsed(f"_text_{name}", column.dataType), is_missing(f"_text_{name}")
+        else:
+            value, absent = f"cast({name} as {column.dataType.simpleString()})", "true"
+        fails = f"typed_{name} is null" + ("" if name in spec.required else f" and not {absent}")
+        values.append(f"{value} as typed_{name}")
+        bad_column.append(f"when {fails} then '{name}'")
+        problem.append(f"when {fails} then if({absent}, 'missing', 'unreadable')")
     return (
-        rows.withColumns({f"_given_{name}": value_or_null(name) for name in texts})
-        .withColumns(values)
+        rows.selectExpr("*", *texts)
+        .selectExpr("*", *values)
         .selectExpr(
             *rows.columns,
-            *values,
-            f"case {bad_column} end as bad_column",
-            f"case {problem} end as problem",
+            *(f"typed_{name}" for name in spec.columns),
+            f"case {' '.join(bad_column)} end as bad_column",
+            f"case {' '.join(problem)} end as problem",
         )
     )
 
@@ -45,11 +41,10 @@ def typed_columns(spec: TableSpec) -> list[str]:
     return [f"typed_{column} as {column}" for column in spec.columns]
 
 
-def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """A filter on columns that are costly to compute.
 
     Spark pushes an ordinary filter below a projection by copying the projection's expressions into
     it, which would parse each line again for every column. A generator stays where it is.
     """
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+    return rows.selectExpr("*", f"explode(if({condition}, array(0), null)) as _kept").drop("_kept")

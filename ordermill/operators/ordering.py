@@ -35,7 +35,7 @@ def block_of_hot_keys(rows: DataFrame, key: str, order: str, hot: Sequence[int])
     if not hot:
         return None
     blocks, is_hot = shuffle_partitions(rows), is_among(key, hot)
-    shares = F.expr(f"transform(sequence(1, {blocks}), i -> double(i) / {blocks})")
+    shares = F.expr(f"array({', '.join(f'{cut}D / {blocks}' for cut in range(blocks))})")
     (cuts,) = rows.where(is_hot).agg(F.percentile_approx(order, shares, 100 * blocks)).first()
     return F.when(is_hot, F.expr(_count_below(order, sorted(set(cuts)))))
 

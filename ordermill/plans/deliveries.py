@@ -37,7 +37,7 @@ def header_drift(delivery: Delivery) -> DataFrame:
     )
     return (
         delivery.files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-        .join(header_names(delivery.headers), FILE, "left")
+        .join(header_names(delivery), FILE, "left")
         .withColumn("expected", F.expr(f"case dataset {usual} end"))
         .withColumn("absent", F.expr("coalesce(array_except(expected, names), expected)"))
         .selectExpr(

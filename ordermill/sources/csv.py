@@ -1,15 +1,15 @@
-"""Delivered lines as typed rows, by column name or by position.
+"""Delivered lines as rows of a declared schema, read by column name or by position.
 
 Both readers return every data line with a ``reason`` that is null if the line is good, so that the
 accepted and the rejected lines of a file always add up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import parsing
+from ordermill.functions.parsing import csv_fields, fits_exactly, is_decimal, parsed, unescaped
 from ordermill.operators.conversion import typed_columns, where_computed, with_typed_values
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.schemas import EXACT, TEXT, Dataset
@@ -25,15 +25,40 @@ IS_STAGED = "(reason is null or reason = 'precision')"
 _LINE_IF_REJECTED = "if(reason is null, null, line) as line"
 
 
-def header_names(headers: DataFrame) -> DataFrame:
-    """Add the column ``names`` of each header; null if the header is empty or malformed."""
+def header_names(delivery: Delivery) -> DataFrame:
+    """The column ``names`` of each file that has a first line; null if it is empty or malformed."""
+    names = f"transform({csv_fields('header')}, name -> {unescaped('name')})"
+    return delivery.headers.selectExpr(*FILE, f"if(header = '', null, {names}) as names")
+
+
+def fields_by_name(delivery: Delivery, headers: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add a column to the data lines for each of ``names``, a mapping from column to header name.
+
+    ``reason`` is ``header`` if the line's file isn't among ``headers``, and ``shape`` if the line
+    is malformed or has another number of fields than its header.
+    """
+    layouts = headers.withColumn("wanted", F.lit(list(names.values()))).selectExpr(
+        *FILE,
+        "size(names) as width",
+        "transform(wanted, name -> int(array_position(names, name)) - 1) as indexes",
+    )
+    reason = """case when width is null then 'header'
+                     when fields is null or size(fields) != width then 'shape' end as reason"""
+    # Spark generates code up to a lambda and from it on. As one method, splitting and typing would
+    # be too long for the JVM to compile, and run three times slower.
+    picked = "transform(indexes, index -> get(fields, index)) as fields"
     return (
-        headers.withColumn("names", parsing.csv_fields("nullif(header, '')"))
-        .withColumn("names", parsing.all_unquoted("names"))
-        .drop("header")
+        delivery.lines.join(broadcast_if_small(layouts, delivery.file_count), FILE, "left")
+        .selectExpr("*", f"{csv_fields('line')} as fields")
+        .selectExpr(*PLACE, "line", reason, picked)
+        .selectExpr(*PLACE, "line", "reason", *_fields_as(names))
     )
 
 
+def _fields_as(columns: Iterable[str]) -> list[str]:
+    return [f"get(fields, {index}) as {column}" for index, column in enumerate(columns)]
+
+
 def read_by_name(delivery: Delivery, dataset: Dataset) -> DataFrame:
     """Read the fact table's columns wherever each file's header puts them.
 
@@ -43,27 +68,8 @@ def read_by_name(delivery: Delivery, dataset: Dataset) -> DataFrame:
     """
     columns = dataset.fact.columns
     named_once = " and ".join(f"size(filter(names, n -> n = '{c}')) = 1" for c in columns)
-    layouts = (
-        header_names(delivery.headers)
-        .where(named_once)
-        .selectExpr(
-            *FILE,
-            "size(names) as width",
-            *(f"int(array_position(names, '{c}')) - 1 as index_of_{c}" for c in columns),
-        )
-    )
-    texts = (
-        delivery.lines.join(broadcast_if_small(layouts, delivery.file_count), FILE, "left")
-        .withColumn("fields", parsing.csv_fields("line"))
-        .selectExpr(
-            *PLACE,
-            "line",
-            """case when width is null then 'header'
-                    when fields is null or size(fields) != width then 'shape' end as reason""",
-            *(f"get(fields, index_of_{c}) as {c}" for c in columns),
-        )
-        .withColumns({column: parsing.unquoted(column) for column in columns})
-    )
+    headers = header_names(delivery).where(named_once)
+    texts = fields_by_name(delivery, headers, {column: column for column in columns})
     return (
         with_typed_values(texts, dataset.fact)
         .selectExpr(
@@ -81,43 +87,32 @@ def read_by_position(delivery: Delivery, dataset: Dataset) -> DataFrame:
     """Read the staging table's columns in their usual order, whatever the header says.
 
     Only an empty field is null, and text stays as it is. ``reason`` is ``shape`` or ``value`` for a
-    refused line. It is ``precision`` for a line that is loaded although a price has more digits than
-    the table can hold, so that the exact text can be kept as well.
+    refused line. It is ``precision`` for a line that is loaded although a price has more digits
+    than the table can hold, so that the exact text can be kept as well.
     """
     columns, staging = dataset.fact.columns, dataset.staging
-    values, refusals, inexact = {}, [], ["false"]
+    values, refusals, inexact = [], [], ["false"]
     for name in columns:
-        kind = staging.schema[name].dataType
-        if kind == TEXT:
-            values[f"typed_{name}"] = F.expr(name)
-            if name in staging.limits:
-                refusals.append(f"when length({name}) > {staging.limits[name].high} then '{name}'")
-            continue
-        values[f"typed_{name}"] = parsing.parsed(f"trim({name})", kind)
-        if kind == EXACT:
-            refusals.append(f"when not {parsing.is_decimal(f'trim({name})')} then '{name}'")
-            inexact.append(f"not {parsing.fits_exactly(f'trim({name})', kind)}")
-        else:
-            refusals.append(f"when {name} is not null and typed_{name} is null then '{name}'")
+        kind, text = staging.schema[name].dataType, f"trim({name})"
+        values.append(f"{name if kind == TEXT else parsed(text, kind)} as typed_{name}")
+        if name in staging.limits:
+            refusals.append(f"when length({name}) > {staging.limits[name].high} then '{name}'")
+        elif kind == EXACT:
+            refusals.append(f"when typed_{name} is null and not {is_decimal(text)} then '{name}'")
+            inexact.append(f"not {fits_exactly(text, kind)}")
+        elif kind != TEXT:
+            refusals.append(f"when typed_{name} is null and {name} is not null then '{name}'")
+    fields = f"transform({csv_fields('line')}, f -> if(f = '', null, {unescaped('f')})) as fields"
+    has_shape = f"coalesce(size(fields) = {len(columns)}, false) as has_shape"
+    reason = f"""case when not has_shape then 'shape'
+                      when bad_column is not null then 'value'
+                      when {" or ".join(inexact)} then 'precision' end as reason"""
     return (
-        delivery.lines.withColumn("fields", parsing.csv_fields("line"))
-        .selectExpr(
-            *PLACE,
-            "line",
-            f"coalesce(size(fields) = {len(columns)}, false) as has_shape",
-            *(f"get(fields, {index}) as {c}" for index, c in enumerate(columns)),
-        )
-        .withColumns({column: parsing.unquoted(column) for column in columns})
-        .withColumns({column: F.expr(f"nullif({column}, '')") for column in columns})
-        .withColumns(values)
-        .withColumn("bad_column", F.expr(f"if(has_shape, case {' '.join(refusals)} end, null)"))
-        .withColumn(
-            "reason",
-            F.expr(
-                f"""case when not has_shape then 'shape' when bad_column is not null then 'value'
-                         when {" or ".join(inexact)} then 'precision' end"""
-            ),
-        )
+        delivery.lines.selectExpr("*", fields)
+        .selectExpr(*PLACE, "line", has_shape, *_fields_as(columns))
+        .selectExpr("*", *values)
+        .selectExpr("*", f"if(has_shape, case {' '.join(refusals)} end, null) as bad_column")
+        .selectExpr("*", reason)
         .selectExpr(*PLACE, *typed_columns(dataset.fact), "reason", "bad_column", _LINE_IF_REJECTED)
     )
 

@@ -1,96 +1,88 @@
-"""Delivered lines as rows whose columns and types are found in the files themselves."""
+"""The files of one dataset as rows whose columns and types are found in the files themselves."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from ordermill.functions import parsing
+from ordermill.functions.parsing import csv_fields, is_missing, is_number, parsed, unescaped
 from ordermill.operators.conversion import where_computed
-from ordermill.schemas import BIGINT, DOUBLE, TEXT
-from ordermill.sources.csv import header_names
-from ordermill.sources.landing import FILE, Delivery
-from ordermill.storage.scratch import materialize
+from ordermill.schemas import BIGINT
+from ordermill.sources.csv import fields_by_name, header_names
+from ordermill.sources.landing import Delivery
+from ordermill.storage.scratch import collect_small
+
+# The kinds of column from the narrowest to the widest, each with the type that it is stored as.
+KINDS = {"integer": "bigint", "number": "double", "text": "string"}
 
 
 @dataclass(frozen=True)
 class InferredColumn:
-    dataset: str
     column_name: str
     inferred_kind: str
     row_count: int
     null_count: int
 
-    @property
-    def data_type(self) -> DataType:
-        return {"integer": BIGINT, "number": DOUBLE, "text": TEXT}[self.inferred_kind]
-
 
-def usable_headers(delivery: Delivery) -> DataFrame:
-    """The ``names`` of each file whose header names every column, and none twice."""
+def _usable_headers(delivery: Delivery) -> DataFrame:
+    """The headers that give every column a name, and none twice."""
     usable = "not array_contains(names, '') and size(array_distinct(names)) = size(names)"
-    return materialize(header_names(delivery.headers).where(usable))
-
+    return header_names(delivery).where(usable)
 
-def read_untyped(delivery: Delivery, headers: DataFrame) -> DataFrame:
-    """The lines that fit one of the ``usable_headers``, as ``names`` and still quoted ``fields``."""
-    split = delivery.lines.join(headers, FILE).withColumn("fields", parsing.csv_fields("line"))
-    return where_computed(split.select("dataset", "names", "fields"), "size(fields) = size(names)")
 
-
-def infer_columns(records: DataFrame, headers: DataFrame) -> list[InferredColumn]:
+def infer_columns(delivery: Delivery) -> list[InferredColumn]:
     """Find the narrowest kind that fits all values of each column, in the order of the headers.
 
-    Every value is looked at, because one word in the last file makes a column text.
+    Every value is looked at, because one word in the last file makes a column text. Values are
+    summed up by their position first, so only the sums have to meet the headers.
     """
-    cells = (
-        records.selectExpr("dataset", "names", "posexplode(fields) as (index, value)")
-        .withColumn("value", parsing.unquoted("value"))
-        .withColumn("value", parsing.value_or_null("value"))
-        .withColumn("as_integer", parsing.parsed("value", BIGINT))
-        .selectExpr(
-            "dataset",
-            "names[index] as column_name",
-            "index",
-            "index = 0 as starts_row",
-            f"""case when value is null then null when as_integer is not null then 0
-                     when {parsing.is_number("value")} then 1 else 2 end as generality""",
+    file = ["drop_date", "file_name"]
+    kind = f"""case when {parsed("value", BIGINT)} is not null then 0
+                    when {is_number("value")} then 1
+                    when not {is_missing("value")} then 2 end as kind"""
+    by_position = (
+        delivery.lines.selectExpr(*file, f"{csv_fields('line')} as fields")
+        .selectExpr(*file, "size(fields) as width", "posexplode_outer(fields) as (index, field)")
+        .selectExpr("*", "trim(field) as value")
+        .selectExpr("*", kind)
+        .groupBy(*file, "width", "index")
+        .agg(
+            F.expr("count(*) as lines"), F.expr("count(kind) as filled"), F.expr("max(kind) as kind")
         )
     )
-    declared = headers.selectExpr("dataset", "posexplode(names) as (index, column_name)")
-    found = (
-        cells.unionByName(declared, allowMissingColumns=True)
-        .groupBy("dataset", "column_name")
+    found = collect_small(
+        _usable_headers(delivery)
+        .selectExpr(*file, "size(names) as width", "posexplode(names) as (index, name)")
+        .join(by_position, [*file, "width", "index"], "left")
+        .groupBy("name")
         .agg(
             F.expr("min(index) as position"),
-            F.expr("count_if(starts_row) as rows_started"),
-            F.expr("count(generality) as filled"),
-            F.expr("array('integer', 'number', 'text')[coalesce(max(generality), 2)] as kind"),
+            F.expr("coalesce(sum(if(index = 0, lines, 0)), 0) as rows_started"),
+            F.expr("coalesce(sum(filled), 0) as filled"),
+            F.expr("coalesce(max(kind), 2) as kind"),
         )
-        .collect()
     )
-    rows = dict.fromkeys((column.dataset for column in found), 0)
-    for column in found:
-        rows[column.dataset] += column.rows_started
+    rows, kinds = sum(column["rows_started"] for column in found), list(KINDS)
     return [
-        InferredColumn(c.dataset, c.column_name, c.kind, rows[c.dataset], rows[c.dataset] - c.filled)
-        for c in sorted(found, key=lambda c: (c.dataset, c.position, c.column_name))
+        InferredColumn(column["name"], kinds[column["kind"]], rows, rows - column["filled"])
+        for column in sorted(found, key=lambda column: (column["position"], column["name"]))
     ]
 
 
-def read_inferred(records: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
-    """The rows of the one dataset that ``columns`` describe. Columns that a file lacks are null."""
-    slots = {f"c{number}": column for number, column in enumerate(columns)}
-    index_of = {s: F.array_position("names", c.column_name).cast("int") - 1 for s, c in slots.items()}
+def read_inferred(delivery: Delivery, columns: Sequence[InferredColumn]) -> DataFrame:
+    """The lines that fit their headers, as rows of ``columns``. Those a file lacks are null."""
+    names = {f"c{number}": column.column_name for number, column in enumerate(columns)}
+    fields = fields_by_name(delivery, _usable_headers(delivery), names)
+    values = (
+        f"cast(if({is_missing(slot)}, null, {slot}) as {KINDS[column.inferred_kind]})"
+        for slot, column in zip(names, columns)
+    )
     return (
-        records.where(F.col("dataset") == columns[0].dataset)
-        .select(*(F.get("fields", index).alias(slot) for slot, index in index_of.items()))
-        .withColumns({slot: parsing.unquoted(slot) for slot in slots})
-        .withColumns({slot: parsing.value_or_null(slot) for slot in slots})
-        .select(*(F.col(slot).cast(column.data_type) for slot, column in slots.items()))
-        .toDF(*_distinct_ignoring_case([column.column_name for column in columns]))
+        where_computed(fields, "reason is null")
+        .selectExpr(*(f"trim({unescaped(slot)}) as {slot}" for slot in names))
+        .selectExpr(*values)
+        .toDF(*_distinct_ignoring_case(list(names.values())))
     )
 
 

@@ -24,7 +24,7 @@ from ordermill.operators.joins import broadcast_if_small
 from ordermill.schemas import DATE, LANDING_LINES, TEXT, Dataset, struct_of
 from ordermill.sources.tables import Inputs, MissingInputError, Source, locations_of
 from ordermill.storage.files import Folder, literal_path
-from ordermill.storage.scratch import local_rows, materialize
+from ordermill.storage.scratch import collect_small, local_rows, materialize
 
 FILE = ["dataset", "drop_date", "file_name"]
 _LISTING_SCHEMA = struct_of(listed=TEXT, dataset=TEXT, drop_date=DATE, file_name=TEXT)
@@ -73,18 +73,17 @@ class Landing(ABC):
     """The place where files are delivered."""
 
     @abstractmethod
-    def has(self, dataset: Dataset) -> bool:
-        """Whether the dataset has a file."""
+    def datasets(self) -> set[str]:
+        """The names of the datasets that have a file."""
 
     @abstractmethod
-    def read(self, dataset: Dataset | None = None) -> Delivery:
+    def read(self, dataset: str | None = None) -> Delivery:
         """The files of one dataset, or all files."""
 
     def require(self, datasets: Sequence[Dataset]) -> None:
         """Fail, naming them, if some of the datasets have no file."""
-        missing = [dataset.name for dataset in datasets if not self.has(dataset)]
-        if missing:
-            raise MissingInputError(f"no delivered file for {', '.join(missing)}")
+        if missing := {dataset.name for dataset in datasets} - self.datasets():
+            raise MissingInputError(f"no delivered file for {', '.join(sorted(missing))}")
 
 
 class LandingTable(Landing):
@@ -93,14 +92,12 @@ class LandingTable(Landing):
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    def has(self, dataset: Dataset) -> bool:
-        return not self._lines_of(dataset).isEmpty()
+    def datasets(self) -> set[str]:
+        return {row["dataset"] for row in collect_small(self._lines.select("dataset").distinct())}
 
-    def read(self, dataset: Dataset | None = None) -> Delivery:
-        return Delivery.of_lines(self._lines_of(dataset) if dataset else self._lines)
-
-    def _lines_of(self, dataset: Dataset) -> DataFrame:
-        return self._lines.where(F.col("dataset") == dataset.name)
+    def read(self, dataset: str | None = None) -> Delivery:
+        lines = self._lines if dataset is None else self._lines.where(F.col("dataset") == dataset)
+        return Delivery.of_lines(lines)
 
 
 class LandingFolder(Landing):
@@ -131,14 +128,12 @@ class LandingFolder(Landing):
     def files(self) -> set[DeliveredFile]:
         return set(self._file_at.values())
 
-    def has(self, dataset: Dataset) -> bool:
-        return any(file.dataset == dataset.name for file in self._file_at.values())
+    def datasets(self) -> set[str]:
+        return {file.dataset for file in self._file_at.values()}
 
-    def read(self, dataset: Dataset | None = None) -> Delivery:
+    def read(self, dataset: str | None = None) -> Delivery:
         file_at = {
-            uri: file
-            for uri, file in self._file_at.items()
-            if dataset is None or file.dataset == dataset.name
+            uri: file for uri, file in self._file_at.items() if dataset in (None, file.dataset)
         }
         if not file_at:
             return Delivery.of_lines(local_rows(self._spark, [], LANDING_LINES.schema), 0)
@@ -190,7 +185,7 @@ def _identify(levels: Sequence[str], undated: date | None) -> DeliveredFile | No
 
 
 def _placed_text(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
-    """Each ``line``, with the ``split`` of the ``path`` it is from and its ``place`` in the scan."""
+    """Each ``line``, with the ``split`` of the ``path`` it is in and its ``place`` in the scan."""
     # Left unset, the split size follows the number of executors, and two scans could differ.
     setting = "spark.sql.files.minPartitionNum"
     if spark.conf.get(setting, None) is None:
@@ -203,6 +198,21 @@ def _placed_text(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
     )
 
 
+def _split_summaries(text: DataFrame) -> DataFrame:
+    """The ``size``, the ``filled`` lines, the ``first_place`` and the ``first_line`` of each split.
+
+    With only ``min_by`` over text, Spark would sort all the lines. ``collect_set`` switches it to
+    hash aggregation, and here picks out the splits that start a file.
+    """
+    starts_file = "size(collect_set(if(split = 0, true, null))) > 0"
+    return text.groupBy("path", "split").agg(
+        F.expr("count(*) as size"),
+        F.expr("count_if(line != '') as filled"),
+        F.expr("min(place) as first_place"),
+        F.expr(f"if({starts_file}, min_by(line, place), null) as first_line"),
+    )
+
+
 def _numbered_lines(spark: SparkSession, file_at: Mapping[str, DeliveredFile]) -> Delivery:
     """Number the lines without moving them.
 
@@ -213,13 +223,7 @@ def _numbered_lines(spark: SparkSession, file_at: Mapping[str, DeliveredFile]) -
     text = _placed_text(spark, file_at)
     in_file = Window.partitionBy(FILE).orderBy(F.length("listed"), "listed", "split")
     splits = materialize(
-        text.groupBy("path", "split")
-        .agg(
-            F.expr("count(*) as size"),
-            F.expr("count_if(line != '') as filled"),
-            F.expr("min(place) as first_place"),
-            F.expr("min_by(line, place) as first_line"),
-        )
+        _split_summaries(text)
         .withColumn("listed", F.regexp_replace("path", _SCHEME_AND_HOST, ""))
         .join(local_rows(spark, listed, _LISTING_SCHEMA), "listed", "right")
         .withColumn("before", F.sum("size").over(in_file) - F.col("size"))

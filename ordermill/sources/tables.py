@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -20,6 +21,16 @@ class MissingInputError(FileNotFoundError):
     """A table or a delivered dataset that a job needs isn't there."""
 
 
+class Shop(NamedTuple):
+    """The three facts and two dimensions that the daily reports are computed from."""
+
+    orders: DataFrame
+    reviews: DataFrame
+    shipments: DataFrame
+    products: DataFrame
+    dates: DataFrame
+
+
 def locations_of(source: Source) -> Sequence[str]:
     return [source] if isinstance(source, str | os.PathLike) else source
 
@@ -91,6 +102,10 @@ class Inputs:
     def dates(self) -> DataFrame:
         return self.read(schemas.DIM_DATES)
 
+    @property
+    def shop(self) -> Shop:
+        return Shop(self.orders, self.reviews, self.shipments, self.products, self.dates)
+
     @property
     def order_changes(self) -> DataFrame:
         return self.read(schemas.ORDER_CHANGES)

@@ -1,5 +1,7 @@
 """A table that a feed of numbered changes keeps current."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -8,6 +10,11 @@ from ordermill.schemas import BIGINT, struct_of
 from ordermill.storage.warehouse import Warehouse
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Add a null ``change_id``. Once written, it lets a search for changed rows skip the files."""
+    return rows.selectExpr("*", "bigint(null) as change_id")
+
+
 class LatestRows:
     """For each key that has changed, the row with the greatest ``change_id``.
 
@@ -18,6 +25,11 @@ class LatestRows:
         self.table = warehouse.table(name, StructType([*columns, *struct_of(change_id=BIGINT)]))
         self._key = key
 
+    def start_from(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Fill the table with rows that no change has touched, unless it exists already."""
+        if not self.table.exists:
+            self.table.replace(unchanged(rows), progress)
+
     def newer(self, changes: DataFrame) -> DataFrame:
         """The changes that would take effect, one per key."""
         rows = changes.select(self.table.schema.names)

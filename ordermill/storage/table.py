@@ -67,9 +67,9 @@ class Table:
     def progress(self) -> Mapping:
         return self._version.progress
 
-    def has_done(self, step: Sequence) -> bool:
-        """Whether the ``step`` noted as progress, such as a batch number, is this or a later one."""
-        return self.progress.get("step", []) >= list(step)
+    def has_batch(self, batch: int) -> bool:
+        """Whether the ``batch`` noted as progress is this one or a later one."""
+        return self.progress.get("batch", -1) >= batch
 
     @property
     def schema(self) -> StructType:

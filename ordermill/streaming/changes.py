@@ -51,8 +51,7 @@ def stream_shipment_upsert(
     """Keep the shipment facts current as shipments gain their dispatch and delivery dates."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     shipments = LatestRows(warehouse, FACT_SHIPMENTS.name, FACT_SHIPMENTS.schema, "shipment_id")
-    if not shipments.table.exists:
-        shipments.table.replace(inputs.shipments)
+    shipments.start_from(inputs.shipments)
     feed = inputs.read_stream(SHIPMENT_CHANGES, pace)
     checkpoint = warehouse.checkpoint("shipment_upsert")
     for_each_batch(feed, checkpoint, pace, lambda batch, _: shipments.merge(batch))
@@ -122,7 +121,7 @@ def stream_holiday_orders(
 
     if not orders.table.exists:
         facts = placed_in(inputs.orders, year).selectExpr("order_id", ORDER_DAY)
-        orders.table.replace(facts, counts_after(facts, facts.limit(0)))
+        orders.start_from(facts, counts_after(facts, facts.limit(0)))
     report, checkpoint = None, warehouse.checkpoint(f"holiday_orders_{year}")
     for_each_batch(inputs.read_stream(ORDER_CHANGES, pace), checkpoint, pace, apply)
     return write_report() if report is None else report

@@ -39,7 +39,9 @@ def for_new_files(
 
     def load_batch(batch: DataFrame, number: int) -> None:
         uris = [row["file_path"] for row in collect_small(batch)]
-        load(LandingFolder(spark, location, uris=uris), number)
+        landing = LandingFolder(spark, location, uris=uris)
+        if landing.files:
+            load(landing, number)
 
     for_each_batch(files, checkpoint, pace, load_batch)
 
@@ -55,8 +57,8 @@ def stream_new_files(
     table = warehouse.table("raw_lines", LANDING_LINES.schema)
 
     def append(landing: LandingFolder, batch: int) -> None:
-        if not table.has_done([batch]):
-            table.append(landing.read().lines, {"step": [batch]})
+        if not table.has_batch(batch):
+            table.append(landing.read().lines, {"batch": batch})
 
     for_new_files(spark, source, warehouse.checkpoint("new_files"), pace, append)
     by_file = table.read().groupBy(FILE)
