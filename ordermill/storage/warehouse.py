@@ -43,6 +43,12 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def create_views(self) -> None:
+        """Make the current version of each table a temporary view of its name, for use in SQL."""
+        for name in self._folder.names_in(""):
+            if (table := self.table(name)).exists:
+                table.read().createOrReplaceTempView(f"`{name}`")
+
     def checkpoint(self, stream: str) -> str:
         """A stream's checkpoint lies beside its tables, since each is useless without the other."""
         return self._folder.path(f"_checkpoints/{stream}")
