@@ -64,6 +64,7 @@ JOBS: tuple[Job, ...] = (
     quality.check_references,
     quality.check_order_amounts,
     quality.check_shipment_dates,
+    quality.check_order_volume,
     quality.dedupe_fact_orders,
     quality.latest_shipment_state,
     changes.merge_order_changes,
@@ -71,6 +72,8 @@ JOBS: tuple[Job, ...] = (
     changes.refresh_order_months,
     changes.shipment_version_history,
     changes.shipment_merge_audit,
+    changes.order_change_lag,
+    products.conform_dim_products,
     products.product_scorecard,
     products.best_product_breakdown,
     products.top_reviewed_products,
@@ -145,6 +148,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "keys": (json.loads, 'the primary keys, as {"table": "column"}'),
     "limits": (limits, 'the limits, as {"table": {"column": [low, high]}}'),
     "tolerance": (float, "by how much a total may differ from price times quantity"),
+    "factor": (float, "how many times more or fewer orders than usual make a day unusual"),
     "places": (int, "the length of the ranking"),
     "yearly_holidays": (json.loads, 'the holidays of every year, as ["MM-dd"]'),
     "from_nothing": (bool, "build the calendar without reading a stored one"),
@@ -178,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--source", nargs="+", required=True, help="the folders of the inputs")
     shared.add_argument("--output", help="the folder of the tables; without it, nothing is kept")
     shared.add_argument("--show", type=int, default=20, help="the result rows to print (20)")
+    shared.add_argument("--fail-if", help="end with status 3 if a result row meets this condition")
     shared.add_argument("--conf", type=setting, action="append", help="a Spark setting, key=value")
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -210,18 +215,35 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return result
 
 
+class _ErrorCount(logging.Handler):
+    """Counts the problems that a job logs and then goes on from."""
+
+    def __init__(self):
+        super().__init__(logging.ERROR)
+        self.count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job, and return the exit status: 1 for missing input or a broken table rule."""
-    options = build_parser().parse_args(argv)
+    """Run a job. The exit status is 1 if it couldn't finish, and 3 if it finished with findings."""
+    options, errors = build_parser().parse_args(argv), _ErrorCount()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("ordermill").setLevel(logging.INFO)
+    library_log = logging.getLogger("ordermill")
+    library_log.setLevel(logging.INFO)
+    library_log.addHandler(errors)
     builder = SparkSession.builder.appName(f"ordermill {options.job.__name__}")
     spark = builder.config(map=SPARK_DEFAULTS | dict(options.conf or ())).getOrCreate()
     try:
         result = run(spark, options)
+        if options.show:
+            result.show(options.show, truncate=False)
+        if options.fail_if and not result.where(options.fail_if).isEmpty():
+            log.error("the result has rows with %s", options.fail_if)
     except (MissingInputError, ConstraintError) as error:
         log.error("%s", error)
         return 1
-    if options.show:
-        result.show(options.show, truncate=False)
-    return 0
+    finally:
+        library_log.removeHandler(errors)
+    return 3 if errors.count else 0

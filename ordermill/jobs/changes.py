@@ -72,3 +72,8 @@ def shipment_merge_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every row of each shipment drop: repeated, outdated, inserted or updated."""
     inputs = Inputs(spark, source)
     return changes.audit_shipment_drops(inputs.shipments, inputs.shipment_changes)
+
+
+def order_change_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how far into the past each drop of order changes reaches, and so what to backfill."""
+    return changes.arrival_lags(Inputs(spark, source).order_changes)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.concurrency import concurrently, together
 from ordermill.jobs.loads import Increment, replace_facts
-from ordermill.jobs.reports import all_reports
+from ordermill.jobs.reports import USED_COLUMNS, all_reports
 from ordermill.operators.joins import union_all
 from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TableSpec, struct_of
 from ordermill.settings import ALL_AT_ONCE, DEFAULT_RULES, FIRST_INGESTION_DATE, Pace, Rules
@@ -72,10 +72,12 @@ def incremental_daily_load(
 
     def load(landing: LandingFolder, batch: int) -> None:
         dimensions = _dimensions(warehouse, source)
-        increments = concurrently(spark, lambda d: Increment(landing, d, warehouse, batch), DATASETS)
+        increments = concurrently(
+            spark, lambda dataset: Increment(landing, dataset, warehouse, batch), DATASETS
+        )
 
         def summary_after(day: date) -> dict:
-            facts = concurrently(spark, lambda increment: increment.facts_after(day), increments)
+            facts = concurrently(spark, lambda new: new.facts_after(day, USED_COLUMNS), increments)
             return _summary(Shop(*facts, *dimensions), _STORED, day, rules)
 
         if not runs.has_batch(batch):

@@ -1,5 +1,6 @@
 """Loading delivered CSV files into typed tables, as a whole or as an increment."""
 
+from collections.abc import Collection
 from dataclasses import asdict
 from datetime import date
 
@@ -44,12 +45,16 @@ class Increment:
         if self._facts.exists and not self._facts.has_batch(0):
             raise ValueError(f"{self._facts.location} belongs to another job; use another output")
 
-    def facts_after(self, day: date) -> DataFrame:
-        """The facts as they would be with the lines dropped up to ``day`` merged in."""
-        rows = self._winners(self._rows.where(F.col("drop_date") <= day))
+    def facts_after(self, day: date, columns: Collection[str]) -> DataFrame:
+        """Some columns of the facts, as they are once the lines dropped up to ``day`` are merged.
+
+        A merge by key is written out, so that using the result several times doesn't repeat it.
+        """
+        kept = [column for column in self._rows.columns if column in columns]
+        stored, rows = self._facts.read(), self._rows.where(F.col("drop_date") <= day)
         if not self._key:
-            return self._facts.read().union(rows)
-        return upserted(self._facts.read(), materialize(rows), self._key)
+            return stored.union(rows).select(kept)
+        return materialize(upserted(stored, self._winners(rows), self._key).select(kept))
 
     def commit(self) -> None:
         """Merge the good lines and quarantine the others, unless an earlier attempt has."""
@@ -64,8 +69,6 @@ class Increment:
             self._facts.append(self._rows, progress)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        if not self._key:
-            return rows
         return newer_rows(self._facts.read(), rows, self._key[0], csv.ARRIVAL_ORDER)
 
 

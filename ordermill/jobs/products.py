@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans import products
-from ordermill.schemas import STAR_COLUMNS
+from ordermill.schemas import DIM_PRODUCTS, STAR_COLUMNS
 from ordermill.settings import DEFAULT_RULES, Rules
 from ordermill.sources.tables import Inputs, Source
+from ordermill.storage.warehouse import Warehouse
 
 SCORECARD_COLUMNS = [
     "product_id",
@@ -62,3 +63,15 @@ def late_share_by_rating(
     """Show per half-star rating band whether poorly rated products are the ones shipped late."""
     inputs = Inputs(spark, source)
     return products.lateness_by_rating(inputs.reviews, inputs.orders, inputs.shipments, rules)
+
+
+def conform_dim_products(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Write a product dimension with one row and one publishable name for every product.
+
+    With it, the best-product report can't be held back by a missing or overlong name.
+    """
+    inputs = Inputs(spark, source)
+    catalogue = products.conformed_catalogue(inputs.products, inputs.orders, inputs.reviews)
+    return Warehouse(spark, output).save(DIM_PRODUCTS.name, catalogue)

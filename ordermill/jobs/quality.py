@@ -1,6 +1,7 @@
 """Checks of the rules that the stored tables don't enforce, and tables cleaned of copies."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import constraints
 from ordermill.operators.joins import union_all
 from ordermill.plans import quality
+from ordermill.plans.holidays import unusual_days
 from ordermill.schemas import (
     BEST_PERFORMING_PRODUCT,
     FACT_ORDERS,
@@ -16,6 +18,7 @@ from ordermill.schemas import (
     STORED_TABLES,
     Limit,
 )
+from ordermill.settings import DEFAULT_RULES
 from ordermill.sources.tables import Inputs, Source
 from ordermill.storage.warehouse import Warehouse
 
@@ -44,7 +47,7 @@ COLUMN_LIMITS = {
 }
 
 
-def _findings(inputs: Inputs, check, rules: Mapping[str, object]) -> DataFrame:
+def _findings(inputs: Inputs, check: Callable, rules: Mapping[str, object]) -> DataFrame:
     """Run ``check(rows, rule)`` on each named table, and list the findings under its name."""
     return union_all(
         check(inputs.read(STORED_TABLES[name]), rule).select(F.lit(name).alias("table_name"), "*")
@@ -78,10 +81,7 @@ def check_references(spark: SparkSession, source: Source) -> DataFrame:
 
     The joins of the reports lose such rows without a word.
     """
-    inputs = Inputs(spark, source)
-    return quality.dangling_keys(
-        inputs.orders, inputs.reviews, inputs.shipments, inputs.products, inputs.dates
-    )
+    return quality.dangling_keys(*Inputs(spark, source).shop)
 
 
 def check_order_amounts(spark: SparkSession, source: Source, tolerance: float = 0.005) -> DataFrame:
@@ -95,6 +95,14 @@ def check_shipment_dates(spark: SparkSession, source: Source) -> DataFrame:
     return quality.impossible_dates(inputs.orders, inputs.shipments)
 
 
+def check_order_volume(
+    spark: SparkSession, source: Source, last_day: date = DEFAULT_RULES.as_of, factor: float = 1.5
+) -> DataFrame:
+    """List the days with far more or fewer orders than usual, as a doubled or lost file causes."""
+    inputs = Inputs(spark, source)
+    return unusual_days(inputs.orders, inputs.dates, last_day, factor)
+
+
 def dedupe_fact_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the order facts without exact copies, marking the ids whose rows disagree.
 

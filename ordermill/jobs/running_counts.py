@@ -1,7 +1,7 @@
 """The shipment report kept current drop by drop, without joining all facts again."""
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,9 @@ from ordermill.storage.table import Table
 from ordermill.storage.warehouse import Warehouse
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Tally:
-    """What is stored along with the state. Days are ISO strings.
+    """The counts that are stored along with the state. Days are ISO strings.
 
     Attributes:
         day: the last day reported.
@@ -32,15 +32,14 @@ class _Tally:
     late: int = 0
     waiting: dict[str, int] = field(default_factory=dict)
 
-    def advance(self, day: str, steps: list[dict]) -> None:
-        waiting = Counter(self.waiting)
-        for row in steps:
-            if row["due"] is None:
-                self.late += row["step"]
-            else:
-                waiting[row["due"]] += row["step"]
-        self.day = day
-        self.waiting = {due: pairs for due, pairs in waiting.items() if due >= day and pairs}
+    def after(self, day: str, steps: list[dict], drop_sizes: dict[str, int]) -> "_Tally":
+        """The tally once those of the steps and drops that fall on ``day`` are applied."""
+        pairs = Counter({None: self.late, **self.waiting})
+        pairs.update({row["due"]: row["step"] for row in steps if row["day"] == day})
+        late = pairs.pop(None)
+        applied = {drop: size for drop, size in drop_sizes.items() if drop <= day}
+        waiting = {due: count for due, count in pairs.items() if due >= day and count}
+        return _Tally(day, self.drop_sizes | applied, late, waiting)
 
     def report_row(self) -> dict:
         return {
@@ -64,29 +63,40 @@ def incremental_agg_shipments(
     state = warehouse.table(name, timelines.ENTRY)
     if not state.exists:
         _start_from_facts(state, inputs, rules)
-    tally = _Tally(**state.progress)
-    feed = timelines.entries(inputs.order_changes, inputs.shipment_changes, "change_id", "drop_date")
+    feeds = inputs.order_changes, inputs.shipment_changes
+    feed, tally = timelines.entries(*feeds, "change_id", "drop_date"), _Tally(**state.progress)
     if pending := _pending_drops(feed, tally):
-        # Rows that belong to a day already passed count from the last reported day on.
-        changes = feed.where(F.col("drop_date").isin([date.fromisoformat(d) for d in pending]))
-        changes = changes.withColumn("since", F.expr(f"greatest(drop_date, date'{tally.day}')"))
-        affected = materialize(timelines.affected_entries(state.read(), changes))
-        versions = materialize(timelines.timeline(affected, changes, sum(pending.values())))
-        steps, first_day = _steps(versions, rules), tally.day
-        for day in sorted({max(drop, first_day) for drop in pending}):
-            tally.advance(day, [row for row in steps if row["day"] == day])
-            tally.drop_sizes |= {drop: size for drop, size in pending.items() if drop <= day}
-            warehouse.save_report(AGG_SHIPMENTS, [tally.report_row()])
-            winners = versions.where(f"since = date'{day}'").select(timelines.ENTRY.names)
-            state.upsert(winners, timelines.KEY, vars(tally))
+        versions = _affected_versions(state.read(), feed, pending, tally.day)
+        steps, tallies = _steps(versions, rules), []
+        for day in sorted({max(drop, tally.day) for drop in pending}):
+            tally = tally.after(day, steps, pending)
+            tallies.append(tally)
+        # The reports come first, because a drop that the state holds is never looked at again.
+        warehouse.save_report(AGG_SHIPMENTS, [each.report_row() for each in tallies])
+        for each in tallies:
+            winners = versions.where(f"since = date'{each.day}'").select(timelines.ENTRY.names)
+            state.upsert(winners, timelines.KEY, asdict(each))
     return warehouse.table(AGG_SHIPMENTS.name, AGG_SHIPMENTS.schema).read()
 
 
 def _start_from_facts(state: Table, inputs: Inputs, rules: Rules) -> None:
-    facts, tally = timelines.entries(inputs.orders, inputs.shipments).where("counts"), _Tally()
-    forever = facts.selectExpr("*", f"date'{tally.day}' as since", "date(null) as until")
-    tally.advance(tally.day, _steps(forever, rules))
-    state.replace(facts, vars(tally))
+    facts, start = timelines.entries(inputs.orders, inputs.shipments).where("counts"), _Tally()
+    forever = facts.selectExpr("*", f"date'{start.day}' as since", "date(null) as until")
+    state.replace(facts, asdict(start.after(start.day, _steps(forever, rules), {})))
+
+
+def _affected_versions(
+    stored: DataFrame, feed: DataFrame, drops: dict[str, int], last_day: str
+) -> DataFrame:
+    """The timeline of all that the drops touch, sorted so that a day's rows are quick to find.
+
+    Rows that belong to a day already passed count from the last reported day on.
+    """
+    changes = feed.where(F.col("drop_date").isin([date.fromisoformat(drop) for drop in drops]))
+    changes = changes.withColumn("since", F.expr(f"greatest(drop_date, date'{last_day}')"))
+    affected = materialize(timelines.affected_entries(stored, changes))
+    versions = timelines.timeline(affected, changes, change_count=sum(drops.values()))
+    return materialize(versions.sortWithinPartitions("since"))
 
 
 def _pending_drops(feed: DataFrame, tally: _Tally) -> dict[str, int]:

@@ -46,5 +46,6 @@ def _features(first: date, has_whole_year: bool) -> Column:
         years = f"datediff(calendar_dt, date'{first}') / {DAYS_PER_YEAR}D"
         features.append(F.expr(years))
         for wave in range(1, SEASONAL_WAVES + 1):
-            features += [F.expr(f"{shape}(2 * pi() * {wave} * {years})") for shape in ("sin", "cos")]
+            angle = F.expr(f"2 * pi() * {wave} * {years}")
+            features += [F.sin(angle), F.cos(angle)]
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))

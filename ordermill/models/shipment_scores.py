@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import IN_TRANSIT_SINCE, ORDER_DAY, SHIPMENT_DAY, is_before, is_late
-from ordermill.operators.joins import lookup_join, skew_join, weighted_join
+from ordermill.operators.joins import find_hot_keys, lookup_join, skew_join, weighted_join
 from ordermill.plans.calendar import join_days
 from ordermill.settings import Rules
 from ordermill.storage.scratch import evaluated, materialize
@@ -34,15 +34,17 @@ _IS_DAY_OFF = "coalesce(not working_day, false) as is_day_off"
 
 @dataclass(frozen=True)
 class _Model:
-    """The ``level`` of each product, and the ``observed`` and ``expected`` sums by circumstances."""
+    """Each product's ``level``, and the ``observed`` and ``expected`` sums by circumstances."""
 
     overall: float
     levels: DataFrame
+    most_products: int
     circumstances: Sequence[str]
     sums: DataFrame
 
     def with_level(self, orders: DataFrame) -> DataFrame:
-        return lookup_join(orders, self.levels, "product_id").fillna(self.overall, ["level"])
+        known = lookup_join(orders, self.levels, "product_id", self.most_products)
+        return known.fillna(self.overall, ["level"])
 
     def with_sums(self, rows: DataFrame) -> DataFrame:
         """There are at most a few dozen kinds of circumstances, so their sums are broadcast."""
@@ -56,7 +58,8 @@ def _fit(examples: DataFrame, target: str, circumstances: Sequence[str], prior:
             F.expr("sum(weight) as examples"), F.expr(f"sum(weight * {target}) as observed")
         )
     )
-    (overall,) = cells.selectExpr("coalesce(sum(observed) / sum(examples), 0D)").first()
+    mean = "coalesce(sum(observed) / sum(examples), 0D)"
+    overall, cell_count = cells.selectExpr(mean, "count(*)").first()
     level = (F.sum("observed") + prior * overall) / (F.sum("examples") + prior)
     levels = cells.groupBy("product_id").agg(level.alias("level"))
     sums = (
@@ -68,7 +71,7 @@ def _fit(examples: DataFrame, target: str, circumstances: Sequence[str], prior:
             F.expr("sum(examples * level) as expected"),
         )
     )
-    return _Model(overall, levels, circumstances, evaluated(sums))
+    return _Model(overall, levels, cell_count, circumstances, evaluated(sums))
 
 
 def late_risk(
@@ -83,9 +86,10 @@ def late_risk(
         days = some.selectExpr("order_id", "product_id", ORDER_DAY, _QUANTITY_BAND)
         return join_days(days, dates, "order_day").selectExpr(*days.columns, _IS_DAY_OFF)
 
-    is_past = is_before("order_date", first_day)
+    is_past, hot = is_before("order_date", first_day), find_hot_keys("order_id", orders, shipments)
     parcels = shipments.selectExpr("shipment_id", "order_id", IN_TRANSIT_SINCE)
-    past = weighted_join(described(orders.where(is_past)), parcels.drop("shipment_id"), "order_id")
+    past_orders = described(orders.where(is_past))
+    past = weighted_join(past_orders, parcels.drop("shipment_id"), "order_id", hot)
     model = _fit(
         past.withColumn("is_late", is_late(rules)),
         "int(is_late)",
@@ -98,7 +102,7 @@ def late_risk(
         .withColumn("raised", F.expr("level * (observed + 20) / (expected + 20)"))
         .selectExpr("order_id", "product_id", "order_day", "raised / (raised + 1 - level) as risk")
     )
-    return skew_join(scored, parcels, "order_id").select(
+    return skew_join(scored, parcels, "order_id", hot=hot).select(
         "shipment_id", "order_id", "product_id", is_late(rules).alias("is_late"), "risk"
     )
 
@@ -121,10 +125,12 @@ def transit_days(
             _IS_DAY_OFF,
         )
 
-    is_past, ordered = is_before("shipment_date", first_day), orders.select("order_id", "product_id")
+    hot = find_hot_keys("order_id", orders, shipments)
+    is_past = is_before("shipment_date", first_day)
+    ordered = orders.select("order_id", "product_id")
     arrived = described(shipments.where(is_past)).where("actual_days is not null")
     model = _fit(
-        weighted_join(ordered, arrived.drop("shipment_id"), "order_id"),
+        weighted_join(ordered, arrived.drop("shipment_id"), "order_id", hot),
         "actual_days",
         ["weekday", "is_day_off"],
         TRANSIT_PRIOR_SHIPMENTS,
@@ -132,7 +138,7 @@ def transit_days(
     parcels = model.with_sums(described(shipments.where(~is_past))).selectExpr(
         "shipment_id", "order_id", "actual_days", "(observed - expected) / (examples + 50) as shift"
     )
-    return skew_join(model.with_level(ordered), parcels, "order_id").selectExpr(
+    return skew_join(model.with_level(ordered), parcels, "order_id", hot=hot).selectExpr(
         "shipment_id",
         "order_id",
         "product_id",

@@ -4,7 +4,7 @@ Hot keys are found in a sample, which only decides how the work is spread. The r
 a plain join whichever keys the sample happens to find.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -111,7 +111,7 @@ def skew_join(
     return left.join(right, [key, _SALT], how).where(~spare_copy).drop(_SALT, "_left", "_right")
 
 
-def with_hot_copies_counted(rows: DataFrame, key: str, hot: HotKeys, weight: str) -> DataFrame:
+def _with_hot_copies_counted(rows: DataFrame, key: str, hot: HotKeys, weight: str) -> DataFrame:
     """Reduce equal rows of the hot keys to one row with a count; all other rows count 1.
 
     If the list of hot keys is full, there may be more of them, so all keys are treated as hot.
@@ -137,12 +137,23 @@ def weighted_join(
     produced, so give each side only the columns that the aggregate needs.
     """
     hot = find_hot_keys(key, left, right) if hot is None else hot
-    left = with_hot_copies_counted(left, key, hot, "_lefts")
-    right = with_hot_copies_counted(right, key, hot, "_rights")
+    left = _with_hot_copies_counted(left, key, hot, "_lefts")
+    right = _with_hot_copies_counted(right, key, hot, "_rights")
     pairs = skew_join(left, right, key, hot=hot)
     return pairs.withColumn(WEIGHT, F.expr("_lefts * _rights")).drop("_lefts", "_rights")
 
 
+def grouped_for_join(
+    rows: DataFrame, key: str, others: Sequence[str], hot: HotKeys, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by ``key`` and ``others``, ahead of a join on ``key`` alone.
+
+    Without hot keys, one shuffle by ``key`` serves both. With them, rows must combine first.
+    """
+    placed = rows if hot.all else rows.repartition(key)
+    return placed.groupBy(key, *others).agg(*aggregates)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; count them unless a bound is given.
 
@@ -153,13 +164,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_count: int | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, row_count: int, how: str = "left"
 ) -> DataFrame:
-    """Left-join narrow rows with one row per key: broadcast if they are few enough, else salted."""
-    row_count = lookup.count() if row_count is None else row_count
+    """Join at most ``row_count`` narrow rows, one per key: broadcast if few enough, else salted."""
     if row_count <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key, "left")
-    return skew_join(rows, lookup, key, "left", find_hot_keys(key, rows))
+        return rows.join(F.broadcast(lookup), key, how)
+    return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -170,9 +180,9 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     count, low, high = keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
     if not count:
         return rows.limit(0)
-    batch = broadcast_if_small(keys.select(key).distinct(), count)
     in_range = rows.where(f"{key} between {low:d}L and {high:d}L")
-    return in_range.join(batch, key, "left_semi").select(rows.columns)
+    wanted = keys.select(key).distinct()
+    return lookup_join(in_range, wanted, key, count, "inner").select(rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -24,12 +24,12 @@ def newer_rows(stored: DataFrame, rows: DataFrame, key: str, version: Sequence[s
     """The latest of each key's ``rows``, unless that version or a later one is stored already.
 
     This makes a merge indifferent to repeats and to the order of arrival. Stored rows without a
-    version are older than all others, and the scan skips their files.
+    version are older than all others. Only those at least as new as the oldest of ``rows`` are
+    looked at, so the scan usually skips nearly all files, and the stored table isn't shuffled.
     """
-    as_one = f"struct({', '.join(version)})"
-    held = stored.where(f"{version[0]} is not null").selectExpr(
-        f"{key} as _key", f"{as_one} as _held"
-    )
+    as_one, oldest = f"struct({', '.join(version)})", rows.agg(F.min(version[0])).scalar()
+    rivals = stored.where(F.col(version[0]) >= oldest)
+    held = rivals.selectExpr(f"{key} as _key", f"{as_one} as _held")
     outdated = F.expr(f"{key} = _key and {as_one} <= _held")
     return latest_per_key(rows, [key], version).join(held, outdated, "left_anti")
 

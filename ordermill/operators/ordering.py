@@ -15,12 +15,13 @@ from ordermill.storage.scratch import materialize
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
     """Number the rows from ``start`` without gaps, in the given order, which must have no ties."""
+    place = "spark_partition_id() as _block", "monotonically_increasing_id() as _place"
     placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() as _block", "monotonically_increasing_id() as _place")
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("*", *place)
+    )
+    blocks = placed.groupBy("_block").agg(
+        F.expr("count(*) as size"), F.expr("min(_place) as first")
     )
-    blocks = placed.groupBy("_block").agg(F.expr("count(*) as size"), F.expr("min(_place) as first"))
     before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
     shifts = blocks.select("_block", (before - F.col("first")).alias("_shift"))
     numbered = placed.join(broadcast_if_small(shifts, shuffle_partitions(rows)), "_block")

@@ -21,15 +21,15 @@ def count_open_intervals(
     """For each ``day`` and each named kind of interval, the weight of the rows that are inside it.
 
     An interval runs from its start day up to, but without, its end day. It is empty without a start
-    and endless without an end. A row adds its weight on one day and takes it back on another, so the
-    work doesn't grow with the length of the range.
+    and endless without an end. A row adds its weight on one day and takes it back on another, so
+    the work doesn't grow with the length of the range.
     """
     weight, steps = F.col(WEIGHT), []
     for name, (start, end) in intervals.items():
         lasts = start.isNotNull() & (end.isNull() | (end > start))
         for day, change in ((start, weight), (end, -weight)):
-            fields = F.lit(name).alias("kind"), F.when(lasts, day).alias("day"), change.alias("step")
-            steps.append(F.struct(*fields))
+            fields = {"kind": F.lit(name), "day": F.when(lasts, day), "step": change}
+            steps.append(F.struct(*(value.alias(field) for field, value in fields.items())))
     changes = (
         rows.select(F.inline(F.array(*steps)))
         .where(F.col("day") <= F.lit(last))

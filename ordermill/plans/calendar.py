@@ -40,7 +40,7 @@ def extended(dates: DataFrame, first: date, last: date, holidays: Sequence[str])
         .withColumn("day_of_the_week_num", iso_weekday("calendar_dt"))
         .withColumn("working_day", (F.col("day_of_the_week_num") <= 5) & ~is_holiday)
     )
-    return dates.withColumn("is_added", F.lit(False)).union(added.withColumn("is_added", F.lit(True)))
+    return dates.selectExpr("*", "false as is_added").union(added.selectExpr("*", "true"))
 
 
 def with_working_days_between(
@@ -56,7 +56,8 @@ def with_working_days_between(
         return rows.withColumn(name, F.expr("0L"))
     so_far = F.count("is_working").over(Window.orderBy("calendar_dt"))
     every_day = days_between(rows.sparkSession, first, last, "calendar_dt")
-    counts = every_day.join(working, "calendar_dt", "left").select("calendar_dt", so_far.alias("count"))
+    marked = every_day.join(working, "calendar_dt", "left")
+    counts = marked.select("calendar_dt", so_far.alias("count"))
     for day in (start, end):
         within_calendar = rows.withColumn("_day", F.least(day, F.lit(last)))
         rows = join_days(within_calendar, counts.withColumnRenamed("count", f"_by_{day}"), "_day")

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.days import ORDER_DAY
+from ordermill.functions.measures import weight_if
 from ordermill.operators.joins import find_hot_keys, is_among, rows_with_keys
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.ordering import block_of_hot_keys, with_neighbours
+from ordermill.plans.pairs import dated
 
 
 def classify_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -41,6 +44,7 @@ def classify_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_order_month(orders: DataFrame) -> DataFrame:
+    """Add ``order_month`` as yyyy-MM, or ``unknown`` for orders without a date."""
     month = "coalesce(date_format(cast(order_date as date), 'yyyy-MM'), 'unknown')"
     return orders.withColumn("order_month", F.expr(month))
 
@@ -113,3 +117,21 @@ def audit_shipment_drops(shipments: DataFrame, changes: DataFrame) -> DataFrame:
             F.expr("count_if(is_applied and not is_new) as updated"),
         )
     )
+
+
+def arrival_lags(changes: DataFrame) -> DataFrame:
+    """Per drop, how many days after their order day its distinct, dated order changes arrived."""
+    return (
+        dated(changes)
+        .groupBy("drop_date", F.expr(ORDER_DAY))
+        .agg(F.expr("count(distinct change_id) as changes"))
+        .withColumn("lag", F.datediff("drop_date", "order_day"))
+        .groupBy("drop_date")
+        .agg(
+            F.expr("sum(changes) as changes"),
+            F.expr("percentile(lag, 0.5, changes) as median_lag_days"),
+            F.expr("min(order_day) as earliest_order_day"),
+            F.expr("count(*) as order_days"),
+            weight_if("order_day < trunc(drop_date, 'month')", "changes").alias("in_past_months"),
+        )
+    )

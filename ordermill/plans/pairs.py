@@ -38,7 +38,10 @@ def lateness_by_product(orders: DataFrame, shipments: DataFrame, rules: Rules) -
     return (
         pairs(orders, shipments, (ORDER_DAY, "product_id"), (IN_TRANSIT_SINCE,))
         .groupBy("product_id")
-        .agg(F.expr("sum(weight) as tt_shipments"), weight_if(is_late(rules)).alias("late_shipments"))
+        .agg(
+            F.expr("sum(weight) as tt_shipments"),
+            weight_if(is_late(rules)).alias("late_shipments"),
+        )
     )
 
 

@@ -1,18 +1,23 @@
 """Findings in the stored tables that would distort the reports, and tables cleaned of copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
 from ordermill.functions.measures import finite
 from ordermill.operators.constraints import missing_parents
-from ordermill.operators.joins import find_hot_keys, skew_join, union_all
+from ordermill.operators.joins import find_hot_keys, is_among, skew_join, union_all
 from ordermill.operators.merge import latest_per_key
 
 
 def dangling_keys(
-    orders: DataFrame, reviews: DataFrame, shipments: DataFrame, products: DataFrame, dates: DataFrame
+    orders: DataFrame,
+    reviews: DataFrame,
+    shipments: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
 ) -> DataFrame:
+    """For each ``relation``, the values that rows refer to in vain, and how many rows do."""
     relations = {
         "order_product": (orders.select("product_id"), products.select("product_id")),
         "review_product": (reviews.select("product_id"), products.select("product_id")),
@@ -20,25 +25,27 @@ def dangling_keys(
         "order_day": (orders.selectExpr(ORDER_DAY), dates.select("calendar_dt")),
     }
     return union_all(
-        [
-            missing_parents(children, parents).selectExpr(f"'{name}' as relation", "*")
-            for name, (children, parents) in relations.items()
-        ]
+        missing_parents(children, parents).selectExpr(f"'{name}' as relation", "*")
+        for name, (children, parents) in relations.items()
     )
 
 
 def amount_problems(orders: DataFrame, tolerance: float) -> DataFrame:
+    """The amounts of each order that has a ``problem``, and the first problem that applies."""
     problem = (
         F.when(F.isnull(finite("unit_price")) | F.isnull(finite("total_price")), "missing_price")
         .when(F.expr("quantity <= 0"), "bad_quantity")
         .when(F.expr("abs(total_price - unit_price * quantity)") > tolerance, "wrong_total")
     )
-    amounts = orders.select("order_id", "unit_price", "quantity", "total_price", problem.alias("problem"))
-    return amounts.where("problem is not null")
+    amounts = orders.select("order_id", "unit_price", "quantity", "total_price")
+    return amounts.withColumn("problem", problem).where("problem is not null")
 
 
 def impossible_dates(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """A parcel left before some row of its order exactly if it left before the latest of them."""
+    """Each shipment's problems with the order of its dates, and the rows that have them.
+
+    A parcel left before some row of its order exactly if it left before the latest of them.
+    """
     latest = orders.groupBy("order_id").agg(F.expr("max(cast(order_date as date)) as order_day"))
     days = shipments.where("shipment_date is not null or delivery_date is not null").selectExpr(
         "shipment_id", "order_id", SHIPMENT_DAY, DELIVERY_DAY
@@ -62,13 +69,22 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """``without_copies``, with ``has_conflict`` on the ids that still have several rows."""
-    distinct = without_copies(orders)
-    conflicts = distinct.groupBy("order_id").agg(F.expr("count(*) as variants")).where("variants > 1")
-    marked = skew_join(distinct, conflicts, "order_id", "left", find_hot_keys("order_id", orders))
-    return marked.selectExpr(*distinct.columns, "variants is not null as has_conflict")
+    """``without_copies``, with ``has_conflict`` on the ids that still have several rows.
+
+    One shuffle by id serves both steps. The rows of hot ids stay spread out instead, and get their
+    verdict from a broadcast with one row per hot id.
+    """
+    key = "order_id"
+    is_hot = is_among(key, find_hot_keys(key, orders).all)
+    usual = without_copies(orders.where(~is_hot).repartition(key)).withColumn(
+        "has_conflict", F.count("*").over(Window.partitionBy(key)) > 1
+    )
+    hot = without_copies(orders.where(is_hot))
+    verdicts = hot.groupBy(key).agg(F.expr("count(*) > 1 as has_conflict"))
+    return usual.unionByName(hot.join(F.broadcast(verdicts), key))
 
 
 def most_advanced_shipments(shipments: DataFrame) -> DataFrame:
+    """Each shipment's row with the latest delivery, or failing that the latest dispatch."""
     progress = ["delivery_date", "shipment_date", "order_id"]
     return latest_per_key(shipments, ["shipment_id"], progress, F.expr("count(*) as source_rows"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import ORDER_DAY
@@ -12,6 +12,8 @@ from ordermill.plans.pairs import dated, pairs
 # 2^14 registers take 8 KB and estimate with a standard error of 0.8%.
 HLL_PRECISION = 14
 
+SKETCH_GROUPS = 1_000
+
 LEAD_TIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -19,14 +21,19 @@ def frequent_products(reviews: DataFrame, share: float) -> DataFrame:
     """All products with ``share`` of the reviews and none with under half of it, in one pass.
 
     The frequent-items sketch errs by at most a tenth of ``share``, so a cut at three quarters of it
-    separates the two with room to spare.
+    separates the two with room to spare. The tasks' sketches are merged in two levels.
     """
     places, counters = int(2 / share) + 1, int(40 / share) + 1
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {places}) as top"
     return (
-        reviews.agg(
-            F.expr(f"approx_top_k(product_id, {places}, {counters}) as top"),
-            F.expr("count(*) as total_reviews"),
+        reviews.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {counters}) as sketch"),
+            F.expr("count(*) as reviews"),
         )
+        .groupBy(F.lit("all"))
+        .agg(F.expr(top), F.expr("sum(reviews) as total_reviews"))
         .selectExpr("inline(top) as (product_id, approx_reviews)", "total_reviews")
         .where(F.col("approx_reviews") >= F.col("total_reviews") * (0.75 * share))
     )
@@ -43,7 +50,7 @@ def distinct_customers(orders: DataFrame, dates: DataFrame) -> DataFrame:
         ),
     )
 
-    def estimate(sketches: str):
+    def estimate(sketches: str) -> Column:
         # A sketch that was never merged estimates from the order in which it saw the ids. Merging
         # it with itself leaves only the registers, so the result doesn't depend on partitioning.
         merged = F.hll_union_agg(sketches)
@@ -52,7 +59,11 @@ def distinct_customers(orders: DataFrame, dates: DataFrame) -> DataFrame:
     return (
         by_month_year_and_overall(monthly, "month")
         .groupBy("grain", "period")
-        .agg(F.expr("sum(order_count) as order_count"), estimate("customers"), estimate("holiday_customers"))
+        .agg(
+            F.expr("sum(order_count) as order_count"),
+            estimate("customers"),
+            estimate("holiday_customers"),
+        )
     )
 
 

@@ -21,19 +21,19 @@ KEY = ["is_order", "id"]
 
 
 def entries(orders: DataFrame, shipments: DataFrame, *kept: str) -> DataFrame:
-    """Rows of the facts or of the feeds as entries, with the further select expressions ``kept``."""
-    return orders.selectExpr(
+    """Rows of the facts or of the feeds as entries, with the further columns ``kept``."""
+    of_orders = orders.selectExpr(
         "true as is_order",
         "order_id as id",
         "order_id",
         "date(order_date) as day",
         "order_date is not null as counts",
         *kept,
-    ).union(
-        shipments.selectExpr(
-            "false", "shipment_id", "order_id", "date(shipment_date)", "delivery_date is null", *kept
-        )
     )
+    of_shipments = shipments.selectExpr(
+        "false", "shipment_id", "order_id", "date(shipment_date)", "delivery_date is null", *kept
+    )
+    return of_orders.union(of_shipments)
 
 
 def affected_entries(stored: DataFrame, changes: DataFrame) -> DataFrame:

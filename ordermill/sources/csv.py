@@ -67,8 +67,8 @@ def read_by_name(delivery: Delivery, dataset: Dataset) -> DataFrame:
     missing.
     """
     columns = dataset.fact.columns
-    named_once = " and ".join(f"size(filter(names, n -> n = '{c}')) = 1" for c in columns)
-    headers = header_names(delivery).where(named_once)
+    named_once = " and ".join(f"size(filter(names, name -> name = '{c}')) = 1" for c in columns)
+    headers = where_computed(header_names(delivery), named_once)
     texts = fields_by_name(delivery, headers, {column: column for column in columns})
     return (
         with_typed_values(texts, dataset.fact)

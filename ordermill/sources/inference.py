@@ -28,7 +28,7 @@ class InferredColumn:
 def _usable_headers(delivery: Delivery) -> DataFrame:
     """The headers that give every column a name, and none twice."""
     usable = "not array_contains(names, '') and size(array_distinct(names)) = size(names)"
-    return header_names(delivery).where(usable)
+    return where_computed(header_names(delivery), usable)
 
 
 def infer_columns(delivery: Delivery) -> list[InferredColumn]:
@@ -48,7 +48,9 @@ def infer_columns(delivery: Delivery) -> list[InferredColumn]:
         .selectExpr("*", kind)
         .groupBy(*file, "width", "index")
         .agg(
-            F.expr("count(*) as lines"), F.expr("count(kind) as filled"), F.expr("max(kind) as kind")
+            F.expr("count(*) as lines"),
+            F.expr("count(kind) as filled"),
+            F.expr("max(kind) as kind"),
         )
     )
     found = collect_small(

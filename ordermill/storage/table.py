@@ -153,7 +153,9 @@ class Table:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as a single folder of plain Parquet files."""
+        """Rewrite a table that was appended or upserted to as one folder of plain Parquet files."""
+        if any(map(_partition_of, self._version.folders)):
+            raise ValueError(f"{self.location} is partitioned, and so never needs compacting")
         self.replace(self._rows(self._version.folders, self._stored_schema), self.progress)
 
     @property

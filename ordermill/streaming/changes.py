@@ -153,13 +153,7 @@ def stream_late_shipments(
             reordered = rows_with_keys(affected.dropna(), of_orders, "order_id")
             affected = materialize(changed.union(reordered).distinct())
             their_orders = rows_with_keys(their_orders, affected, "order_id")
-        hot = find_hot_keys("order_id", affected)
-        verdicts = skew_join(affected, their_orders.drop("change_id"), "order_id", "left", hot).select(
-            "shipment_id",
-            *_ORDER_STATES.names,
-            F.expr("in_transit_since as shipment_day"),
-            F.when(is_late(rules), F.datediff("in_transit_since", "order_day")).alias("days_to_ship"),
-        )
+        verdicts = _verdicts(affected, their_orders, rules)
         late.upsert(verdicts, ["shipment_id"], deleted="days_to_ship is null")
 
     order_feed = inputs.read_stream(ORDER_CHANGES, pace).selectExpr(
@@ -171,3 +165,14 @@ def stream_late_shipments(
     feeds = order_feed.unionByName(shipment_feed, allowMissingColumns=True)
     for_each_batch(feeds, warehouse.checkpoint("late_shipments"), pace, apply)
     return late.read()
+
+
+def _verdicts(shipments: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """Each shipment as a row of the late list, with a null ``days_to_ship`` if it isn't late."""
+    hot = find_hot_keys("order_id", shipments)
+    return skew_join(shipments, orders.drop("change_id"), "order_id", "left", hot).select(
+        "shipment_id",
+        *_ORDER_STATES.names,
+        F.expr("in_transit_since as shipment_day"),
+        F.when(is_late(rules), F.datediff("in_transit_since", "order_day")).alias("days_to_ship"),
+    )

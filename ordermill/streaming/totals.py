@@ -22,8 +22,8 @@ from ordermill.streaming.batches import for_each_batch
 def _keep_current(
     totals: DataFrame, key: str, name: str, warehouse: Warehouse, pace: Pace
 ) -> DataFrame:
-    table = warehouse.table(name, totals.schema)
-    for_each_batch(totals, warehouse.checkpoint(name), pace, lambda rows, _: table.upsert(rows, [key]))
+    table, checkpoint = warehouse.table(name, totals.schema), warehouse.checkpoint(name)
+    for_each_batch(totals, checkpoint, pace, lambda rows, _: table.upsert(rows, [key]))
     return table.read()
 
 

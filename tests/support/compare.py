@@ -20,11 +20,13 @@ def connect(folder: str | Path):
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
-    connection = connect(folder)
-    columns = connection.execute(f"DESCRIBE {sql}").fetchall()
+    """The result has the columns, types and rows that the statement gives on the folder."""
+    with connect(folder) as connection:
+        columns = connection.execute(f"DESCRIBE {sql}").fetchall()
+        expected = connection.execute(sql).fetchall()
     types = [(name, _SPARK_TYPE_OF.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
-    assert_same_rows(result.collect(), connection.execute(sql).fetchall())
+    assert_same_rows(result.collect(), expected)
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

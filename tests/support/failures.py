@@ -10,7 +10,7 @@ from ordermill.storage.files import Folder
 
 @contextmanager
 def stopped_before_commit_of(table: str, after: int = 0) -> Iterator[None]:
-    """Let ``after`` writes to the table succeed. The next writes its rows, but can't commit them."""
+    """Let ``after`` writes to the table succeed. The next writes its rows but can't commit."""
     create_text, commits = Folder.create_text, []
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:

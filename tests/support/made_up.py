@@ -59,7 +59,7 @@ class _Maker(random.Random):
         return self.with_copies([(n * 3, self.choice(days), *make_row()) for n in range(self.rows)])
 
     def text(self, column: str, value: object) -> str:
-        odd = _ODD_DATES if "date" in column else _ODD_PRICES if "price" in column else _ODD_INTEGERS
+        odd = {"date": _ODD_DATES, "price": _ODD_PRICES}.get(column.split("_")[-1], _ODD_INTEGERS)
         usual = "" if value is None else str(value).removesuffix(" 00:00:00")
         return self.mostly(usual, odd + _MISSING, 0.06)
 
@@ -70,12 +70,13 @@ class _Maker(random.Random):
             return field
 
         line = ",".join(map(quoted, fields))
-        broken = ["", " ", f"{line},", line.partition(",")[2], f'"{line}', f'{line}"', f' "1",{line}']
-        return self.mostly(line, broken, 0.06)
+        misquoted = [f'"{line}', f'{line}"', f' "1",{line}']
+        return self.mostly(line, ["", " ", f"{line},", line.partition(",")[2], *misquoted], 0.06)
 
     def file(self, columns: list[str], make_row) -> list[str]:
-        odd = [columns[::-1], [*columns, "note"], columns[1:], columns + columns[:1], [*columns, ""]]
-        header = self.mostly(columns, [*odd, [name.upper() for name in columns]], 0.4)
+        longer = [[*columns, extra] for extra in ("note", "", columns[0])]
+        in_capitals = [name.upper() for name in columns]
+        header = self.mostly(columns, [columns[::-1], columns[1:], in_capitals, *longer], 0.4)
         rows = (dict(zip(columns, make_row())) for _ in range(self.mostly(self.rows // 8, [0])))
         texts = ([self.text(name, row.get(name.lower())) for name in header] for row in rows)
         return [self.line(fields) for fields in (header, *texts)]
@@ -119,12 +120,12 @@ def tables(rows: int, hot: float = 0) -> dict[str, list[tuple]]:
     """
     make, count = _Maker(rows, hot), range(rows)
     orders, reviews, shipments = (dataset.fact.columns for dataset in DATASETS)
-    hot_parcel = (-9, -1, datetime(2022, 8, 30), None)
+    parcels = [make.shipment() for _ in count] + [(-9, -1, datetime(2022, 8, 30), None)]
     hot_order = (-2, 1, datetime(2021, 12, 24), 0, 1.0, 1, 1.0)
     return {
         "fact_orders": [*make.with_copies([make.order() for _ in count]), hot_order],
         "fact_reviews": [make.review() for _ in count],
-        "fact_shipment_deliveries": [*make.with_copies([make.shipment() for _ in count]), hot_parcel],
+        "fact_shipment_deliveries": make.with_copies(parcels),
         "order_changes": make.changes(lambda: make.order(hot_order=-2)),
         "shipment_changes": make.changes(make.shipment),
         "dim_products": [(make.product(), make.choice(_NAMES)) for _ in range(50)],

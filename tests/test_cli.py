@@ -6,7 +6,7 @@ import pytest
 
 from ordermill import cli
 from ordermill.storage.warehouse import Warehouse
-from tests.support.tables import order, shipment, write_tables
+from tests.support.tables import order, shipment, write_files, write_tables
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -30,13 +30,22 @@ def test_a_report_takes_its_parameters_and_defaults_to_today(spark, source, outp
 
 def test_the_result_of_an_analysis_is_printed_and_saved(spark, source, output, capsys):
     write_tables(source, fact_reviews=[(1, 2), (1, 5)])
-    limits = '{"fact_reviews": {"review": [3, 5]}}'
-    cli.main(["check_column_limits", "--source", str(source), "--output", output, "--limits", limits])
+    limits = ["--limits", '{"fact_reviews": {"review": [3, 5]}}']
+    cli.main(["check_column_limits", "--source", str(source), "--output", output, *limits])
     stored = Warehouse(spark, output).table("check_column_limits").read()
     assert stored.collect() == [("fact_reviews", "review", 2, 1, 2, 5)]
     assert "violations" in capsys.readouterr().out
 
 
+def test_checks_and_the_manifest_can_gate_a_schedule(spark, source):
+    write_tables(source, fact_orders=[order(1, None, quantity=0)])
+    check = ["check_order_amounts", "--source", str(source), "--fail-if"]
+    assert cli.main([*check, "problem = 'wrong_total'"]) == 0
+    assert cli.main([*check, "problem = 'bad_quantity'"]) == 3
+    write_files(source, {"reviews/2022-09-01/a.csv": ["product_id,review", "1,5"]})
+    assert cli.main(["input_manifest", "--source", str(source)]) == 3
+
+
 def test_a_missing_input_is_named_and_fails_the_run(spark, source, caplog):
     assert cli.main(["agg_shipments", "--source", str(source)]) == 1
     assert "no table fact_orders" in caplog.text

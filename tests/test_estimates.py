@@ -56,7 +56,7 @@ def test_distinct_customers_are_within_five_percent(spark, shop):
     sql = """
     SELECT period, count(*) AS orders, count(DISTINCT customer_id) AS customers,
            count(DISTINCT customer_id) FILTER (day_of_the_week_num <= 5 AND NOT working_day)
-    FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) period
+    FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all']) period
           FROM fact_orders WHERE order_date IS NOT NULL)
     LEFT JOIN dim_dates ON calendar_dt = order_date::DATE GROUP BY period"""
     truth = {period: figures for period, *figures in connect(shop).execute(sql).fetchall()}
@@ -69,17 +69,16 @@ def test_distinct_customers_are_within_five_percent(spark, shop):
 
 def test_lead_time_quantiles_equal_those_of_the_sorted_values(spark, shop):
     days = exact(shop, PAIRS).melt("product_id", ["dispatch", "delivery"]).dropna()
-    expected = [
-        (int(product), stage, len(values), *map(int, np.quantile(values, shares, method=method)))
-        for (product, stage), values in days.groupby(["product_id", "variable"])["value"]
-        for shares, method in [([0.5, 0.9, 0.99], "inverted_cdf")]
-    ]
+    expected = []
+    for (product, stage), values in days.groupby(["product_id", "variable"])["value"]:
+        quantiles = np.quantile(values, [0.5, 0.9, 0.99], method="inverted_cdf")
+        expected.append((int(product), stage, len(values), *map(int, quantiles)))
     assert_same_rows(estimates.approx_lead_time_quantiles(spark, shop).collect(), expected)
 
 
 def test_each_delay_effect_is_the_shrunk_mean_of_what_the_others_leave(spark, shop):
     seen = exact(shop, PAIRS).query("0 <= dispatch <= 60")
-    members = {"product": seen.product_id.astype(str), "day": seen.order_day.dt.strftime("%Y-%m-%d")}
+    members = {"product": seen.product_id.astype(str), "day": seen.order_day.dt.strftime("%F")}
     fitted = estimates.dispatch_delay_effects(spark, shop).toPandas()
     assert fitted.mean_delay.unique().tolist() == pytest.approx([seen.dispatch.mean()])
     by_factor = {factor: rows.set_index("member") for factor, rows in fitted.groupby("factor")}
@@ -207,12 +206,12 @@ def test_segments_are_a_local_optimum_whatever_the_partitioning(spark, shop, con
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_as_many_segments_are_used_as_there_are_different_products(spark, source, kinds):
-    parcels = {product: 1 if product % kinds == 0 else 500 + product % kinds for product in range(10)}
+    parcels = {product: 500 + product % kinds if product % kinds else 1 for product in range(10)}
     write_tables(
         source,
         fact_reviews=[(product, 5) for product in parcels],
         fact_orders=[order(product, "2022-01-01", product) for product in parcels],
-        fact_shipment_deliveries=[shipment(1, p) for p, count in parcels.items() for _ in range(count)],
+        fact_shipment_deliveries=[shipment(1, p) for p in parcels for _ in range(parcels[p])],
     )
     found = estimates.product_segments(spark, source).collect()
     assert len({row.segment for row in found}) == kinds

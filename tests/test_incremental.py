@@ -1,4 +1,4 @@
-"""Jobs that keep state end up with the same result however their input is cut, or they are stopped."""
+"""Jobs that keep state reach the same result however their input is cut or they are stopped."""
 
 from datetime import date
 
@@ -73,7 +73,8 @@ def test_a_shipment_waits_for_its_order_and_leaves_the_list_when_corrected(spark
 def test_each_new_file_is_appended_once(spark, source, output):
     write_files(source, {"reviews/2022-09-02/a.csv": ["head", "1,5", "", "1,5"]})
     stream_new_files(spark, source, output)
-    write_files(source, {"reviews/2022-09-01/a.csv": ["head", "🛒"], "orders/2022-09-01/a": ["head"]})
+    write_files(source, {"reviews/2022-09-01/a.csv": ["head", "🛒"]})
+    write_files(source, {"orders/2022-09-01/a.csv": ["head"]})
     with stopped_before_commit_of("raw_lines"):
         stream_new_files(spark, source, output)
     for _ in range(2):

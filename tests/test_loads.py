@@ -9,9 +9,9 @@ import pytest
 
 from ordermill.jobs import deliveries, loads, staging
 from ordermill.operators.constraints import ConstraintError
+from ordermill.schemas import DATASETS
 from ordermill.sources.landing import LandingFolder
 from ordermill.sources.tables import Inputs, MissingInputError
-from ordermill.schemas import DATASETS
 from ordermill.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.tables import (
@@ -33,7 +33,7 @@ def stored(spark, output: str, table: str, *columns: str) -> list:
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, source, configure, ending):
     configure("spark.sql.files.maxPartitionBytes", 300)
-    lines = ["﻿head", *("" if n % 7 == 0 else f"ü{n}" * (n % 90) for n in range(2, 120))]
+    lines = ["\ufeffhead", *("" if n % 7 == 0 else f"ü{n}" * (n % 90) for n in range(2, 120))]
     write_files(source, {f"orders/{DROP}/{name}.csv": lines for name in "ab"}, ending)
     delivery = LandingFolder(spark, source).read()
     expected = [(number, line) for number, line in enumerate(lines, 1) if line and number > 1]
@@ -69,7 +69,7 @@ def test_columns_are_found_by_name_and_each_bad_line_is_quarantined(spark, sourc
 
 
 def test_flat_folders_and_compressed_files_are_read(spark, source):
-    write_files(source, {"shipments_deliveries.csv": [SHIPMENT_HEADER, "1,2,,"], "notes.txt": ["x"]})
+    write_files(source, {"shipments_deliveries.csv": [SHIPMENT_HEADER, "1,2,,"], "read.me": ["x"]})
     (source / "reviews.csv.gz").write_bytes(gzip.compress(b"review,product_id\n4,9"))
     assert loads.load_fact_shipments(spark, source).collect() == [shipment(1, 2)]
     assert loads.load_fact_reviews(spark, source).collect() == [(9, 4)]

@@ -66,11 +66,11 @@ def test_shipment_report_has_a_row_only_if_there_is_a_pair(spark, source, order_
 
 def test_holidays_are_the_non_working_weekdays_of_the_year(spark, source):
     days_off = ["2020-12-31", "2021-01-01", "2021-01-02", "2021-12-31", "2022-01-03"]
-    other_days = {"2021-02-01": True, "2021-02-02": None}
+    is_working = dict.fromkeys(days_off, False) | {"2021-02-01": True, "2021-02-02": None}
     write_tables(
         source,
-        dim_dates=[calendar_day(day, other_days.get(day, False)) for day in [*days_off, *other_days]],
-        fact_orders=[order(1, f"{day} 23:59:59") for day in [*days_off, *other_days, "2021-03-01"]],
+        dim_dates=[calendar_day(*day) for day in is_working.items()],
+        fact_orders=[order(1, f"{day} 23:59:59") for day in [*is_working, "2021-03-01"]],
     )
     for year, months in [(2021, [1, 12]), (2020, [12]), (2019, [])]:
         row = reports.agg_public_holiday(spark, source, rules=Rules(holiday_year=year)).first()

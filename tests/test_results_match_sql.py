@@ -1,5 +1,7 @@
 """Every job whose result plain SQL can state returns just that, whatever the tables look like."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ordermill import cli, jobs, streaming
@@ -11,18 +13,26 @@ STATEMENTS = plain_sql(jobs, streaming)
 JOBS = {job.__name__: job for job in cli.JOBS}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("shop", ["small_shop", "awkward_shop", "empty_shop"])
-def test_job_matches_its_sql(spark, request, shop, name):
-    folder = request.getfixturevalue(shop)
-    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+@pytest.fixture(scope="module", params=["small_shop", "awkward_shop", "empty_shop", "skewed_shop"])
+def comparisons(spark, request) -> dict[str, Future]:
+    """The outcome of each job's comparison on one shop. They run side by side to save time.
+
+    The skewed shop stands for a large one, so nothing in it counts as small enough to broadcast.
+    It is also read in a time zone far from UTC, which must make no difference.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](session, folder), STATEMENTS[name], folder)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "skewed_shop":
+            patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+            session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        return {name: pool.submit(compare, name) for name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql_with_hot_keys_and_nothing_small_enough_to_broadcast(
-    spark, skewed_shop, configure, monkeypatch, name
-):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.session.timeZone", "America/Sao_Paulo")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    assert_matches_sql(JOBS[name](spark, skewed_shop), STATEMENTS[name], skewed_shop)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -21,8 +21,9 @@ def reviews(spark, rows):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     Table(spark, output).replace(reviews(spark, [(1, 5)]))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('halfway')) as id")
     with pytest.raises(Exception, match="halfway"):
-        Table(spark, output).replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('halfway'))"))
+        Table(spark, output).replace(failing)
     assert Table(spark, output).read().collect() == [(1, 5)]
 
 
