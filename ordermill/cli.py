@@ -16,6 +16,7 @@ from ordermill.jobs import (
     deliveries,
     estimates,
     holidays,
+    layout,
     loads,
     products,
     publishing,
@@ -53,6 +54,7 @@ JOBS: tuple[Job, ...] = (
     loads.load_fact_reviews,
     loads.load_fact_shipments,
     loads.inferred_schema_load,
+    layout.bucket_facts_by_order,
     staging.staging_copy_load,
     staging.append_reviews_with_serial_ids,
     staging.promote_staged_orders,
@@ -144,6 +146,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "fact_schema": (str, "the database schema of the fact tables"),
     "report_schema": (str, "the database schema of the reports"),
     "connections_per_table": (int, "the most connections that write to one table"),
+    "buckets": (int, "the buckets per table; by default as many as shuffle partitions"),
     "required": (json.loads, 'the required columns, as {"table": ["column"]}'),
     "keys": (json.loads, 'the primary keys, as {"table": "column"}'),
     "limits": (limits, 'the limits, as {"table": {"column": [low, high]}}'),
@@ -179,7 +182,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", nargs="+", required=True, help="the folders of the inputs")
+    shared.add_argument("--source", nargs="+", required=True, help="folders, or catalog:<database>")
     shared.add_argument("--output", help="the folder of the tables; without it, nothing is kept")
     shared.add_argument("--show", type=int, default=20, help="the result rows to print (20)")
     shared.add_argument("--fail-if", help="end with status 3 if a result row meets this condition")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import concurrently
 from ordermill.operators import constraints
 from ordermill.operators.joins import union_all
 from ordermill.plans import quality
@@ -49,10 +50,12 @@ COLUMN_LIMITS = {
 
 def _findings(inputs: Inputs, check: Callable, rules: Mapping[str, object]) -> DataFrame:
     """Run ``check(rows, rule)`` on each named table, and list the findings under its name."""
-    return union_all(
-        check(inputs.read(STORED_TABLES[name]), rule).select(F.lit(name).alias("table_name"), "*")
-        for name, rule in rules.items()
-    )
+
+    def of_table(name: str) -> DataFrame:
+        found = check(inputs.read(STORED_TABLES[name]), rules[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(concurrently(inputs.spark, of_table, rules))
 
 
 def check_not_null(

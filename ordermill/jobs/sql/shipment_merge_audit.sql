@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         *,
         CASE
@@ -22,5 +22,5 @@ SELECT
     count(DISTINCT change_id) FILTER (outcome = 'outdated') AS outdated,
     count(DISTINCT change_id) FILTER (outcome = 'inserted') AS inserted,
     count(DISTINCT change_id) FILTER (outcome = 'updated') AS updated
-FROM judged
+FROM classified
 GROUP BY ALL

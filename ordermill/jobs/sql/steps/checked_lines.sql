@@ -2,7 +2,7 @@
 WITH cells AS (
     SELECT *, trim(fields[list_position(names, name)], ' ') AS value
     FROM data_lines JOIN declared_columns USING (dataset)
-), judged AS (
+), classified AS (
     SELECT
         *,
         value IN ('', 'NA', 'NaN', 'NULL') AS is_missing,
@@ -31,5 +31,5 @@ SELECT
     if(reason = 'value', arg_min(name, place) FILTER (NOT is_good), NULL) AS bad_column,
     line,
     list(if(is_missing, NULL, value) ORDER BY place) AS texts
-FROM judged
+FROM classified
 GROUP BY dataset, drop_date, file_name, line_no, line

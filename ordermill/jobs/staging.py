@@ -1,4 +1,4 @@
-"""The raw staging tables: copying files in without judging them, and promoting rows to facts."""
+"""The raw staging tables: copying files in without checks, and promoting rows to facts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

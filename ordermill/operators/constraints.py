@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import placed_by_key
 from ordermill.schemas import INT, INT_RANGE, TEXT, Limit, TableSpec
 
 
@@ -39,7 +40,8 @@ def limit_violations(rows: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """For each ``key_value`` in several rows: its ``row_count`` and its distinct ``variants``."""
     return (
-        rows.groupBy(rows.columns)
+        placed_by_key(rows, key)
+        .groupBy(rows.columns)
         .agg(F.expr("count(*) as _copies"))
         .groupBy(F.expr(f"{key} as key_value"))
         .agg(F.expr("sum(_copies) as row_count"), F.expr("count(*) as variants"))
@@ -48,6 +50,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
+    """Fail, naming one of them, if values of the key occur in several rows."""
     repeated = rows.groupBy(key).count().where("count > 1").first()
     if repeated:
         raise ConstraintError(f"{key} {repeated[key]} occurs {repeated['count']} times")

@@ -4,7 +4,7 @@ Hot keys are found in a sample, which only decides how the work is spread. The r
 a plain join whichever keys the sample happens to find.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -41,7 +41,7 @@ class HotKeys:
 
 
 def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Scan the integer column ``key`` for values with thousands of rows. Only a sample shuffles."""
+    """Scan the column ``key`` for values with thousands of rows. Only a sample is shuffled."""
     keys = left.selectExpr(key, "1 as side")
     if right is not None:
         keys = keys.union(right.selectExpr(key, "-1 as side"))
@@ -111,47 +111,44 @@ def skew_join(
     return left.join(right, [key, _SALT], how).where(~spare_copy).drop(_SALT, "_left", "_right")
 
 
-def _with_hot_copies_counted(rows: DataFrame, key: str, hot: HotKeys, weight: str) -> DataFrame:
-    """Reduce equal rows of the hot keys to one row with a count; all other rows count 1.
-
-    If the list of hot keys is full, there may be more of them, so all keys are treated as hot.
-    """
-
-    def counted(some: DataFrame) -> DataFrame:
-        return some.groupBy(rows.columns).agg(F.expr(f"count(*) as {weight}"))
-
-    if not hot.all:
-        return rows.withColumn(weight, F.expr("1L"))
-    if len(hot.all) >= MAX_HOT_KEYS:
-        return counted(rows)
-    is_hot = is_among(key, hot.all)
-    return rows.where(~is_hot).withColumn(weight, F.expr("1L")).union(counted(rows.where(is_hot)))
-
-
 def weighted_join(
     left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """An inner join to aggregate over: each row stands for ``weight`` equal pairs.
 
-    A key that repeats on both sides has quadratically many pairs. They are counted rather than
-    produced, so give each side only the columns that the aggregate needs.
+    A key that repeats on both sides has quadratically many pairs. Those of hot keys are counted
+    rather than produced, so give each side only the columns that the aggregate needs. If the list
+    of hot keys is full, there may be more of them, and all keys are treated as hot.
     """
     hot = find_hot_keys(key, left, right) if hot is None else hot
-    left = _with_hot_copies_counted(left, key, hot, "_lefts")
-    right = _with_hot_copies_counted(right, key, hot, "_rights")
-    pairs = skew_join(left, right, key, hot=hot)
-    return pairs.withColumn(WEIGHT, F.expr("_lefts * _rights")).drop("_lefts", "_rights")
+    if not hot.all:
+        return left.join(right, key).withColumn(WEIGHT, F.expr("1L"))
+    is_hot = F.lit(True) if len(hot.all) >= MAX_HOT_KEYS else is_among(key, hot.all)
 
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.where(is_hot).groupBy(side.columns).agg(F.expr(f"count(*) as {name}"))
+
+    usual = weighted_join(left.where(~is_hot), right.where(~is_hot), key, HotKeys())
+    pairs = skew_join(counted(left, "_lefts"), counted(right, "_rights"), key, hot=hot)
+    return usual.union(pairs.withColumn(WEIGHT, F.expr("_lefts * _rights")).select(usual.columns))
 
-def grouped_for_join(
-    rows: DataFrame, key: str, others: Sequence[str], hot: HotKeys, *aggregates: Column
-) -> DataFrame:
-    """Aggregate by ``key`` and ``others``, ahead of a join on ``key`` alone.
 
-    Without hot keys, one shuffle by ``key`` serves both. With them, rows must combine first.
+def placed_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """Shuffle once, for all following aggregates, windows and joins that involve ``key``.
+
+    If it has hot values, the rows stay spread out, so that the first aggregate can combine them.
     """
-    placed = rows if hot.all else rows.repartition(key)
-    return placed.groupBy(key, *others).agg(*aggregates)
+    hot = find_hot_keys(key, rows) if hot is None else hot
+    return rows if hot.all else rows.repartition(key)
+
+
+def largest_key_share(rows: DataFrame, key: str) -> float:
+    """The share of the rows that the most frequent key has; 0 if no key is hot."""
+    hot = find_hot_keys(key, rows).all
+    if not hot:
+        return 0
+    sizes = rows.where(is_among(key, hot)).groupBy(key).count()
+    return sizes.agg(F.max("count")).first()[0] / rows.count()
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.days import ORDER_DAY
 from ordermill.functions.measures import weight_if
-from ordermill.operators.joins import find_hot_keys, is_among, rows_with_keys
+from ordermill.operators.joins import find_hot_keys, is_among, placed_by_key, rows_with_keys
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.ordering import block_of_hot_keys, with_neighbours
 from ordermill.plans.pairs import dated
@@ -95,7 +95,8 @@ def audit_shipment_drops(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     earlier = by_drop.rowsBetween(Window.unboundedPreceding, -1)
     stored = rows_with_keys(shipments.select("shipment_id"), changes, "shipment_id").distinct()
     return (
-        changes.groupBy("shipment_id", "drop_date")
+        placed_by_key(changes, "shipment_id")
+        .groupBy("shipment_id", "drop_date")
         .agg(
             F.expr("count(*) as received"),
             F.expr("count(distinct change_id) as changes"),

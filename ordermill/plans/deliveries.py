@@ -1,4 +1,4 @@
-"""What has been delivered, judged before anything is loaded."""
+"""What has been delivered, checked before anything is loaded."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

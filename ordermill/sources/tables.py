@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from ordermill.storage.table import Table
 
 Source = str | Sequence[str]
 
+CATALOG_PREFIX = "catalog:"
+
 
 class MissingInputError(FileNotFoundError):
     """A table or a delivered dataset that a job needs isn't there."""
@@ -31,8 +34,8 @@ class Shop(NamedTuple):
     dates: DataFrame
 
 
-def locations_of(source: Source) -> Sequence[str]:
-    return [source] if isinstance(source, str | os.PathLike) else source
+def locations_of(source: Source) -> list[str]:
+    return [str(source)] if isinstance(source, str | os.PathLike) else list(map(str, source))
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
@@ -44,43 +47,52 @@ def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> Da
 
 
 class Inputs:
-    """The tables in one folder, or in several that are searched in order.
+    """The tables in one location, or in several that are searched in order.
 
-    A table is either ``<name>.parquet``, a file or a folder of files, or one that a job of this
-    library wrote. So the output folder of a load is a valid source for the reports.
+    In a folder, a table is either ``<name>.parquet``, a file or a folder of files, or one that a
+    job of this library wrote. So the output folder of a load is a valid source for the reports.
+    The location ``catalog:<database>`` stands for a database in one of Spark's catalogs.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._folders = [Folder(spark, location) for location in locations_of(source)]
+        self._locations = locations_of(source)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        for folder in self._folders:
-            if folder.has(f"{spec.name}.parquet"):
-                path = literal_path(folder.path(f"{spec.name}.parquet"))
-                return self.spark.read.schema(spec.schema).parquet(path).select(spec.columns)
-            table = Table(self.spark, folder.path(spec.name), spec.schema)
-            if table.exists:
-                return table.read()
+        for location in self._locations:
+            if location.startswith(CATALOG_PREFIX):
+                rows = self._in_database(location.removeprefix(CATALOG_PREFIX), spec)
+            else:
+                rows = self._in_folder(Folder(self.spark, location), spec)
+            if rows is not None:
+                return rows
         raise self._missing(spec)
 
-    def require(self, *specs: TableSpec) -> None:
-        """Fail now, rather than halfway through a job, if one of the tables is missing."""
-        for spec in specs:
-            self.read(spec)
-
     def read_stream(self, spec: TableSpec, pace: Pace) -> DataFrame:
         """The rows of ``<name>.parquet`` as a stream that grows as files are added to it."""
-        for folder in self._folders:
+        paths = (each for each in self._locations if not each.startswith(CATALOG_PREFIX))
+        for folder in (Folder(self.spark, path) for path in paths):
             if folder.has(f"{spec.name}.parquet"):
                 # The file source takes a single file only if a pattern names it.
                 pattern = f"{literal_path(folder.location)}/{{{spec.name}.parquet}}"
                 return file_stream(self.spark, spec.schema, pace).parquet(pattern)
         raise self._missing(spec)
 
+    def _in_folder(self, folder: Folder, spec: TableSpec) -> DataFrame | None:
+        if folder.has(f"{spec.name}.parquet"):
+            path = literal_path(folder.path(f"{spec.name}.parquet"))
+            return self.spark.read.schema(spec.schema).parquet(path).select(spec.columns)
+        table = Table(self.spark, folder.path(spec.name), spec.schema)
+        return table.read() if table.exists else None
+
+    def _in_database(self, database: str, spec: TableSpec) -> DataFrame | None:
+        name = f"{database}.{spec.name}"
+        if not self.spark.catalog.tableExists(name):
+            return None
+        return self.spark.table(name).select(*(F.col(c.name).cast(c.dataType) for c in spec.schema))
+
     def _missing(self, spec: TableSpec) -> MissingInputError:
-        searched = ", ".join(folder.location for folder in self._folders)
-        return MissingInputError(f"no table {spec.name} in {searched}")
+        return MissingInputError(f"no table {spec.name} in {', '.join(self._locations)}")
 
     @property
     def orders(self) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class Warehouse:
         self._folder = Folder(spark, location or scratch_path(spark, "trial"))
         self.location = self._folder.location
         self._name = re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII).lower()
-        self._created: set[str] = set()
+        self._databases: set[str] = set()
         self._catalog_lock = Lock()
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
@@ -75,26 +76,41 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
         return local_rows(self.spark, rows, spec.schema)
 
+    def save_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> str:
+        """Replace a catalog table, and return its name. With 0 ``buckets``, it is a plain one.
+
+        The rows go to a new folder under a name of their own, which then takes over the old name.
+        """
+        database, version = self._database("bucketed"), f"{name}_{uuid4().hex}"
+        writer = rows.write
+        if buckets:
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        folder = self._folder.path(f"_bucketed/{version}")
+        writer.saveAsTable(f"{database}.{version}", "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        self.spark.sql(f"ALTER TABLE {database}.{version} RENAME TO {database}.{name}")
+        return f"{database}.{name}"
+
     def _create_table(self, area: str, spec: TableSpec, location: str) -> str:
-        database = f"{self._name}_{area}"
-        name = f"{database}.{spec.name}"
+        name = f"{self._database(area)}.{spec.name}"
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
-        with self._catalog_lock:
-            if database not in self._created:
-                self._create_database(database, self._folder.path(f"_databases/{area}"))
-            if name not in self._created:
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {name} ({columns})"
-                    f" USING parquet LOCATION {_quoted(location)}"
-                )
-            self._created |= {database, name}
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns})"
+            f" USING parquet LOCATION {_quoted(location)}"
+        )
         return name
 
-    def _create_database(self, name: str, location: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-        owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-        if Folder(self.spark, owner).location != location:
-            raise ValueError(f"database {name} already belongs to {owner}")
+    def _database(self, area: str) -> str:
+        """Create the area's database if it is absent. Another output's of that name is refused."""
+        name, location = f"{self._name}_{area}", self._folder.path(f"_databases/{area}")
+        with self._catalog_lock:
+            if name not in self._databases:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+                owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+                if Folder(self.spark, owner).location != location:
+                    raise ValueError(f"database {name} already belongs to {owner}")
+                self._databases.add(name)
+        return name
 
 
 def publishable(spec: TableSpec, rows: Sequence[Mapping]) -> list[Mapping]:

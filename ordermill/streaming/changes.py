@@ -137,7 +137,7 @@ def stream_late_shipments(
     """Match the order stream with the shipment stream, and keep the list ``late_shipments``.
 
     A shipment may come long before its order, and leaves the list when a newer change delivers it
-    or corrects a date. Each batch judges only the shipments that it affects.
+    or corrects a date. Each batch looks only at the shipments that it affects.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     orders = LatestRows(warehouse, "order_states", _ORDER_STATES, "order_id")

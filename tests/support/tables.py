@@ -18,13 +18,15 @@ SHIPMENT_HEADER = "shipment_id,order_id,shipment_date,delivery_date"
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
-    """Add a file of rows to each named table in the folder."""
+    """Add a file of rows to each named table in the folder. Each file appears whole."""
     for name, rows in tables.items():
         spec, location = _SPECS[name], folder / f"{name}.parquet"
         location.mkdir(exist_ok=True)
         named = [dict(zip(spec.columns, row, strict=True)) for row in rows]
         part = location / f"part-{len(list(location.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(spec.schema)), part)
+        hidden = part.with_name(f".{part.name}")
+        pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(spec.schema)), hidden)
+        hidden.rename(part)
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Jobs that keep state reach the same result however their input is cut or they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -70,6 +72,25 @@ def test_a_shipment_waits_for_its_order_and_leaves_the_list_when_corrected(spark
     assert late_after(order_changes=[change(2, "2022-09-09", order(1, "2022-08-01"))]) == []
 
 
+def test_a_watching_stream_takes_files_until_it_is_stopped(spark, source, output):
+    write_tables(source, fact_reviews=[(1, 5)])
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(watch_every="100 milliseconds")
+        watching = pool.submit(totals.stream_review_scores, spark, source, output, pace)
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(source, fact_reviews=[(1, 3)])
+            # The first wait can end with a look for new files that began before this one came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert watching.result().first()[:3] == (1, 2, 8)
+
+
 def test_each_new_file_is_appended_once(spark, source, output):
     write_files(source, {"reviews/2022-09-02/a.csv": ["head", "1,5", "", "1,5"]})
     stream_new_files(spark, source, output)

@@ -64,7 +64,7 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, shuffled, monkeypatch
     rows, lookup = keyed(spark, 300, 5, "a"), spark.range(100).selectExpr("id as key", "-id as b")
     for limit, is_broadcast in [(100, True), (99, False)]:
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-        joined = joins.lookup_join(rows, lookup, "key")
+        joined = joins.lookup_join(rows, lookup, "key", row_count=100)
         joined.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) is is_broadcast
         assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())

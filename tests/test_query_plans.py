@@ -3,17 +3,21 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import pytest
 
 from ordermill.jobs import products, shipments
+from ordermill.jobs.layout import bucket_facts_by_order
 from ordermill.operators.merge import newer_rows
 from ordermill.plans import holidays, quality
+from ordermill.plans.pairs import pairs
 from ordermill.schemas import ORDERS
 from ordermill.settings import FIRST_INGESTION_DATE
 from ordermill.sources import csv
 from ordermill.sources.landing import open_landing
 from ordermill.sources.tables import Inputs
+from tests.support.compare import assert_same_rows
 from tests.support.tables import ORDER_HEADER, write_files
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
@@ -61,6 +65,20 @@ def test_one_shuffle_by_order_serves_several_steps(spark, inputs, small_shop):
     assert shuffles_in(shipments.customer_delivery_summary(spark, small_shop)) == 3
 
 
+def test_bucketed_facts_join_without_a_shuffle(spark, inputs, small_shop, output):
+    for _ in range(2):
+        stored = bucket_facts_by_order(spark, small_shop, output, buckets=4).collect()
+    assert stored[0] == ("fact_orders", inputs.orders.count(), 4)
+    bucketed = Inputs(spark, [f"catalog:{Path(output).name}_bucketed", small_shop])
+    assert shuffles_in(pairs(bucketed.orders, bucketed.shipments)) == 0
+    for found, expected in zip(bucketed.shop, inputs.shop):
+        assert_same_rows(found.collect(), expected.collect())
+
+
+def test_facts_with_a_dominant_order_are_not_bucketed(spark, skewed_shop):
+    assert [row.buckets for row in bucket_facts_by_order(spark, skewed_shop).collect()] == [0, 0]
+
+
 @pytest.mark.parametrize("read", [csv.read_by_name, csv.read_by_position])
 def test_lines_are_split_once_in_compiled_code_and_never_shuffled(spark, inputs, source, read):
     landing = open_landing(spark, write_files(source, {"orders.csv": [ORDER_HEADER, "1"]}))
