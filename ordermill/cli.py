@@ -111,7 +111,12 @@ JOBS: tuple[Job, ...] = (
     totals.stream_daily_order_totals,
 )
 
-SPARK_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+SPARK_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Join by hash instead of by sorting wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def day(text: str) -> date:

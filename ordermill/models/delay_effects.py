@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.days import ORDER_DAY, SHIPMENT_DAY
+from ordermill.functions.days import SHIPMENT_DAY
 from ordermill.plans.calendar import join_days
-from ordermill.plans.pairs import dated, pairs
+from ordermill.plans.pairs import dated, pair_amounts
 from ordermill.schemas import BIGINT, DATE, DOUBLE, struct_of
 from ordermill.storage.scratch import cached, collect_small, local_rows, materialize
 
@@ -70,12 +70,13 @@ def fit(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def _cells(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per product and day, kept together by product. No product has more rows than days."""
     dispatched = shipments.where("shipment_date is not null")
+    delay = F.datediff("shipment_day", "order_day")
+    observed = F.when(delay.between(0, MAX_DELAY_DAYS), 1)
     return (
-        pairs(dated(orders), dispatched, (ORDER_DAY, "product_id"), (SHIPMENT_DAY,))
-        .withColumn("delay", F.datediff("shipment_day", "order_day"))
-        .where(f"delay between 0 and {MAX_DELAY_DAYS}")
+        pair_amounts(dated(orders), dispatched, SHIPMENT_DAY, pairs=observed, days=observed * delay)
+        .where("pairs is not null")
         .groupBy("product_id", "order_day")
-        .agg(F.expr("sum(weight) as observations"), F.expr("sum(weight * delay) as delays"))
+        .agg(F.expr("sum(pairs) as observations"), F.expr("sum(days) as delays"))
         .repartition("product_id")
         .sortWithinPartitions("product_id")
     )

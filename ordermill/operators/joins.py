@@ -111,26 +111,67 @@ def skew_join(
     return left.join(right, [key, _SALT], how).where(~spare_copy).drop(_SALT, "_left", "_right")
 
 
+def _may_be_hot(key: str, hot: HotKeys) -> Column:
+    """If the list of hot keys is full, there may be more of them, so all keys count as hot."""
+    return F.lit(True) if len(hot.all) >= MAX_HOT_KEYS else is_among(key, hot.all)
+
+
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.expr(f"count(*) as {name}"))
+
+
+def _spread_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """A salted inner join of few rows with many matches, which Spark would give to one task."""
+    count = shuffle_partitions(left)
+    left = _salted(left, key, hot.left, hot.right).repartition(count, key, _SALT)
+    right = _salted(right, key, hot.right, hot.left).repartition(count, key, _SALT)
+    return left.join(right, [key, _SALT])
+
+
 def weighted_join(
     left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """An inner join to aggregate over: each row stands for ``weight`` equal pairs.
 
     A key that repeats on both sides has quadratically many pairs. Those of hot keys are counted
-    rather than produced, so give each side only the columns that the aggregate needs. If the list
-    of hot keys is full, there may be more of them, and all keys are treated as hot.
+    rather than produced, so give each side only the columns that the aggregate needs.
     """
     hot = find_hot_keys(key, left, right) if hot is None else hot
     if not hot.all:
         return left.join(right, key).withColumn(WEIGHT, F.expr("1L"))
-    is_hot = F.lit(True) if len(hot.all) >= MAX_HOT_KEYS else is_among(key, hot.all)
+    is_hot = _may_be_hot(key, hot)
+    usual = weighted_join(left.where(~is_hot), right.where(~is_hot), key, HotKeys())
+    lefts, rights = _counted(left.where(is_hot), "_lefts"), _counted(right.where(is_hot), "_rights")
+    pairs = _spread_join(lefts, rights, key, hot).withColumn(WEIGHT, F.expr("_lefts * _rights"))
+    return usual.union(pairs.select(usual.columns))
 
-    def counted(side: DataFrame, name: str) -> DataFrame:
-        return side.where(is_hot).groupBy(side.columns).agg(F.expr(f"count(*) as {name}"))
 
-    usual = weighted_join(left.where(~is_hot), right.where(~is_hot), key, HotKeys())
-    pairs = skew_join(counted(left, "_lefts"), counted(right, "_rights"), key, hot=hot)
-    return usual.union(pairs.withColumn(WEIGHT, F.expr("_lefts * _rights")).select(usual.columns))
+def summing_join(
+    left: DataFrame, right: DataFrame, key: str, amounts: Mapping[str, Column], uses: str
+) -> DataFrame:
+    """The columns of ``left`` with ``amounts`` that add up to those over all of an inner join.
+
+    Of ``left``, the amounts may depend on the column ``uses`` only. For a hot key they are summed
+    once per value of it, however many different rows have that value.
+    """
+
+    def with_amounts(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
+        return rows.select(*left.columns, *values).toDF(*left.columns, *amounts)
+
+    hot = find_hot_keys(key, left, right)
+    if not hot.all:
+        return with_amounts(left.join(right, key), amounts.values())
+    is_hot = _may_be_hot(key, hot)
+    usual = with_amounts(left.where(~is_hot).join(right.where(~is_hot), key), amounts.values())
+    cases = left.where(is_hot).select(key, uses).distinct()
+    sums = (
+        _spread_join(cases, _counted(right.where(is_hot), "_rights"), key, hot)
+        .groupBy(F.col(key).alias("_key"), F.col(uses).alias("_case"))
+        .agg(*(F.sum(amount * F.col("_rights")).alias(name) for name, amount in amounts.items()))
+    )
+    same_case = F.expr(f"{key} = _key and {uses} <=> _case")
+    rows = _counted(left.where(is_hot), "_lefts").join(sums, same_case)
+    return usual.union(with_amounts(rows, (F.expr(f"{name} * _lefts") for name in amounts)))
 
 
 def placed_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Orders matched with their shipments, the starting point of every shipment figure.
 
 No key is enforced on the facts, so a pair is any order row and shipment row with the same
-``order_id``. The frames here are for aggregation: a row stands for ``weight`` pairs.
+``order_id``. The frames here are for aggregation: one row may stand for many pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import (
@@ -14,34 +14,46 @@ from ordermill.functions.days import (
     SHIPMENT_DAY,
     is_late,
 )
-from ordermill.functions.measures import weight_if
-from ordermill.operators.joins import weighted_join
+from ordermill.operators.joins import summing_join, weighted_join
 from ordermill.settings import Rules
 
 
 def pairs(
     orders: DataFrame,
     shipments: DataFrame,
-    of_order: tuple[str, ...] = (ORDER_DAY,),
     of_shipment: tuple[str, ...] = (SHIPMENT_DAY, DELIVERY_DAY),
 ) -> DataFrame:
-    """The pairs, with the given select expressions of each side."""
+    """Rows that stand for ``weight`` pairs each, with ``order_day`` and ``of_shipment``."""
     return weighted_join(
-        orders.selectExpr("order_id", *of_order),
+        orders.selectExpr("order_id", ORDER_DAY),
         shipments.selectExpr("order_id", *of_shipment),
         "order_id",
     )
 
 
+def pair_amounts(
+    orders: DataFrame, shipments: DataFrame, of_shipment: str, **amounts: Column
+) -> DataFrame:
+    """Rows of ``product_id``, ``order_day`` and amounts that add up to those over all pairs.
+
+    An amount may depend on ``order_day`` and on the select expression ``of_shipment``.
+    """
+    return summing_join(
+        orders.selectExpr("order_id", "product_id", ORDER_DAY),
+        shipments.selectExpr("order_id", of_shipment),
+        "order_id",
+        amounts,
+        uses="order_day",
+    )
+
+
 def lateness_by_product(orders: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
     """``tt_shipments`` and ``late_shipments`` of each product that has a pair."""
+    late = is_late(rules).cast("int")
     return (
-        pairs(orders, shipments, (ORDER_DAY, "product_id"), (IN_TRANSIT_SINCE,))
+        pair_amounts(orders, shipments, IN_TRANSIT_SINCE, pairs=F.lit(1), late=late)
         .groupBy("product_id")
-        .agg(
-            F.expr("sum(weight) as tt_shipments"),
-            weight_if(is_late(rules)).alias("late_shipments"),
-        )
+        .agg(F.expr("sum(pairs) as tt_shipments"), F.expr("sum(late) as late_shipments"))
     )
 
 

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.days import ORDER_DAY
+from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
+from ordermill.operators.joins import find_hot_keys, weighted_join
 from ordermill.plans.calendar import by_month_year_and_overall, with_holiday_flag
-from ordermill.plans.pairs import dated, pairs
+from ordermill.plans.pairs import dated
 
 # 2^14 registers take 8 KB and estimate with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -75,13 +76,9 @@ def lead_time_quantiles(
     Lead times are whole days, so a count per value is smaller than a quantile sketch would be. It
     is also built on the map side, and has no error.
     """
-    stages = """stack(2, 'dispatch', datediff(shipment_day, order_day),
-                         'delivery', datediff(delivery_day, order_day)) as (stage, days)"""
     group = Window.partitionBy("product_id", "stage")
     return (
-        pairs(dated(orders), shipments, of_order=(ORDER_DAY, "product_id"))
-        .selectExpr("product_id", "weight", stages)
-        .where("days is not null")
+        _lead_times(orders, shipments)
         .groupBy("product_id", "stage", "days")
         .agg(F.expr("sum(weight) as weight"))
         .withColumns(
@@ -98,3 +95,20 @@ def lead_time_quantiles(
             )
         )
     )
+
+
+def _lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Weighted rows of the ``days`` from an order to each ``stage`` that a shipment has reached.
+
+    Splitting shipments by stage before the join doubles the rows to shuffle. It pays only for hot
+    orders, which then meet one row per day instead of one per combination of two days.
+    """
+    stages = "stack(2, 'dispatch', shipment_day, 'delivery', delivery_day) as (stage, day)"
+    ordered = dated(orders).selectExpr("order_id", "product_id", ORDER_DAY)
+    parcels = shipments.selectExpr("order_id", SHIPMENT_DAY, DELIVERY_DAY)
+    hot = find_hot_keys("order_id", ordered, parcels)
+    if hot.all:
+        reached = weighted_join(ordered, parcels.selectExpr("order_id", stages), "order_id", hot)
+    else:
+        reached = weighted_join(ordered, parcels, "order_id", hot).selectExpr("*", stages)
+    return reached.where("day is not null").withColumn("days", F.datediff("day", "order_day"))

@@ -60,6 +60,18 @@ def test_weighted_join_is_exact_if_there_are_more_hot_keys_than_are_listed(spark
     assert sorted(pairs.collect()) == [(key, 1_000_000) for key in range(3)]
 
 
+@pytest.mark.parametrize("listed_keys", [1, 1_000])
+def test_summing_join_adds_up_like_a_plain_join(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed_keys)
+    left = keyed(spark, 9_000, 2, "a").selectExpr("key", "a % 7 as kind", "nullif(a % 5, 0) as day")
+    right = keyed(spark, 9_000, 2, "b").selectExpr("key", "b % 4 as other_day")
+    amounts = {"pairs": F.lit(1), "gap": F.expr("other_day - day")}
+    plain = left.join(right, "key").withColumns(amounts)
+    summed = joins.summing_join(left, right, "key", amounts, uses="day")
+    assert summed.count() < left.count()
+    assert_same_rows(*(rows.groupBy("kind").sum(*amounts).collect() for rows in (summed, plain)))
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, shuffled, monkeypatch, capsys):
     rows, lookup = keyed(spark, 300, 5, "a"), spark.range(100).selectExpr("id as key", "-id as b")
     for limit, is_broadcast in [(100, True), (99, False)]:
