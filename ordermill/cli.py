@@ -116,6 +116,9 @@ SPARK_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Join by hash instead of by sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep generated code from batch to batch. The jobs add no per-session jars or files.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -42,7 +42,7 @@ class Increment:
         self._rows = csv.accepted(self._lines, [*dataset.fact.columns, *csv.ARRIVAL_ORDER])
         self._facts = warehouse.table(dataset.fact.name, self._rows.schema)
         self._quarantine = warehouse.table(dataset.quarantine)
-        if self._facts.exists and not self._facts.has_batch(0):
+        if self._facts.exists and "batch" not in self._facts.progress:
             raise ValueError(f"{self._facts.location} belongs to another job; use another output")
 
     def facts_after(self, day: date, columns: Collection[str]) -> DataFrame:

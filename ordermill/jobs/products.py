@@ -29,18 +29,16 @@ def product_scorecard(
 
     Here ``is_public_holiday`` means what it says: the busiest day is a non-working weekday.
     """
-    inputs = Inputs(spark, source)
-    totals = products.review_totals(inputs.reviews)
-    return products.product_figures(
-        totals, inputs.orders, inputs.shipments, inputs.products, inputs.dates, rules
-    ).select(SCORECARD_COLUMNS)
+    shop = Inputs(spark, source).shop
+    totals = products.review_totals(shop.reviews)
+    return products.product_figures(totals, shop, rules).select(SCORECARD_COLUMNS)
 
 
 def best_product_breakdown(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show the counts behind the best-product report, even on a day when it has no row."""
-    figures = products.best_product_figures(*Inputs(spark, source).shop, rules)
+    figures = products.best_product_figures(Inputs(spark, source).shop, rules)
     counts = [*products.STAR_COUNTS.values(), "early_shipments", "late_shipments"]
     return figures.select(*SCORECARD_COLUMNS, *counts, "is_working_day")
 

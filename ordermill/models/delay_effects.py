@@ -72,8 +72,9 @@ def _cells(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     dispatched = shipments.where("shipment_date is not null")
     delay = F.datediff("shipment_day", "order_day")
     observed = F.when(delay.between(0, MAX_DELAY_DAYS), 1)
+    amounts = {"pairs": observed, "days": observed * delay}
     return (
-        pair_amounts(dated(orders), dispatched, SHIPMENT_DAY, pairs=observed, days=observed * delay)
+        pair_amounts(dated(orders), dispatched, SHIPMENT_DAY, amounts)
         .where("pairs is not null")
         .groupBy("product_id", "order_day")
         .agg(F.expr("sum(pairs) as observations"), F.expr("sum(days) as delays"))

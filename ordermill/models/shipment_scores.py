@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import IN_TRANSIT_SINCE, ORDER_DAY, SHIPMENT_DAY, is_before, is_late
-from ordermill.operators.joins import find_hot_keys, lookup_join, skew_join, weighted_join
+from ordermill.operators.joins import lookup_join, skew_join, weighted_join
 from ordermill.plans.calendar import join_days
+from ordermill.plans.pairs import hot_orders
 from ordermill.settings import Rules
 from ordermill.storage.scratch import evaluated, materialize
 
@@ -86,7 +87,7 @@ def late_risk(
         days = some.selectExpr("order_id", "product_id", ORDER_DAY, _QUANTITY_BAND)
         return join_days(days, dates, "order_day").selectExpr(*days.columns, _IS_DAY_OFF)
 
-    is_past, hot = is_before("order_date", first_day), find_hot_keys("order_id", orders, shipments)
+    is_past, hot = is_before("order_date", first_day), hot_orders(orders, shipments)
     parcels = shipments.selectExpr("shipment_id", "order_id", IN_TRANSIT_SINCE)
     past_orders = described(orders.where(is_past))
     past = weighted_join(past_orders, parcels.drop("shipment_id"), "order_id", hot)
@@ -125,7 +126,7 @@ def transit_days(
             _IS_DAY_OFF,
         )
 
-    hot = find_hot_keys("order_id", orders, shipments)
+    hot = hot_orders(orders, shipments)
     is_past = is_before("shipment_date", first_day)
     ordered = orders.select("order_id", "product_id")
     arrived = described(shipments.where(is_past)).where("actual_days is not null")

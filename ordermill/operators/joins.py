@@ -147,7 +147,12 @@ def weighted_join(
 
 
 def summing_join(
-    left: DataFrame, right: DataFrame, key: str, amounts: Mapping[str, Column], uses: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    amounts: Mapping[str, Column],
+    uses: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The columns of ``left`` with ``amounts`` that add up to those over all of an inner join.
 
@@ -158,7 +163,7 @@ def summing_join(
     def with_amounts(rows: DataFrame, values: Iterable[Column]) -> DataFrame:
         return rows.select(*left.columns, *values).toDF(*left.columns, *amounts)
 
-    hot = find_hot_keys(key, left, right)
+    hot = find_hot_keys(key, left, right) if hot is None else hot
     if not hot.all:
         return with_amounts(left.join(right, key), amounts.values())
     is_hot = _may_be_hot(key, hot)

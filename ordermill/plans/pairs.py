@@ -4,6 +4,8 @@ No key is enforced on the facts, so a pair is any order row and shipment row wit
 ``order_id``. The frames here are for aggregation: one row may stand for many pairs.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +16,49 @@ from ordermill.functions.days import (
     SHIPMENT_DAY,
     is_late,
 )
-from ordermill.operators.joins import summing_join, weighted_join
+from ordermill.operators.joins import HotKeys, find_hot_keys, summing_join, weighted_join
 from ordermill.settings import Rules
 
 
+def hot_orders(orders: DataFrame, shipments: DataFrame) -> HotKeys:
+    """The orders with very many rows. Passed on as ``hot``, they save each join its own search."""
+    return find_hot_keys("order_id", orders, shipments)
+
+
 def pairs(
     orders: DataFrame,
     shipments: DataFrame,
     of_shipment: tuple[str, ...] = (SHIPMENT_DAY, DELIVERY_DAY),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Rows that stand for ``weight`` pairs each, with ``order_day`` and ``of_shipment``."""
-    return weighted_join(
-        orders.selectExpr("order_id", ORDER_DAY),
-        shipments.selectExpr("order_id", *of_shipment),
-        "order_id",
-    )
+    days = orders.selectExpr("order_id", ORDER_DAY)
+    return weighted_join(days, shipments.selectExpr("order_id", *of_shipment), "order_id", hot)
 
 
 def pair_amounts(
-    orders: DataFrame, shipments: DataFrame, of_shipment: str, **amounts: Column
+    orders: DataFrame,
+    shipments: DataFrame,
+    of_shipment: str,
+    amounts: Mapping[str, Column],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Rows of ``product_id``, ``order_day`` and amounts that add up to those over all pairs.
 
     An amount may depend on ``order_day`` and on the select expression ``of_shipment``.
     """
-    return summing_join(
-        orders.selectExpr("order_id", "product_id", ORDER_DAY),
-        shipments.selectExpr("order_id", of_shipment),
-        "order_id",
-        amounts,
-        uses="order_day",
-    )
+    ordered = orders.selectExpr("order_id", "product_id", ORDER_DAY)
+    parcels = shipments.selectExpr("order_id", of_shipment)
+    return summing_join(ordered, parcels, "order_id", amounts, "order_day", hot)
 
 
-def lateness_by_product(orders: DataFrame, shipments: DataFrame, rules: Rules) -> DataFrame:
+def lateness_by_product(
+    orders: DataFrame, shipments: DataFrame, rules: Rules, hot: HotKeys | None = None
+) -> DataFrame:
     """``tt_shipments`` and ``late_shipments`` of each product that has a pair."""
-    late = is_late(rules).cast("int")
+    amounts = {"pairs": F.lit(1), "late": is_late(rules).cast("int")}
     return (
-        pair_amounts(orders, shipments, IN_TRANSIT_SINCE, pairs=F.lit(1), late=late)
+        pair_amounts(orders, shipments, IN_TRANSIT_SINCE, amounts, hot)
         .groupBy("product_id")
         .agg(F.expr("sum(pairs) as tt_shipments"), F.expr("sum(late) as late_shipments"))
     )

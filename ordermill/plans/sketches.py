@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
-from ordermill.operators.joins import find_hot_keys, weighted_join
+from ordermill.operators.joins import weighted_join
 from ordermill.plans.calendar import by_month_year_and_overall, with_holiday_flag
-from ordermill.plans.pairs import dated
+from ordermill.plans.pairs import dated, hot_orders
 
 # 2^14 registers take 8 KB and estimate with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -106,7 +106,7 @@ def _lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     stages = "stack(2, 'dispatch', shipment_day, 'delivery', delivery_day) as (stage, day)"
     ordered = dated(orders).selectExpr("order_id", "product_id", ORDER_DAY)
     parcels = shipments.selectExpr("order_id", SHIPMENT_DAY, DELIVERY_DAY)
-    hot = find_hot_keys("order_id", ordered, parcels)
+    hot = hot_orders(ordered, parcels)
     if hot.all:
         reached = weighted_join(ordered, parcels.selectExpr("order_id", stages), "order_id", hot)
     else:

@@ -68,8 +68,14 @@ class Table:
         return self._version.progress
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the ``batch`` noted as progress is this one or a later one."""
-        return self.progress.get("batch", -1) >= batch
+        """Whether this is the ``batch`` noted as progress, which a restarted stream repeats.
+
+        A stream goes further back only if it has lost its checkpoint, and then must not go on.
+        """
+        stored = self.progress.get("batch", -1)
+        if stored > batch:
+            raise ValueError(f"{self.location} is ahead of its stream; was the checkpoint lost?")
+        return stored == batch
 
     @property
     def schema(self) -> StructType:

@@ -17,6 +17,7 @@ from ordermill.settings import FIRST_INGESTION_DATE
 from ordermill.sources import csv
 from ordermill.sources.landing import open_landing
 from ordermill.sources.tables import Inputs
+from ordermill.storage.table import Table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import ORDER_HEADER, write_files
 
@@ -60,6 +61,18 @@ def test_a_merge_scans_only_stored_rows_as_new_as_the_batch(inputs):
     assert re.search(r"DataFilters: \[.*change_id#\d+L >= Subquery.*shipment_changes", plan)
 
 
+def test_a_hot_key_in_an_upserted_table_is_split_among_tasks(spark, output, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    table = Table(spark, output)
+    table.replace(spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) as key", "id"))
+    table.upsert(spark.range(1, 3).selectExpr("id as key", "0L as id"), ["key"])
+    rows = table.read()
+    assert len(rows.collect()) == 90_000 and "skew=true" in plan_of(rows)
+
+
 def test_one_shuffle_by_order_serves_several_steps(spark, inputs, small_shop):
     assert shuffles_in(quality.distinct_orders(inputs.orders)) == 1
     assert shuffles_in(shipments.customer_delivery_summary(spark, small_shop)) == 3

@@ -57,6 +57,13 @@ def test_upserts_and_deletions_act_as_on_a_dictionary(spark, output, monkeypatch
     assert len(Table(spark, output).data_folders) <= 3
 
 
+def test_a_table_knows_its_last_batch_and_refuses_an_earlier_one(spark, output):
+    Table(spark, output).append(reviews(spark, [(1, 5)]), {"batch": 3})
+    assert [Table(spark, output).has_batch(batch) for batch in (3, 4)] == [True, False]
+    with pytest.raises(ValueError, match="checkpoint"):
+        Table(spark, output).has_batch(0)
+
+
 def test_inputs_are_taken_from_the_first_folder_that_has_them(spark, source, output):
     write_tables(source, fact_reviews=[(1, 1)], dim_products=[(1, "Lamp")])
     Warehouse(spark, output).save("fact_reviews", reviews(spark, [(2, 2)]))
