@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import rows_with_keys
-from ordermill.operators.merge import upserted
+from ordermill.operators.joins import rows_with_keys, rows_without_keys
 from ordermill.plans import changes
 from ordermill.schemas import FACT_ORDERS, TEXT, struct_of
 from ordermill.sources.tables import Inputs, Source
@@ -53,8 +52,8 @@ def refresh_order_months(
     winners = materialize(orders.newer(changes.with_order_month(inputs.order_changes)))
     moved = rows_with_keys(before, winners, "order_id").unionByName(winners)
     touched = {row["order_month"] for row in collect_small(moved.select("order_month").distinct())}
-    refreshed = upserted(table.read(touched), winners, ["order_id"])
-    table.replace_partitions(refreshed, "order_month", touched)
+    kept = rows_without_keys(table.read(touched), winners, "order_id")
+    table.replace_partitions(kept.unionByName(winners), "order_month", touched)
     return changes.month_sizes(before, table.read()).withColumn(
         "touched", F.col("order_month").isin(sorted(touched))
     )

@@ -2,18 +2,13 @@ WITH classified AS (
     SELECT
         *,
         CASE
-            WHEN EXISTS (
-                FROM shipment_changes
-                WHERE shipment_id = this.shipment_id
-                    AND drop_date <= this.drop_date AND change_id > this.change_id
-            ) THEN 'outdated'
-            WHEN shipment_id IN (SELECT shipment_id FROM fact_shipment_deliveries) OR EXISTS (
-                FROM shipment_changes
-                WHERE shipment_id = this.shipment_id AND drop_date < this.drop_date
-            ) THEN 'updated'
+            WHEN change_id < max(change_id) OVER so_far THEN 'outdated'
+            WHEN drop_date > min(drop_date) OVER so_far THEN 'updated'
+            WHEN shipment_id IN (SELECT shipment_id FROM fact_shipment_deliveries) THEN 'updated'
             ELSE 'inserted'
         END AS outcome
-    FROM shipment_changes AS this
+    FROM shipment_changes
+    WINDOW so_far AS (PARTITION BY shipment_id ORDER BY drop_date)
 )
 SELECT
     drop_date,

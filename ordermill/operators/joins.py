@@ -228,5 +228,12 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup_join(in_range, wanted, key, count, "inner").select(rows.columns)
 
 
+def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out."""
+    listed = keys.select(key).distinct().withColumn("_listed", F.lit(True))
+    marked = lookup_join(rows, listed, key, keys.count())
+    return marked.where("_listed is null").select(rows.columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)

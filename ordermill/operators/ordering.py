@@ -6,12 +6,15 @@ block carries counts and edge rows from block to block.
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_small, is_among, shuffle_partitions
+from ordermill.operators.joins import PIECES_PER_PARTITION, broadcast_if_small, shuffle_partitions
 from ordermill.storage.scratch import materialize
 
+MAX_BLOCKS = 10_000
+
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
     """Number the rows from ``start`` without gaps, in the given order, which must have no ties."""
@@ -28,38 +31,27 @@ def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, start: int
     return numbered.selectExpr(f"_place + _shift + {start:d}L as {name}", *rows.columns)
 
 
-def block_of_hot_keys(rows: DataFrame, key: str, order: str, hot: Sequence[int]) -> Column | None:
-    """A number that rises with the integer ``order`` and cuts hot keys into similar blocks.
+def with_blocks(rows: DataFrame, is_hot: Column, order: str, name: str) -> DataFrame:
+    """Add a number that rises with ``order`` and cuts the hot rows into blocks of similar size.
 
-    It is null for all other keys, which stay in one piece.
+    It is null for all other rows, whose keys stay in one piece.
     """
-    if not hot:
-        return None
-    blocks, is_hot = shuffle_partitions(rows), is_among(key, hot)
-    shares = F.expr(f"array({', '.join(f'{cut}D / {blocks}' for cut in range(blocks))})")
-    (cuts,) = rows.where(is_hot).agg(F.percentile_approx(order, shares, 100 * blocks)).first()
-    return F.when(is_hot, F.expr(_count_below(order, sorted(set(cuts)))))
-
-
-def _count_below(column: str, cuts: Sequence[int], below: int = 0) -> str:
-    """How many of the sorted cuts lie below the column's value, as a binary search in SQL."""
-    if not cuts:
-        return str(below)
-    middle = len(cuts) // 2
-    lower = _count_below(column, cuts[:middle], below)
-    upper = _count_below(column, cuts[middle + 1 :], below + middle + 1)
-    return f"if({column} <= {cuts[middle]:d}L, {lower}, {upper})"
+    count = min(PIECES_PER_PARTITION * shuffle_partitions(rows), MAX_BLOCKS)
+    quantiles = QuantileDiscretizer(
+        numBuckets=count, relativeError=0.1 / count, inputCol=order, outputCol=name
+    )
+    cut = quantiles.fit(rows.where(is_hot)).transform(rows)
+    return cut.withColumn(name, F.when(is_hot, F.col(name).cast("int")))
 
 
 def with_neighbours(
-    rows: DataFrame, key: str, order: str, value: str, block: Column | None = None
+    rows: DataFrame, key: str, order: str, value: str, block: str | None = None
 ) -> DataFrame:
     """Add each row's ``position`` within its key, and the ``previous`` and ``following`` value.
 
-    Values must not be null. With ``block``, no task sees more than one block of a key.
+    Values must not be null. With a ``block`` column, no window sees more than one block of a key.
     """
-    group = [key] if block is None else [key, "_block"]
-    rows = rows if block is None else rows.withColumn("_block", block)
+    group = [key] if block is None else [key, block]
     in_group = Window.partitionBy(*group).orderBy(order)
     placed = rows.withColumns(
         {
@@ -71,9 +63,9 @@ def with_neighbours(
     if block is None:
         return placed
     edge = F.struct(order, F.col(value).alias("value"))
-    in_key = Window.partitionBy(key).orderBy("_block")
+    in_key = Window.partitionBy(key).orderBy(block)
     carried = (
-        rows.where("_block is not null")
+        rows.where(F.isnotnull(block))
         .groupBy(*group)
         .agg(F.count("*").alias("size"), F.min(edge).alias("head"), F.max(edge).alias("tail"))
         .select(
@@ -90,4 +82,4 @@ def with_neighbours(
             "following": F.coalesce("following", "_following"),
         }
     )
-    return joined.drop("_block", "_before", "_previous", "_following")
+    return joined.drop("_before", "_previous", "_following")

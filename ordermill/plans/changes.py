@@ -7,7 +7,7 @@ from ordermill.functions.days import ORDER_DAY
 from ordermill.functions.measures import weight_if
 from ordermill.operators.joins import find_hot_keys, is_among, placed_by_key, rows_with_keys
 from ordermill.operators.merge import latest_per_key
-from ordermill.operators.ordering import block_of_hot_keys, with_neighbours
+from ordermill.operators.ordering import with_blocks, with_neighbours
 from ordermill.plans.pairs import dated
 
 
@@ -67,12 +67,11 @@ def shipment_versions(changes: DataFrame) -> DataFrame:
     """One row for each run of equal states of a shipment, valid from one change up to another."""
     key, order = "shipment_id", "change_id"
     state = "struct(order_id, shipment_date, delivery_date) as state"
-    states = changes.selectExpr(key, order, state)
-    hot = find_hot_keys(key, changes).left
-    block = block_of_hot_keys(changes, key, order, hot)
-    if hot:
+    states, block = changes.selectExpr(key, order, state), None
+    if hot := find_hot_keys(key, changes).all:
+        is_hot, block = is_among(key, hot), "block"
+        states = with_blocks(states, is_hot, order, block)
         # A copy of a change starts no version, but many copies would all fall into one block.
-        is_hot = is_among(key, hot)
         states = states.where(~is_hot).union(states.where(is_hot).distinct())
     starts = with_neighbours(states, key, order, "state", block).where("not state <=> previous")
     return with_neighbours(starts.select(states.columns), key, order, order, block).selectExpr(

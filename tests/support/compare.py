@@ -12,7 +12,7 @@ _SPARK_TYPE_OF = {"integer": "int", "varchar": "string", "timestamp": "timestamp
 
 def connect(folder: str | Path):
     """A DuckDB connection with a view for each table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

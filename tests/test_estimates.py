@@ -190,6 +190,18 @@ def test_predictions_exist_without_anything_to_learn_from(spark, source):
     assert estimates.smoothed_late_shares(spark, source).collect() == [(1, 1, 1, 1, 10_000, 1)]
 
 
+@pytest.mark.parametrize("days, orders_per_day", [(1, 3), (400, 0), (400, 3)])
+def test_a_constant_past_is_forecast_to_go_on(spark, source, days, orders_per_day):
+    past = [f"{SPLIT - timedelta(back):%F}" for back in range(1, days + 1)]
+    write_tables(
+        source,
+        fact_orders=[order(1, day) for day in past] * orders_per_day,
+        dim_dates=[calendar_day(day) for day in [*past, "2022-02-01"]],
+    )
+    (row,) = estimates.daily_order_forecast(spark, source).collect()
+    assert row.predicted_orders == pytest.approx(orders_per_day)
+
+
 def test_segments_are_a_local_optimum_whatever_the_partitioning(spark, shop, configure):
     found = estimates.product_segments(spark, shop).orderBy("product_id").toPandas()
     features = found[["mean_review", "late_share", "log_shipments"]]

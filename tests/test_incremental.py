@@ -7,7 +7,11 @@ from datetime import date
 import pytest
 
 from ordermill import jobs, streaming
-from ordermill.jobs.changes import merge_order_changes, refresh_order_months
+from ordermill.jobs.changes import (
+    merge_order_changes,
+    refresh_order_months,
+    shipment_version_history,
+)
 from ordermill.jobs.holidays import extend_dim_dates
 from ordermill.jobs.running_counts import incremental_agg_shipments
 from ordermill.plain_sql import plain_sql
@@ -160,6 +164,16 @@ def test_only_touched_months_are_rewritten_and_an_emptied_one_disappears(spark,
     assert not any(row.touched for row in refresh_order_months(spark, source, output).collect())
 
 
+def test_thousands_of_copies_of_a_change_make_one_version(spark, source):
+    first = change(2**62, "2022-09-06", shipment(1, 7))
+    second = change(2**62 + 1, "2022-09-06", shipment(1, 8))
+    write_tables(source, shipment_changes=[first] * 9_000 + [second])
+    assert sorted(shipment_version_history(spark, source).collect()) == [
+        (1, 1, 7, None, None, 2**62, 2**62 + 1, False),
+        (1, 2, 8, None, None, 2**62 + 1, None, True),
+    ]
+
+
 def test_the_calendar_can_be_built_from_nothing_and_is_then_complete(spark, source, output):
     built = extend_dim_dates(spark, source, output, from_nothing=True)
     days_off = built.where("year(calendar_dt) = 2021 and not working_day")

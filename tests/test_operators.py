@@ -95,13 +95,13 @@ def test_serial_ids_follow_the_order_without_gaps(spark, shuffled):
 
 def test_neighbours_in_blocks_equal_those_of_one_window(spark, shuffled):
     rows = spark.range(9_000).selectExpr("if(id % 3 = 0, id % 500, -(id % 3)) as key", "id as step")
-    block = ordering.block_of_hot_keys(rows, "key", "step", [-1, -2])
+    blocked = ordering.with_blocks(rows, F.col("key") < 0, "step", "block")
     in_key = Window.partitionBy("key").orderBy("step")
     figures = (F.row_number(), F.lag("step"), F.lead("step"))
     expected = rows.select("*", *(figure.over(in_key) for figure in figures))
-    found = ordering.with_neighbours(rows, "key", "step", "step", block)
+    found = ordering.with_neighbours(blocked, "key", "step", "step", "block").drop("block")
     assert_same_rows(found.collect(), expected.collect())
-    assert largest_share(found) < 1 / 3
+    assert largest_share(found.where("position > 0")) < 1 / 4
 
 
 def test_open_intervals_equal_a_count_for_each_day(spark):
