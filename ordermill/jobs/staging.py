@@ -74,7 +74,9 @@ def append_reviews_with_serial_ids(
     return added
 
 
-def _promote(checked: DataFrame, facts: DataFrame, dataset: Dataset, warehouse: Warehouse):
+def _promote(
+    checked: DataFrame, facts: DataFrame, dataset: Dataset, warehouse: Warehouse
+) -> DataFrame:
     """Write the facts, and beside them the bad rows as they were staged. Returns the facts."""
     reason = "concat(bad_column, ' is ', problem) as reason"
     rejects = where_computed(checked, "problem is not null").selectExpr(

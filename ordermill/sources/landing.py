@@ -6,7 +6,8 @@ be a folder of parts, which are read in the order of their names. Loads that don
 also take ``<dataset>/<file>`` and ``<dataset>.csv``. Files must appear whole and then stay as they
 are.
 
-An archive of earlier deliveries, the table ``landing_lines``, can stand in for the folder.
+For the batch loads, an archive of earlier deliveries, the table ``landing_lines``, can stand in for
+the folder.
 """
 
 import re

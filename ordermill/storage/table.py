@@ -102,10 +102,12 @@ class Table:
         return self._rows(folders, self.schema)
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
         folders = [self._write(rows)]
         self._commit(rows.schema, progress, folders=folders, updates=[], update_bytes=0)
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
+        """Add rows, all of them or none, to a table that is never upserted to."""
         folders = [*self._version.folders, self._write(rows)]
         self._commit(self._widened(rows.schema), progress, folders=folders)
 

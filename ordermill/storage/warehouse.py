@@ -1,5 +1,6 @@
 """The output folder of the jobs, and its databases in the Spark catalog."""
 
+import atexit
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -29,6 +30,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
+        self._is_trial = not location
         self._folder = Folder(spark, location or scratch_path(spark, "trial"))
         self.location = self._folder.location
         self._name = re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII).lower()
@@ -110,6 +112,8 @@ class Warehouse:
                 if Folder(self.spark, owner).location != location:
                     raise ValueError(f"database {name} already belongs to {owner}")
                 self._databases.add(name)
+                if self._is_trial:
+                    _drop_at_exit(self.spark, name)
         return name
 
 
@@ -126,6 +130,17 @@ def publishable(spec: TableSpec, rows: Sequence[Mapping]) -> list[Mapping]:
     return passed
 
 
+def _drop_at_exit(spark: SparkSession, database: str) -> None:
+    """Keep the database of a trial run from staying behind in a lasting catalog."""
+
+    def drop() -> None:
+        if SparkSession.getActiveSession():
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(drop)
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

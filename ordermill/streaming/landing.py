@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.schemas import LANDING_LINES
 from ordermill.settings import ALL_AT_ONCE, Pace
 from ordermill.sources.landing import FILE, LandingFolder, landing_location
-from ordermill.sources.tables import Source, file_stream
-from ordermill.storage.files import literal_path
+from ordermill.sources.tables import MissingInputError, Source, file_stream
+from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.scratch import collect_small
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.batches import for_each_batch
@@ -31,6 +31,8 @@ def for_new_files(
     data line takes a look at the whole file. The parts of a file must come in one batch.
     """
     location = landing_location(spark, source)
+    if Folder(spark, location).has(f"{LANDING_LINES.name}.parquet"):
+        raise MissingInputError(f"{location} holds an archive of lines, but a stream needs files")
     files = (
         file_stream(spark, _FILE_COLUMNS, pace)
         .load(literal_path(location), "binaryFile", recursiveFileLookup=True)

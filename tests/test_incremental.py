@@ -16,6 +16,7 @@ from ordermill.jobs.holidays import extend_dim_dates
 from ordermill.jobs.running_counts import incremental_agg_shipments
 from ordermill.plain_sql import plain_sql
 from ordermill.settings import Pace
+from ordermill.sources.tables import MissingInputError
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming import changes, totals
 from ordermill.streaming.landing import stream_new_files
@@ -109,6 +110,11 @@ def test_each_new_file_is_appended_once(spark, source, output):
         ]
 
 
+def test_an_archive_is_not_taken_for_an_empty_landing_folder(spark, awkward_shop):
+    with pytest.raises(MissingInputError, match="archive"):
+        stream_new_files(spark, awkward_shop)
+
+
 def test_shipment_counts_drop_by_drop_equal_a_recount(spark, source, output):
     write_all_but(source, FEEDS)
     for day in (6, 7, 9):
