@@ -34,7 +34,6 @@ class Warehouse:
         self._folder = Folder(spark, location or scratch_path(spark, "trial"))
         self.location = self._folder.location
         self._name = re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII).lower()
-        self._databases: set[str] = set()
         self._catalog_lock = Lock()
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
@@ -58,7 +57,7 @@ class Warehouse:
 
     def staging_table(self, spec: TableSpec) -> str:
         """Create the raw, append-only table if it is absent, and return its catalog name."""
-        return self._create_table("staging", spec, self._folder.path(f"{spec.name}.parquet"))
+        return self._register("staging", spec, self._folder.path(f"{spec.name}.parquet"))
 
     def save_report(self, spec: TableSpec, rows: Sequence[Mapping]) -> DataFrame:
         """Upsert daily report rows by ingestion date into an analytics table, created if absent.
@@ -74,8 +73,7 @@ class Warehouse:
             content = table.read().where(~is_rerun).union(content)
         table.replace(content.coalesce(1))
         (location,) = table.data_folders
-        name = self._create_table("analytics", spec, location)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        self._register("analytics", spec, location)
         return local_rows(self.spark, rows, spec.schema)
 
     def save_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> str:
@@ -93,27 +91,28 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {database}.{version} RENAME TO {database}.{name}")
         return f"{database}.{name}"
 
-    def _create_table(self, area: str, spec: TableSpec, location: str) -> str:
-        name = f"{self._database(area)}.{spec.name}"
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns})"
-            f" USING parquet LOCATION {_quoted(location)}"
-        )
+    def _register(self, area: str, spec: TableSpec, location: str) -> str:
+        """Point the catalog table at a folder, creating it if it is absent, and return its name."""
+        name, place = f"{self._database(area)}.{spec.name}", f"LOCATION {_quoted(location)}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET {place}")
+        else:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {place}")
         return name
 
     def _database(self, area: str) -> str:
         """Create the area's database if it is absent. Another output's of that name is refused."""
         name, location = f"{self._name}_{area}", self._folder.path(f"_databases/{area}")
         with self._catalog_lock:
-            if name not in self._databases:
+            if not self.spark.catalog.databaseExists(name):
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-                owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-                if Folder(self.spark, owner).location != location:
-                    raise ValueError(f"database {name} already belongs to {owner}")
-                self._databases.add(name)
                 if self._is_trial:
                     _drop_at_exit(self.spark, name)
+                return name
+        owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+        if Folder(self.spark, owner).location != location:
+            raise ValueError(f"database {name} already belongs to {owner}")
         return name
 
 

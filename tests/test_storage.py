@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.schemas import FACT_REVIEWS
+from ordermill.schemas import AGG_SHIPMENTS, FACT_REVIEWS
 from ordermill.sources.tables import Inputs, MissingInputError
 from ordermill.storage import scratch, table
 from ordermill.storage.table import Table
@@ -81,6 +81,13 @@ def test_tables_can_be_queried_in_sql(spark, output):
     assert spark.sql("SELECT sum(review) FROM stars").collect() == [(7,)]
 
 
+def test_two_outputs_of_the_same_name_cannot_share_a_database(spark, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / team / "twin")) for team in "ab")
+    first.save_report(AGG_SHIPMENTS, [])
+    with pytest.raises(ValueError, match="twin_analytics already belongs"):
+        second.save_report(AGG_SHIPMENTS, [])
+
+
 def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
     folder = tmp_path / "shop [1] {a,b} it's"
     folder.mkdir()
