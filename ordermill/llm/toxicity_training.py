@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.hyperminhash import band_keys, shingle_sets, sketch
 from ordermill.llm.levenshtein import MAX_TERM_LETTERS, Trie
 from ordermill.llm.ragged import offsets_of, owners, ranges, rows_to_binary
 from ordermill.llm.texts import map_slices, map_texts, split_words
@@ -32,10 +33,12 @@ ABUSIVE_SHARE, ABUSIVE_PRECISION = 0.002, 0.95
 
 LEAST_PRECISION = 0.8
 
-# A toxic document vouches for this many of its words. Otherwise a group of near copies would
-# bring in every rare word that they happen to share.
+# A toxic document vouches only for its strongest words, not for all that come along with them.
 TERMS_PER_EXAMPLE = 3
 
+# With these bands, examples that share half of their shingles or more usually meet.
+COPY_BANDS, COPY_BAND_WIDTH = 16, 4
+
 # How many sightings the default trust in a term's misspellings is worth.
 PRIOR_SIGHTINGS = 0.5
 
@@ -51,8 +54,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit to at most ``max_examples`` documents with a ``label`` of 0 or 1, picked by hash.
 
-    The lexicon has the ``seeds`` and at most ``max_terms`` learnt terms. Repeated ids and equal
-    texts count once, as toxic if any is. Without examples of both kinds, the seeds are the model.
+    The lexicon has the ``seeds`` and at most ``max_terms`` learnt terms. Repeated ids and near
+    copies count once. Without examples of both kinds, the seeds are the model.
     """
     examples = _examples(docs, labels, max_examples)
     count, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
@@ -75,8 +78,27 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     picked = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(picked, limit), "doc_id")
-    once = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    return materialize(once)
+    return _without_near_copies(materialize(texts.dropDuplicates(["doc_id"])))
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first, among those of their label, in every band of their sketch.
+
+    A large group of copies would otherwise make all of its words look like evidence.
+    """
+
+    def buckets(texts: pa.Array) -> list[pa.Array]:
+        keys = band_keys(sketch(shingle_sets(texts, width=3)), COPY_BAND_WIDTH)
+        return [pa.array(list(keys[:, :COPY_BANDS]))]
+
+    firsts = (
+        map_texts(examples, buckets, "buckets array<long>", ["doc_id", "label"])
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    kept = firsts.groupBy("doc_id").count().where(F.col("count") == COPY_BANDS).select("doc_id")
+    return examples.join(broadcast_if_small(materialize(kept)), "doc_id")
 
 
 def _words_of(examples: DataFrame) -> DataFrame:
@@ -106,9 +128,12 @@ def _learnt_weights(
         + F.col("clean") * math.log((1 - ABUSIVE_PRECISION) / (1 - toxic_share))
     )
     precision = F.expr("toxic / (toxic + clean)")
-    suspects = usage.where(
-        (F.col("toxic") > 1) & (precision >= LEAST_PRECISION) & (F.length("word") <= MAX_TERM_LETTERS)
-    ).select("word", log_odds.alias("odds"), (precision / (1 + F.exp(-log_odds))).alias("weight"))
+    weight = precision / (1 + F.exp(-log_odds))
+    suspects = (
+        usage.where(f"toxic > 1 and length(word) <= {MAX_TERM_LETTERS}")
+        .where(precision >= LEAST_PRECISION)
+        .select("word", log_odds.alias("odds"), weight.alias("weight"))
+    )
     strongest_first = F.desc("odds"), "word"
     in_example = Window.partitionBy("doc_id").orderBy(*strongest_first)
     vouched = (
@@ -130,8 +155,8 @@ def _judge_misspellings(
     Neighbours that clean documents use repeatedly are listed. Those that were seen only once
     stand for the ones not seen yet: the more of them are clean, the less a near miss means.
     """
-    trie = Trie(list(weights))
-    matched = map_slices(usage, [F.col("word")], trie.nearest, "term long, edits long", usage.columns)
+    nearest = Trie(list(weights)).nearest
+    matched = map_slices(usage, [F.col("word")], nearest, "term long, edits long", usage.columns)
     neighbours = materialize(matched.where("edits > 0"))
     harmless = neighbours.where("clean > toxic + 1").orderBy(F.desc("clean"), "word").take(limit)
     rare = neighbours.where("toxic + clean = 1").groupBy("term").sum("toxic", "clean").collect()
@@ -145,9 +170,11 @@ def _judge_misspellings(
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
     """Logistic regression with a unit Gaussian prior around the default coefficients."""
-    rows = map_texts(
-        examples, lambda texts: [rows_to_binary(model.features(texts))], "features binary", ["label"]
-    )
+
+    def described(texts: pa.Array) -> list[pa.Array]:
+        return [rows_to_binary(model.features(texts))]
+
+    rows = map_texts(examples, described, "features binary", ["label"])
     labels, packed = zip(*sorted(rows.collect()), strict=True)
     features = np.frombuffer(b"".join(packed)).reshape(len(labels), -1)
     coefficients = prior = np.array(DEFAULT_COEFFICIENTS)
