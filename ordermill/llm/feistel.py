@@ -29,6 +29,7 @@ class Feistel:
     def permute(self, digits: Column, radices: Column, tweak: str) -> Column:
         """Permute an array of digits. Different tweaks give unrelated permutations."""
         rounds = range(ROUNDS)[:: -1 if self.backwards else 1]
+        secret = F.sha2(F.lit(self.key), 256)
 
         def step(state: Column, number: Column, radices: Column) -> Column:
             def moves(place: Column) -> Column:
@@ -42,7 +43,7 @@ class Feistel:
 
             resting = F.filter(state, lambda _, place: ~moves(place))
             context = [each.cast("string") for each in (number, radices, resting)]
-            seed = F.sha2(F.concat_ws(":", F.sha2(F.lit(self.key), 256), F.lit(tweak), *context), 256)
+            seed = F.sha2(F.concat_ws(":", secret, F.lit(tweak), *context), 256)
             return let(seed, lambda seed: F.transform(state, lambda x, i: shifted(x, i, seed)))
 
         return let(

@@ -38,12 +38,15 @@ def _digits(value: Column) -> Column:
 
 def _with_digits(value: Column, digits: Column) -> Column:
     """Write other digits in the places of the value's own."""
-    parts = F.zip_with(F.split(value, r"\d"), digits, lambda gap, digit: F.concat_ws("", gap, digit))
-    return F.array_join(parts, "")
+    return _interleaved(F.split(value, r"\d"), digits)
+
+
+def _interleaved(gaps: Column, values: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, values, lambda gap, own: F.concat_ws("", gap, own)), "")
 
 
 def _decimal(cipher: Feistel, digits: Column, tweak: str) -> Column:
-    return let(digits, lambda own: cipher.permute(own, F.transform(own, lambda _: F.lit(10)), tweak))
+    return let(digits, lambda x: cipher.permute(x, F.array_repeat(F.lit(10), F.size(x)), tweak))
 
 
 def _total(numbers: Column) -> Column:
@@ -103,9 +106,7 @@ def _ssn(value: Column, cipher: Feistel) -> Column:
     return F.when(is_valid, let(cipher.permute(ranks, F.lit([898, 99, 9999]), "ssn"), spelled))
 
 
-def _within_ranges(
-    numbers: Column, spans: list[range], cipher: Feistel, tweak: str
-) -> Column:
+def _within_ranges(numbers: Column, spans: list[range], cipher: Feistel, tweak: str) -> Column:
     """Permute numbers so that each stays in its span. Those in no span stay as they are."""
 
     def span_of(number: Column) -> Column:
@@ -200,17 +201,9 @@ def _rewritten(text: Column, cipher: Feistel) -> Column:
 
     def joined(values: Column, gaps: Column, findings: Column) -> Column:
         new = F.zip_with(findings, values, lambda found, old: F.coalesce(found["new"], old))
-        parts = F.zip_with(gaps, new, lambda gap, value: F.concat_ws("", gap, value))
-        sizes = F.transform(values, lambda value: F.length(value))
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        ends = F.aggregate(
-            steps,
-            F.array().cast("array<int>"),
-            lambda ends, step: F.array_append(ends, F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) + step),
-        )
-        places = F.zip_with(ends, sizes, lambda end, size: F.array(end - size, size))
-        spans = F.zip_with(findings, places, _span)
-        return F.struct(F.array_join(parts, "").alias("text"), F.array_compact(spans).alias("spans"))
+        spans = F.array_compact(F.zip_with(findings, _running_totals(steps), _span))
+        return F.struct(_interleaved(gaps, new).alias("text"), spans.alias("spans"))
 
     def replaced(values: Column) -> Column:
         findings = F.transform(values, lambda value: _finding(value, cipher))
@@ -218,13 +211,26 @@ def _rewritten(text: Column, cipher: Feistel) -> Column:
         rewritten = let(both, lambda own: joined(values, own["gaps"], own["findings"]))
         return F.when(F.size(values) > 0, rewritten)
 
+    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
     # Most texts have neither a digit nor an at sign, which is far quicker to see.
-    return F.when(text.rlike("[0-9@]"), let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), replaced))
+    return F.when(text.rlike("[0-9@]"), let(candidates, replaced))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """By doubling strides, since appending to an array would copy it for each number."""
+
+    def doubled(totals: Column, power: Column) -> Column:
+        stride = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda x, i: x + F.coalesce(F.get(totals, i - stride), F.lit(0)))
+
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
+    return F.aggregate(powers, numbers, doubled)
 
 
-def _span(finding: Column, place: Column) -> Column:
-    span = F.struct(finding["kind"].alias("kind"), place[0].alias("start"), place[1].alias("length"))
-    return F.when(finding["new"].isNotNull(), span)
+def _span(finding: Column, end: Column) -> Column:
+    length = F.length(finding["new"])
+    span = finding["kind"].alias("kind"), (end - length).alias("start"), length.alias("length")
+    return F.when(length > 0, F.struct(*span))
 
 
 def pseudonymise(docs: DataFrame, key: str, spans: str | None = None) -> DataFrame:
