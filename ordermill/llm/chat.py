@@ -32,7 +32,7 @@ _KEY = ["conversation", "id"]
 def format_chats(
     log: DataFrame, tools: Mapping[str, Mapping], entries_per_part: int = ENTRIES_PER_PART
 ) -> DataFrame:
-    """For each conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``json``.
+    """For each ``conv_id`` and ``part``: ``n_messages``, ``n_calls``, ``problems`` and ``json``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. ``problems`` lists what is
     wrong, and is empty for a conversation that is fit for training. Nothing is dropped for it.
@@ -90,11 +90,15 @@ def _speech(rows: DataFrame) -> DataFrame:
         "missing turn": F.isnull("turn"),
         "unreadable tool message": role.isin(CALL, RESULT),
     }
-    return rows.selectExpr(
-        "conversation", "turn", "-1L as depth", "id", "role", "text", "1 as messages", "0 as calls"
-    ).withColumns(
-        {"json": _json(content=F.col("text"), role=role), "problems": _problems(problems)}
-    ).drop("role", "text")
+    return rows.select(
+        *_KEY,
+        "turn",
+        F.lit(-1).alias("depth"),
+        _json(content=F.col("text"), role=role).alias("json"),
+        F.lit(1).alias("messages"),
+        F.lit(0).alias("calls"),
+        _problems(problems).alias("problems"),
+    )
 
 
 def _exchanges(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:

@@ -9,7 +9,7 @@ The bounds prune as well as the vectors cluster. Where they are spread evenly ov
 no ball excludes another, and the work approaches that of comparing all pairs of blocks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,9 @@ FAN_OUT = 16
 # They only decide which vectors share a block, never which are linked.
 LANDMARKS = 512
 
+_BALL_SCHEMA = "dimensions int, node long, centre binary, radius double, size long, member long"
+_BLOCK_COLUMNS = ["ids", "copies", "tree", "points"]
+
 
 class _Block(NamedTuple):
     ids: np.ndarray
@@ -137,16 +140,16 @@ def _plant(vectors: DataFrame, block_vectors: int) -> _Forest:
     points = with_serial_ids(_routed(originals), order, "place", 0)
     points = points.withColumn("node", F.expr(f"place div {block_vectors:d}"))
 
-    levels = [_by_node(points, _grow_block, ", ids binary, copies binary, tree binary, points binary")]
-    while block_vectors * FAN_OUT ** (len(levels) - 1) < originals.count():
-        balls = levels[-1].select(levels[0].columns[:6])
-        levels.append(_by_node(balls.withColumn("node", F.expr(f"node div {FAN_OUT}")), _enclose))
+    levels, count = [_by_node(points, _grow_block, _BLOCK_COLUMNS)], originals.count()
+    while block_vectors * FAN_OUT ** (len(levels) - 1) < count:
+        balls = levels[-1].drop(*_BLOCK_COLUMNS).withColumn("node", F.expr(f"node div {FAN_OUT}"))
+        levels.append(_by_node(balls, _enclose))
     return _Forest(rows.selectExpr("vec_id", "originals[check] as original"), points, levels)
 
 
 def _routed(originals: DataFrame) -> DataFrame:
-    """Add the depth-first place of each vector's nearest ``landmark``, and the ``distance`` to it."""
-    sample = [row.embedding for row in originals.orderBy("digest").select("embedding").take(LANDMARKS)]
+    """Add the depth-first place of the nearest ``landmark``, and the ``distance`` to it."""
+    sample = [row.embedding for row in originals.orderBy("digest").take(LANDMARKS)]
     landmarks = {}
     for size in {len(vector) for vector in sample}:
         points = _unit(np.array([vector for vector in sample if len(vector) == size]))
@@ -166,16 +169,18 @@ def _routed(originals: DataFrame) -> DataFrame:
     return originals.mapInArrow(route, schema)
 
 
-def _by_node(rows: DataFrame, summarise: Callable[[pa.Table], dict], more: str = "") -> DataFrame:
+def _by_node(
+    rows: DataFrame, summarise: Callable[[pa.Table], dict], payload: Sequence[str] = ()
+) -> DataFrame:
     """One ball for each node: its centre and radius, its number of rows, and one id in it."""
 
     def run(node: pa.Table) -> pa.Table:
         ball = {name: [value] for name, value in summarise(node).items()}
         return pa.table({name: node[name][:1] for name in ("dimensions", "node")} | ball)
 
-    schema = "dimensions int, node long, centre binary, radius double, size long, member long"
+    schema = ", ".join([_BALL_SCHEMA, *(f"{name} binary" for name in payload)])
     apart = rows.repartition(shuffle_partitions(rows), "dimensions", "node")
-    return materialize(apart.groupBy("dimensions", "node").applyInArrow(run, schema + more))
+    return materialize(apart.groupBy("dimensions", "node").applyInArrow(run, schema))
 
 
 def _ball(centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> dict:

@@ -90,8 +90,8 @@ class Island:
         inherited = sorted(receiver, key=sum, reverse=True)
         loose = [pattern for pattern in inherited if sum(pattern) < self._capacity]
         dissolved = {*loose[-1:], *self._some(loose, DISSOLVED_PATTERNS)}
-        offered = [(pattern, donor[pattern]) for pattern in injected]
-        offered += [(pattern, receiver[pattern]) for pattern in inherited if pattern not in dissolved]
+        offered = [(each, donor[each]) for each in injected]
+        offered += [(each, receiver[each]) for each in inherited if each not in dissolved]
         child, unplaced = Counter(), dict(self._demand)
         for pattern, count in offered:
             room = (unplaced[length] // pattern.count(length) for length in set(pattern))

@@ -75,7 +75,7 @@ def sketch(sets: Sets) -> np.ndarray:
 
 
 def band_width(similarity: float) -> int:
-    """The most registers per band at which a pair of that similarity is still all but sure to meet."""
+    """The most registers per band at which a pair of that similarity is all but sure to meet."""
     widths = range(1, BUCKETS + 1)
     safe = (w for w in widths if (1 - similarity**w) ** (BUCKETS // w) <= MISS_CHANCE)
     return max(safe, default=1)
@@ -115,8 +115,8 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     rate, other_rates = size / BUCKETS, other_sizes / BUCKETS
     low = np.ldexp(1.0, -np.arange(1, VALUE_BITS + 1))
     both_above = np.exp(-np.outer(rate + other_rates, low))
-    steps = np.ldexp(low, -MANTISSA_BITS)
-    return BUCKETS * rate * other_rates / (rate + other_rates) * ((both_above - both_above**2) @ steps)
+    mean_step = (both_above - both_above**2) @ np.ldexp(low, -MANTISSA_BITS)
+    return BUCKETS * rate * other_rates / (rate + other_rates) * mean_step
 
 
 def jaccard_estimates(

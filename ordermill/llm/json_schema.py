@@ -76,5 +76,5 @@ def _rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     if isinstance(others := schema.get("additionalProperties", True), Mapping):
         raise ValueError("additionalProperties must be true or false")
     if not others:
-        listed = list(schema.get("properties", {}))
-        yield "additionalProperties", F.exists(F.map_keys(_members(value)), lambda k: ~k.isin(listed))
+        given, listed = F.map_keys(_members(value)), list(schema.get("properties", {}))
+        yield "additionalProperties", F.exists(given, lambda name: ~name.isin(listed))

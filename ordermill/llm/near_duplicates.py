@@ -49,7 +49,7 @@ class Similarity:
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each ``doc_id``: ``n_shingles``, the smallest id in its group as ``component_id``, ``kept``.
+    """For each ``doc_id``: ``n_shingles``, its group's smallest id ``component_id``, and ``kept``.
 
     A text without words is linked with nothing. So is a row without an id, which is kept. Rows that
     repeat an id are one document, represented by one of their texts, and ``n_rows`` counts them.
@@ -149,7 +149,7 @@ def _full_sets(
 
 
 def _cells(members: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``members`` of each bucket in each ``block``, and their ``sole`` group if they share one."""
+    """The ``members`` of each bucket in each ``block``, and their ``sole`` group, if any."""
     least = similarity.block_shingles // similarity.block_documents
     blocks = with_totals_before(
         known.select("anchor", "component_id", "doc_id", "n_shingles"),
@@ -170,8 +170,9 @@ def _cells(members: DataFrame, known: DataFrame, similarity: Similarity) -> Data
 def _neighbouring(cells: DataFrame) -> DataFrame:
     """Each block of a bucket with itself and with the one before it."""
     previous = F.lag("block").over(Window.partitionBy("bucket").orderBy("block"))
-    partners = cells.withColumn("partners", F.array(previous, F.expr("if(sole is null, block, null)")))
-    return partners.selectExpr("bucket", "explode(array_compact(partners)) as low", "block as high")
+    partners = F.array_compact(F.array(previous, F.when(F.isnull("sole"), F.col("block"))))
+    listed = cells.withColumn("partners", partners)
+    return listed.selectExpr("bucket", "explode(partners) as low", "block as high")
 
 
 def _unsettled(cells: DataFrame, groups: DataFrame) -> DataFrame:
@@ -201,7 +202,9 @@ def _apart(cells: DataFrame) -> DataFrame:
     )
 
 
-def _links(cells: DataFrame, tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    cells: DataFrame, tiles: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Compare the members that the buckets of ``tiles`` have in the blocks ``low`` and ``high``."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -240,9 +243,9 @@ def _spanning_pairs(
         others = np.flatnonzero((bands[: split or i] == bands[i]).any(axis=1))
         if not len(others := others[labels[others] != labels[i]]):
             continue
-        estimates, used = jaccard_estimates(registers[i], sizes[i], registers[others], sizes[others])
-        likely = estimates >= least - ESTIMATE_MARGIN * np.sqrt(least * (1 - least) / used) - 1 / used
-        others = others[likely][np.argsort(-estimates[likely], kind="stable")]
+        guesses, used = jaccard_estimates(registers[i], sizes[i], registers[others], sizes[others])
+        likely = guesses + 1 / used >= least - ESTIMATE_MARGIN * np.sqrt(least * (1 - least) / used)
+        others = others[likely][np.argsort(-guesses[likely], kind="stable")]
         last_owner[codes[sets.offsets[i] : sets.offsets[i + 1]]] = i
         # The likeliest partner usually brings the rest along, so it is tried alone first.
         step = 1

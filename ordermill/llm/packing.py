@@ -58,7 +58,7 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, search: Evolution = Evolution()) -> DataFrame:
-    """Give each row of ``cut_pieces`` a ``sequence_id``, and an ``offset`` there that leaves no gap.
+    """Give each row of ``cut_pieces`` a ``sequence_id`` and an ``offset`` there, without gaps.
 
     The ``ids`` come along if they are there; drop them first to get just the plan. Repeated rows
     and rows without a ``doc_id`` are packed like all others. Pieces of equal length take their

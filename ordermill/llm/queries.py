@@ -1,7 +1,7 @@
 """The operators as jobs over the tables in a folder, with the settings used in production.
 
-The tables are ``documents``, ``embeddings``, and ``labels`` with 0 or 1 in ``quality`` and ``toxic``
-for some documents. Each is ``<name>.parquet``.
+The tables are ``documents``, ``embeddings`` and ``labels``, each as ``<name>.parquet``. The last
+has 0 or 1 in ``quality`` and ``toxic`` for some documents.
 """
 
 import logging
@@ -45,12 +45,12 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def _with_verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality, by a model that saw no label of the third that is ``held_out``."""
+    """Every document's quality, by a model that saw no label of the ``held_out`` third."""
     held_out = _in_fold(1, 3)
     statistics = materialize(quality.document_statistics(read_table(spark, folder, "documents")))
     model = quality.fit_quality(statistics, read_labels(spark, folder, "quality").where(~held_out))
@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, by a model that saw no label of the quarter that is ``held_out``."""
+    """Every document's toxicity, by a model that saw no label of the ``held_out`` quarter."""
     held_out, docs = _in_fold(2, 4), read_table(spark, folder, "documents")
     model = fit_toxicity(docs, read_labels(spark, folder, "toxic").where(~held_out))
     return _with_verdicts(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)

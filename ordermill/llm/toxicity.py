@@ -127,8 +127,9 @@ class _Hits:
         return (first <= opened) & (self.places <= closed) & (closed <= last)
 
     def sums_around(self, weights: np.ndarray, reach: int) -> np.ndarray:
-        running, (first, last) = np.cumulative_sum(weights, include_initial=True), self.window(reach)
-        return running[self.places.searchsorted(last + 1)] - running[self.places.searchsorted(first)]
+        first, last = self.window(reach)
+        before = np.cumulative_sum(weights, include_initial=True)
+        return before[self.places.searchsorted(last + 1)] - before[self.places.searchsorted(first)]
 
 
 def _context_factors(hits: _Hits, words: Words, tokens: Words) -> np.ndarray:
