@@ -40,6 +40,8 @@ Job = Callable[..., DataFrame]
 JOBS: tuple[Job, ...] = (
     daily.daily_full_load,
     daily.incremental_daily_load,
+    daily.increments_on_full_load,
+    daily.withdraw_bad_drop,
     reports.best_performing_product,
     reports.agg_public_holiday,
     reports.agg_shipments,
@@ -54,6 +56,8 @@ JOBS: tuple[Job, ...] = (
     loads.load_fact_reviews,
     loads.load_fact_shipments,
     loads.inferred_schema_load,
+    layout.serve_facts_by_name,
+    layout.compact_appended_tables,
     layout.bucket_facts_by_order,
     staging.staging_copy_load,
     staging.append_reviews_with_serial_ids,
@@ -114,6 +118,8 @@ JOBS: tuple[Job, ...] = (
 SPARK_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split files alike in every scan, however many executors there are at the time.
+    "spark.sql.files.minPartitionNum": "8",
     # Join by hash instead of by sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep generated code from batch to batch. The jobs add no per-session jars or files.
@@ -148,7 +154,11 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "calendar_holiday_flag": (bool, "fill is_public_holiday from the calendar's holidays"),
     "first_day": (day, "the first day of the range"),
     "last_day": (day, "the last day of the range"),
-    "files_per_batch": (int, "the most files in one batch"),
+    "drop_date": (day, "the day of the drop to withdraw"),
+    "weekly_only": (bool, "leave trend and season out of the model"),
+    "database": (str, "the catalog database in which the facts are readable by name"),
+    "target_file_bytes": (int, "the size to merge small files to"),
+    "files_per_batch": (int, "the most files in one batch; a daily load never splits a drop"),
     "watch_every": (str, "keep running, and look for new files at this interval: '5 minutes'"),
     "url": (str, "the JDBC URL of the database"),
     "fact_schema": (str, "the database schema of the fact tables"),

@@ -52,7 +52,7 @@ def refresh_order_months(
     winners = materialize(orders.newer(changes.with_order_month(inputs.order_changes)))
     moved = rows_with_keys(before, winners, "order_id").unionByName(winners)
     touched = {row["order_month"] for row in collect_small(moved.select("order_month").distinct())}
-    kept = rows_without_keys(table.read(touched), winners, "order_id")
+    kept = rows_without_keys(table.read(touched), winners, ["order_id"])
     table.replace_partitions(kept.unionByName(winners), "order_month", touched)
     return changes.month_sizes(before, table.read()).withColumn(
         "touched", F.col("order_month").isin(sorted(touched))

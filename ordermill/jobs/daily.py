@@ -1,33 +1,59 @@
-"""The daily run from delivered files to the three reports, as a full or an incremental load.
+"""The daily run from delivered files to the three reports: full loads, increments and withdrawals.
 
-The first folder of ``source`` is the landing folder. The dimension tables may lie in any folder of
-``source``, or in the output.
+All of them work on the same tables of one output, in any order. The first folder of ``source`` is
+the landing folder. The dimension tables are taken from ``source``, or failing that from the output.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.concurrency import concurrently, together
-from ordermill.jobs.loads import Increment, replace_facts
-from ordermill.jobs.reports import USED_COLUMNS, all_reports
-from ordermill.operators.joins import union_all
-from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TableSpec, struct_of
+from ordermill.jobs.reports import all_reports
+from ordermill.operators.joins import HotKeys, union_all
+from ordermill.plans.pairs import hot_orders
+from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TEXT, TableSpec, struct_of
 from ordermill.settings import ALL_AT_ONCE, DEFAULT_RULES, FIRST_INGESTION_DATE, Pace, Rules
-from ordermill.sources.landing import LandingFolder, open_landing
+from ordermill.sources.landing import Landing, LandingFolder, open_landing
 from ordermill.sources.tables import Inputs, Shop, Source, locations_of
+from ordermill.storage.facts import LoadedFacts
+from ordermill.storage.ledger import Ledger
 from ordermill.storage.scratch import collect_small, local_rows
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.landing import for_new_files
 
 log = logging.getLogger(__name__)
 
-_LOADED = ("orders_loaded", "reviews_loaded", "shipments_loaded")
-_STORED = ("orders_stored", "reviews_stored", "shipments_stored")
+_COUNTS = ("orders_stored", "reviews_stored", "shipments_stored")
+
+DAILY_RUNS = TableSpec(
+    "daily_runs",
+    StructType(
+        [
+            *struct_of(ingestion_date=DATE, load_kind=TEXT, **dict.fromkeys(_COUNTS, BIGINT)),
+            *(column for spec in DAILY_REPORTS for column in spec.schema[1:]),
+        ]
+    ),
+    key=("ingestion_date",),
+)
+
+_WITHDRAWN_LINES = struct_of(
+    dataset=TEXT,
+    file_name=TEXT,
+    line_no=BIGINT,
+    record_id=BIGINT,
+    action=TEXT,
+    restored_drop_date=DATE,
+    restored_file_name=TEXT,
+    restored_line_no=BIGINT,
+    drop_date=DATE,
+    withdrawal=BIGINT,
+)
 
 
 def daily_full_load(
@@ -42,13 +68,11 @@ def daily_full_load(
     Returns the row counts and the reports side by side. Nothing is written if an input is missing,
     and no report if a load fails. A stopped run is finished by running it again.
     """
-    landing, warehouse = open_landing(spark, source), Warehouse(spark, output)
-    landing.require(DATASETS)
-    dimensions = _dimensions(warehouse, source)
-    facts = concurrently(spark, lambda each: replace_facts(landing, each, warehouse), DATASETS)
-    summary = _summary(Shop(*facts, *dimensions), _LOADED, ingestion_date, rules)
-    _save_reports(warehouse, [summary])
-    return local_rows(spark, [summary], _summary_schema(_LOADED))
+    daily = _Daily(Warehouse(spark, output), source, rules)
+    summary = daily.load_all(open_landing(spark, source), ingestion_date)
+    loaded = {name: name.replace("stored", "loaded") for name in _COUNTS}
+    row = local_rows(spark, [summary], DAILY_RUNS.schema)
+    return row.drop("load_kind").withColumnsRenamed(loaded)
 
 
 def incremental_daily_load(
@@ -60,70 +84,173 @@ def incremental_daily_load(
 ) -> DataFrame:
     """Load only the newly delivered files, and write the three reports as of each new drop.
 
-    Orders and shipments keep the line delivered last for each id; reviews are appended. Returns
-    the table ``daily_runs``, with the row counts and reports after each drop so far. A file that
-    arrives after later drops were reported counts from the last reported day on.
+    Orders and shipments keep the line delivered last for each id; reviews are appended. If a drop
+    arrives after later ones, their reports are restated. Returns the table ``daily_runs``, with the
+    row counts and reports after each drop so far.
+    """
+    daily = _Daily(Warehouse(spark, output), source, rules)
+    daily.load_new(pace)
+    return daily.runs().drop("load_kind")
+
+
+def increments_on_full_load(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    pace: Pace = ALL_AT_ONCE,
+) -> DataFrame:
+    """Start an output with one full load, and keep it current with increments from then on.
+
+    The full load covers the drops up to the first day by which all three datasets have a file, and
+    is skipped if the output has had one. Returns ``daily_runs`` with each row's ``load_kind``.
+    """
+    daily = _Daily(Warehouse(spark, output), source, rules)
+    if "full_load" not in daily.ledger.table.progress:
+        landing = LandingFolder(spark, locations_of(source)[0])
+        landing.require(DATASETS)
+        files = landing.files
+        start = max(min(f.drop_date for f in files if f.dataset == each.name) for each in DATASETS)
+        daily.load_all(landing.up_to(start), start)
+    daily.load_new(pace)
+    return daily.runs()
+
+
+def withdraw_bad_drop(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    drop_date: date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Take an incrementally loaded drop back out of the output, as if it had never arrived.
 
-    A batch of files takes three steps, each of which a restart skips or safely repeats: note the
-    figures after each of its drops, merge its rows into the facts, and publish the noted figures.
+    The rows that it replaced are restored, its reports go, and later ones are restated. Increments
+    don't load its files again, but do load corrected ones with new names. A full load takes all
+    files that it finds. Returns the drop's lines that were facts, as kept in ``withdrawn_lines``.
     """
-    warehouse = Warehouse(spark, output)
-    runs = warehouse.table("daily_runs", _summary_schema(_STORED))
+    if not (output and drop_date):
+        raise ValueError("name the output and the drop to withdraw from it")
+    return _Daily(Warehouse(spark, output), source, rules).withdraw(drop_date)
+
+
+class _Daily:
+    """The facts, reports and ledger of one output. The ledger is the last thing a step writes."""
+
+    def __init__(self, warehouse: Warehouse, source: Source, rules: Rules):
+        self._warehouse, self._source, self._rules = warehouse, source, rules
+        self._spark, self.ledger = warehouse.spark, Ledger(warehouse, "loaded_files")
+
+    def runs(self) -> DataFrame:
+        return self._warehouse.table(DAILY_RUNS.name, DAILY_RUNS.schema).read()
+
+    def load_all(self, landing: Landing, ingestion_date: date) -> dict:
+        landing.require(DATASETS)
+        dimensions, mark = self._dimensions(), {"full_load": uuid4().hex}
+        facts = concurrently(self._spark, lambda each: each.replace(landing, mark), self._facts())
+        summary = self._summary(Shop(*facts, *dimensions), ingestion_date, "full")
+        self._publish([summary])
+        self.ledger.start_from(landing.parts(), mark)
+        return summary
+
+    def load_new(self, pace: Pace) -> None:
+        def load(landing: LandingFolder, batch: int) -> None:
+            landing.report_other_files()
+            concurrently(self._spark, lambda each: each.merge(landing, batch), self._own_facts())
+            self._report_from(min(file.drop_date for file in landing.files), batch)
+
+        if day := self.ledger.table.progress.get("withdrawing"):
+            raise ValueError(f"the withdrawal of {day} was stopped; run it again first")
+        self._own_facts()
+        self._dimensions()
+        for_new_files(self._source, self.ledger, pace, load, whole_drops=True)
 
-    def load(landing: LandingFolder, batch: int) -> None:
-        dimensions = _dimensions(warehouse, source)
-        increments = concurrently(
-            spark, lambda dataset: Increment(landing, dataset, warehouse, batch), DATASETS
+    def withdraw(self, day: date) -> DataFrame:
+        ledger, facts, last = self.ledger.table, self._own_facts(), self.ledger.last_loaded
+        self._dimensions()
+        begun = ledger.progress.get("withdrawing")
+        if self.ledger.pending() or begun not in (None, str(day)):
+            raise ValueError("an increment or another withdrawal was stopped; run it again first")
+        lines = self._warehouse.table("withdrawn_lines", _WITHDRAWN_LINES)
+        number = ledger.progress.get("withdrawals", 0) + 1
+        full_days, merged_days = self._loaded_days(last)
+        if day in full_days:
+            raise ValueError(f"{day} is part of a full load; repeat that without the drop's files")
+        if begun or day in merged_days:
+            withdrawn = ledger.progress.get("withdrawn", {}) | {str(day): last}
+            ledger.note({"withdrawing": str(day), "withdrawn": withdrawn})
+            if not lines.has_batch(number):
+                found = union_all(concurrently(self._spark, lambda f: f.withdrawal(day), facts))
+                marks = f"date'{day}' as drop_date", f"{number}L as withdrawal"
+                lines.append(found.selectExpr("*", *marks), {"batch": number})
+            concurrently(self._spark, lambda each: each.withdraw(day), facts)
+            self._report_from(day, last)
+            ledger.note({"withdrawing": None, "withdrawals": number})
+        return lines.read().where(F.col("withdrawal") == number).drop("drop_date", "withdrawal")
+
+    def _facts(self) -> list[LoadedFacts]:
+        return [LoadedFacts(self._warehouse, dataset) for dataset in DATASETS]
+
+    def _own_facts(self) -> list[LoadedFacts]:
+        """Fails unless the facts hold just the files that the ledger says they do."""
+        facts, full_load = self._facts(), self.ledger.table.progress.get("full_load")
+        for table in (each.table for each in facts if each.table.exists):
+            noted = table.progress
+            if noted.get("full_load") != full_load or not (full_load or "batch" in noted):
+                raise ValueError(f"{table.location} belongs to another job; make a full load first")
+        return facts
+
+    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The products and the calendar as they are now. Fails if one of them is missing."""
+        inputs = Inputs(self._spark, [*locations_of(self._source), self._warehouse.location])
+        return inputs.products, inputs.dates
+
+    def _loaded_days(self, batch: int) -> tuple[set[date], set[date]]:
+        """The drops in the facts after a batch: those of the full load, and those merged since."""
+        entries = self.ledger.table.read().where(F.col("batch") <= batch)
+        withdrawn = self.ledger.table.progress.get("withdrawn", {})
+        found = collect_small(entries.select("drop_date", "batch").distinct())
+        pairs = [(row["drop_date"], row["batch"]) for row in found]
+        merged = {day for day, number in pairs if number > withdrawn.get(str(day), 0)}
+        return {day for day, number in pairs if number == 0}, merged
+
+    def _report_from(self, first_day: date, batch: int) -> None:
+        """Write the reports of each drop from a day on. Drops within a full load share its last."""
+        full_days, merged_days = self._loaded_days(batch)
+        start = max(full_days, default=date.min)
+        days = sorted(day for day in full_days | merged_days if day >= max(first_day, start))
+        since = days[0] if len(days) > 1 else None
+        facts = concurrently(self._spark, lambda each: each.history(since), self._facts())
+        dimensions, hot = self._dimensions(), hot_orders(facts[0], facts[2])
+
+        def summary_on(day: date) -> dict:
+            is_other = f"coalesce(drop_date > date'{day}' or until <= date'{day}', false)"
+            shop = Shop(*(rows.where(f"not {is_other}") for rows in facts), *dimensions)
+            return self._summary(shop, day, "full" if day in full_days else "incremental", hot)
+
+        restated = {max(first_day, start), *days}
+        self._publish(concurrently(self._spark, summary_on, days), restated)
+
+    def _summary(self, shop: Shop, day: date, kind: str, hot: HotKeys | None = None) -> dict:
+        """The sizes of the facts and the columns of those reports that have a row."""
+        facts = union_all(rows.selectExpr(f"'{name}' fact") for name, rows in zip(_COUNTS, shop))
+        sizes = facts.selectExpr(*(f"count_if(fact = '{name}') as {name}" for name in _COUNTS))
+        reports, (summary,) = together(
+            self._spark,
+            lambda: all_reports(shop, day, self._rules, hot),
+            lambda: collect_small(sizes),
         )
+        log.info("facts for %s: %s", day, summary)
+        for report in reports:
+            for row in report.rows:
+                summary |= row
+        return summary | {"ingestion_date": day, "load_kind": kind}
+
+    def _publish(self, summaries: Sequence[dict], restated: Collection[date] = ()) -> None:
+        def save(spec: TableSpec) -> None:
+            figures = [column for column in spec.columns if column not in spec.key]
+            reported = [row for row in summaries if any(row.get(c) is not None for c in figures)]
+            rows = [{column: row.get(column) for column in spec.columns} for row in reported]
+            self._warehouse.save_report(spec, rows, restated)
 
-        def summary_after(day: date) -> dict:
-            facts = concurrently(spark, lambda new: new.facts_after(day, USED_COLUMNS), increments)
-            return _summary(Shop(*facts, *dimensions), _STORED, day, rules)
-
-        if not runs.has_batch(batch):
-            last_day = date.fromisoformat(max(runs.progress.get("days", [str(date.min)])))
-            days = sorted({max(file.drop_date, last_day) for file in landing.files})
-            summaries = local_rows(spark, concurrently(spark, summary_after, days), runs.schema)
-            progress = {"batch": batch, "days": [str(day) for day in days]}
-            runs.upsert(summaries.coalesce(1), ["ingestion_date"], progress)
-        concurrently(spark, Increment.commit, increments)
-        is_noted = F.col("ingestion_date").cast("string").isin(runs.progress["days"])
-        _save_reports(warehouse, collect_small(runs.read().where(is_noted)))
-
-    _dimensions(warehouse, source)
-    for_new_files(spark, source, warehouse.checkpoint("incremental_daily_load"), pace, load)
-    return runs.read()
-
-
-def _dimensions(warehouse: Warehouse, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The products and the calendar as they are now. Fails if one of them is missing."""
-    inputs = Inputs(warehouse.spark, [warehouse.location, *locations_of(source)])
-    return inputs.products, inputs.dates
-
-
-def _summary_schema(counts: Sequence[str]) -> StructType:
-    head = struct_of(ingestion_date=DATE, **dict.fromkeys(counts, BIGINT))
-    return StructType([*head, *(column for spec in DAILY_REPORTS for column in spec.schema[1:])])
-
-
-def _summary(shop: Shop, counts: Sequence[str], day: date, rules: Rules) -> dict:
-    """The sizes of the facts and the columns of those reports that have a row."""
-    facts = union_all(rows.selectExpr(f"'{name}' as fact") for name, rows in zip(counts, shop))
-    sizes = facts.selectExpr(*(f"count_if(fact = '{name}') as {name}" for name in counts))
-    reports, (summary,) = together(
-        sizes.sparkSession, lambda: all_reports(shop, day, rules), lambda: collect_small(sizes)
-    )
-    log.info("facts for %s: %s", day, summary)
-    for report in reports:
-        for row in report.rows:
-            summary |= row
-    return summary | {"ingestion_date": day}
-
-
-def _save_reports(warehouse: Warehouse, summaries: Sequence[dict]) -> None:
-    def save(spec: TableSpec) -> None:
-        figures = [column for column in spec.columns if column not in spec.key]
-        reported = [row for row in summaries if any(row.get(c) is not None for c in figures)]
-        warehouse.save_report(spec, [{c: row[c] for c in spec.columns} for row in reported])
-
-    concurrently(warehouse.spark, save, DAILY_REPORTS)
+        concurrently(self._spark, save, [DAILY_RUNS, *DAILY_REPORTS])

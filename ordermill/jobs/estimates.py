@@ -74,10 +74,14 @@ def daily_order_forecast(
     source: Source,
     first_day: date = FIRST_PREDICTED_DAY,
     last_day: date = date(2022, 6, 30),
+    weekly_only: bool = False,
 ) -> DataFrame:
-    """Forecast each day's orders from trend, weekday, season and holidays, beside the actual."""
+    """Forecast each day's orders from trend, weekday, season and holidays, beside the actual.
+
+    With less than a year to learn from, set ``weekly_only`` to leave out trend and season.
+    """
     inputs = Inputs(spark, source)
-    return forecast.daily_orders(inputs.orders, inputs.dates, first_day, last_day)
+    return forecast.daily_orders(inputs.orders, inputs.dates, first_day, last_day, weekly_only)
 
 
 def product_segments(

@@ -1,16 +1,105 @@
-"""Laying the facts out for the many analyses that join orders with shipments."""
+"""How stored tables are laid out for their readers: by name, in buckets, and in few files."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ordermill.concurrency import concurrently
-from ordermill.operators.joins import largest_key_share, shuffle_partitions, union_all
-from ordermill.schemas import FACT_ORDERS, FACT_SHIPMENTS, TableSpec
-from ordermill.sources.tables import Inputs, Source
+from ordermill.operators.joins import find_hot_keys, is_among, shuffle_partitions, union_all
+from ordermill.schemas import (
+    DOUBLE,
+    FACT_ORDERS,
+    FACT_REVIEWS,
+    FACT_SHIPMENTS,
+    ORDER_CHANGES,
+    SHIPMENT_CHANGES,
+    TIMESTAMP,
+    TableSpec,
+)
+from ordermill.sources.tables import Inputs, MissingInputError, Source, locations_of
+from ordermill.storage.latest import LatestRows
+from ordermill.storage.scratch import evaluated
+from ordermill.storage.table import TARGET_FILE_BYTES
 from ordermill.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+_FEEDS = {FACT_ORDERS.name: ORDER_CHANGES, FACT_SHIPMENTS.name: SHIPMENT_CHANGES}
+
+
+def serve_facts_by_name(
+    spark: SparkSession, source: Source, output: str | None = None, database: str = "staging"
+) -> DataFrame:
+    """Merge both change feeds into the facts, and keep these readable by name from plain SQL.
+
+    Facts that the output lacks start as copies of the source's. From then on, every load or merge
+    into the output renews the views in ``database``. Returns control totals of each column, as a
+    reader of those views sees them.
+    """
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    warehouse.also_serve_in(database)
+
+    def serve(spec: TableSpec) -> DataFrame:
+        if feed := _FEEDS.get(spec.name):
+            facts = LatestRows(warehouse, spec.name, spec.schema, *spec.key)
+            facts.start_from(inputs.read(spec))
+            facts.merge(inputs.read(feed))
+        elif (table := warehouse.table(spec.name)).exists:
+            warehouse.serve(table)
+        else:
+            table.replace(inputs.read(spec))
+        rows = spark.sql(f"SELECT * FROM {database}.{spec.name}")
+        totals = rows.select(F.array(*map(_column_totals, rows.schema)).alias("totals"))
+        return evaluated(totals.select(F.lit(spec.name).alias("table_name"), F.inline("totals")))
+
+    return union_all(concurrently(spark, serve, [FACT_ORDERS, FACT_REVIEWS, FACT_SHIPMENTS]))
+
+
+def _column_totals(column: StructField) -> Column:
+    """Integers are summed, and timestamps as days since 1970. Sums of doubles aren't exact."""
+    number = f"unix_date(date({column.name}))" if column.dataType == TIMESTAMP else column.name
+    total = "null::decimal(38, 0)" if column.dataType == DOUBLE else _exact_sum(number)
+    return F.expr(
+        f"""struct('{column.name}' as column_name, '{column.dataType.simpleString()}' as data_type,
+                   count(*) as row_count, count_if({column.name} is null) as null_count,
+                   {total} as control_total)"""
+    )
+
+
+def _exact_sum(number: str) -> str:
+    return f"coalesce(sum(cast({number} as decimal(38, 0))), 0)"
+
+
+def compact_appended_tables(
+    spark: SparkSession, source: Source, target_file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files of all tables in an output folder, changing no row.
+
+    Jobs that append also do this by themselves now and then. The replaced files are left to the
+    retention policy. Returns each table's control totals, and its files before and after.
+    """
+    warehouse = Warehouse(spark, locations_of(source)[0])
+    stored = warehouse.tables().items()
+    tables = {name: each for name, each in stored if each.data_folders and not each.is_partitioned}
+    if not tables:
+        raise MissingInputError(f"no table in {warehouse.location}")
+
+    def compact(name: str) -> DataFrame:
+        table = tables[name]
+        before = table.files().count()
+        table.merge_small_files(target_file_bytes)
+        after, size = table.files().selectExpr("count(*)", "sum(length)").first()
+        rows = table.read()
+        serial = next((each for each in ("line_no", "change_id") if each in rows.columns), "null")
+        return rows.selectExpr(
+            f"'{name}' as table_name",
+            "count(*) as row_count",
+            f"count(distinct {'drop_date' if 'drop_date' in rows.columns else 'null'}) as drops",
+            f"{_exact_sum(serial)} as control_total",
+            f"{before}L as files_before",
+            f"{after}L as files_after",
+            f"{size}L as bytes_after",
+        )
+
+    return union_all(concurrently(spark, compact, tables))
 
 
 def bucket_facts_by_order(
@@ -18,20 +107,20 @@ def bucket_facts_by_order(
 ) -> DataFrame:
     """Store orders and shipments bucketed by order, so that later joins of the two don't shuffle.
 
-    Jobs use them when ``catalog:<output name>_bucketed`` leads their sources. A table in which one
-    order outweighs an average bucket is stored plain, because a single task reads a whole bucket.
-    Returns the rows and buckets of both tables.
+    Jobs use them when ``catalog:<output name>_bucketed`` leads their sources, and refuse them once
+    the source has changed. The rows of hot orders are written by many tasks to files of their own,
+    and joins take them apart from the rest. Returns the rows and buckets of both tables.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse, key = Inputs(spark, source), Warehouse(spark, output), "order_id"
 
     def store(spec: TableSpec) -> DataFrame:
         rows = inputs.read(spec)
-        count = buckets or shuffle_partitions(rows)
-        if largest_key_share(rows, "order_id") > 1 / count:
-            log.warning("%s is too skewed for %d buckets", spec.name, count)
-            count = 0
-        stored = spark.table(warehouse.save_bucketed(spec.name, rows, "order_id", count))
-        return stored.selectExpr(
+        count, hot = buckets or shuffle_partitions(rows), find_hot_keys(key, rows).all
+        parts = [rows.where(~is_among(key, hot)).repartition(count, key)]
+        if hot:
+            parts.append(rows.where(is_among(key, hot)))
+        name = warehouse.save_bucketed(spec.name, parts, key, count, inputs.copy_properties(rows))
+        return spark.table(name).selectExpr(
             f"'{spec.name}' as table_name", "count(*) as row_count", f"{count:d} as buckets"
         )
 

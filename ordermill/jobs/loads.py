@@ -1,20 +1,17 @@
-"""Loading delivered CSV files into typed tables, as a whole or as an increment."""
+"""Loading all delivered CSV files of a kind into a typed table."""
 
-from collections.abc import Collection
 from dataclasses import asdict
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.concurrency import concurrently
-from ordermill.operators.merge import newer_rows, upserted
 from ordermill.schemas import BIGINT, ORDERS, REVIEWS, SHIPMENTS, TEXT, Dataset, struct_of
-from ordermill.sources import csv, inference
-from ordermill.sources.landing import Landing, open_landing
+from ordermill.sources import inference
+from ordermill.sources.landing import open_landing
 from ordermill.sources.tables import Source
+from ordermill.storage.facts import LoadedFacts
 from ordermill.storage.files import safe_name
-from ordermill.storage.scratch import cached, local_rows, materialize
+from ordermill.storage.scratch import local_rows
 from ordermill.storage.warehouse import Warehouse
 
 _INFERRED_COLUMNS = struct_of(
@@ -22,60 +19,10 @@ _INFERRED_COLUMNS = struct_of(
 )
 
 
-def replace_facts(landing: Landing, dataset: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Replace a fact table and its quarantine, parsing each line once. Returns the stored facts."""
-    with cached(csv.read_by_name(landing.read(dataset.name), dataset)) as lines:
-        warehouse.table(dataset.quarantine).replace(csv.rejected(lines))
-        return warehouse.save(dataset.fact.name, csv.accepted(lines, dataset.fact.columns))
-
-
-class Increment:
-    """One dataset's files in a numbered batch of new files, parsed and ready to be merged.
-
-    The facts keep each row's place of delivery, so the line delivered last wins in whatever order
-    the files are loaded. Facts without a key are appended to.
-    """
-
-    def __init__(self, landing: Landing, dataset: Dataset, warehouse: Warehouse, batch: int):
-        self._key, self._batch = dataset.fact.key, batch
-        self._lines = materialize(csv.read_by_name(landing.read(dataset.name), dataset))
-        self._rows = csv.accepted(self._lines, [*dataset.fact.columns, *csv.ARRIVAL_ORDER])
-        self._facts = warehouse.table(dataset.fact.name, self._rows.schema)
-        self._quarantine = warehouse.table(dataset.quarantine)
-        if self._facts.exists and "batch" not in self._facts.progress:
-            raise ValueError(f"{self._facts.location} belongs to another job; use another output")
-
-    def facts_after(self, day: date, columns: Collection[str]) -> DataFrame:
-        """Some columns of the facts, as they are once the lines dropped up to ``day`` are merged.
-
-        A merge by key is written out, so that using the result several times doesn't repeat it.
-        """
-        kept = [column for column in self._rows.columns if column in columns]
-        stored, rows = self._facts.read(), self._rows.where(F.col("drop_date") <= day)
-        if not self._key:
-            return stored.union(rows).select(kept)
-        return materialize(upserted(stored, self._winners(rows), self._key).select(kept))
-
-    def commit(self) -> None:
-        """Merge the good lines and quarantine the others, unless an earlier attempt has."""
-        progress = {"batch": self._batch}
-        if not self._quarantine.has_batch(self._batch):
-            self._quarantine.append(csv.rejected(self._lines), progress)
-        if self._facts.has_batch(self._batch):
-            return
-        if self._key:
-            self._facts.upsert(self._winners(self._rows), self._key, progress)
-        else:
-            self._facts.append(self._rows, progress)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return newer_rows(self._facts.read(), rows, self._key[0], csv.ARRIVAL_ORDER)
-
-
 def _load(spark: SparkSession, source: Source, output: str | None, dataset: Dataset) -> DataFrame:
     landing = open_landing(spark, source)
     landing.require([dataset])
-    return replace_facts(landing, dataset, Warehouse(spark, output))
+    return LoadedFacts(Warehouse(spark, output), dataset).replace(landing)
 
 
 def load_fact_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

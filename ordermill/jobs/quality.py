@@ -15,11 +15,11 @@ from ordermill.schemas import (
     BEST_PERFORMING_PRODUCT,
     FACT_ORDERS,
     INT_RANGE,
+    PROVENANCE,
     STAGING_SHIPMENTS,
     STORED_TABLES,
     Limit,
 )
-from ordermill.settings import DEFAULT_RULES
 from ordermill.sources.tables import Inputs, Source
 from ordermill.storage.warehouse import Warehouse
 
@@ -99,7 +99,7 @@ def check_shipment_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_order_volume(
-    spark: SparkSession, source: Source, last_day: date = DEFAULT_RULES.as_of, factor: float = 1.5
+    spark: SparkSession, source: Source, last_day: date = date.max, factor: float = 1.5
 ) -> DataFrame:
     """List the days with far more or fewer orders than usual, as a doubled or lost file causes."""
     inputs = Inputs(spark, source)
@@ -109,10 +109,19 @@ def check_order_volume(
 def dedupe_fact_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the order facts without exact copies, marking the ids whose rows disagree.
 
-    Disagreeing rows all stay, because the table doesn't say which of them came last.
+    Disagreeing rows all stay, because the table needn't say which of them came last. Orders that
+    were loaded or merged into the output keep their versions, so that those jobs can go on. They
+    are never replaced by the orders of another source.
     """
-    distinct = quality.distinct_orders(Inputs(spark, source).orders)
-    return Warehouse(spark, output).save(FACT_ORDERS.name, distinct)
+    orders, table = Inputs(spark, source).orders, Warehouse(spark, output).table(FACT_ORDERS.name)
+    version = [name for name in PROVENANCE.names if table.exists and name in table.schema.names]
+    if version:
+        stored = table.read().select(*FACT_ORDERS.columns, *version)
+        if set(stored.inputFiles()) != set(orders.inputFiles()):
+            raise ValueError(f"{table.location} has its own orders; list it first as the source")
+        orders = stored
+    table.replace(quality.distinct_orders(orders, version), table.progress)
+    return table.read().drop(*version)
 
 
 def latest_shipment_state(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,6 +32,10 @@ class _Tally:
     late: int = 0
     waiting: dict[str, int] = field(default_factory=dict)
 
+    def pending(self, drop_sizes: dict[str, int]) -> dict[str, int]:
+        """Those of the drops that are new, or have grown since they were applied."""
+        return {day: size for day, size in drop_sizes.items() if self.drop_sizes.get(day) != size}
+
     def after(self, day: str, steps: list[dict], drop_sizes: dict[str, int]) -> "_Tally":
         """The tally once those of the steps and drops that fall on ``day`` are applied."""
         pairs = Counter({None: self.late, **self.waiting})
@@ -57,6 +61,9 @@ def incremental_agg_shipments(
     Only the first run joins all facts. After that, the counts move by what happens to the orders
     that a drop affects, which are looked up once for all pending drops. A drop's changes and counts
     are committed together, so none is applied twice. Returns the report table.
+
+    If rows arrive for a day that is past, as when one feed lags the other, the state goes back to
+    before that day and all later days are reported anew.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     name = f"shipment_report_state_{rules.late_after_days}_{rules.undelivered_after_days}"
@@ -65,10 +72,15 @@ def incremental_agg_shipments(
         _start_from_facts(state, inputs, rules)
     feeds = inputs.order_changes, inputs.shipment_changes
     feed, tally = timelines.entries(*feeds, "change_id", "drop_date"), _Tally(**state.progress)
-    if pending := _pending_drops(feed, tally):
-        versions = _affected_versions(state.read(), feed, pending, tally.day)
+    sizes = _drop_sizes(feed)
+    if (first_day := min(tally.pending(sizes), default=tally.day)) < tally.day:
+        if not state.rewind(lambda progress: progress["day"] < first_day):
+            _start_from_facts(state, inputs, rules)
+        tally = _Tally(**state.progress)
+    if pending := tally.pending(sizes):
+        versions = _affected_versions(state, feed, pending)
         steps, tallies = _steps(versions, rules), []
-        for day in sorted({max(drop, tally.day) for drop in pending}):
+        for day in sorted(pending):
             tally = tally.after(day, steps, pending)
             tallies.append(tally)
         # The reports come first, because a drop that the state holds is never looked at again.
@@ -85,25 +97,23 @@ def _start_from_facts(state: Table, inputs: Inputs, rules: Rules) -> None:
     state.replace(facts, asdict(start.after(start.day, _steps(forever, rules), {})))
 
 
-def _affected_versions(
-    stored: DataFrame, feed: DataFrame, drops: dict[str, int], last_day: str
-) -> DataFrame:
-    """The timeline of all that the drops touch, sorted so that a day's rows are quick to find.
+def _affected_versions(state: Table, feed: DataFrame, drops: dict[str, int]) -> DataFrame:
+    """The timeline of all orders that change, or that gain or lose a changed shipment.
 
-    Rows that belong to a day already passed count from the last reported day on.
+    It is sorted so that a day's rows are quick to find.
     """
     changes = feed.where(F.col("drop_date").isin([date.fromisoformat(drop) for drop in drops]))
-    changes = changes.withColumn("since", F.expr(f"greatest(drop_date, date'{last_day}')"))
-    affected = materialize(timelines.affected_entries(stored, changes))
+    changes = changes.withColumnRenamed("drop_date", "since")
+    moved = state.read_keys(changes.where("not is_order"), "id").where("not is_order")
+    order_ids = materialize(changes.select("order_id").union(moved.select("order_id")).distinct())
+    affected = materialize(state.read_keys(order_ids, "order_id"))
     versions = timelines.timeline(affected, changes, change_count=sum(drops.values()))
     return materialize(versions.sortWithinPartitions("since"))
 
 
-def _pending_drops(feed: DataFrame, tally: _Tally) -> dict[str, int]:
-    """The size of each drop that is new, or has grown since it was applied."""
+def _drop_sizes(feed: DataFrame) -> dict[str, int]:
     sizes = feed.groupBy("drop_date").count().selectExpr("string(drop_date) as day", "count")
-    found = {row["day"]: row["count"] for row in collect_small(sizes)}
-    return {drop: size for drop, size in found.items() if tally.drop_sizes.get(drop) != size}
+    return {row["day"]: row["count"] for row in collect_small(sizes)}
 
 
 def _steps(versions: DataFrame, rules: Rules) -> list[dict]:

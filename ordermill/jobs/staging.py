@@ -15,6 +15,7 @@ from ordermill.sources import csv
 from ordermill.sources.landing import open_landing
 from ordermill.sources.tables import Inputs, Source
 from ordermill.storage.scratch import cached, evaluated
+from ordermill.storage.table import Table
 from ordermill.storage.warehouse import Warehouse
 
 _REVIEW_OUTCOME = """case when bad_column = 'product_id' then 'missing_product'
@@ -23,6 +24,10 @@ _REVIEW_OUTCOME = """case when bad_column = 'product_id' then 'missing_product'
                           else 'accepted' end as outcome"""
 
 
+def _staged_reviews(warehouse: Warehouse) -> Table:
+    return warehouse.table(STAGING_REVIEWS.name, STAGING_REVIEWS.schema)
+
+
 def _numbered_reviews(lines: DataFrame, staged: DataFrame) -> DataFrame:
     """Review lines as staging rows whose ids go on from the staged ones, in order of delivery."""
     (last_id,) = staged.agg(F.max("review_id")).first()
@@ -34,22 +39,24 @@ def _numbered_reviews(lines: DataFrame, staged: DataFrame) -> DataFrame:
 def staging_copy_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append all delivered files to the staging tables by column position, with control totals.
 
-    Dates and reviews stay text and prices exact decimals. As with any plain copy, a second run
-    doubles the tables. Refused lines are appended to ``refused_<dataset>``.
+    Dates and reviews stay text and prices exact decimals. A price too long for Spark's decimals is
+    kept digit for digit in ``unit_price_exact`` or ``total_price_exact``. As with any plain copy, a
+    second run doubles the tables. Refused lines are appended to ``refused_<dataset>``.
     """
     landing, warehouse = open_landing(spark, source), Warehouse(spark, output)
 
     def copy(dataset: Dataset) -> DataFrame:
-        table = warehouse.staging_table(dataset.staging)
+        table = warehouse.table(dataset.staging.name)
         with cached(csv.read_by_position(landing.read(dataset.name), dataset)) as lines:
             if dataset is REVIEWS:
-                rows = _numbered_reviews(lines, spark.table(table))
+                rows = _numbered_reviews(lines, _staged_reviews(warehouse).read())
             else:
-                rows = csv.staged(lines, dataset.staging.columns)
+                exact = csv.exact_columns(dataset).values()
+                rows = csv.staged(lines, [*dataset.staging.columns, *exact])
             totals, *_ = together(
                 spark,
                 lambda: evaluated(staging_totals(lines, dataset)),
-                lambda: rows.write.insertInto(table),
+                lambda: table.append(rows),
                 lambda: warehouse.table(f"refused_{dataset.name}").append(csv.rejected(lines)),
             )
         return totals
@@ -64,13 +71,13 @@ def append_reviews_with_serial_ids(
 
     If the output has no staged reviews yet, it starts with a copy of the source's.
     """
-    table = Warehouse(spark, output).staging_table(STAGING_REVIEWS)
-    if spark.table(table).isEmpty():
-        Inputs(spark, source).read(STAGING_REVIEWS).write.insertInto(table)
+    table = _staged_reviews(Warehouse(spark, output))
+    if table.read().isEmpty():
+        table.append(Inputs(spark, source).read(STAGING_REVIEWS))
     lines = csv.read_by_position(open_landing(spark, source).read(REVIEWS.name), REVIEWS)
-    added = _numbered_reviews(lines, spark.table(table))
-    require_unique(spark.table(table).union(added), "review_id")
-    added.write.insertInto(table)
+    added = _numbered_reviews(lines, table.read())
+    require_unique(table.read().union(added), "review_id")
+    table.append(added)
     return added
 
 

@@ -4,6 +4,7 @@ The regression is on the logarithm of the count. That turns the factors into a s
 sale days with many times the usual orders from pulling up the forecast of all the others.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -15,18 +16,24 @@ from ordermill.functions.days import is_public_holiday
 from ordermill.plans.holidays import calendar_with_orders
 from ordermill.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_YEAR = 365.25
 SEASONAL_WAVES = 2
 RIDGE_PENALTY = 0.005
 
 
-def daily_orders(orders: DataFrame, dates: DataFrame, first: date, last: date) -> DataFrame:
+def daily_orders(
+    orders: DataFrame, dates: DataFrame, first: date, last: date, weekly_only: bool = False
+) -> DataFrame:
     """Actual and predicted orders of the calendar's days in a range, learnt from earlier days."""
     series = materialize(calendar_with_orders(orders, dates))
     past = series.where(F.col("calendar_dt") < first).withColumn("label", F.log1p("order_count"))
     coming, days = series.where(F.col("calendar_dt").between(first, last)), past.count()
     if days:
-        features = _features(first, has_whole_year=days >= int(DAYS_PER_YEAR))
+        if days < int(DAYS_PER_YEAR) and not weekly_only:
+            log.warning("%d days can't tell trend from season; consider weekly_only", days)
+        features = _features(first, weekly_only)
         regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
         model = regression.fit(past.withColumn("features", features))
         coming = model.transform(coming.withColumn("features", features))
@@ -39,10 +46,9 @@ def daily_orders(orders: DataFrame, dates: DataFrame, first: date, last: date) -
     )
 
 
-def _features(first: date, has_whole_year: bool) -> Column:
-    """Trend and season can't be told apart in less than a year, so both are then left out."""
+def _features(first: date, weekly_only: bool) -> Column:
     features = [is_public_holiday(), *(F.expr(f"weekday(calendar_dt) = {day}") for day in range(7))]
-    if has_whole_year:
+    if not weekly_only:
         years = f"datediff(calendar_dt, date'{first}') / {DAYS_PER_YEAR}D"
         features.append(F.expr(years))
         for wave in range(1, SEASONAL_WAVES + 1):

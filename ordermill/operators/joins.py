@@ -4,23 +4,30 @@ Hot keys are found in a sample, which only decides how the work is spread. The r
 a plain join whichever keys the sample happens to find.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+import math
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 1_000
+SAMPLED_ROWS_PER_PARTITION = 2_000
+
+# No task is slowed down by so few rows or pairs, however small the other partitions are.
+HARMLESS_ROWS = 2_000
+HARMLESS_PAIRS = 1_000_000
 
 # More pieces than partitions, because hashing doesn't deal the pieces out evenly.
 PIECES_PER_PARTITION = 8
 
-# For rows of a few ids, numbers or file names, which keeps a broadcast below about 500 MB.
+# For rows of a few ids or numbers, which keeps a broadcast below about 200 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A span of keys is cut into at most about 2 to this power of ranges, few enough to broadcast.
+KEY_RANGE_BITS = 20
+
 WEIGHT = "weight"
 _SALT = "_salt"
 
@@ -29,11 +36,13 @@ _SALT = "_salt"
 class HotKeys:
     """The most frequent values of a join key, each with the number of pieces to cut its rows into.
 
-    A value is listed under the side that has more of it.
+    A value is listed under the side that has more of it. If ``repeats_everywhere``, more values
+    repeat on both sides than are worth listing.
     """
 
     left: Mapping[int, int] = field(default_factory=dict)
     right: Mapping[int, int] = field(default_factory=dict)
+    repeats_everywhere: bool = False
 
     @property
     def all(self) -> list[int]:
@@ -41,26 +50,39 @@ class HotKeys:
 
 
 def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """Scan the column ``key`` for values with thousands of rows. Only a sample is shuffled."""
-    keys = left.selectExpr(key, "1 as side")
+    """The values of ``key`` whose rows, or pairs of rows, outweigh half an average partition.
+
+    There can be only two values with that many rows per partition, so all of those are listed. The
+    sample that finds them grows with the number of partitions, not with that of the rows.
+    """
+    keys = left.selectExpr(key, "true as on_left")
     if right is not None:
-        keys = keys.union(right.selectExpr(key, "-1 as side"))
+        keys = keys.union(right.selectExpr(key, "false as on_left"))
+    total, partitions = keys.count(), shuffle_partitions(left)
+    if total <= HARMLESS_ROWS:
+        return HotKeys()
+    fraction, load = min(SAMPLED_ROWS_PER_PARTITION * partitions / total, 1.0), total / partitions
+    # Two sampled rows of a key can be chance, and would stand for millions of pairs.
+    pairs = f"greatest(lefts - 2, 0) * greatest(rights - 2, 0) / {fraction**2}D as pairs"
+    room = 4 * partitions
     found = (
         keys.where(f"{key} is not null")
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction, seed=0)
         .groupBy(key)
-        .agg(
-            F.expr(f"count(*) div {round(HOT_KEY_ROWS * SAMPLE_FRACTION)} as pieces"),
-            F.expr("sum(side) >= 0 as on_left"),
-        )
-        .where("pieces > 0")
-        .orderBy(F.desc("pieces"))
-        .take(MAX_HOT_KEYS)
+        .agg(F.expr("count_if(on_left) as lefts"), F.expr("count_if(not on_left) as rights"))
+        .selectExpr(key, "lefts >= rights on_left", f"(lefts + rights) / {fraction}D size", pairs)
+        .where(f"size > {max(load / 2, HARMLESS_ROWS)} or pairs > {max(load / 2, HARMLESS_PAIRS)}")
+        .orderBy(F.desc("size"))
+        .take(room)
     )
-    most = PIECES_PER_PARTITION * shuffle_partitions(left)
+
+    def pieces(row) -> int:
+        return math.ceil(PIECES_PER_PARTITION * min((row.size + row.pairs) / load, partitions))
+
     return HotKeys(
-        left={row[key]: min(row.pieces, most) for row in found if row.on_left},
-        right={row[key]: min(row.pieces, most) for row in found if not row.on_left},
+        left={row[key]: pieces(row) for row in found if row.on_left},
+        right={row[key]: pieces(row) for row in found if not row.on_left},
+        repeats_everywhere=len(found) == room,
     )
 
 
@@ -94,26 +116,28 @@ def _salted(
 def skew_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner or outer join on an integer key, with the hot keys salted.
+    """An inner or outer join on an integer key, with the hot keys joined apart and salted.
 
+    All other rows join on the key alone, so they need no shuffle if they are bucketed by it.
     Pass ``hot`` where sampling the two sides would mean computing them twice. In an outer join, a
     key must then occur on the side that it is listed for.
     """
     hot = find_hot_keys(key, left, right) if hot is None else hot
     if not hot.all:
         return left.join(right, key, how)
-    left = _salted(left, key, hot.left, hot.right).withColumn("_left", F.lit(True))
-    right = _salted(right, key, hot.right, hot.left).withColumn("_right", F.lit(True))
+    is_hot = is_among(key, hot.all)
+    usual = left.where(~is_hot).join(right.where(~is_hot), key, how)
+    left = _salted(left.where(is_hot), key, hot.left, hot.right).withColumn("_left", F.lit(1))
+    right = _salted(right.where(is_hot), key, hot.right, hot.left).withColumn("_right", F.lit(1))
     # A copied row has its partners under other salts, so a copy without one is no unmatched row.
     spare_copy = (F.isnull("_right") & is_among(key, hot.right)) | (
         F.isnull("_left") & is_among(key, hot.left)
     )
-    return left.join(right, [key, _SALT], how).where(~spare_copy).drop(_SALT, "_left", "_right")
+    return usual.union(left.join(right, [key, _SALT], how).where(~spare_copy).select(usual.columns))
 
 
 def _may_be_hot(key: str, hot: HotKeys) -> Column:
-    """If the list of hot keys is full, there may be more of them, so all keys count as hot."""
-    return F.lit(True) if len(hot.all) >= MAX_HOT_KEYS else is_among(key, hot.all)
+    return F.lit(True) if hot.repeats_everywhere else is_among(key, hot.all)
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
@@ -188,22 +212,14 @@ def placed_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> Data
     return rows if hot.all else rows.repartition(key)
 
 
-def largest_key_share(rows: DataFrame, key: str) -> float:
-    """The share of the rows that the most frequent key has; 0 if no key is hot."""
-    hot = find_hot_keys(key, rows).all
-    if not hot:
-        return 0
-    sizes = rows.where(is_among(key, hot)).groupBy(key).count()
-    return sizes.agg(F.max("count")).first()[0] / rows.count()
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if there are few enough; count them unless a bound is given.
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None, width: int = 1) -> DataFrame:
+    """Mark rows for broadcast if there are few enough; count them unless a bound is given.
 
-    Beyond the limit the join shuffles, and adaptive execution splits its skewed partitions.
+    A row counts as ``width`` narrow ones. Beyond the limit the join shuffles, and adaptive
+    execution splits its skewed partitions.
     """
     row_count = rows.count() if row_count is None else row_count
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if row_count * width <= MAX_BROADCAST_ROWS else rows
 
 
 def lookup_join(
@@ -215,24 +231,47 @@ def lookup_join(
     return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch that is cheap to read twice.
+def key_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key occurs in a batch that is cheap to read again.
 
     The batch's key range reaches the scan, where it skips most files of a table with serial ids.
     """
     count, low, high = keys.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    if not count:
-        return rows.limit(0)
-    in_range = rows.where(f"{key} between {low:d}L and {high:d}L")
-    wanted = keys.select(key).distinct()
-    return lookup_join(in_range, wanted, key, count, "inner").select(rows.columns)
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows that ``rows_with_keys`` leaves out."""
-    listed = keys.select(key).distinct().withColumn("_listed", F.lit(True))
-    marked = lookup_join(rows, listed, key, keys.count())
-    return marked.where("_listed is null").select(rows.columns)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if not count:
+            return rows.limit(0)
+        in_range = rows.where(f"{key} between {low:d}L and {high:d}L")
+        wanted = keys.select(key).distinct()
+        return lookup_join(in_range, wanted, key, count, "inner").select(rows.columns)
+
+    return keep
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return key_filter(keys, key)(rows)
+
+
+def rows_without_keys(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int | None = None
+) -> DataFrame:
+    """An anti join that leaves most of a large table where it is.
+
+    If the keys are too many to broadcast, the ranges that their last column falls into are
+    broadcast instead. Only the rows in those ranges are shuffled, and those of hot keys aren't.
+    """
+    keys, key, serial = keys.select(*key), list(key), key[-1]
+    key_count = keys.count() if key_count is None else key_count
+    if key_count <= MAX_BROADCAST_ROWS or not isinstance(keys.schema[-1].dataType, IntegralType):
+        return rows.join(broadcast_if_small(keys, key_count), key, "left_anti").select(rows.columns)
+    low, high = (end or 0 for end in keys.select(F.min(serial), F.max(serial)).first())
+    in_range = F.shiftright(serial, max((high - low).bit_length() - KEY_RANGE_BITS, 0))
+    touched = F.broadcast(keys.select(in_range.alias("_range")).distinct())
+    far, near = (rows.join(touched, in_range == F.col("_range"), how) for how in ("anti", "semi"))
+    is_hot = is_among(serial, find_hot_keys(serial, near).all)
+    usual = near.where(~is_hot).join(keys, key, "left_anti")
+    hot = near.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), key, "left_anti")
+    return union_all([far, usual, hot])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -32,9 +32,3 @@ def newer_rows(stored: DataFrame, rows: DataFrame, key: str, version: Sequence[s
     held = rivals.selectExpr(f"{key} as _key", f"{as_one} as _held")
     outdated = F.expr(f"{key} = _key and {as_one} <= _held")
     return latest_per_key(rows, [key], version).join(held, outdated, "left_anti")
-
-
-def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows of all other keys, and ``rows``."""
-    kept = stored.join(rows.select(*key), list(key), "left_anti")
-    return kept.unionByName(rows).select(stored.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import percent
 from ordermill.schemas import DATASETS, TEXT, Dataset
-from ordermill.sources.csv import IS_STAGED, header_names
+from ordermill.sources.csv import header_names
 from ordermill.sources.landing import FILE, Delivery
 
 
@@ -76,8 +76,8 @@ def staging_totals(lines: DataFrame, dataset: Dataset) -> DataFrame:
     characters = " + ".join(f"bigint(coalesce(length({column}), 0))" for column in texts)
     return lines.selectExpr(
         f"'{dataset.name}' as dataset",
-        f"count_if({IS_STAGED}) as rows_loaded",
-        f"count_if(not {IS_STAGED}) as lines_refused",
-        f"coalesce(sum(if({IS_STAGED}, cast({summed_id} as decimal(38, 0)), null)), 0) as id_sum",
-        f"coalesce(sum(if({IS_STAGED}, {characters}, 0)), 0) as text_chars",
+        "count_if(reason is null) as rows_loaded",
+        "count(reason) as lines_refused",
+        f"coalesce(sum(if(reason is null, {summed_id}::decimal(38, 0), null)), 0) as id_sum",
+        f"coalesce(sum(if(reason is null, {characters}, 0)), 0) as text_chars",
     )

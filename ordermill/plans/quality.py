@@ -1,5 +1,7 @@
 """Findings in the stored tables that would distort the reports, and tables cleaned of copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,12 +65,16 @@ def impossible_dates(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its ``copies``."""
-    return rows.groupBy(rows.columns).agg(F.expr("count(*) as copies"))
+def without_copies(rows: DataFrame, version: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once, with the number of its ``copies`` and their greatest ``version``."""
+    values = [column for column in rows.columns if column not in version]
+    copies = F.expr("count(*) as copies")
+    if version:
+        return latest_per_key(rows, values, version, copies)
+    return rows.groupBy(values).agg(copies)
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
+def distinct_orders(orders: DataFrame, version: Sequence[str] = ()) -> DataFrame:
     """``without_copies``, with ``has_conflict`` on the ids that still have several rows.
 
     One shuffle by id serves both steps. The rows of hot ids stay spread out instead, and get their
@@ -76,10 +82,10 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     """
     key = "order_id"
     is_hot = is_among(key, find_hot_keys(key, orders).all)
-    usual = without_copies(orders.where(~is_hot).repartition(key)).withColumn(
+    usual = without_copies(orders.where(~is_hot).repartition(key), version).withColumn(
         "has_conflict", F.count("*").over(Window.partitionBy(key)) > 1
     )
-    hot = without_copies(orders.where(is_hot))
+    hot = without_copies(orders.where(is_hot), version)
     verdicts = hot.groupBy(key).agg(F.expr("count(*) > 1 as has_conflict"))
     return usual.unionByName(hot.join(F.broadcast(verdicts), key))
 

@@ -2,17 +2,22 @@
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
-from ordermill.operators.joins import weighted_join
+from ordermill.operators.joins import HotKeys, is_among, shuffle_partitions, weighted_join
 from ordermill.plans.calendar import by_month_year_and_overall, with_holiday_flag
 from ordermill.plans.pairs import dated, hot_orders
 
 # 2^14 registers take 8 KB and estimate with a standard error of 0.8%.
 HLL_PRECISION = 14
 
+_STAGES = "stack(2, 'dispatch', shipment_day, 'delivery', delivery_day) as (stage, day)"
+_HISTOGRAM = "sort_array(collect_list(struct(days, weight)))"
+
 SKETCH_GROUPS = 1_000
 
 LEAD_TIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -76,12 +81,23 @@ def lead_time_quantiles(
     Lead times are whole days, so a count per value is smaller than a quantile sketch would be. It
     is also built on the map side, and has no error.
     """
+    ordered = dated(orders).selectExpr("order_id", "product_id", ORDER_DAY)
+    parcels = shipments.selectExpr("order_id", SHIPMENT_DAY, DELIVERY_DAY)
+    hot = hot_orders(ordered, parcels)
+    is_hot = is_among("order_id", hot.all)
+    others = hot if hot.repeats_everywhere else HotKeys()
+    counts = (
+        weighted_join(ordered.where(~is_hot), parcels.where(~is_hot), "order_id", others)
+        .selectExpr("*", _STAGES)
+        .where("day is not null")
+        .groupBy("product_id", "stage", F.datediff("day", "order_day").alias("days"))
+        .agg(F.expr("sum(weight) as weight"))
+    )
+    if hot.all:
+        return _probed_quantiles(counts, ordered.where(is_hot), parcels.where(is_hot), quantiles)
     group = Window.partitionBy("product_id", "stage")
     return (
-        _lead_times(orders, shipments)
-        .groupBy("product_id", "stage", "days")
-        .agg(F.expr("sum(weight) as weight"))
-        .withColumns(
+        counts.withColumns(
             {
                 "up_to": F.sum("weight").over(group.orderBy("days")),
                 "value_count": F.sum("weight").over(group),
@@ -97,18 +113,53 @@ def lead_time_quantiles(
     )
 
 
-def _lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Weighted rows of the ``days`` from an order to each ``stage`` that a shipment has reached.
+def _probed_quantiles(
+    counts: DataFrame, ordered: DataFrame, parcels: DataFrame, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The quantiles of ``counts`` together with the pairs of hot orders, which are never formed.
 
-    Splitting shipments by stage before the join doubles the rows to shuffle. It pays only for hot
-    orders, which then meet one row per day instead of one per combination of two days.
+    A hot order gives a product two histograms: the days on which it ``starts`` and those on which
+    it ``ends``. The counts of all other orders are one more such part, which starts on day 0.
     """
-    stages = "stack(2, 'dispatch', shipment_day, 'delivery', delivery_day) as (stage, day)"
-    ordered = dated(orders).selectExpr("order_id", "product_id", ORDER_DAY)
-    parcels = shipments.selectExpr("order_id", SHIPMENT_DAY, DELIVERY_DAY)
-    hot = hot_orders(ordered, parcels)
-    if hot.all:
-        reached = weighted_join(ordered, parcels.selectExpr("order_id", stages), "order_id", hot)
-    else:
-        reached = weighted_join(ordered, parcels, "order_id", hot).selectExpr("*", stages)
-    return reached.where("day is not null").withColumn("days", F.datediff("day", "order_day"))
+
+    def histograms(rows: DataFrame, by: list[str], day: str, name: str) -> DataFrame:
+        per_day = rows.groupBy(*by, F.unix_date(day).alias("days")).agg(F.expr("count(*) weight"))
+        return per_day.groupBy(by).agg(F.expr(f"{_HISTOGRAM} as {name}"))
+
+    starts = histograms(ordered, ["order_id", "product_id"], "order_day", "starts")
+    reached = parcels.selectExpr("order_id", _STAGES).where("day is not null")
+    # This has two rows for each hot order, of at most one entry for each day.
+    ends = F.broadcast(histograms(reached, ["order_id", "stage"], "day", "ends"))
+    usual = counts.groupBy("product_id", "stage").agg(
+        F.expr("array(struct(0 as days, 1L as weight)) as starts"), F.expr(f"{_HISTOGRAM} as ends")
+    )
+    shares = np.array(list(quantiles.values()))
+
+    def bisect(parts: pa.Table) -> pa.Table:
+        firsts, lasts = (
+            [[column.to_numpy() for column in part.values.flatten()] for part in parts[name]]
+            for name in ("starts", "ends")
+        )
+        running = [np.concatenate([[0], np.cumsum(weights)]) for _, weights in lasts]
+
+        def pairs_up_to(lead_times: np.ndarray) -> np.ndarray:
+            return sum(
+                up_to[np.searchsorted(last, lead_times[:, None] + first, side="right")] @ weights
+                for (first, weights), (last, _), up_to in zip(firsts, lasts, running)
+            )
+
+        spans = [last[[0, -1]] - first[[-1, 0]] for (first, _), (last, _) in zip(firsts, lasts)]
+        low, high = np.full(len(shares), np.min(spans)), np.full(len(shares), np.max(spans))
+        total = pairs_up_to(high[:1])
+        while (low < high).any():
+            middle = (low + high) // 2
+            is_enough = pairs_up_to(middle) / total >= shares
+            low, high = np.where(is_enough, low, middle + 1), np.where(is_enough, middle, high)
+        group = {name: parts[name][:1] for name in ("product_id", "stage")}
+        return pa.table(group | {"value_count": total} | dict(zip(quantiles, low[:, None])))
+
+    columns = ", ".join(f"{name} int" for name in quantiles)
+    schema = f"product_id long, stage string, value_count long, {columns}"
+    parts = starts.join(ends, "order_id").select(usual.columns).union(usual)
+    by_group = parts.repartition(shuffle_partitions(parts), "product_id").groupBy(usual.columns[:2])
+    return by_group.applyInArrow(bisect, schema)

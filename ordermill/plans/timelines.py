@@ -7,11 +7,10 @@ state of both and a drop can be committed to it in one step.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup_join, rows_with_keys, weighted_join
+from ordermill.operators.joins import lookup_join, weighted_join
 from ordermill.operators.merge import latest_per_key
 from ordermill.schemas import BIGINT, BOOLEAN, DATE, struct_of
 from ordermill.settings import Rules
-from ordermill.storage.scratch import materialize
 
 # ``day`` is the order or the dispatch day. Only dated orders and undelivered shipments ``count``.
 ENTRY = struct_of(
@@ -36,13 +35,6 @@ def entries(orders: DataFrame, shipments: DataFrame, *kept: str) -> DataFrame:
     return of_orders.union(of_shipments)
 
 
-def affected_entries(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored entries of all orders that change, or that gain or lose a changed shipment."""
-    moved = rows_with_keys(stored.where("not is_order"), changes.where("not is_order"), "id")
-    order_ids = materialize(changes.select("order_id").union(moved.select("order_id")).distinct())
-    return rows_with_keys(stored, order_ids, "order_id")
-
-
 def timeline(stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
     """Every entry that is ever in force, with the days ``since`` and ``until`` which it is.
 

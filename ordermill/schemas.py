@@ -74,6 +74,12 @@ FACT_SHIPMENTS = TableSpec(
     key=("shipment_id",),
 )
 
+# Where a stored fact row comes from. Of two versions, that with the greater values is newer, so
+# a change outranks every delivered line. ``is_merged`` is false for the rows of a full load.
+PROVENANCE = struct_of(
+    change_id=BIGINT, drop_date=DATE, file_name=TEXT, line_no=BIGINT, is_merged=BOOLEAN
+)
+
 DIM_PRODUCTS = TableSpec(
     "dim_products", struct_of(product_id=BIGINT, product_name=TEXT), key=("product_id",)
 )

@@ -13,15 +13,12 @@ from ordermill.functions.parsing import csv_fields, fits_exactly, is_decimal, pa
 from ordermill.operators.conversion import typed_columns, where_computed, with_typed_values
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.schemas import EXACT, TEXT, Dataset
-from ordermill.sources.landing import FILE, Delivery
+from ordermill.sources.landing import FILE, FILE_ROW_WIDTH, Delivery
 
 PLACE = [*FILE, "line_no"]
 ARRIVAL_ORDER = ["drop_date", "file_name", "line_no"]
 REJECT_COLUMNS = [*PLACE, "reason", "bad_column", "line"]
 
-# The lines of ``read_by_position`` that reach the staging table.
-IS_STAGED = "(reason is null or reason = 'precision')"
-
 _LINE_IF_REJECTED = "if(reason is null, null, line) as line"
 
 
@@ -47,8 +44,9 @@ def fields_by_name(delivery: Delivery, headers: DataFrame, names: Mapping[str, s
     # Spark generates code up to a lambda and from it on. As one method, splitting and typing would
     # be too long for the JVM to compile, and run three times slower.
     picked = "transform(indexes, index -> get(fields, index)) as fields"
+    layouts = broadcast_if_small(layouts, delivery.file_count, FILE_ROW_WIDTH)
     return (
-        delivery.lines.join(broadcast_if_small(layouts, delivery.file_count), FILE, "left")
+        delivery.lines.join(layouts, FILE, "left")
         .selectExpr("*", f"{csv_fields('line')} as fields")
         .selectExpr(*PLACE, "line", reason, picked)
         .selectExpr(*PLACE, "line", "reason", *_fields_as(names))
@@ -87,11 +85,11 @@ def read_by_position(delivery: Delivery, dataset: Dataset) -> DataFrame:
     """Read the staging table's columns in their usual order, whatever the header says.
 
     Only an empty field is null, and text stays as it is. ``reason`` is ``shape`` or ``value`` for a
-    refused line. It is ``precision`` for a line that is loaded although a price has more digits
-    than the table can hold, so that the exact text can be kept as well.
+    refused line. A price with more digits than a Spark decimal has is rounded or null in its own
+    column, and stands in full in its ``exact_columns``, which are null for all other prices.
     """
-    columns, staging = dataset.fact.columns, dataset.staging
-    values, refusals, inexact = [], [], ["false"]
+    columns, staging, exact = dataset.fact.columns, dataset.staging, exact_columns(dataset)
+    values, refusals, inexact = [], [], []
     for name in columns:
         kind, text = staging.schema[name].dataType, f"trim({name})"
         values.append(f"{name if kind == TEXT else parsed(text, kind)} as typed_{name}")
@@ -99,24 +97,29 @@ def read_by_position(delivery: Delivery, dataset: Dataset) -> DataFrame:
             refusals.append(f"when length({name}) > {staging.limits[name].high} then '{name}'")
         elif kind == EXACT:
             refusals.append(f"when typed_{name} is null and not {is_decimal(text)} then '{name}'")
-            inexact.append(f"not {fits_exactly(text, kind)}")
+            inexact.append(f"if({fits_exactly(text, kind)}, null, {text}) as {exact[name]}")
         elif kind != TEXT:
             refusals.append(f"when typed_{name} is null and {name} is not null then '{name}'")
     fields = f"transform({csv_fields('line')}, f -> if(f = '', null, {unescaped('f')})) as fields"
     has_shape = f"coalesce(size(fields) = {len(columns)}, false) as has_shape"
-    reason = f"""case when not has_shape then 'shape'
-                      when bad_column is not null then 'value'
-                      when {" or ".join(inexact)} then 'precision' end as reason"""
+    reason = """case when not has_shape then 'shape'
+                     when bad_column is not null then 'value' end as reason"""
+    typed = [*typed_columns(dataset.fact), *inexact]
     return (
         delivery.lines.selectExpr("*", fields)
         .selectExpr(*PLACE, "line", has_shape, *_fields_as(columns))
         .selectExpr("*", *values)
         .selectExpr("*", f"if(has_shape, case {' '.join(refusals)} end, null) as bad_column")
         .selectExpr("*", reason)
-        .selectExpr(*PLACE, *typed_columns(dataset.fact), "reason", "bad_column", _LINE_IF_REJECTED)
+        .selectExpr(*PLACE, *typed, "reason", "bad_column", _LINE_IF_REJECTED)
     )
 
 
+def exact_columns(dataset: Dataset) -> dict[str, str]:
+    """For each decimal column of a staging table, the column that keeps what it can't hold."""
+    return {f.name: f"{f.name}_exact" for f in dataset.staging.schema if f.dataType == EXACT}
+
+
 def accepted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the good lines of ``read_by_name``, once those are cached or written."""
     return lines.where("reason is null").select(*columns)
@@ -124,7 +127,7 @@ def accepted(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def staged(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the lines of ``read_by_position`` that reach the staging table."""
-    return where_computed(lines, IS_STAGED).select(*columns)
+    return where_computed(lines, "reason is null").select(*columns)
 
 
 def rejected(lines: DataFrame) -> DataFrame:

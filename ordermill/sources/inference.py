@@ -13,8 +13,19 @@ from ordermill.sources.csv import fields_by_name, header_names
 from ordermill.sources.landing import Delivery
 from ordermill.storage.scratch import collect_small
 
-# The kinds of column from the narrowest to the widest, each with the type that it is stored as.
-KINDS = {"integer": "bigint", "number": "double", "text": "string"}
+# The kinds of column from the narrowest to the widest.
+KINDS = ("integer", "number", "text")
+
+MAX_DECIMAL_DIGITS = 38
+
+_MANTISSA = "split(value, '[eE]')[0]"
+_EXPONENT = "coalesce(try_cast(get(split(value, '[eE]'), 1) as double), 0)"
+_DIGITS = (
+    f"""case kind when 0 then length(ltrim('-0', value))
+                  when 1 then length(ltrim('-0', split_part({_MANTISSA}, '.', 1))) + {_EXPONENT}
+        end as whole""",
+    f"if(kind = 1, length(split_part({_MANTISSA}, '.', 2)) - {_EXPONENT}, 0) as scale",
+)
 
 
 @dataclass(frozen=True)
@@ -23,6 +34,7 @@ class InferredColumn:
     inferred_kind: str
     row_count: int
     null_count: int
+    stored_as: str
 
 
 def _usable_headers(delivery: Delivery) -> DataFrame:
@@ -46,11 +58,12 @@ def infer_columns(delivery: Delivery) -> list[InferredColumn]:
         .selectExpr(*file, "size(fields) as width", "posexplode_outer(fields) as (index, field)")
         .selectExpr("*", "trim(field) as value")
         .selectExpr("*", kind)
+        .selectExpr("*", *_DIGITS)
         .groupBy(*file, "width", "index")
         .agg(
             F.expr("count(*) as lines"),
             F.expr("count(kind) as filled"),
-            F.expr("max(kind) as kind"),
+            *(F.max(name).alias(name) for name in ("kind", "whole", "scale")),
         )
     )
     found = collect_small(
@@ -63,21 +76,31 @@ def infer_columns(delivery: Delivery) -> list[InferredColumn]:
             F.expr("coalesce(sum(if(index = 0, lines, 0)), 0) as rows_started"),
             F.expr("coalesce(sum(filled), 0) as filled"),
             F.expr("coalesce(max(kind), 2) as kind"),
+            F.expr("greatest(max(whole), 1) as whole"),
+            F.expr("greatest(max(scale), 0) as scale"),
         )
     )
-    rows, kinds = sum(column["rows_started"] for column in found), list(KINDS)
+    rows = sum(column["rows_started"] for column in found)
     return [
-        InferredColumn(column["name"], kinds[column["kind"]], rows, rows - column["filled"])
-        for column in sorted(found, key=lambda column: (column["position"], column["name"]))
+        InferredColumn(c["name"], KINDS[c["kind"]], rows, rows - c["filled"], _stored_type(c))
+        for c in sorted(found, key=lambda column: (column["position"], column["name"]))
     ]
 
 
+def _stored_type(column: dict) -> str:
+    """Numbers become decimals that hold all their digits, and stay text if no decimal can."""
+    kind, digits = KINDS[column["kind"]], column["whole"] + column["scale"]
+    if kind == "number" and digits <= MAX_DECIMAL_DIGITS:
+        return f"decimal({digits:.0f},{column['scale']:.0f})"
+    return "bigint" if kind == "integer" else "string"
+
+
 def read_inferred(delivery: Delivery, columns: Sequence[InferredColumn]) -> DataFrame:
     """The lines that fit their headers, as rows of ``columns``. Those a file lacks are null."""
     names = {f"c{number}": column.column_name for number, column in enumerate(columns)}
     fields = fields_by_name(delivery, _usable_headers(delivery), names)
     values = (
-        f"cast(if({is_missing(slot)}, null, {slot}) as {KINDS[column.inferred_kind]})"
+        f"cast(if({is_missing(slot)}, null, {slot}) as {column.stored_as})"
         for slot, column in zip(names, columns)
     )
     return (

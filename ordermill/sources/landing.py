@@ -3,16 +3,18 @@
 A landing folder holds ``<dataset>/<drop date>/<file>``, for example
 ``orders/2022-09-01/orders-0000.csv``. A level may be written as ``key=value``, and a large file may
 be a folder of parts, which are read in the order of their names. Loads that don't need drop dates
-also take ``<dataset>/<file>`` and ``<dataset>.csv``. Files must appear whole and then stay as they
-are.
+also take ``<dataset>/<file>`` and ``<dataset>.csv``, the latter in any case and with a number, as
+in ``Orders_2.csv``. Files must appear whole and then stay as they are.
 
 For the batch loads, an archive of earlier deliveries, the table ``landing_lines``, can stand in for
 the folder.
 """
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -22,16 +24,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_small
-from ordermill.schemas import DATE, LANDING_LINES, TEXT, Dataset, struct_of
+from ordermill.schemas import DATASETS, DATE, LANDING_LINES, TEXT, Dataset, struct_of
 from ordermill.sources.tables import Inputs, MissingInputError, Source, locations_of
 from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.scratch import collect_small, local_rows, materialize
 
+log = logging.getLogger(__name__)
+
 FILE = ["dataset", "drop_date", "file_name"]
+# A part's ``path`` is relative to the landing folder.
+PART = struct_of(dataset=TEXT, drop_date=DATE, file_name=TEXT, path=TEXT, uri=TEXT)
 _LISTING_SCHEMA = struct_of(listed=TEXT, dataset=TEXT, drop_date=DATE, file_name=TEXT)
 
 # Another spelling under which the shipment file is delivered to a flat folder.
 DATASET_ALIASES = {"shipments_deliveries": "shipment_deliveries"}
+_KNOWN_DATASETS = {dataset.name: dataset.name for dataset in DATASETS} | DATASET_ALIASES
+
+# For the size of a broadcast: as how many narrow rows one with a file's name or path counts.
+FILE_ROW_WIDTH = 8
 
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -81,8 +91,16 @@ class Landing(ABC):
     def read(self, dataset: str | None = None) -> Delivery:
         """The files of one dataset, or all files."""
 
+    @abstractmethod
+    def parts(self) -> DataFrame:
+        """One row of ``PART`` for each physical file. An archive has no paths."""
+
+    def report_other_files(self) -> None:
+        """Log each file as an error that is none of the orders, reviews and shipments."""
+
     def require(self, datasets: Sequence[Dataset]) -> None:
         """Fail, naming them, if some of the datasets have no file."""
+        self.report_other_files()
         if missing := {dataset.name for dataset in datasets} - self.datasets():
             raise MissingInputError(f"no delivered file for {', '.join(sorted(missing))}")
 
@@ -100,6 +118,9 @@ class LandingTable(Landing):
         lines = self._lines if dataset is None else self._lines.where(F.col("dataset") == dataset)
         return Delivery.of_lines(lines)
 
+    def parts(self) -> DataFrame:
+        return self._lines.selectExpr(*FILE, "string(null) path", "string(null) uri").distinct()
+
 
 class LandingFolder(Landing):
     """The text files in a folder, or those of them whose ``uris`` are given.
@@ -117,14 +138,33 @@ class LandingFolder(Landing):
         self._spark = spark
         location = landing_location(spark, location)
         if uris is None:
+            report_hidden_files(spark, location)
             uris = spark.read.text(literal_path(location), recursiveFileLookup=True).inputFiles()
-        root = _without_host(location).rstrip("/")
+        self._root = _without_host(location).rstrip("/")
         self._file_at: dict[str, DeliveredFile] = {}
         for uri in uris:
-            levels = unquote(_without_host(uri)).removeprefix(f"{root}/").split("/")
-            if file := _identify(levels, undated):
+            if file := _identify(self._path_of(uri).split("/"), undated):
                 self._file_at[uri] = file
 
+    def _path_of(self, uri: str) -> str:
+        return unquote(_without_host(uri)).removeprefix(f"{self._root}/")
+
+    def up_to(self, day: date) -> "LandingFolder":
+        """The files that were dropped on or before a day."""
+        earlier = copy(self)
+        earlier._file_at = {uri: f for uri, f in self._file_at.items() if f.drop_date <= day}
+        return earlier
+
+    def parts(self) -> DataFrame:
+        found = self._file_at.items()
+        rows = [{**file._asdict(), "path": self._path_of(uri), "uri": uri} for uri, file in found]
+        return local_rows(self._spark, rows, PART)
+
+    def report_other_files(self) -> None:
+        for uri, file in self._file_at.items():
+            if file.dataset not in _KNOWN_DATASETS.values():
+                log.error("%s is not loaded: it belongs to no known dataset", self._path_of(uri))
+
     @property
     def files(self) -> set[DeliveredFile]:
         return set(self._file_at.values())
@@ -158,6 +198,17 @@ def open_landing(spark: SparkSession, source: Source) -> Landing:
         return LandingFolder(spark, location, undated=date.today())
 
 
+def report_hidden_files(spark: SparkSession, location: str) -> None:
+    """Log the CSV files and folders as errors that Spark's readers skip because of their names."""
+    folder = Folder(spark, location)
+    for depth in range(len(FILE) + 1):
+        for path, is_folder in folder.matching(f"{'*/' * depth}[_.]*").items():
+            name = path.removeprefix(f"{folder.location}/")
+            is_csv = re.search(r"\.csv(?!.*\.crc$)[^/]*$", name, re.IGNORECASE)
+            if (is_folder or is_csv) and "_temporary" not in name.split("/"):
+                log.error("%s is not loaded: its name starts with _ or a dot", name)
+
+
 def _without_host(uri: str) -> str:
     return re.sub(_SCHEME_AND_HOST, "", uri)
 
@@ -181,16 +232,13 @@ def _identify(levels: Sequence[str], undated: date | None) -> DeliveredFile | No
         return DeliveredFile(_level_value(levels[0], "dataset"), undated, levels[1])
     elif len(levels) == 1 and undated:
         stem = re.split(r"[-.]", levels[0])[0]
-        return DeliveredFile(DATASET_ALIASES.get(stem, stem), undated, levels[0])
+        unnumbered = re.sub(r"[\d_ ()]+$", "", stem.lower())
+        return DeliveredFile(_KNOWN_DATASETS.get(unnumbered, stem), undated, levels[0])
     raise ValueError(f"{'/'.join(levels)} is not <dataset>/<yyyy-MM-dd>/<file>")
 
 
 def _placed_text(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
     """Each ``line``, with the ``split`` of the ``path`` it is in and its ``place`` in the scan."""
-    # Left unset, the split size follows the number of executors, and two scans could differ.
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
     return spark.read.text([literal_path(unquote(uri)) for uri in uris], lineSep="\n").selectExpr(
         "_metadata.file_path as path",
         "_metadata.file_block_start as split",
@@ -219,6 +267,9 @@ def _numbered_lines(spark: SparkSession, file_at: Mapping[str, DeliveredFile]) -
 
     One scan counts the lines of each split. The sum of the counts before a split then turns a
     line's place in its task into its place in the file, so many tasks can share a large file.
+
+    Both scans must split alike, or the second fails. Where the number of executors varies, that
+    takes a fixed ``spark.sql.files.minPartitionNum``, as the command line sets.
     """
     listed = [{"listed": _without_host(uri), **file._asdict()} for uri, file in file_at.items()]
     text = _placed_text(spark, file_at)
@@ -232,13 +283,14 @@ def _numbered_lines(spark: SparkSession, file_at: Mapping[str, DeliveredFile]) -
         .drop("listed", "first_line")
     )
     offsets = splits.select("path", "split", *FILE, "size", "first_place", "before")
+    offsets = broadcast_if_small(offsets, width=FILE_ROW_WIDTH)
     line_no = """if(place - first_place between 0 and size - 1, before + place - first_place + 1,
                     raise_error(concat(path, ' changed while it was being read')))"""
     data_lines = "coalesce(sum(filled), 0) - count_if(header != '') as data_lines"
     return Delivery(
         files=splits.groupBy(FILE).agg(F.expr(data_lines)),
         headers=splits.where("header is not null").select(*FILE, "header"),
-        lines=text.join(broadcast_if_small(offsets), ["path", "split"], "left")
+        lines=text.join(offsets, ["path", "split"], "left")
         .selectExpr(*FILE, f"{line_no} as line_no", "line")
         .where("line_no > 1 and line != ''"),
         file_count=len(set(file_at.values())),

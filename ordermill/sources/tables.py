@@ -1,5 +1,7 @@
 """Stored input tables, found by name and read with their declared schemas."""
 
+import hashlib
+import json
 import os
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +21,8 @@ Source = str | Sequence[str]
 
 CATALOG_PREFIX = "catalog:"
 
+_COPY_OF = "ordermill.copy_of"
+
 
 class MissingInputError(FileNotFoundError):
     """A table or a delivered dataset that a job needs isn't there."""
@@ -34,6 +38,13 @@ class Shop(NamedTuple):
     dates: DataFrame
 
 
+class Stream(NamedTuple):
+    """When ``generation`` changes, rows were altered and not just added: start from nothing."""
+
+    rows: DataFrame
+    generation: int = 0
+
+
 def locations_of(source: Source) -> list[str]:
     return [str(source)] if isinstance(source, str | os.PathLike) else list(map(str, source))
 
@@ -46,6 +57,11 @@ def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> Da
     return reader
 
 
+def _files_digest(rows: DataFrame) -> str:
+    """Every write makes files with new names, so the names identify a table's version."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+
+
 class Inputs:
     """The tables in one location, or in several that are searched in order.
 
@@ -68,16 +84,31 @@ class Inputs:
                 return rows
         raise self._missing(spec)
 
-    def read_stream(self, spec: TableSpec, pace: Pace) -> DataFrame:
-        """The rows of ``<name>.parquet`` as a stream that grows as files are added to it."""
+    def read_stream(self, spec: TableSpec, pace: Pace) -> Stream:
+        """The table as a stream that grows as files are added to it or rows are appended."""
         paths = (each for each in self._locations if not each.startswith(CATALOG_PREFIX))
         for folder in (Folder(self.spark, path) for path in paths):
             if folder.has(f"{spec.name}.parquet"):
                 # The file source takes a single file only if a pattern names it.
                 pattern = f"{literal_path(folder.location)}/{{{spec.name}.parquet}}"
-                return file_stream(self.spark, spec.schema, pace).parquet(pattern)
+                return Stream(file_stream(self.spark, spec.schema, pace).parquet(pattern))
+            if (table := Table(self.spark, folder.path(spec.name), spec.schema)).exists:
+                if pace.watch_every:
+                    raise ValueError(f"{table.location} can't be watched; run after each load")
+                rows = table.read_stream(lambda schema: file_stream(self.spark, schema, pace))
+                return Stream(rows, table.generation)
         raise self._missing(spec)
 
+    def copy_properties(self, rows: DataFrame) -> dict[str, str]:
+        """For a catalog table that copies ``rows``: it is refused once their source has changed."""
+        return {_COPY_OF: json.dumps([self._qualified_locations(), _files_digest(rows)])}
+
+    def _qualified_locations(self) -> list[str]:
+        return [
+            each if each.startswith(CATALOG_PREFIX) else Folder(self.spark, each).location
+            for each in self._locations
+        ]
+
     def _in_folder(self, folder: Folder, spec: TableSpec) -> DataFrame | None:
         if folder.has(f"{spec.name}.parquet"):
             path = literal_path(folder.path(f"{spec.name}.parquet"))
@@ -89,6 +120,10 @@ class Inputs:
         name = f"{database}.{spec.name}"
         if not self.spark.catalog.tableExists(name):
             return None
+        if origin := dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_COPY_OF):
+            source, digest = json.loads(origin)
+            if _files_digest(Inputs(self.spark, source).read(spec)) != digest:
+                raise MissingInputError(f"{name} is stale, because its source has changed")
         return self.spark.table(name).select(*(F.col(c.name).cast(c.dataType) for c in spec.schema))
 
     def _missing(self, spec: TableSpec) -> MissingInputError:

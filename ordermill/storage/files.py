@@ -40,6 +40,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._at(name))]
 
+    def matching(self, pattern: str) -> dict[str, bool]:
+        """The paths that match a glob below the folder, each with whether it is a folder itself."""
+        found = self._fs.globStatus(self._path_class(f"{literal_path(self.location)}/{pattern}"))
+        return {status.getPath().toString(): status.isDirectory() for status in found or ()}
+
     def bytes_in(self, name: str) -> int:
         return self._fs.getContentSummary(self._at(name)).getLength()
 
@@ -61,10 +66,13 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(self.path(name))
 
+    def make_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._at(name))
+
     def make_temporary(self, prefix: str) -> "TemporaryFolder":
         """Create a new subfolder that lasts until it is discarded or the application ends."""
         name = f"{prefix}_{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        self.make_folder(name)
         return TemporaryFolder(self._fs, self._at(name))
 
 

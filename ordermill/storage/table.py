@@ -7,20 +7,21 @@ is changed in place or deleted. A table has one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Collection, Mapping, Sequence
+from bisect import bisect
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ordermill.operators.merge import latest_per_key
+from ordermill.operators.joins import key_filter, rows_without_keys
 from ordermill.schemas import BIGINT, BOOLEAN, struct_of
 from ordermill.storage.files import Folder, literal_path
-from ordermill.storage.scratch import local_rows
+from ordermill.storage.scratch import collect_small, local_rows
 
 # Folders of upserted rows are combined once there are this many of them.
 MAX_UPDATE_FOLDERS = 32
@@ -28,8 +29,14 @@ MAX_UPDATE_FOLDERS = 32
 MIN_REWRITE_BYTES = 256 * 2**20
 MAX_UPDATE_SHARE = 0.25
 
+# An append merges the table's small files if its version number is a multiple of this.
+APPENDS_PER_MERGE = 32
+TARGET_FILE_BYTES = 128 * 2**20
+
 _UPDATE_COLUMNS = struct_of(_version=BIGINT, _deleted=BOOLEAN)
+_LATEST_VERSION = "max(_version) as _version"
 _PARTITION = "partition_value"
+_FOLDER_NAME = "regexp_extract(_metadata.file_path, '(data/[^/]+)/[^/]+$')"
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,8 @@ class _Version:
     key: list[str] = field(default_factory=list)
     updates: list[str] = field(default_factory=list)
     update_bytes: int = 0
+    update_rows: int = 0
+    generation: int = 0
     progress: dict = field(default_factory=dict)
 
 
@@ -47,17 +56,27 @@ class Table:
     """A table at ``location``, read with ``schema`` or else with the schema last written.
 
     Each write accepts ``progress``, a note of the input that the table now holds. It is stored
-    together with the rows, so a restarted job can tell exactly what is still to do.
+    together with the rows, so a restarted job can tell exactly what is still to do. Only
+    ``replace`` clears the entries of other jobs. ``on_change`` is called after each write.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        on_change: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._declared = schema
-        names = [n for n in self._folder.names_in("_versions") if re.fullmatch(r"\d+\.json", n)]
-        stored = json.loads(self._folder.read_text(f"_versions/{max(names)}")) if names else {}
-        self._version = _Version(**stored)
+        self._declared, self._on_change = schema, on_change
+        beyond = 1
+        while self._folder.has(_version_file(beyond)):
+            beyond *= 2
+        known = range(beyond // 2 + 1, beyond)
+        later = bisect(known, False, key=lambda n: not self._folder.has(_version_file(n)))
+        self._version = self._load(beyond // 2 + later)
 
     @property
     def exists(self) -> bool:
@@ -94,6 +113,11 @@ class Table:
         unused = sorted(set(self._folder.names_in("data")) - used)
         return [self._folder.path(f"data/{name}") for name in unused]
 
+    @property
+    def generation(self) -> int:
+        """A number that stays the same as long as the table is only appended to."""
+        return self._version.generation
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't affect the result."""
         folders = self._version.folders
@@ -101,15 +125,69 @@ class Table:
             folders = [name for name in folders if _partition_of(name) in partitions]
         return self._rows(folders, self.schema)
 
+    def read_keys(self, keys: DataFrame, column: str) -> DataFrame:
+        """The current rows whose ``column`` occurs in a batch. No other row leaves its scan."""
+        wanted = key_filter(keys, column) if self.exists else None
+        return self._rows(self._version.folders, self.schema, wanted, column in self._version.key)
+
+    def read_stream(self, open_files: Callable[[StructType], DataStreamReader]) -> DataFrame:
+        """The current rows as a file stream, whose checkpoint is good for one ``generation``."""
+        version, names = self._version, self.schema.names
+        rows = open_files(self.schema).parquet(self._pattern(version.folders))
+        if not version.updates:
+            return rows
+        latest = self._updates(self.schema).groupBy(version.key).agg(F.expr(_LATEST_VERSION))
+        updates = open_files(_with_versions(self.schema)).parquet(self._pattern(version.updates))
+        current = updates.join(latest, latest.columns, "left_semi").where("not _deleted")
+        untouched = rows.join(latest, version.key, "left_anti")
+        return untouched.select(names).union(current.select(names))
+
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query for the current rows that any Spark session can run."""
+        version, listed, key = self._version, ", ".join(columns), ", ".join(self._version.key)
+        stored, updates = (
+            f"parquet.`{self._pattern(names).replace('`', '``')}`"
+            for names in (version.folders, version.updates)
+        )
+        if not version.updates:
+            return f"SELECT {listed} FROM {stored}"
+        return f"""WITH latest AS (SELECT {key}, {_LATEST_VERSION} FROM {updates} GROUP BY {key})
+            SELECT {listed} FROM {stored} ANTI JOIN latest USING ({key})
+            UNION ALL
+            SELECT {listed} FROM {updates} SEMI JOIN latest USING ({key}, _version)
+            WHERE NOT _deleted"""
+
+    def note(self, progress: Mapping) -> None:
+        """Store progress without changing a row."""
+        self._store(replace(self._version, progress={**self.progress, **progress}))
+
+    def rewind(self, is_wanted: Callable[[Mapping], bool]) -> bool:
+        """Return to the last version with the wanted progress, if its files are still there."""
+        versions = map(self._load, range(self._version.number, 0, -1))
+        version = next((each for each in versions if is_wanted(each.progress)), None)
+        if is_intact := version and all(map(self._folder.has, version.folders + version.updates)):
+            self._store(version)
+        return bool(is_intact)
+
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        folders = [self._write(rows)]
-        self._commit(rows.schema, progress, folders=folders, updates=[], update_bytes=0)
+        self._commit(rows.schema, progress, _Version(), folders=[self._write(rows)])
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add rows, all of them or none, to a table that is never upserted to."""
-        folders = [*self._version.folders, self._write(rows)]
-        self._commit(self._widened(rows.schema), progress, folders=folders)
+        folders, schema = [*self._version.folders, self._write(rows)], self._widened(rows.schema)
+        self._commit(schema, progress, folders=folders, generation=self.generation)
+        if self._version.number % APPENDS_PER_MERGE == 0:
+            self.merge_small_files()
+
+    def remove(self, condition: Column) -> None:
+        """Take rows out of a table that is never upserted to. Only their folders are rewritten."""
+        rows = self._scan(self._version.folders, self._stored_schema)
+        hits = collect_small(rows.where(condition).selectExpr(f"{_FOLDER_NAME} folder").distinct())
+        holders = tuple(row["folder"] for row in hits)
+        if old := [name for name in self._version.folders if name.startswith(holders)]:
+            kept = self._scan(old, self._stored_schema).where(~condition.eqNullSafe(True))
+            self._swap(old, [self._write(kept)])
 
     def replace_partitions(
         self, rows: DataFrame, column: str, partitions: Collection[str] | None = None
@@ -136,7 +214,7 @@ class Table:
         progress: Mapping | None = None,
         deleted: str = "false",
     ) -> None:
-        """Let each row, one per key, take the place of all stored rows with that key.
+        """Let the rows of each key, usually one, take the place of all stored rows with it.
 
         Rows for which the condition ``deleted`` holds only remove the stored ones. Just the given
         rows are written; the table as a whole is rewritten when enough of them have piled up.
@@ -150,21 +228,65 @@ class Table:
         )
         if len(earlier.updates) >= MAX_UPDATE_FOLDERS:
             combined = self._updates(schema).unionByName(updates, allowMissingColumns=True)
-            updates = latest_per_key(combined, key, ["_version"])
-            earlier = replace(earlier, updates=[], update_bytes=0)
+            updates = _newest(combined, key)
+            earlier = replace(earlier, updates=[], update_bytes=0, update_rows=0)
         name = self._write(updates)
         size = earlier.update_bytes + self._folder.bytes_in(name)
         self._commit(
-            schema, progress, key=list(key), updates=[*earlier.updates, name], update_bytes=size
+            schema,
+            progress,
+            key=list(key),
+            updates=[*earlier.updates, name],
+            update_bytes=size,
+            update_rows=earlier.update_rows + self._scan([name], _UPDATE_COLUMNS).count(),
         )
         if size >= MIN_REWRITE_BYTES and size > MAX_UPDATE_SHARE * self._stored_bytes():
-            self.compact()
+            self.replace(self._rows(self._version.folders, self._stored_schema), self.progress)
+
+    @property
+    def is_partitioned(self) -> bool:
+        return any(map(_partition_of, self._version.folders))
+
+    def files(self) -> DataFrame:
+        """The ``folder``, ``name`` and ``length`` of the data files, except those of updates."""
+        paths = [literal_path(self._folder.path(name)) for name in self._version.folders]
+        return self.spark.read.load(paths, "binaryFile").selectExpr(
+            f"{_FOLDER_NAME} as folder", "_metadata.file_name as name", "length"
+        )
+
+    def merge_small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the small files of folders whose files average under a quarter of the target.
 
-    def compact(self) -> None:
-        """Rewrite a table that was appended or upserted to as one folder of plain Parquet files."""
-        if any(map(_partition_of, self._version.folders)):
-            raise ValueError(f"{self.location} is partitioned, and so never needs compacting")
-        self.replace(self._rows(self._version.folders, self._stored_schema), self.progress)
+        Files of half the target or more stay. The merged files take over only if they hold as many
+        rows. Merging can shrink rows a lot, so it is repeated for as long as it saves files.
+        """
+        large = f"collect_list(if(2 * length >= {target_bytes:d}, folder || '/' || name, null))"
+        while True:
+            folders = collect_small(
+                self.files()
+                .groupBy("folder")
+                .agg(
+                    F.expr("avg(length) as mean"),
+                    F.expr(f"{large} as large"),
+                    F.expr(f"count_if(2 * length < {target_bytes:d}) as small"),
+                    F.expr(f"sum(if(2 * length < {target_bytes:d}, length, 0)) as bytes"),
+                )
+                .where(f"4 * mean < {target_bytes:d}")
+            )
+            count = max(round(sum(each["bytes"] for each in folders) / target_bytes), 1)
+            if sum(each["small"] for each in folders) <= count:
+                return
+            old, kept = [f["folder"] for f in folders], [n for f in folders for n in f["large"]]
+            rows = self._scan(old, self._stored_schema)
+            rows = rows.where(f"2 * _metadata.file_size < {target_bytes:d}").select("*")
+            merged = self._write(rows.repartition(count))
+            if self._scan([merged], self._stored_schema).count() != rows.count():
+                raise RuntimeError(f"the merged files of {self.location} differ in their rows")
+            self._swap(old, [*sorted(kept), merged])
+
+    def _swap(self, old: Collection[str], new: Sequence[str]) -> None:
+        others = [name for name in self._version.folders if name not in old]
+        self._commit(self._stored_schema, None, folders=[*others, *new])
 
     @property
     def _stored_schema(self) -> StructType:
@@ -179,18 +301,31 @@ class Table:
         paths = [literal_path(self._folder.path(name)) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _pattern(self, names: Sequence[str]) -> str:
+        listed = ",".join(name.removeprefix("data/") for name in names)
+        return f"{literal_path(self.location)}/data/{{{listed}}}"
+
     def _updates(self, schema: StructType) -> DataFrame:
-        return self._scan(self._version.updates, StructType([*schema, *_UPDATE_COLUMNS]))
+        return self._scan(self._version.updates, _with_versions(schema))
 
-    def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        rows, key = self._scan(folders, schema), self._version.key
-        if not self._version.updates:
+    def _rows(
+        self,
+        folders: Sequence[str],
+        schema: StructType,
+        wanted: Callable[[DataFrame], DataFrame] | None = None,
+        by_key: bool = False,
+    ) -> DataFrame:
+        """The rows that ``wanted`` keeps. If it goes ``by_key``, it may see old versions too."""
+        version, wanted = self._version, wanted or (lambda rows: rows)
+        rows = wanted(self._scan(folders, schema))
+        if not version.updates:
             return rows
-        updates = self._updates(schema)
-        untouched = rows.join(updates.select(key), key, "left_anti").select(schema.names)
-        if len(self._version.updates) > 1:
-            updates = latest_per_key(updates, key, ["_version"])
-        return untouched.union(updates.where("not _deleted").select(schema.names))
+        updates = wanted(self._updates(schema)) if by_key else self._updates(schema)
+        untouched = rows_without_keys(rows, updates, version.key, version.update_rows)
+        if len(version.updates) > 1:
+            updates = _newest(updates, version.key)
+        current = updates.where("not _deleted").select(schema.names)
+        return untouched.union(current if by_key else wanted(current))
 
     def _widened(self, schema: StructType) -> StructType:
         """The stored columns followed by the new ones, which older rows read as null."""
@@ -202,18 +337,40 @@ class Table:
         rows.write.parquet(self._folder.path(name))
         return name
 
-    def _commit(self, schema: StructType, progress: Mapping | None, **changes) -> None:
-        version = replace(
-            self._version,
-            number=self._version.number + 1,
-            schema=schema.toNullable().jsonValue(),
-            progress=dict(progress or {}),
-            **changes,
-        )
-        name = f"_versions/{version.number:010d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+    def _commit(
+        self, schema: StructType, progress: Mapping | None, base: _Version | None = None, **changes
+    ) -> None:
+        base = base or self._version
+        changes = {"generation": self._version.number + 1} | changes
+        progress = {**base.progress, **(progress or {})}
+        columns = schema.toNullable().jsonValue()
+        self._store(replace(base, schema=columns, progress=progress, **changes))
+        if self._on_change:
+            self._on_change(self)
+
+    def _store(self, version: _Version) -> None:
+        version = replace(version, number=self._version.number + 1)
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version
 
+    def _load(self, number: int) -> _Version:
+        stored = json.loads(self._folder.read_text(_version_file(number))) if number else {}
+        return _Version(**stored)
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _with_versions(schema: StructType) -> StructType:
+    return StructType([*schema, *_UPDATE_COLUMNS])
+
+
+def _newest(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of each key's last upsert. A key has about one row per folder, so none is hot."""
+    latest = F.max("_version").over(Window.partitionBy(*key))
+    return updates.withColumn("_latest", latest).where("_version = _latest").drop("_latest")
+
 
 def _new_folder_name() -> str:
     return f"data/{uuid4().hex}"

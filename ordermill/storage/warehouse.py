@@ -3,7 +3,8 @@
 import atexit
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from threading import Lock
 from uuid import uuid4
 
@@ -11,21 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.concurrency import together
 from ordermill.operators.constraints import ConstraintError, broken_rules
-from ordermill.schemas import TableSpec
+from ordermill.schemas import DATASETS, TableSpec
 from ordermill.storage.files import Folder
 from ordermill.storage.scratch import local_rows, scratch_path
 from ordermill.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_FACTS = {dataset.fact.name: dataset.fact for dataset in DATASETS}
+_SERVED = {*_FACTS, *(dataset.staging.name for dataset in DATASETS)}
+
+_TRIAL_COMMENT = "trial run"
+
 
 class Warehouse:
     """All tables and stream checkpoints below one folder.
 
     The catalog databases are named after the folder: ``s3a://lake/shop`` has ``shop_staging`` and
-    ``shop_analytics``. Without a folder this is a trial run, whose tables last until the
-    application ends.
+    ``shop_analytics``. The first has a view of each fact and staging table, which is renewed after
+    every write. Without a folder this is a trial run, whose tables last until the application ends.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -34,10 +41,15 @@ class Warehouse:
         self._folder = Folder(spark, location or scratch_path(spark, "trial"))
         self.location = self._folder.location
         self._name = re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII).lower()
-        self._catalog_lock = Lock()
+        self._catalog_lock, self._own_databases = Lock(), set()
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        return Table(self.spark, self._folder.path(name), schema)
+        on_change = self.serve if name in _SERVED else None
+        return Table(self.spark, self._folder.path(name), schema, on_change)
+
+    def tables(self) -> dict[str, Table]:
+        found = {name: self.table(name) for name in sorted(self._folder.names_in(""))}
+        return {name: table for name, table in found.items() if table.exists}
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole, and return its rows as stored."""
@@ -47,74 +59,105 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make the current version of each table a temporary view of its name, for use in SQL."""
-        for name in self._folder.names_in(""):
-            if (table := self.table(name)).exists:
-                table.read().createOrReplaceTempView(f"`{name}`")
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(f"`{name}`")
+
+    def serve(self, table: Table) -> None:
+        """Make the table's views in the catalog show its current rows."""
+        name = table.location.rpartition("/")[2]
+        query = table.as_sql(_FACTS[name].columns if name in _FACTS else table.schema.names)
+        for database in {self._database("staging"), *self._folder.names_in("_served_in")}:
+            if not self.spark.catalog.databaseExists(database):
+                self._create_database(database)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+    def also_serve_in(self, database: str) -> None:
+        """From now on, have all jobs on this output keep their views in that database too."""
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"{database} is not a plain database name")
+        if self._is_trial and self.spark.catalog.databaseExists(database):
+            if self.spark.catalog.getDatabase(database).description != _TRIAL_COMMENT:
+                raise ValueError(f"a trial run must not replace the views of {database}")
+        if not self._folder.has(f"_served_in/{database}"):
+            self._folder.make_folder(f"_served_in/{database}")
 
     def checkpoint(self, stream: str) -> str:
         """A stream's checkpoint lies beside its tables, since each is useless without the other."""
         return self._folder.path(f"_checkpoints/{stream}")
 
-    def staging_table(self, spec: TableSpec) -> str:
-        """Create the raw, append-only table if it is absent, and return its catalog name."""
-        return self._register("staging", spec, self._folder.path(f"{spec.name}.parquet"))
-
-    def save_report(self, spec: TableSpec, rows: Sequence[Mapping]) -> DataFrame:
+    def save_report(
+        self, spec: TableSpec, rows: Sequence[Mapping], restated: Collection[date] = ()
+    ) -> DataFrame:
         """Upsert daily report rows by ingestion date into an analytics table, created if absent.
 
         A row that breaks the table's rules is logged and left out, but all rows are returned. The
-        table has one row per day, so it is rewritten as one file that any SQL client can read.
+        stored rows of ``restated`` days go even if there is no new one. The table has one row per
+        day, so it is rewritten as one file that any SQL client can read.
         """
         passed = publishable(spec, rows)
         table = self.table(spec.name, spec.schema)
         content = local_rows(self.spark, passed, spec.schema)
         if table.exists:
-            is_rerun = F.col("ingestion_date").isin([row["ingestion_date"] for row in passed])
-            content = table.read().where(~is_rerun).union(content)
-        table.replace(content.coalesce(1))
-        (location,) = table.data_folders
-        self._register("analytics", spec, location)
-        return local_rows(self.spark, rows, spec.schema)
+            days = [*restated, *(row["ingestion_date"] for row in passed)]
+            content = table.read().where(~F.col("ingestion_date").isin(days)).union(content)
+        _, name, result = together(
+            self.spark,
+            lambda: table.replace(content.coalesce(1)),
+            lambda: self.create_report_table(spec),
+            lambda: local_rows(self.spark, rows, spec.schema),
+        )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(*table.data_folders)}")
+        return result
+
+    def create_report_table(self, spec: TableSpec) -> str:
+        """Create the analytics table, without rows, if it is absent. Returns its name."""
+        name = f"{self._database('analytics')}.{spec.name}"
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
+            place = f"LOCATION {_quoted(self._folder.path('_databases/no_rows'))}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {place}")
+        return name
 
-    def save_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> str:
-        """Replace a catalog table, and return its name. With 0 ``buckets``, it is a plain one.
+    def save_bucketed(
+        self, name: str, parts: Sequence[DataFrame], key: str, buckets: int, properties: Mapping
+    ) -> str:
+        """Replace a catalog table by the rows of all parts, and return its name.
 
         The rows go to a new folder under a name of their own, which then takes over the old name.
         """
         database, version = self._database("bucketed"), f"{name}_{uuid4().hex}"
-        writer = rows.write
-        if buckets:
-            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        folder = self._folder.path(f"_bucketed/{version}")
-        writer.saveAsTable(f"{database}.{version}", "parquet", path=folder)
+        folder, new = self._folder.path(f"_bucketed/{version}"), f"{database}.{version}"
+        for rows in parts:
+            writer = rows.write.bucketBy(buckets, key).sortBy(key)
+            writer.saveAsTable(new, "parquet", "append", path=folder)
+        listed = ", ".join(f"{_quoted(k)} = {_quoted(value)}" for k, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {new} SET TBLPROPERTIES ({listed})")
         self.spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        self.spark.sql(f"ALTER TABLE {database}.{version} RENAME TO {database}.{name}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {database}.{name}")
         return f"{database}.{name}"
 
-    def _register(self, area: str, spec: TableSpec, location: str) -> str:
-        """Point the catalog table at a folder, creating it if it is absent, and return its name."""
-        name, place = f"{self._database(area)}.{spec.name}", f"LOCATION {_quoted(location)}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET {place}")
-        else:
-            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {place}")
-        return name
-
     def _database(self, area: str) -> str:
         """Create the area's database if it is absent. Another output's of that name is refused."""
-        name, location = f"{self._name}_{area}", self._folder.path(f"_databases/{area}")
+        name = f"{self._name}_{area}"
         with self._catalog_lock:
-            if not self.spark.catalog.databaseExists(name):
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-                if self._is_trial:
-                    _drop_at_exit(self.spark, name)
+            if name in self._own_databases:
                 return name
-        owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-        if Folder(self.spark, owner).location != location:
-            raise ValueError(f"database {name} already belongs to {owner}")
+            if self.spark.catalog.databaseExists(name):
+                owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+                if not Folder(self.spark, owner).location.startswith(f"{self.location}/"):
+                    raise ValueError(f"database {name} already belongs to {owner}")
+            else:
+                self._create_database(name)
+            self._own_databases.add(name)
         return name
 
+    def _create_database(self, name: str) -> None:
+        place = f"LOCATION {_quoted(self._folder.path(f'_databases/{name}'))}"
+        comment = f"COMMENT '{_TRIAL_COMMENT}'" if self._is_trial else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {comment} {place}")
+        if self._is_trial:
+            _drop_at_exit(self.spark, name)
+
 
 def publishable(spec: TableSpec, rows: Sequence[Mapping]) -> list[Mapping]:
     """The report rows that keep the rules of their table. The others are logged as errors."""

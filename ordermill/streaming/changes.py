@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.concurrency import together
 from ordermill.functions.days import IN_TRANSIT_SINCE, ORDER_DAY, is_late
-from ordermill.operators.joins import find_hot_keys, rows_with_keys, skew_join
+from ordermill.operators.joins import find_hot_keys, skew_join
 from ordermill.plans.holidays import holiday_report_from_counts, placed_in
 from ordermill.schemas import (
     AGG_PUBLIC_HOLIDAY,
@@ -52,8 +52,11 @@ def stream_shipment_upsert(
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     shipments = LatestRows(warehouse, FACT_SHIPMENTS.name, FACT_SHIPMENTS.schema, "shipment_id")
     shipments.start_from(inputs.shipments)
-    feed = inputs.read_stream(SHIPMENT_CHANGES, pace)
-    checkpoint = warehouse.checkpoint("shipment_upsert")
+    feed = inputs.read_stream(SHIPMENT_CHANGES, pace).rows
+    # A load that replaces the table clears this note, and the whole feed is then merged again.
+    if "feed" not in shipments.table.progress:
+        shipments.table.note({"feed": shipments.table.generation})
+    checkpoint = warehouse.checkpoint(f"shipment_upsert_{shipments.table.progress['feed']}")
     for_each_batch(feed, checkpoint, pace, lambda batch, _: shipments.merge(batch))
     return shipments.table.read()
 
@@ -68,11 +71,11 @@ def stream_order_dedupe(
     def append_unseen(batch: DataFrame, _: int) -> None:
         unseen = batch.dropDuplicates(["change_id"])
         if table.exists:
-            seen = rows_with_keys(table.read().select("change_id"), batch, "change_id")
+            seen = table.read_keys(batch, "change_id").select("change_id")
             unseen = unseen.join(seen, "change_id", "left_anti")
         table.append(unseen)
 
-    feed = Inputs(spark, source).read_stream(ORDER_CHANGES, pace)
+    feed = Inputs(spark, source).read_stream(ORDER_CHANGES, pace).rows
     for_each_batch(feed, warehouse.checkpoint("order_dedupe"), pace, append_unseen)
     return table.read()
 
@@ -115,7 +118,7 @@ def stream_holiday_orders(
     def apply(batch: DataFrame, _: int) -> None:
         nonlocal report
         winners = materialize(orders.newer(batch.selectExpr("*", ORDER_DAY)))
-        replaced = rows_with_keys(orders.table.read(), winners, "order_id")
+        replaced = orders.table.read_keys(winners, "order_id")
         orders.table.upsert(winners, ["order_id"], counts_after(winners, replaced))
         report = write_report()
 
@@ -123,7 +126,7 @@ def stream_holiday_orders(
         facts = placed_in(inputs.orders, year).selectExpr("order_id", ORDER_DAY)
         orders.start_from(facts, counts_after(facts, facts.limit(0)))
     report, checkpoint = None, warehouse.checkpoint(f"holiday_orders_{year}")
-    for_each_batch(inputs.read_stream(ORDER_CHANGES, pace), checkpoint, pace, apply)
+    for_each_batch(inputs.read_stream(ORDER_CHANGES, pace).rows, checkpoint, pace, apply)
     return write_report() if report is None else report
 
 
@@ -147,19 +150,20 @@ def stream_late_shipments(
     def apply(batch: DataFrame, _: int) -> None:
         of_orders, of_shipments = batch.where("is_order"), batch.where("not is_order")
         together(spark, lambda: orders.merge(of_orders), lambda: shipments.merge(of_shipments))
-        affected, their_orders = shipments.table.read(), orders.table.read()
         if late.exists:
-            changed = rows_with_keys(affected, of_shipments, "shipment_id")
-            reordered = rows_with_keys(affected.dropna(), of_orders, "order_id")
+            changed = shipments.table.read_keys(of_shipments, "shipment_id")
+            reordered = shipments.table.read_keys(of_orders, "order_id").dropna()
             affected = materialize(changed.union(reordered).distinct())
-            their_orders = rows_with_keys(their_orders, affected, "order_id")
+            their_orders = orders.table.read_keys(affected, "order_id")
+        else:
+            affected, their_orders = shipments.table.read(), orders.table.read()
         verdicts = _verdicts(affected, their_orders, rules)
         late.upsert(verdicts, ["shipment_id"], deleted="days_to_ship is null")
 
-    order_feed = inputs.read_stream(ORDER_CHANGES, pace).selectExpr(
+    order_feed = inputs.read_stream(ORDER_CHANGES, pace).rows.selectExpr(
         "true as is_order", "change_id", "order_id", "product_id", ORDER_DAY
     )
-    shipment_feed = inputs.read_stream(SHIPMENT_CHANGES, pace).selectExpr(
+    shipment_feed = inputs.read_stream(SHIPMENT_CHANGES, pace).rows.selectExpr(
         "false as is_order", "change_id", "shipment_id", "order_id", IN_TRANSIT_SINCE
     )
     feeds = order_feed.unionByName(shipment_feed, allowMissingColumns=True)

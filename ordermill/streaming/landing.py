@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ordermill.schemas import LANDING_LINES
 from ordermill.settings import ALL_AT_ONCE, Pace
-from ordermill.sources.landing import FILE, LandingFolder, landing_location
+from ordermill.sources.landing import FILE, LandingFolder, landing_location, report_hidden_files
 from ordermill.sources.tables import MissingInputError, Source, file_stream
 from ordermill.storage.files import Folder, literal_path
-from ordermill.storage.scratch import collect_small
+from ordermill.storage.ledger import Ledger
+from ordermill.storage.scratch import collect_small, scratch_scope
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.batches import for_each_batch
 
@@ -19,33 +20,38 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 
 
 def for_new_files(
-    spark: SparkSession,
     source: Source,
-    checkpoint: str,
+    ledger: Ledger,
     pace: Pace,
     load: Callable[[LandingFolder, int], None],
+    whole_drops: bool = False,
 ) -> None:
-    """Call ``load`` with each batch of files that no earlier run has taken, and its number.
+    """Call ``load`` with each batch of files that the ledger doesn't have yet, and its number.
 
-    The stream keeps track of the files, and ``load`` reads them, because telling a header from a
-    data line takes a look at the whole file. The parts of a file must come in one batch.
+    The stream only notes the names of new files. The ledger then forms the batches, of whole files
+    or whole drops in date order, whatever the sizes and modification times of their parts.
     """
+    spark = ledger.table.spark
     location = landing_location(spark, source)
     if Folder(spark, location).has(f"{LANDING_LINES.name}.parquet"):
         raise MissingInputError(f"{location} holds an archive of lines, but a stream needs files")
+    report_hidden_files(spark, location)
     files = (
-        file_stream(spark, _FILE_COLUMNS, pace)
+        file_stream(spark, _FILE_COLUMNS, ALL_AT_ONCE)
         .load(literal_path(location), "binaryFile", recursiveFileLookup=True)
         .select("_metadata.file_path")
     )
 
-    def load_batch(batch: DataFrame, number: int) -> None:
-        uris = [row["file_path"] for row in collect_small(batch)]
-        landing = LandingFolder(spark, location, uris=uris)
-        if landing.files:
-            load(landing, number)
+    def note_and_load(names: DataFrame, _: int) -> None:
+        uris = [row["file_path"] for row in collect_small(names)]
+        arrived = LandingFolder(spark, location, uris=uris)
+        ledger.add(arrived.parts(), pace.files_per_batch, whole_drops)
+        for batch in ledger.pending():
+            with scratch_scope(spark):
+                load(LandingFolder(spark, location, uris=ledger.uris_of(batch)), batch)
+            ledger.finish(batch)
 
-    for_each_batch(files, checkpoint, pace, load_batch)
+    for_each_batch(files, ledger.checkpoint, pace, note_and_load)
 
 
 def stream_new_files(
@@ -53,7 +59,8 @@ def stream_new_files(
 ) -> DataFrame:
     """Append the data lines of each new file in the landing folder to ``raw_lines``, unparsed.
 
-    Returns the lines and characters that the table holds of each file.
+    Returns the lines and characters that the table holds of each file. Fails if a new part turns
+    up in a file that is loaded already.
     """
     warehouse = Warehouse(spark, output)
     table = warehouse.table("raw_lines", LANDING_LINES.schema)
@@ -62,7 +69,7 @@ def stream_new_files(
         if not table.has_batch(batch):
             table.append(landing.read().lines, {"batch": batch})
 
-    for_new_files(spark, source, warehouse.checkpoint("new_files"), pace, append)
+    for_new_files(source, Ledger(warehouse, "raw_files"), pace, append)
     by_file = table.read().groupBy(FILE)
     return by_file.agg(
         F.expr("count(*) as lines_loaded"), F.expr("sum(length(line)) as chars_loaded")

@@ -4,6 +4,8 @@ There is no watermark: an order may be entered any time after its day, and the s
 row per day or product.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +16,54 @@ from ordermill.plans.pairs import dated
 from ordermill.plans.products import most_reviewed_first, review_totals, star_shares
 from ordermill.schemas import FACT_ORDERS, FACT_REVIEWS, STAR_COLUMNS
 from ordermill.settings import ALL_AT_ONCE, Pace
-from ordermill.sources.tables import Inputs, Source
+from ordermill.sources.tables import Inputs, Source, Stream
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.batches import for_each_batch
 
 
 def _keep_current(
-    totals: DataFrame, key: str, name: str, warehouse: Warehouse, pace: Pace
+    totals: Stream,
+    key: str,
+    name: str,
+    warehouse: Warehouse,
+    pace: Pace,
+    after_batch: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    table, checkpoint = warehouse.table(name, totals.schema), warehouse.checkpoint(name)
-    for_each_batch(totals, checkpoint, pace, lambda rows, _: table.upsert(rows, [key]))
+    """If the source's rows were replaced, a new checkpoint counts them from nothing."""
+    table = warehouse.table(name, totals.rows.schema)
+
+    def store(rows: DataFrame, batch: int) -> None:
+        if batch == 0:
+            table.replace(rows)
+        else:
+            table.upsert(rows, [key])
+        if after_batch:
+            after_batch(table.read())
+
+    for_each_batch(totals.rows, warehouse.checkpoint(f"{name}_{totals.generation}"), pace, store)
     return table.read()
 
 
 def stream_review_scores(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = ALL_AT_ONCE
 ) -> DataFrame:
-    """Keep each product's review count, points and star shares current, and name the leader."""
-    reviews = Inputs(spark, source).read_stream(FACT_REVIEWS, pace)
+    """Keep each product's review count, points and star shares current, and name the leader.
+
+    After each batch, ``review_scores`` has all products and ``review_leader`` the most reviewed.
+    """
+    reviews, generation = Inputs(spark, source).read_stream(FACT_REVIEWS, pace)
     figures = ["num_reviews", "tt_review_points", *STAR_COLUMNS.values()]
     totals = review_totals(reviews).withColumns(star_shares()).select("product_id", *figures)
-    scores = _keep_current(totals, "product_id", "review_scores", Warehouse(spark, output), pace)
-    leaders = [row.product_id for row in scores.orderBy(most_reviewed_first()).take(1)]
+    warehouse = Warehouse(spark, output)
+    leader = warehouse.table("review_leader", totals.schema)
+
+    def name_leader(scores: DataFrame) -> None:
+        leader.replace(scores.orderBy(most_reviewed_first()).limit(1))
+
+    scores = _keep_current(
+        Stream(totals, generation), "product_id", "review_scores", warehouse, pace, name_leader
+    )
+    leaders = [row.product_id for row in leader.read().collect()]
     return scores.withColumn("is_best", F.col("product_id").isin(leaders))
 
 
@@ -44,8 +72,9 @@ def stream_daily_order_totals(
 ) -> DataFrame:
     """Keep the orders, units and revenue of each order day current, however late an order comes."""
     inputs = Inputs(spark, source)
+    orders, generation = inputs.read_stream(FACT_ORDERS, pace)
     sums = (
-        dated(inputs.read_stream(FACT_ORDERS, pace))
+        dated(orders)
         .groupBy(F.expr(ORDER_DAY))
         .agg(
             F.expr("count(*) as order_count"),
@@ -56,4 +85,5 @@ def stream_daily_order_totals(
     totals = with_holiday_flag(sums, inputs.dates, "order_day").select(
         "order_day", "is_public_holiday", "order_count", "units", "revenue"
     )
-    return _keep_current(totals, "order_day", "daily_order_totals", Warehouse(spark, output), pace)
+    stream, warehouse = Stream(totals, generation), Warehouse(spark, output)
+    return _keep_current(stream, "order_day", "daily_order_totals", warehouse, pace)

@@ -1,20 +1,34 @@
 """The daily runs from end to end, with stops at each of their writes."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from ordermill.jobs.daily import daily_full_load, incremental_daily_load
+from ordermill.jobs.changes import merge_order_changes
+from ordermill.jobs.daily import (
+    daily_full_load,
+    incremental_daily_load,
+    increments_on_full_load,
+    withdraw_bad_drop,
+)
+from ordermill.jobs.layout import compact_appended_tables
+from ordermill.jobs.products import conform_dim_products
+from ordermill.jobs.quality import dedupe_fact_orders
 from ordermill.schemas import DAILY_REPORTS, DATASETS
+from ordermill.settings import Pace
 from ordermill.sources.tables import MissingInputError
 from ordermill.storage.warehouse import Warehouse
+from ordermill.streaming.totals import stream_daily_order_totals, stream_review_scores
 from tests.support.failures import stopped_before_commit_of
 from tests.support.tables import (
     ORDER_HEADER,
     REVIEW_HEADER,
     SHIPMENT_HEADER,
     calendar_day,
+    change,
+    order,
     write_files,
     write_tables,
 )
@@ -28,6 +42,13 @@ SECOND_DROP = {
     "reviews/2022-09-02/a.csv": [REVIEW_HEADER, "5,4"],
     "shipment_deliveries/2022-09-02/a.csv": [SHIPMENT_HEADER, "1,1,2021-01-07,2021-01-09", "?"],
 }
+# It lies between the other two if the second is moved to the third day.
+BAD_DROP = {
+    "orders/2022-09-02/bad.csv": [ORDER_HEADER, "1,9,2020-05-05,6,1,1,1", "3,9,,5,1,1,1", "?"],
+    "reviews/2022-09-02/bad.csv": [REVIEW_HEADER, "5,1", "5,1"],
+    "shipment_deliveries/2022-09-02/bad.csv": [SHIPMENT_HEADER, "1,2,,"],
+}
+THIRD_DROP = {name.replace("09-02", "09-03"): lines for name, lines in SECOND_DROP.items()}
 TABLES = [
     *(name for dataset in DATASETS for name in (dataset.fact.name, dataset.quarantine)),
     *(report.name for report in DAILY_REPORTS),
@@ -101,19 +122,142 @@ def test_daily_runs_read_only_new_files_and_equal_one_run(
 
 
 def test_stops_at_each_step_lose_and_repeat_nothing(spark, both_drops, output, undisturbed):
-    for table in ("daily_runs", "rejected_reviews", "fact_reviews", "agg_shipments"):
+    steps = "loaded_files superseded_orders fact_orders agg_shipments daily_runs loaded_files"
+    for table in steps.split():
         with stopped_before_commit_of(table):
             incremental_daily_load(spark, both_drops, output)
     runs = incremental_daily_load(spark, both_drops, output)
     assert (sorted(runs.collect()), contents(spark, output)) == undisturbed
 
 
-def test_a_drop_that_arrives_late_does_not_undo_a_later_one(
+def test_stops_within_an_append_repeat_no_review(spark, both_drops, output, undisturbed):
+    for table in ("rejected_reviews", "fact_reviews", "daily_runs"):
+        with stopped_before_commit_of(table):
+            incremental_daily_load(spark, both_drops, output, pace=Pace(files_per_batch=1))
+    runs = incremental_daily_load(spark, both_drops, output)
+    assert (sorted(runs.collect()), contents(spark, output)) == undisturbed
+
+
+def test_a_late_drop_gets_its_row_and_later_ones_are_restated(
     spark, source, dimensions, output, undisturbed
 ):
     for drop in (SECOND_DROP, FIRST_DROP):
         runs = incremental_daily_load(spark, [write_files(source, drop), dimensions], output)
-    assert runs.collect() == undisturbed[0][-1:]
+        compact_appended_tables(spark, output)
+    assert (sorted(runs.collect()), contents(spark, output)) == undisturbed
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_batches_hold_whole_drops_whatever_their_parts_and_times(
+    spark, source, dimensions, output, undisturbed, files_per_batch
+):
+    files = (SECOND_DROP | FIRST_DROP).items()
+    parts = {f"{name}/part-{i}": [line] for name, lines in files for i, line in enumerate(lines)}
+    write_files(source, parts)
+    for second, name in enumerate(sorted(parts, reverse=True)):
+        os.utime(source / name, (second + 1, second + 1))
+    pace = Pace(files_per_batch)
+    runs = incremental_daily_load(spark, [source, dimensions], output, pace=pace)
+    assert (sorted(runs.collect()), contents(spark, output)) == undisturbed
+
+
+def test_a_tiny_drop_on_a_large_table_writes_little(spark, source, dimensions, output, monkeypatch):
+    many = [f"{i * 7919},{i * 31},2021-01-01,5,1,1,1" for i in range(200_000)]
+    write_files(source, FIRST_DROP | {"orders/2022-09-01/b.csv": [ORDER_HEADER, *many]})
+    daily_full_load(spark, [source, dimensions], output)
+    writer, sizes = type(spark.range(0).write), []
+    write = writer.parquet
+
+    def bytes_in(folder: str) -> int:
+        return sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+    monkeypatch.setattr(writer, "parquet", lambda w, to: (write(w, to), sizes.append(bytes_in(to))))
+    tiny = {"orders/2022-09-02/a.csv": [ORDER_HEADER, many[0], many[-1]]}
+    write_files(source, tiny | THIRD_DROP)
+    runs = incremental_daily_load(spark, [source, dimensions], output)
+    assert {run.orders_stored for run in runs.collect()} == {200_002}
+    assert 0 < 20 * sum(sizes) < bytes_in(f"{output}/fact_orders")
+
+
+def test_a_chain_of_jobs_shares_one_output(spark, source, dimensions, output, tmp_path):
+    def quantities() -> list[tuple]:
+        by_name = f"SELECT order_id, quantity FROM {Path(output).name}_staging.fact_orders"
+        return sorted(spark.newSession().sql(by_name).collect())
+
+    def merge(change_id: int) -> None:
+        (feed := tmp_path / f"feed{change_id}").mkdir()
+        changed = change(change_id, "2022-09-06", order(1, "2021-01-01", 5, quantity=change_id))
+        merge_order_changes(spark, [output, write_tables(feed, order_changes=[changed])], output)
+
+    def load(day: int, *lines: str):
+        write_files(source, {f"orders/2022-09-0{day}/more.csv": [ORDER_HEADER, *lines]})
+        return increments_on_full_load(spark, [source, dimensions], output)
+
+    write_files(source, FIRST_DROP)
+    load(1, *["3,9,,5,1,1,1"] * 2)
+    assert quantities() == [(1, 1), (2, 1), (3, 1), (3, 1)]
+    conform_dim_products(spark, [write_tables(tmp_path, dim_products=[(5, "Old")]), output], output)
+    load(2, "2,9,,5,1,2,1")
+    merge(9)
+    with pytest.raises(ValueError, match="has its own orders"):
+        dedupe_fact_orders(spark, write_tables(tmp_path, fact_orders=[]), output)
+    assert quantities() == [(1, 9), (2, 2), (3, 1), (3, 1)]
+    dedupe_fact_orders(spark, output, output)
+    merge(5)
+    runs = sorted(load(3, "1,9,,5,1,3,1", "2,9,,5,1,3,1").collect())
+    assert quantities() == [(1, 9), (2, 3), (3, 1)]
+    assert [(run.load_kind, run.orders_stored, run.product_name) for run in runs] == [
+        ("full", 4, "Lamp"),
+        ("incremental", 4, "Lamp"),
+        ("incremental", 3, "Lamp"),
+    ]
+
+
+def test_increments_and_streams_go_on_after_each_full_load(spark, source, dimensions, output):
+    def streamed() -> tuple:
+        days = stream_daily_order_totals(spark, [output, dimensions], output)
+        stream_review_scores(spark, output, output)
+        leader = Warehouse(spark, output).table("review_leader").read().first()
+        return sorted(str(row.order_day) for row in days.collect()), leader.num_reviews
+
+    incremental_daily_load(spark, [write_files(source, FIRST_DROP), dimensions], output)
+    assert streamed() == (["2021-01-01", "2022-08-21"], 1)
+    with stopped_before_commit_of("fact_reviews"):
+        daily_full_load(spark, [write_files(source, SECOND_DROP), dimensions], output)
+    with pytest.raises(ValueError, match="make a full load first"):
+        incremental_daily_load(spark, [source, dimensions], output)
+    daily_full_load(spark, [source, dimensions], output)
+    names = [f"{Path(output).name}_staging.{dataset.fact.name}" for dataset in DATASETS]
+    assert [spark.table(name).count() for name in names] == [2, 2, 3]
+    assert streamed() == (["2021-01-01", "2022-08-21"], 2)
+    incremental_daily_load(spark, [write_files(source, BAD_DROP), dimensions], output)
+    assert [spark.table(name).count() for name in names] == [3, 4, 2]
+    assert streamed() == (["2020-05-05", "2022-08-21"], 4)
+
+
+@pytest.mark.parametrize("load", [incremental_daily_load, increments_on_full_load])
+def test_a_withdrawn_drop_leaves_no_trace(spark, source, dimensions, output, tmp_path, load):
+    repeat = {"orders/2022-09-01/b.csv": [ORDER_HEADER, "1,9,2021-01-01,5,1,7,1"]}
+    sources, bad_day = [source, dimensions], date(2022, 9, 2)
+    write_files(source, FIRST_DROP | repeat | THIRD_DROP)
+    never = str(tmp_path / f"never_{load.__name__}")
+    runs = sorted(load(spark, sources, never).collect())
+    load(spark, [write_files(source, BAD_DROP), dimensions], output)
+    for table in ("fact_orders", "agg_shipments"):
+        with stopped_before_commit_of(table):
+            withdraw_bad_drop(spark, sources, output, bad_day)
+    with pytest.raises(ValueError, match="withdrawal of 2022-09-02"):
+        load(spark, sources, output)
+    assert sorted(withdraw_bad_drop(spark, sources, output, bad_day).collect()) == [
+        ("orders", "bad.csv", 2, 1, "restored", date(2022, 9, 1), "b.csv", 2),
+        ("orders", "bad.csv", 3, 3, "removed", None, None, None),
+        ("reviews", "bad.csv", 2, 5, "removed", None, None, None),
+        ("reviews", "bad.csv", 3, 5, "removed", None, None, None),
+    ]
+    for day in (bad_day, date(2022, 9, 9)):
+        assert withdraw_bad_drop(spark, sources, output, day).isEmpty()
+    assert sorted(load(spark, sources, output).collect()) == runs
+    assert contents(spark, output) == contents(spark, never)
 
 
 def test_incremental_load_refuses_the_facts_of_another_job(spark, both_drops, output):

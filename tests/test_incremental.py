@@ -110,6 +110,17 @@ def test_each_new_file_is_appended_once(spark, source, output):
         ]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_a_file_in_parts_is_taken_whole(spark, source, output, files_per_batch):
+    parts = {"a.csv/part-0": ["head", "1", "2"], "a.csv/part-1": ["3"], "b.csv": ["head", "4"]}
+    write_files(source, {f"orders/2022-09-01/{name}": lines for name, lines in parts.items()})
+    loaded = stream_new_files(spark, source, output, Pace(files_per_batch))
+    assert sorted(row[2:4] for row in loaded.collect()) == [("a.csv", 3), ("b.csv", 1)]
+    write_files(source, {"orders/2022-09-01/a.csv/part-2": ["5"]})
+    with pytest.raises(Exception, match="loaded already: orders/2022-09-01/a.csv/part-2"):
+        stream_new_files(spark, source, output)
+
+
 def test_an_archive_is_not_taken_for_an_empty_landing_folder(spark, awkward_shop):
     with pytest.raises(MissingInputError, match="archive"):
         stream_new_files(spark, awkward_shop)
@@ -132,12 +143,17 @@ def test_shipment_counts_apply_no_drop_twice_after_stops(spark, awkward_shop, ou
         assert_matches_sql(counts, STATEMENTS["incremental_agg_shipments"], awkward_shop)
 
 
-def test_a_late_drop_counts_from_the_last_reported_day(spark, source, awkward_shop, output):
+def test_late_drops_and_a_lagging_feed_are_reported_on_their_own_days(spark, source, output):
     write_all_but(source, FEEDS)
-    for day in (9, 6, 7):
-        write_drop(source, day)
+    write_drop(source, 9)
+    incremental_agg_shipments(spark, source, output)
+    for feed in FEEDS:
+        write_tables(source, **{feed: [row for row in TABLES[feed] if row[1].day == 7]})
+        if feed == FEEDS[0]:
+            write_drop(source, 6)
         counts = incremental_agg_shipments(spark, source, output)
-    assert counts.collect() == [max(incremental_agg_shipments(spark, awkward_shop).collect())]
+        assert counts.count() == 3
+        assert_matches_sql(counts, STATEMENTS["incremental_agg_shipments"], source)
 
 
 def test_drops_merge_in_any_order_and_a_stopped_merge_changes_nothing(spark, source, output):

@@ -83,6 +83,23 @@ def test_a_file_in_an_unexpected_place_is_not_passed_over(spark, source):
         loads.load_fact_reviews(spark, source)
 
 
+def test_every_csv_file_is_loaded_or_named(spark, source, caplog):
+    loaded = ["reviews.csv", "reviews_2.csv", "Reviews.csv", "reviews (1).CSV"]
+    skipped = ["_reviews.csv", ".reviews.csv", "ratings.csv", "review/a.csv", "_old/reviews.csv"]
+    write_files(source, dict.fromkeys(loaded + skipped, [REVIEW_HEADER, "1,5"]))
+    assert loads.load_fact_reviews(spark, source).count() == len(loaded)
+    named = {message.partition(" is not loaded")[0] for message in caplog.messages}
+    assert named == {*skipped[:-1], "_old"}
+
+
+def test_a_load_leaves_the_settings_of_the_session_alone(spark, source):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.minPartitionNum")
+    before = session.conf.getAll
+    loads.load_fact_reviews(session, write_files(source, {"reviews.csv": [REVIEW_HEADER, "1,5"]}))
+    assert session.conf.getAll == before
+
+
 def test_manifest_names_the_missing_and_the_empty_inputs(spark, source, caplog):
     files = {"orders/a.csv": [ORDER_HEADER, "?"], "orders/b.csv": [], "reviews/a.csv": ["head", ""]}
     write_files(source, {name.replace("/", f"/{DROP}/"): lines for name, lines in files.items()})
@@ -102,15 +119,25 @@ def test_inferred_tables_get_the_narrowest_types_that_fit(spark, source, output)
     }
     loads.inferred_schema_load(spark, write_files(source, files), output)
     table = Warehouse(spark, output).table("inferred_gifts").read()
-    types = {"id": "bigint", "unit price": "double", "ID_": "string", "a.b": "string"}
+    types = {"id": "bigint", "unit price": "decimal(4,0)", "ID_": "string", "a.b": "string"}
     assert table.dtypes == list(types.items())
     assert_same_rows(table.collect(), [(1, 2.0, 'say "hi"', None), (None, 1000.0, None, None)])
 
 
+def test_inferred_numbers_keep_all_their_digits(spark, source, output):
+    lines = ["id,tiny,huge", f"{10**22 + 1},-1.5e-3,1e999", f"{10**22 + 2},007.25,2"]
+    loads.inferred_schema_load(spark, write_files(source, {"gifts.csv": lines}), output)
+    assert sorted(stored(spark, output, "inferred_gifts")) == [
+        (10**22 + 1, Decimal("-0.0015"), "1e999"),
+        (10**22 + 2, Decimal("7.25"), "2"),
+    ]
+
+
 def test_a_second_copy_doubles_the_staging_tables_and_numbers_on(spark, source, output):
-    too_fine = "0." + "1" * 19
+    too_fine, too_large = "0." + "1" * 19, "1234567890" * 4
+    extreme = f"1,2,,3,{too_fine},4,{too_large}"
     files = {
-        "orders.csv": ["any,header", "1,2, soon ,3,0.10,4,", f"1,2,,3,{too_fine},4,1", "x,,,,,,"],
+        "orders.csv": ["any,header", "1,2, soon ,3,0.10,4,", extreme, "x,,,,,,"],
         "reviews.csv": [REVIEW_HEADER, '7,"5, ""great"""', ",", "1,2,3"],
     }
     for _ in range(2):
@@ -118,11 +145,13 @@ def test_a_second_copy_doubles_the_staging_tables_and_numbers_on(spark, source,
     database = f"{Path(output).name}_staging"
     reviews = [(1, 7, '5, "great"'), (2, None, None), (3, 7, '5, "great"'), (4, None, None)]
     assert sorted(spark.table(f"{database}.staging_reviews").collect()) == reviews
-    orders = spark.table(f"{database}.staging_orders").where("order_date is not null")
-    assert orders.collect() == [(1, 2, " soon ", 3, Decimal("0.1"), 4, None)] * 2
+    orders = spark.table(f"{database}.staging_orders")
+    usual = (1, 2, " soon ", 3, Decimal("0.1"), 4, None, None, None)
+    exact = (1, 2, None, 3, Decimal(too_fine[:-1]), 4, None, too_fine, too_large)
+    assert orders.orderBy("order_date").collect() == [exact, exact, usual, usual]
     assert spark.table(f"{database}.staging_shipment_deliveries").isEmpty()
     refused = stored(spark, output, "refused_orders", "line_no", "reason")
-    assert_same_rows(refused, [(3, "precision"), (4, "value")] * 2)
+    assert_same_rows(refused, [(4, "value")] * 2)
 
 
 def test_reviews_are_not_appended_to_a_table_whose_ids_repeat(spark, source, output):

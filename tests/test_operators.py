@@ -53,21 +53,27 @@ def test_weighted_join_counts_the_pairs_of_a_key_that_is_hot_on_both_sides(spark
     assert sorted(pairs.collect()) == [(-1, a, 150_000 * 300_000) for a in (0, 1)]
 
 
-def test_weighted_join_is_exact_if_there_are_more_hot_keys_than_are_listed(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    rows = spark.range(3_000).selectExpr("id % 3 as key")
-    pairs = joins.weighted_join(rows, rows, "key", HotKeys(left={0: 4}))
-    assert sorted(pairs.collect()) == [(key, 1_000_000) for key in range(3)]
+def test_only_keys_that_outweigh_a_task_are_hot(spark):
+    even = spark.range(1_500 * 4_000).selectExpr("id % 1500 as key")
+    lookup, hot = spark.range(1_500).toDF("key"), spark.range(3_000_000).selectExpr("-1L as key")
+    assert joins.find_hot_keys("key", even, lookup) == HotKeys()
+    assert joins.find_hot_keys("key", even.union(hot), lookup).all == [-1]
 
 
-@pytest.mark.parametrize("listed_keys", [1, 1_000])
-def test_summing_join_adds_up_like_a_plain_join(spark, monkeypatch, listed_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed_keys)
+def test_weighted_join_is_exact_if_there_are_more_hot_keys_than_are_listed(spark):
+    rows = spark.range(200_000).selectExpr("id % 50 as key")
+    assert joins.find_hot_keys("key", rows, rows).repeats_everywhere
+    pairs = joins.weighted_join(rows, rows, "key")
+    assert sorted(pairs.collect()) == [(key, 4_000**2) for key in range(50)]
+
+
+@pytest.mark.parametrize("hot", [None, HotKeys(left={2: 4}, repeats_everywhere=True)])
+def test_summing_join_adds_up_like_a_plain_join(spark, hot):
     left = keyed(spark, 9_000, 2, "a").selectExpr("key", "a % 7 as kind", "nullif(a % 5, 0) as day")
     right = keyed(spark, 9_000, 2, "b").selectExpr("key", "b % 4 as other_day")
     amounts = {"pairs": F.lit(1), "gap": F.expr("other_day - day")}
     plain = left.join(right, "key").withColumns(amounts)
-    summed = joins.summing_join(left, right, "key", amounts, uses="day")
+    summed = joins.summing_join(left, right, "key", amounts, uses="day", hot=hot)
     assert summed.count() < left.count()
     assert_same_rows(*(rows.groupBy("kind").sum(*amounts).collect() for rows in (summed, plain)))
 

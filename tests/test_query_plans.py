@@ -9,6 +9,7 @@ import pytest
 
 from ordermill.jobs import products, shipments
 from ordermill.jobs.layout import bucket_facts_by_order
+from ordermill.operators import joins
 from ordermill.operators.merge import newer_rows
 from ordermill.plans import holidays, quality
 from ordermill.plans.pairs import pairs
@@ -16,10 +17,10 @@ from ordermill.schemas import ORDERS
 from ordermill.settings import FIRST_INGESTION_DATE
 from ordermill.sources import csv
 from ordermill.sources.landing import open_landing
-from ordermill.sources.tables import Inputs
+from ordermill.sources.tables import Inputs, MissingInputError
 from ordermill.storage.table import Table
 from tests.support.compare import assert_same_rows
-from tests.support.tables import ORDER_HEADER, write_files
+from tests.support.tables import ORDER_HEADER, order, shipment, write_files, write_tables
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8_000
@@ -43,6 +44,17 @@ def shuffles_in(rows) -> int:
     return len(re.findall(r"- Exchange ", plan_of(rows)))
 
 
+def rows_shuffled(rows) -> int:
+    """By all exchanges of a DataFrame that has been collected without adaptive execution."""
+
+    def below(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(below, children))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_holiday_report_scans_one_column_of_one_year(inputs):
     plan = plan_of(holidays.holiday_report(inputs.orders, inputs.dates, FIRST_INGESTION_DATE, 2021))
     assert "GreaterThanOrEqual(order_date,2021-01-01T00:00), LessThan(order_date,2022-01-01" in plan
@@ -61,16 +73,29 @@ def test_a_merge_scans_only_stored_rows_as_new_as_the_batch(inputs):
     assert re.search(r"DataFilters: \[.*change_id#\d+L >= Subquery.*shipment_changes", plan)
 
 
-def test_a_hot_key_in_an_upserted_table_is_split_among_tasks(spark, output, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.shuffle.partitions", 32)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+@pytest.fixture
+def upserted(spark, inputs, output) -> Table:
+    """90,000 rows, a third of them with one key, of which 100 neighbouring keys were updated."""
     table = Table(spark, output)
-    table.replace(spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) as key", "id"))
-    table.upsert(spark.range(1, 3).selectExpr("id as key", "0L as id"), ["key"])
-    rows = table.read()
-    assert len(rows.collect()) == 90_000 and "skew=true" in plan_of(rows)
+    table.replace(spark.range(90_000).selectExpr("if(id % 3 = 0, 50, id) as key", "id"))
+    for first in (0, 50):
+        table.upsert(spark.range(first, first + 50).selectExpr("id as key", "-id as id"), ["key"])
+    return table
+
+
+@pytest.mark.parametrize("broadcast_limit", [100, 99])
+def test_reading_an_upserted_table_shuffles_little(upserted, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    rows = upserted.read()
+    untouched = [(key, key) for key in range(100, 90_000) if key % 3]
+    assert sorted(rows.collect()) == [*((key, -key) for key in range(100)), *untouched]
+    assert rows_shuffled(rows) < 500
+
+
+@pytest.mark.parametrize("column, expected", [("key", [(7, -7), (700, 700)]), ("id", [(700, 700)])])
+def test_a_lookup_in_an_upserted_table_shuffles_little(spark, upserted, column, expected):
+    rows = upserted.read_keys(spark.sql(f"FROM VALUES 7L, 700L, 90000L AS ({column})"), column)
+    assert sorted(rows.collect()) == expected and rows_shuffled(rows) < 500
 
 
 def test_one_shuffle_by_order_serves_several_steps(spark, inputs, small_shop):
@@ -88,8 +113,20 @@ def test_bucketed_facts_join_without_a_shuffle(spark, inputs, small_shop, output
         assert_same_rows(found.collect(), expected.collect())
 
 
-def test_facts_with_a_dominant_order_are_not_bucketed(spark, skewed_shop):
-    assert [row.buckets for row in bucket_facts_by_order(spark, skewed_shop).collect()] == [0, 0]
+def test_ordinary_rows_of_skewed_facts_join_without_a_shuffle(spark, inputs, source, output):
+    orders = [order(i, "2022-01-01") for i in range(8_000)]
+    parcels = [shipment(i, i if i % 3 else 5) for i in range(12_000)]
+    write_tables(source, fact_orders=orders, fact_shipment_deliveries=parcels)
+    assert [row.buckets for row in bucket_facts_by_order(spark, source, output).collect()] == [8, 8]
+    bucketed = Inputs(spark, f"catalog:{Path(output).name}_bucketed")
+    hot = joins.find_hot_keys("order_id", bucketed.orders, bucketed.shipments)
+    joined = joins.skew_join(bucketed.orders, bucketed.shipments, "order_id", hot=hot)
+    assert len(joined.collect()) == 4_000 + 5_333
+    assert rows_shuffled(joined) == 4_001 + hot.right[5]
+
+    write_tables(source, fact_orders=[order(1, None)])
+    with pytest.raises(MissingInputError, match="fact_orders is stale"):
+        bucketed.orders.count()
 
 
 @pytest.mark.parametrize("read", [csv.read_by_name, csv.read_by_position])

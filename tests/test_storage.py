@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.jobs.changes import merge_order_changes
+from ordermill.jobs.layout import compact_appended_tables, serve_facts_by_name
 from ordermill.schemas import AGG_SHIPMENTS, FACT_REVIEWS
 from ordermill.sources.tables import Inputs, MissingInputError
 from ordermill.storage import scratch, table
 from ordermill.storage.table import Table
 from ordermill.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.tables import write_tables
+from tests.support.failures import stopped_before_commit_of
+from tests.support.tables import change, order, write_tables
 
 
 def reviews(spark, rows):
@@ -64,6 +67,62 @@ def test_a_table_knows_its_last_batch_and_refuses_an_earlier_one(spark, output):
         Table(spark, output).has_batch(0)
 
 
+def test_only_a_replacement_clears_the_progress_of_other_jobs(spark, output):
+    stars, row = Table(spark, output), reviews(spark, [(1, 5)])
+    stars.append(row, {"batch": 3})
+    stars.upsert(row, ["product_id"], {"feed": 1})
+    stars.upsert(row, ["product_id"])
+    assert Table(spark, output).progress == {"batch": 3, "feed": 1}
+    stars.replace(row)
+    assert Table(spark, output).progress == {}
+
+
+def test_compaction_rewrites_only_small_files_and_survives_a_stop(spark, output):
+    def files() -> set[str]:
+        return set(Warehouse(spark, output).table("feed").read().inputFiles())
+
+    feed = Warehouse(spark, output).table("feed")
+    ids = spark.range(20_000, numPartitions=1).union(spark.range(7, numPartitions=7))
+    feed.append(ids.toDF("change_id"))
+    feed.append(spark.range(3).toDF("change_id"), {"batch": 1})
+    before = files()
+    with stopped_before_commit_of("feed"):
+        compact_appended_tables(spark, output, 100_000)
+    assert files() == before
+    total = sum(range(20_000)) + 21 + 3
+    (report,) = compact_appended_tables(spark, output, 100_000).collect()
+    assert report[:6] == ("feed", 20_010, 0, total, len(before), 2)
+    after = files()
+    assert after & before == {max(before, key=lambda uri: Path.from_uri(uri).stat().st_size)}
+    compact_appended_tables(spark, output, 100_000)
+    assert files() == after and Warehouse(spark, output).table("feed").has_batch(1)
+
+
+def test_appends_merge_their_small_files_now_and_then(spark, output, monkeypatch):
+    monkeypatch.setattr(table, "APPENDS_PER_MERGE", 3)
+    for _ in range(7):
+        Table(spark, output).append(reviews(spark, [(1, None)]))
+        assert len(Table(spark, output).data_folders) < 3
+    assert Table(spark, output).read().collect() == [(1, None)] * 7
+
+
+def test_served_names_follow_each_merge_that_commits(spark, source, output):
+    def served() -> list[tuple]:
+        return spark.newSession().sql("SELECT order_id, quantity FROM bi.fact_orders").collect()
+
+    write_tables(source, fact_orders=[order(1, None)] * 2, fact_reviews=[], order_changes=[])
+    write_tables(source, fact_shipment_deliveries=[], shipment_changes=[])
+    serve_facts_by_name(spark, source, output, "bi")
+    write_tables(source, order_changes=[change(1, "2022-09-06", order(1, None, quantity=4))])
+    with stopped_before_commit_of("fact_orders"):
+        merge_order_changes(spark, source, output)
+    assert served() == [(1, 1), (1, 1)]
+    merge_order_changes(spark, source, output)
+    assert served() == [(1, 4)]
+    with pytest.raises(ValueError, match="trial run"):
+        serve_facts_by_name(spark, source, database="bi")
+
+
 def test_inputs_are_taken_from_the_first_folder_that_has_them(spark, source, output):
     write_tables(source, fact_reviews=[(1, 1)], dim_products=[(1, "Lamp")])
     Warehouse(spark, output).save("fact_reviews", reviews(spark, [(2, 2)]))
@@ -92,7 +151,7 @@ def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
     folder = tmp_path / "shop [1] {a,b} it's"
     folder.mkdir()
     write_tables(folder, fact_reviews=[(1, 1)])
-    saved = Warehouse(spark, str(folder)).save("copy", Inputs(spark, folder).reviews)
+    saved = Warehouse(spark, str(folder)).save("fact_reviews", Inputs(spark, folder).reviews)
     assert saved.collect() == [(1, 1)]
 
 
