@@ -2,15 +2,17 @@
 
 Each class is a Gaussian over the statistics. Its covariance is shrunk towards the pooled one and
 then towards a multiple of the identity (Friedman, "Regularized discriminant analysis"). Fitting
-needs only each class's sums and cross products, so it covers all labelled rows in one pass.
+needs only each class's sums and cross products, so it covers all labelled rows in one pass. A
+second pass over their statistics picks the amounts of shrinkage that misjudge the fewest.
 """
 
 import math
 import operator
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.ragged import rows_from_binary, rows_to_binary
 from ordermill.llm.texts import filter_texts, map_slices, map_texts
+from ordermill.operators.joins import broadcast_if_small
+from ordermill.storage.scratch import materialize
 
 THRESHOLD = 0.5
 
-POOLING = 0.1
-SPHERING = 0.1
+# How far to shrink towards the pooled covariance, and towards the identity. Ties go to the first.
+SHRINKAGES = tuple(product((0.9, 0.7, 0.5, 0.3, 0.1), (0.1, 0.01)))
 
 # Rows' worth of the pooled covariance that every class starts with, for classes of few examples.
 PRIOR_ROWS = 5
@@ -97,15 +101,37 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that have a label, for when only their statistics are needed."""
+    return rows.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "left_semi")
+
+
 def fit_quality(
-    statistics: DataFrame, labels: DataFrame, pooling: float = POOLING, sphering: float = SPHERING
+    statistics: DataFrame, labels: DataFrame, shrinkages: Sequence[tuple] = SHRINKAGES
 ) -> QualityModel:
     """Fit to the ``document_statistics`` that have a ``label`` of 0 or 1 in ``labels``.
 
-    A repeated ``doc_id`` counts once, with its lowest label. Without examples of both classes
-    there is nothing to tell apart, and every text gets the smoothed share of good examples.
+    A repeated ``doc_id`` counts once, with its lowest label, and texts without words not at all.
+    Without examples of both classes, every text gets the smoothed share of good examples.
     """
-    moments = _class_moments(statistics, labels)
+    known = labels.where("label in (0, 1)").select("doc_id", "label")
+    lowest = (F.min(name).alias(name) for name in ("statistics", "label"))
+    examples = materialize(statistics.join(known, "doc_id").groupBy("doc_id").agg(*lowest))
+
+    def cross_products(points: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        classes = (np.insert(points[labels == label], 0, 1, axis=1) for label in (0, 1))
+        return [members.T @ members for members in classes]
+
+    def errors(points: np.ndarray, labels: np.ndarray) -> list[int]:
+        return [np.sum((model.probabilities(points) >= THRESHOLD) != labels) for model in models]
+
+    moments = _summed(examples, cross_products)
+    models = [_shrunk(moments, pooling, sphering) for pooling, sphering in shrinkages]
+    return models[_summed(examples, errors).argmin()]
+
+
+def _shrunk(moments: np.ndarray, pooling: float, sphering: float) -> QualityModel:
+    """The model of each class's cross products of its statistics, with a 1 put before those."""
     counts, sums, products = moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
     priors, identity = (counts + 1) / (counts.sum() + 2), np.eye(sums.shape[1])
     if not counts.all():
@@ -123,26 +149,21 @@ def fit_quality(
     return QualityModel(*classes)
 
 
-def _class_moments(statistics: DataFrame, labels: DataFrame) -> np.ndarray:
-    """For each class, the cross products of its statistics with a 1 put before them."""
-    size = 1 + len(text_statistics(""))
+def _summed(examples: DataFrame, amounts: Callable[[np.ndarray, np.ndarray], list]) -> np.ndarray:
+    """The sum over all examples of a few amounts of their statistics and labels."""
+    total = np.array(amounts(np.zeros((0, len(text_statistics("")))), np.zeros(0)), float)
 
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((2, size, size))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.insert(rows_from_binary(batch["statistics"], "<f8"), 0, 1, axis=1)
-            for label in (0, 1):
-                members = points[batch["label"].to_numpy() == label]
-                moments[label] += members.T @ members
-        yield pa.record_batch([np.arange(moments.size), moments.ravel()], ["cell", "amount"])
-
-    known = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
-    once = statistics.groupBy("doc_id").agg(F.min("statistics").alias("statistics"))
-    partial = once.join(known, "doc_id").mapInArrow(partial_moments, "cell long, amount double")
-    moments = np.zeros((2, size, size))
+            points = rows_from_binary(batch["statistics"], "<f8")
+            has_words = points[:, 0] > 0
+            sums = np.ravel(amounts(points[has_words], batch["label"].to_numpy()[has_words]))
+            yield pa.record_batch([np.arange(len(sums)), sums.astype(float)], ["cell", "amount"])
+
+    partial = examples.mapInArrow(partial_sums, "cell long, amount double")
     for cell, amount in partial.groupBy("cell").sum("amount").collect():
-        moments.flat[cell] = amount
-    return moments
+        total.flat[cell] = amount
+    return total
 
 
 def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:

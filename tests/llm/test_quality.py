@@ -48,7 +48,7 @@ def test_full_pooling_gives_the_linear_discriminant(examples):
     pooled += quality.LEAST_SPREAD**2 * np.eye(len(pooled))
     direction = np.linalg.solve(pooled, good.mean(0) - poor.mean(0))
     expected = (points - (good.mean(0) + poor.mean(0)) / 2) @ direction + np.log(101 / 51)
-    model = fit_quality(*examples, pooling=1, sphering=0)
+    model = fit_quality(*examples, shrinkages=[(1, 0)])
     log_odds = model.good.log_density(points) - model.poor.log_density(points)
     assert log_odds == pytest.approx(expected)
 
