@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.near_duplicates import drop_near_duplicates
 from ordermill.llm.pii import pseudonymise
-from ordermill.llm.quality import document_statistics, fit_quality, keep_good
+from ordermill.llm.quality import document_statistics, fit_quality, keep_good, labelled
 from ordermill.llm.queries import packing_plan, pseudonym_key, read_labels, read_table
 from ordermill.llm.toxicity import drop_toxic
 from ordermill.llm.toxicity_training import fit_toxicity
@@ -25,8 +25,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are more likely good than poor. Texts without words go."""
-    statistics = document_statistics(read_table(spark, folder, "documents"))
-    return keep_good(docs, fit_quality(statistics, read_labels(spark, folder, "quality")))
+    with scratch_scope(spark):
+        labels = read_labels(spark, folder, "quality")
+        examples = labelled(read_table(spark, folder, "documents"), labels)
+        model = fit_quality(document_statistics(examples), labels)
+    return keep_good(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
