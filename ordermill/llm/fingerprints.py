@@ -7,12 +7,13 @@ matter, their number does, and a paragraph is inserted or deleted without readin
 A paragraph is a line that isn't empty. A null or empty text has the fingerprint of all zeros.
 
 The first lanes are uniformly random, and tell different multisets apart. They are enough against
-chance, not against a forger. The other lanes hold a random sign times the root of the paragraph's
-length. The cosine of those estimates the share of bytes in common paragraphs, to about 0.07. They
-wrap around for a paragraph that is repeated thousands of times, which only blurs the likeness.
+chance, not against a forger. The other lanes count the paragraph's word shingles, each with a
+random sign in a random lane. Their cosine estimates the share of common shingles to about 0.07, so
+an edited paragraph still counts for what is left of it. They wrap around for a paragraph that is
+repeated thousands of times, which only blurs the likeness.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from hashlib import shake_128
 from itertools import batched
@@ -22,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.ragged import rows_from_binary, rows_to_binary
+from ordermill.llm.hyperminhash import shingle_sets
+from ordermill.llm.ragged import owners, rows_from_binary, rows_to_binary
 from ordermill.llm.texts import map_slices, map_texts, whole_text
 
 LANE_TYPE = "<u2"
@@ -30,6 +32,7 @@ IDENTITY_LANES = 64
 LIKENESS_LANES = 192
 LANES = IDENTITY_LANES + LIKENESS_LANES
 
+SHINGLE_WORDS = 3
 PARAGRAPHS_AT_ONCE = 4096
 
 
@@ -38,33 +41,37 @@ def _paragraphs(texts: pa.Array) -> list[Counter]:
     return [Counter(filter(None, text.splitlines())) for text in encoded]
 
 
-def _vectors(paragraphs: Sequence[bytes]) -> np.ndarray:
-    width = 2 * IDENTITY_LANES + LIKENESS_LANES // 8
-    digests = b"".join(shake_128(paragraph).digest(width) for paragraph in paragraphs)
-    digests = np.frombuffer(digests, LANE_TYPE).reshape(len(paragraphs), -1)
-    bits = np.unpackbits(digests[:, IDENTITY_LANES:].view(np.uint8), axis=1).astype(LANE_TYPE)
-    weights = np.sqrt([len(paragraph) for paragraph in paragraphs]).round().astype(LANE_TYPE)
-    return np.hstack([digests[:, :IDENTITY_LANES], (2 * bits - 1) * weights[:, None]])
+def _vectors(paragraphs: pa.Array) -> np.ndarray:
+    digests = (shake_128(each).digest(2 * IDENTITY_LANES) for each in paragraphs.to_pylist())
+    identity = np.frombuffer(b"".join(digests), LANE_TYPE).reshape(len(paragraphs), -1)
+    sets = shingle_sets(paragraphs.cast(pa.string()), SHINGLE_WORDS)
+    lanes = owners(sets.sizes) * LIKENESS_LANES + (sets.hashes % LIKENESS_LANES).astype(np.int64)
+    counts = np.bincount(lanes, np.sign(sets.hashes.view(np.int64)), len(identity) * LIKENESS_LANES)
+    likeness = counts.astype(np.int64).astype(LANE_TYPE).reshape(len(identity), -1)
+    return np.hstack([identity, likeness])
 
 
 def _sums(multisets: Sequence[Mapping[bytes, int]]) -> np.ndarray:
-    """One fingerprint for each multiset. A negative count subtracts its paragraph."""
+    """One fingerprint for each multiset."""
+    uses = defaultdict(list)
+    for row, counts in enumerate(multisets):
+        for paragraph, count in counts.items():
+            uses[paragraph].append((row, count, paragraph))
     sums = np.zeros((len(multisets), LANES), LANE_TYPE)
-    entries = ((row, *each) for row, counts in enumerate(multisets) for each in counts.items())
-    for some in batched((entry for entry in entries if entry[2]), PARAGRAPHS_AT_ONCE):
-        rows, paragraphs, counts = zip(*some, strict=True)
-        terms = _vectors(paragraphs) * np.array(counts).astype(LANE_TYPE)[:, None]
+    # The uses of a paragraph follow each other, so it is hashed once for all of them.
+    for some in batched((use for own in uses.values() for use in own), PARAGRAPHS_AT_ONCE):
+        rows, counts, paragraphs = zip(*sorted(some), strict=True)
+        paragraphs = pa.array(paragraphs).dictionary_encode()
+        terms = _vectors(paragraphs.dictionary)[paragraphs.indices]
+        terms *= np.array(counts).astype(LANE_TYPE)[:, None]
         rows, starts = np.unique(rows, return_index=True)
         sums[rows] += np.add.reduceat(terms, starts, dtype=np.uint16)
     return sums
 
 
-def _change(inserted: pa.Array, deleted: Sequence[Counter]) -> np.ndarray:
-    """What an edit adds to a fingerprint. Paragraphs on both sides cancel and aren't hashed."""
-    changes = _paragraphs(inserted)
-    for change, counts in zip(changes, deleted, strict=True):
-        change.subtract(counts)
-    return _sums(changes)
+def _fingerprints(*columns: pa.Array) -> list[np.ndarray]:
+    """One matrix of fingerprints for each column of texts."""
+    return np.split(_sums(_paragraphs(pa.concat_arrays(columns))), len(columns))
 
 
 def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -76,7 +83,7 @@ def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def fingerprint(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the binary ``fingerprint`` of each row, repeated or not."""
     return map_texts(
-        docs, lambda texts: [rows_to_binary(_sums(_paragraphs(texts)))], "fingerprint binary"
+        docs, lambda texts: [rows_to_binary(*_fingerprints(texts))], "fingerprint binary"
     )
 
 
@@ -88,8 +95,8 @@ def apply_edits(edits: DataFrame) -> DataFrame:
     """
 
     def edited(old: pa.Array, inserted: pa.Array, deleted: pa.Array) -> list[pa.Array]:
-        change = _change(inserted, _paragraphs(deleted))
-        return [rows_to_binary(rows_from_binary(old, LANE_TYPE) + change)]
+        added, removed = _fingerprints(inserted, deleted)
+        return [rows_to_binary(rows_from_binary(old, LANE_TYPE) + added - removed)]
 
     old = F.coalesce("fingerprint", F.lit(bytes(2 * LANES)))
     inputs = [old, whole_text("inserted"), whole_text("deleted")]
@@ -103,12 +110,10 @@ def compare(docs: DataFrame, others: Sequence[str], keep: Sequence[str] = ("doc_
     That is the likeness of the two fingerprints, from 0 to 1, and is 1 if they are equal.
     """
 
-    def compared(texts: pa.Array, *versions: pa.Array) -> list:
-        paragraphs = _paragraphs(texts)
-        own = _sums(paragraphs)
+    def compared(*texts: pa.Array) -> list:
+        own, *versions = _fingerprints(*texts)
         columns = [rows_to_binary(own)]
-        for version in versions:
-            other = own + _change(version, paragraphs)
+        for other in versions:
             columns += [rows_to_binary(other), _likeness(own, other)]
         return columns
 

@@ -38,6 +38,13 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert [row.other_fingerprint for row in found] == fingerprints_of(spark, [r[2] for r in rows])
 
 
+def test_likeness_survives_an_edit_within_the_only_paragraph(spark):
+    own = words(Random(1), 500)
+    rows = [(0, " ".join(own[:400]), " ".join(own[100:]))]
+    pairs = frame(spark, rows, "doc_id long, text string, other string")
+    assert compare(pairs, ["other"]).first().near_other == pytest.approx(0.75, abs=0.1)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     found = compare(docs.withColumn("copy", docs.text), ["copy"]).collect()
