@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.json_schema import violations
+from ordermill.llm.spread import salted_join
 from ordermill.operators.joins import broadcast_if_small, union_all
 from ordermill.operators.ordering import with_serial_ids
 from ordermill.storage.scratch import materialize
@@ -27,6 +28,7 @@ ENTRIES_PER_PART = 1000
 # An entry is a message of speech, or a call with its result. These columns put them in order.
 _ORDER = ["turn", "depth", "id", "json"]
 _KEY = ["conversation", "id"]
+_NEEDED = ["conversation", "needs"]
 
 
 def format_chats(
@@ -113,8 +115,10 @@ def _exchanges(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
     linked = calls.join(results.hint("shuffle_hash"), _KEY, "full")
     linked = linked.join(_dependency_order(calls), _KEY, "left")
-    extra = events.join(firsts.where("uses > 1"), [*_KEY, "role"]).where(event != F.col("event"))
-    extra = extra.select(
+    repeated = firsts.where("uses > 1")
+    suspects = events.limit(0) if repeated.isEmpty() else events
+    extra = salted_join(suspects, repeated, [*_KEY, "role"], "inner")
+    extra = extra.where(event != F.col("event")).select(
         *_KEY,
         F.when(F.col("role") == CALL, event).alias("call"),
         F.when(F.col("role") == RESULT, event).alias("result"),
@@ -133,7 +137,7 @@ def _dependency_order(calls: DataFrame) -> DataFrame:
     wanted = calls.select(*_KEY, "call.turn", F.explode(needed).alias("needs"))
     offered = calls.selectExpr("conversation", "id as needs", "struct(call.turn) as at")
     edges = materialize(
-        wanted.join(offered, ["conversation", "needs"], "left").selectExpr(
+        salted_join(wanted, offered, _NEEDED, "left").selectExpr(
             *_KEY, "needs", "at = struct(turn) as waits", "at is null or at > struct(turn) as unmet"
         )
     )
@@ -146,7 +150,7 @@ def _dependency_order(calls: DataFrame) -> DataFrame:
         if count == before:
             break
         blocked = waiting.selectExpr("conversation", "id as needs").distinct()
-        waiting = materialize(waiting.join(blocked, ["conversation", "needs"], "left_semi"))
+        waiting = materialize(salted_join(waiting, blocked, _NEEDED, "left_semi"))
         count, before = waiting.count(), count
     greatest = (F.max(name).alias(name) for name in ("depth", "cyclic", "unmet"))
     return union_all(marks).groupBy(_KEY).agg(*greatest)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import (
+    PIECES_PER_PARTITION,
     broadcast_if_small,
     find_hot_keys,
     shuffle_partitions,
@@ -19,6 +20,17 @@ def looked_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -
     return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like ``looked_up`` for keys of any type, and for ``rows`` that differ from each other.
+
+    Every row gets a salt, and a lookup row is copied to just those salts that its key occurs with.
+    """
+    salts = F.lit(PIECES_PER_PARTITION * shuffle_partitions(rows))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_totals_before(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
