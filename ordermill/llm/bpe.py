@@ -48,8 +48,7 @@ def byte_alphabet() -> list[str]:
 class Merges:
     """The ranked merges of a vocabulary, with their pairs as sorted integer keys."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list):
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+    def __init__(self, vocabulary: dict[str, int], pairs: list[list[str]]):
         triples = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         left, right, self._merged = np.array(triples, np.int32).T
         made_at, ranks = np.full(len(vocabulary), -1), np.arange(len(triples))
@@ -178,7 +177,11 @@ class Codec:
         if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
             raise ValueError("expected a byte-level decoder, or none")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._splitter, self._merges = Splitter(spec), Merges(vocabulary, model["merges"])
+        pairs = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
+        self._splitter, self._merges = Splitter(spec), Merges(vocabulary, pairs)
+        self._joinable = np.zeros((256, 256), bool)
+        for left, right in pairs:
+            self._joinable[tuple(self._splitter.bytes_of(left[-1] + right[0]))] = True
         self._inner_ids = np.array([vocabulary[each] for each in byte_alphabet()], np.int32)
         self._last_ids = np.array([vocabulary[each + suffix] for each in byte_alphabet()], np.int32)
         self._specials = {each["content"].encode(): each["id"] for each in spec["added_tokens"]}
@@ -207,13 +210,21 @@ class Codec:
         return to_binary(ids.astype(ID_TYPE), offsets_of(lengths)[chunks.offsets])
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces are cut between bytes that no merge joins, which saves long ones many rounds."""
         data, bounds = from_binary(pieces, "u1")
-        symbols, lengths, last = self._inner_ids[data], np.diff(bounds), bounds[1:] - 1
+        symbols, last = self._inner_ids[data], bounds[1:] - 1
         symbols[last] = self._last_ids[data[last]]
-        for token, number in self._specials.items():
-            if (piece := pieces.index(token).as_py()) >= 0:
-                symbols[bounds[piece]], lengths[piece] = number, 1
-        return self._merges.apply(symbols[ranges(bounds[:-1], lengths)], lengths)
+        is_cut = np.append(~self._joinable[np.roll(data, 1), data], True)
+        is_cut[bounds] = True
+        found = ((pieces.index(token).as_py(), number) for token, number in self._specials.items())
+        specials = {piece: number for piece, number in found if piece >= 0}
+        for piece, number in specials.items():
+            symbols[bounds[piece]], is_cut[bounds[piece] + 1 : bounds[piece + 1]] = number, False
+        cuts = np.flatnonzero(is_cut)
+        lengths, first_parts = np.diff(cuts), np.searchsorted(cuts, bounds)
+        lengths[first_parts[list(specials)]] = 1
+        ids, offsets = self._merges.apply(symbols[ranges(cuts[:-1], lengths)], lengths)
+        return ids, offsets[first_parts]
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """Unknown ids are left out. A vocabulary without a decoder puts spaces between tokens."""

@@ -1,9 +1,11 @@
 """Encoding and decoding against the ``tokenizers`` library."""
 
 import json
+import string
 import sys
 from functools import cache
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,11 @@ def test_all_of_latin_and_a_spread_of_unicode():
     assert_like_library(WORDS, [f"A{chr(point)}b {chr(point) * 2}'s" for point in points])
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "acgt", "日本語のかな"])
+def test_one_very_long_word(letters):
+    assert_like_library(WORDS, ["".join(Random(0).choices(letters, k=100_000))])
+
+
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("aAeinst' \n.1é") | st.text(), min_size=1, max_size=5))
 def test_any_texts(texts):
