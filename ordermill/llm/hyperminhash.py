@@ -43,6 +43,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+# Column b lists all buckets in the random order in which bucket b asks them for a register.
+_DRAWS = _mixed(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
+_LENDERS = np.argsort(_DRAWS, axis=0).astype(np.uint8)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """The different runs of ``width`` words in each text, with A to Z in lower case.
 
@@ -97,9 +102,10 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     Otherwise all short texts would agree in their empty bands.
     """
     tagged = registers.astype(np.uint64) << BUCKET_BITS | np.arange(BUCKETS, dtype=np.uint64)
-    draws = _mixed(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
     rows, empty = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
-    for lenders in np.argsort(draws, axis=0):
+    for lenders in _LENDERS:
+        if not len(rows):
+            break
         found = registers[rows, lenders[empty]] > 0
         tagged[rows[found], empty[found]] = tagged[rows[found], lenders[empty[found]]]
         rows, empty = rows[~found], empty[~found]
