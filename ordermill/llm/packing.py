@@ -34,7 +34,7 @@ class Evolution:
     islands: int = 6
     population: int = 4
     epochs: int = 3
-    births: int = 10
+    births: int = 30
     seed: int = 0
 
 
