@@ -1,17 +1,21 @@
 """The operators as jobs over the tables in a folder, with the settings used in production.
 
-The tables are ``documents``, ``embeddings`` and ``labels``, each as ``<name>.parquet``. The last
-has 0 or 1 in ``quality`` and ``toxic`` for some documents.
+The tables are ``documents``, ``embeddings``, ``conversations`` and ``labels``, each stored as
+``<name>.parquet``. The last has 0 or 1 in ``quality`` and ``toxic`` for some documents.
 """
 
+import json
 import logging
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import bpe, packing, pii, quality, sharding, toxicity
+from ordermill.llm.chat import format_chats
 from ordermill.llm.embedding_duplicates import embedding_duplicates
+from ordermill.llm.fingerprints import fingerprint
 from ordermill.llm.near_duplicates import Similarity, near_duplicates
 from ordermill.llm.toxicity_training import fit_toxicity
 from ordermill.storage.files import literal_path
@@ -49,6 +53,11 @@ def _with_verdicts(scores: DataFrame, held_out: Column, threshold: float) -> Dat
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, which is the same for the same paragraphs in any order."""
+    return fingerprint(read_table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, by a model that saw no label of the ``held_out`` third."""
     held_out = _in_fold(1, 3)
@@ -82,6 +91,15 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return replaced.withColumn("n_pseudonyms", F.size("spans"))
 
 
+def formatted_chats(spark: SparkSession, folder: str, tools: str | None = None) -> DataFrame:
+    """Every conversation as canonical JSON, with its tool calls linked and checked.
+
+    The file ``tools`` maps the name of each tool to the JSON Schema of its arguments.
+    """
+    schemas = json.loads(Path(tools).read_text(encoding="utf-8")) if tools else {}
+    return format_chats(read_table(spark, folder, "conversations"), schemas)
+
+
 def packing_plan(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """The sequence and offset of each piece of the tokenised documents, without the ids."""
     pieces = packing.cut_pieces(bpe.encode(docs, bpe.Codec.load(vocabulary)))
@@ -93,6 +111,14 @@ def packed_pieces(spark: SparkSession, folder: str, vocabulary: str | None = Non
     return packing_plan(read_table(spark, folder, "documents"), vocabulary)
 
 
+def training_sequences(
+    spark: SparkSession, folder: str, vocabulary: str | None = None
+) -> DataFrame:
+    """All documents as sequences of at most 2048 token ids, ready for a data loader."""
+    encoded = bpe.encode(read_table(spark, folder, "documents"), bpe.Codec.load(vocabulary))
+    return packing.assemble(packing.pack(packing.cut_pieces(encoded)))
+
+
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoded text."""
     tokens = bpe.round_trip(read_table(spark, folder, "documents"), bpe.Codec.load(vocabulary))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermill.llm import queries
+from ordermill.llm.__main__ import main
 from tests.llm.corpus import documents, odd_documents, sample_folder, vocabulary_path
 from tests.llm.test_near_duplicates import all_pairs_groups
 
@@ -28,15 +29,24 @@ def sample(spark):
     return queries.read_table(spark, sample_folder("sf0.01"), "documents")
 
 
-@pytest.mark.parametrize(
-    ("job", "column"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
-)
-def test_held_out_documents_of_both_classes_are_recognised(spark, job, column):
+def held_out_verdicts(spark, job) -> list:
     folder = sample_folder("sf0.1")
-    judged = job(spark, folder).where("held_out")
-    judged = judged.join(queries.read_labels(spark, folder, column), "doc_id")
-    counts = Counter((row.label, row.predicted) for row in judged.collect())
-    assert counts[0, 0] > 20 * counts[0, 1] and counts[1, 1] > 20 * counts[1, 0]
+    labels = queries.read_table(spark, folder, "labels")
+    return job(spark, folder).where("held_out").join(labels, "doc_id").collect()
+
+
+def test_held_out_documents_of_both_qualities_are_recognised(spark):
+    verdicts = held_out_verdicts(spark, queries.quality_scores)
+    counts = Counter((row.quality, row.predicted) for row in verdicts)
+    assert counts[0, 0] > 100 * counts[0, 1] and counts[1, 1] > 100 * counts[1, 0]
+
+
+def test_held_out_toxic_and_clean_documents_are_recognised(spark):
+    verdicts = held_out_verdicts(spark, queries.toxicity_scores)
+    counts = Counter((row.toxic, row.predicted) for row in verdicts)
+    assert counts[0, 0] > 100 * counts[0, 1] and counts[1, 1] > 10 * counts[1, 0]
+    # Some junk is labelled toxic although it holds no abusive word. Nothing else may be missed.
+    assert not [row for row in verdicts if row.toxic and row.quality and not row.predicted]
 
 
 def test_token_digests(spark, sample):
@@ -47,6 +57,14 @@ def test_token_digests(spark, sample):
     }
 
 
+def test_command_line_writes_sequences_that_hold_every_token(spark, sample, tmp_path):
+    paths = ["--source", sample_folder("sf0.01"), "--output", f"{tmp_path}/sequences"]
+    main(["training_sequences", *paths, "--vocabulary", vocabulary_path()])
+    written = b"".join(row.ids for row in spark.read.parquet(paths[-1]).collect())
+    expected = [token for ids in token_ids(texts_of(sample)).values() for token in [*ids, 0]]
+    assert Counter(np.frombuffer(written, "<u4").tolist()) == Counter(expected)
+
+
 def test_near_duplicate_groups(spark, sample):
     found = queries.near_duplicate_groups(spark, sample_folder("sf0.01")).collect()
     assert {row.doc_id: row[1:] for row in found} == all_pairs_groups(texts_of(sample), 3, 85)
