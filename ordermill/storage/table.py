@@ -184,8 +184,7 @@ class Table:
         """Take rows out of a table that is never upserted to. Only their folders are rewritten."""
         rows = self._scan(self._version.folders, self._stored_schema)
         hits = collect_small(rows.where(condition).selectExpr(f"{_FOLDER_NAME} folder").distinct())
-        holders = tuple(row["folder"] for row in hits)
-        if old := [name for name in self._version.folders if name.startswith(holders)]:
+        if old := self._within(hits):
             kept = self._scan(old, self._stored_schema).where(~condition.eqNullSafe(True))
             self._swap(old, [self._write(kept)])
 
@@ -276,7 +275,7 @@ class Table:
             count = max(round(sum(each["bytes"] for each in folders) / target_bytes), 1)
             if sum(each["small"] for each in folders) <= count:
                 return
-            old, kept = [f["folder"] for f in folders], [n for f in folders for n in f["large"]]
+            old, kept = self._within(folders), [name for f in folders for name in f["large"]]
             rows = self._scan(old, self._stored_schema)
             rows = rows.where(f"2 * _metadata.file_size < {target_bytes:d}").select("*")
             merged = self._write(rows.repartition(count))
@@ -284,6 +283,11 @@ class Table:
                 raise RuntimeError(f"the merged files of {self.location} differ in their rows")
             self._swap(old, [*sorted(kept), merged])
 
+    def _within(self, folders: Sequence[Mapping]) -> list[str]:
+        """What the table reads of each ``folder``: all of it, or the files that a merge left."""
+        names = tuple(row["folder"] for row in folders)
+        return [name for name in self._version.folders if name.startswith(names)]
+
     def _swap(self, old: Collection[str], new: Sequence[str]) -> None:
         others = [name for name in self._version.folders if name not in old]
         self._commit(self._stored_schema, None, folders=[*others, *new])

@@ -27,6 +27,10 @@ _SERVED = {*_FACTS, *(dataset.staging.name for dataset in DATASETS)}
 _TRIAL_COMMENT = "trial run"
 
 
+class NameTakenError(ValueError):
+    """Another output of the same name has the catalog database."""
+
+
 class Warehouse:
     """All tables and stream checkpoints below one folder.
 
@@ -66,7 +70,12 @@ class Warehouse:
         """Make the table's views in the catalog show its current rows."""
         name = table.location.rpartition("/")[2]
         query = table.as_sql(_FACTS[name].columns if name in _FACTS else table.schema.names)
-        for database in {self._database("staging"), *self._folder.names_in("_served_in")}:
+        databases = set(self._folder.names_in("_served_in"))
+        try:
+            databases.add(self._database("staging"))
+        except NameTakenError as error:
+            log.error("%s is written, but not readable by name: %s", name, error)
+        for database in databases:
             if not self.spark.catalog.databaseExists(database):
                 self._create_database(database)
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
@@ -145,7 +154,7 @@ class Warehouse:
             if self.spark.catalog.databaseExists(name):
                 owner = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
                 if not Folder(self.spark, owner).location.startswith(f"{self.location}/"):
-                    raise ValueError(f"database {name} already belongs to {owner}")
+                    raise NameTakenError(f"database {name} already belongs to {owner}")
             else:
                 self._create_database(name)
             self._own_databases.add(name)

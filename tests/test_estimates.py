@@ -138,6 +138,23 @@ def test_transit_times_of_held_out_parcels_beat_the_product_mean(spark, medium_s
     assert ((scored.predicted_days - scored.actual_days) ** 2).mean() < baseline
 
 
+def test_lead_times_of_an_order_that_is_hot_in_both_facts_are_exact(spark, source):
+    days = [f"{SPLIT + timedelta(offset):%F}" for offset in range(100)]
+    write_tables(
+        source,
+        fact_orders=[order(1, days[0]), order(1, days[10], 2), order(1, days[20], 2)] * 1_000,
+        fact_shipment_deliveries=[shipment(1, 1, day) for day in days] * 30,
+    )
+    usual = {"fact_orders": [order(2, days[5], 3)]}
+    write_tables(source, **usual, fact_shipment_deliveries=[shipment(2, 2, days[4], days[9])])
+    assert sorted(estimates.approx_lead_time_quantiles(spark, source).collect()) == [
+        (1, "dispatch", 3_000_000, 49, 89, 98),
+        (2, "dispatch", 6_000_000, 34, 74, 87),
+        (3, "delivery", 1, 4, 4, 4),
+        (3, "dispatch", 1, -1, -1, -1),
+    ]
+
+
 def test_the_forecast_of_held_out_days_beats_the_weekday_mean(spark, medium_shop):
     sql = """
     SELECT calendar_dt, isodow(calendar_dt) AS weekday, count(order_id) AS orders

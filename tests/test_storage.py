@@ -96,6 +96,8 @@ def test_compaction_rewrites_only_small_files_and_survives_a_stop(spark, output)
     assert after & before == {max(before, key=lambda uri: Path.from_uri(uri).stat().st_size)}
     compact_appended_tables(spark, output, 100_000)
     assert files() == after and Warehouse(spark, output).table("feed").has_batch(1)
+    (report,) = compact_appended_tables(spark, output).collect()
+    assert report[:6] == ("feed", 20_010, 0, total, 2, 1)
 
 
 def test_appends_merge_their_small_files_now_and_then(spark, output, monkeypatch):
@@ -140,11 +142,15 @@ def test_tables_can_be_queried_in_sql(spark, output):
     assert spark.sql("SELECT sum(review) FROM stars").collect() == [(7,)]
 
 
-def test_two_outputs_of_the_same_name_cannot_share_a_database(spark, tmp_path):
+def test_two_outputs_of_the_same_name_cannot_share_a_database(spark, tmp_path, caplog):
     first, second = (Warehouse(spark, str(tmp_path / team / "twin")) for team in "ab")
     first.save_report(AGG_SHIPMENTS, [])
     with pytest.raises(ValueError, match="twin_analytics already belongs"):
         second.save_report(AGG_SHIPMENTS, [])
+    for stars, warehouse in enumerate([first, second]):
+        warehouse.save("fact_reviews", reviews(spark, [(1, stars)]))
+    assert spark.table("twin_staging.fact_reviews").collect() == [(1, 0)]
+    assert "fact_reviews is written, but not readable by name" in caplog.text
 
 
 def test_folder_names_are_never_taken_for_patterns(spark, tmp_path):
