@@ -29,7 +29,7 @@ MAX_UPDATE_FOLDERS = 32
 MIN_REWRITE_BYTES = 256 * 2**20
 MAX_UPDATE_SHARE = 0.25
 
-# An append merges the table's small files if its version number is a multiple of this.
+# An append merges the table's small files when it brings the folders to a multiple of this.
 APPENDS_PER_MERGE = 32
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -71,12 +71,7 @@ class Table:
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self._declared, self._on_change = schema, on_change
-        beyond = 1
-        while self._folder.has(_version_file(beyond)):
-            beyond *= 2
-        known = range(beyond // 2 + 1, beyond)
-        later = bisect(known, False, key=lambda n: not self._folder.has(_version_file(n)))
-        self._version = self._load(beyond // 2 + later)
+        self._version = self._load(_last_version(self._folder))
 
     @property
     def exists(self) -> bool:
@@ -177,7 +172,7 @@ class Table:
         """Add rows, all of them or none, to a table that is never upserted to."""
         folders, schema = [*self._version.folders, self._write(rows)], self._widened(rows.schema)
         self._commit(schema, progress, folders=folders, generation=self.generation)
-        if self._version.number % APPENDS_PER_MERGE == 0:
+        if len(folders) % APPENDS_PER_MERGE == 0:
             self.merge_small_files()
 
     def remove(self, condition: Column) -> None:
@@ -366,6 +361,14 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _last_version(folder: Folder) -> int:
+    """Versions are numbered without gaps, so doubling and bisecting saves listing them all."""
+    beyond = 1
+    while folder.has(_version_file(beyond)):
+        beyond *= 2
+    return bisect(range(1, beyond), False, key=lambda number: not folder.has(_version_file(number)))
+
+
 def _with_versions(schema: StructType) -> StructType:
     return StructType([*schema, *_UPDATE_COLUMNS])
 
