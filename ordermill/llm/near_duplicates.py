@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import hyperminhash
@@ -205,25 +205,34 @@ def _apart(cells: DataFrame) -> DataFrame:
 def _links(
     cells: DataFrame, tiles: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Compare the members that the buckets of ``tiles`` have in the blocks ``low`` and ``high``."""
+    """Compare the members that the buckets of ``tiles`` have in the blocks ``low`` and ``high``.
+
+    A large tile is dealt out by itself. Small ones go along with their ``high`` block's own tile.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-        blocks, ids = tile["block"].to_numpy(), tile["doc_id"].to_numpy()
+        tile = tile.sort_by([("side", "ascending"), ("doc_id", "ascending")])
+        sides, ids = tile["side"].to_numpy(), tile["doc_id"].to_numpy()
         own = Sets(*from_binary(tile["hashes"].combine_chunks(), "<u8"))
         labels = tile["component_id"].to_numpy().copy()
-        pairs = _spanning_pairs(own, labels, np.searchsorted(blocks, blocks[-1]), similarity)
+        pairs = _spanning_pairs(own, labels, np.searchsorted(sides, sides[-1]), similarity)
         return pa.table(list(ids[np.array(pairs, np.int64).reshape(-1, 2).T]), ["left", "right"])
 
+    def members(condition: str) -> Column:
+        return F.expr(f"array_distinct(flatten(collect_list(members) filter (where {condition})))")
+
+    is_large = 2 * F.size(F.flatten("sides")) > similarity.block_documents
     return (
         tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
         .join(cells, ["bucket", "block"])
-        .groupBy("low", "high", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members"))
-        .selectExpr("low", "high", "block", "explode(members) as doc_id")
-        .join(sets.select("doc_id", "component_id", "hashes"), "doc_id")
-        .repartition(shuffle_partitions(sets), "low", "high")
         .groupBy("low", "high")
+        .agg(F.array(members("block = low"), members("block != low")).alias("sides"))
+        .withColumn("company", F.when(is_large, F.col("low")).otherwise(F.col("high")))
+        .selectExpr("company", "low", "high", "posexplode(sides) as (side, members)")
+        .selectExpr("company", "low", "high", "side", "explode(members) as doc_id")
+        .join(sets.select("doc_id", "component_id", "hashes"), "doc_id")
+        .repartition(shuffle_partitions(sets), "company", "high")
+        .groupBy("company", "high", "low")
         .applyInArrow(link, "left long, right long")
     )
 
