@@ -1,6 +1,6 @@
 """Answers from small, mergeable summaries instead of from one row per product or customer."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,13 @@ from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
 from ordermill.operators.joins import HotKeys, is_among, shuffle_partitions, weighted_join
 from ordermill.plans.calendar import by_month_year_and_overall, with_holiday_flag
 from ordermill.plans.pairs import dated, hot_orders
+from ordermill.storage.scratch import evaluated
 
 # 2^14 registers take 8 KB and estimate with a standard error of 0.8%.
 HLL_PRECISION = 14
 
 _STAGES = "stack(2, 'dispatch', shipment_day, 'delivery', delivery_day) as (stage, day)"
-_HISTOGRAM = "sort_array(collect_list(struct(days, weight)))"
+_GROUP = ["product_id", "stage"]
 
 SKETCH_GROUPS = 1_000
 
@@ -95,7 +96,7 @@ def lead_time_quantiles(
     )
     if hot.all:
         return _probed_quantiles(counts, ordered.where(is_hot), parcels.where(is_hot), quantiles)
-    group = Window.partitionBy("product_id", "stage")
+    group = Window.partitionBy(_GROUP)
     return (
         counts.withColumns(
             {
@@ -118,48 +119,63 @@ def _probed_quantiles(
 ) -> DataFrame:
     """The quantiles of ``counts`` together with the pairs of hot orders, which are never formed.
 
-    A hot order gives a product two histograms: the days on which it ``starts`` and those on which
-    it ``ends``. The counts of all other orders are one more such part, which starts on day 0.
+    A hot order has a histogram of order days for each product, and one of the days on which it
+    reached each stage. Those two tell how many pairs lie at or below any lead time, so a quantile
+    is found by bisection. A product's ``counts`` are one more such couple, ordered on day 0.
     """
 
-    def histograms(rows: DataFrame, by: list[str], day: str, name: str) -> DataFrame:
+    def histograms(rows: DataFrame, by: list[str], day: str) -> DataFrame:
         per_day = rows.groupBy(*by, F.unix_date(day).alias("days")).agg(F.expr("count(*) weight"))
-        return per_day.groupBy(by).agg(F.expr(f"{_HISTOGRAM} as {name}"))
+        return _as_histograms(per_day, by)
 
-    starts = histograms(ordered, ["order_id", "product_id"], "order_day", "starts")
     reached = parcels.selectExpr("order_id", _STAGES).where("day is not null")
-    # This has two rows for each hot order, of at most one entry for each day.
-    ends = F.broadcast(histograms(reached, ["order_id", "stage"], "day", "ends"))
-    usual = counts.groupBy("product_id", "stage").agg(
-        F.expr("array(struct(0 as days, 1L as weight)) as starts"), F.expr(f"{_HISTOGRAM} as ends")
-    )
+    # Two rows for each hot order, of at most one entry for each day.
+    reached = evaluated(histograms(reached, ["order_id", "stage"], "day"))
+    stage_days = {(row.order_id, row.stage): np.array(row.histogram) for row in reached.collect()}
     shares = np.array(list(quantiles.values()))
 
-    def bisect(parts: pa.Table) -> pa.Table:
-        firsts, lasts = (
-            [[column.to_numpy() for column in part.values.flatten()] for part in parts[name]]
-            for name in ("starts", "ends")
-        )
-        running = [np.concatenate([[0], np.cumsum(weights)]) for _, weights in lasts]
+    def bisected(stage: str, parts: list[dict]) -> list[int]:
+        couples = []
+        for part in parts:
+            own, shared = np.array(part["histogram"]), stage_days.get((part["order_id"], stage))
+            starts, ends = (np.array([[0], [1]]), own) if shared is None else (own, shared)
+            couples.append((*starts, ends[0], np.concatenate([[0], np.cumsum(ends[1])])))
 
         def pairs_up_to(lead_times: np.ndarray) -> np.ndarray:
             return sum(
-                up_to[np.searchsorted(last, lead_times[:, None] + first, side="right")] @ weights
-                for (first, weights), (last, _), up_to in zip(firsts, lasts, running)
+                running[last.searchsorted(lead_times[:, None] + first, side="right")] @ weights
+                for first, weights, last, running in couples
             )
 
-        spans = [last[[0, -1]] - first[[-1, 0]] for (first, _), (last, _) in zip(firsts, lasts)]
+        spans = [last[[0, -1]] - first[[-1, 0]] for first, _, last, _ in couples]
         low, high = np.full(len(shares), np.min(spans)), np.full(len(shares), np.max(spans))
-        total = pairs_up_to(high[:1])
+        (total,) = pairs_up_to(high[:1])
         while (low < high).any():
             middle = (low + high) // 2
             is_enough = pairs_up_to(middle) / total >= shares
             low, high = np.where(is_enough, low, middle + 1), np.where(is_enough, middle, high)
-        group = {name: parts[name][:1] for name in ("product_id", "stage")}
-        return pa.table(group | {"value_count": total} | dict(zip(quantiles, low[:, None])))
+        return [total, *low.astype(np.int32)]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = zip(batch["stage"].to_pylist(), batch["parts"], strict=True)
+            found = zip(*(bisected(stage, parts.as_py()) for stage, parts in groups), strict=True)
+            columns = [batch["product_id"], batch["stage"], *map(np.array, found)]
+            yield pa.record_batch(columns, [*_GROUP, "value_count", *quantiles])
 
     columns = ", ".join(f"{name} int" for name in quantiles)
-    schema = f"product_id long, stage string, value_count long, {columns}"
-    parts = starts.join(ends, "order_id").select(usual.columns).union(usual)
-    by_group = parts.repartition(shuffle_partitions(parts), "product_id").groupBy(usual.columns[:2])
-    return by_group.applyInArrow(bisect, schema)
+    return (
+        histograms(ordered, ["order_id", "product_id"], "order_day")
+        .join(F.broadcast(reached.select("order_id", "stage")), "order_id")
+        .unionByName(_as_histograms(counts, _GROUP), allowMissingColumns=True)
+        .repartition(shuffle_partitions(counts), "product_id")
+        .groupBy(_GROUP)
+        .agg(F.expr("collect_list(struct(order_id, histogram)) as parts"))
+        .mapInArrow(probe, f"product_id long, stage string, value_count long, {columns}")
+    )
+
+
+def _as_histograms(rows: DataFrame, by: list[str]) -> DataFrame:
+    """For each group, an array of its ``days`` in ascending order and one of their ``weight``."""
+    listed = rows.groupBy(by).agg(F.expr("sort_array(collect_list(struct(days, weight))) as each"))
+    return listed.selectExpr(*by, "array(each.days, each.weight) as histogram")
