@@ -29,6 +29,25 @@ FIRST_DAY = "1900-01-01"
 # The 73,049 days of 1900 to 2099, as a number of two digits.
 DAY_RADICES = 17, 4297
 
+# The countries whose IBANs are recognised, by the number of their characters.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    23: "AE|IL",
+    24: "CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+
 DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
 
@@ -164,12 +183,13 @@ class Kind(NamedTuple):
 
 
 _YEAR = r"(?:19|20)\d\d"
+_IBANS = [rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()]
 _IP_PART = r"(?:0|[1-9]\d{0,2})"
 
 EMAIL = Kind("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
 NUMBERS = [
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{0,2}\d)?", _iban),
-    Kind("card", r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
+    Kind("card", r"[2-9](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",

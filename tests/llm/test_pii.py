@@ -99,6 +99,12 @@ def test_neighbouring_values_are_told_apart(spark, pseudonyms):
     assert [text for (a, b), text in zip(pairs, found) if a in text or b in text] == []
 
 
+def test_capitals_next_to_a_value_do_not_hide_it(spark):
+    texts = ["BE68 5390 0754 7034 BANK", "ref AB12 4111 1111 1111 1111"]
+    found = pseudonymise(documents(spark, texts), KEY, "spans").collect()
+    assert [row.spans for row in found] == [[("iban", 0, 19)], [("card", 9, 19)]]
+
+
 def test_only_the_key_restores_the_values(spark, pseudonyms):
     docs = documents(spark, pseudonyms.values())
     assert texts_of(restore(docs, KEY)) == list(VALUES)
