@@ -1,6 +1,7 @@
 """Linking, ordering, validation and serialisation. The conversations are made up."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,18 @@ def test_a_long_conversation_comes_in_ordered_parts(spark):
     assert sum(texts, []) == [*(f"{i:02}" for i in range(25)), "short"]
 
 
+def test_extreme_json_still_gives_valid_json(spark):
+    values = ["1e999", "1" + "0" * 60, '"\\ud800\\u0000"', "[" * 2000 + "]" * 2000, '{"a":1,"a":2}']
+    values += ["null", '"{"', json.dumps("long " * 200_000)]
+    shapes = ['{"id": 1, "name": "weather", "arguments": %s}', '{"id": %s}', "%s"]
+    shapes += ['{"id": 1, "depends_on": %s}', '{"id": 1, "name": %s}', '{"id": 1, "content": %s}']
+    cases = list(product(["tool_call", "tool_result"], shapes, values))
+    rows = [(i, 0, role, shape % value) for i, (role, shape, value) in enumerate(cases)]
+    chats = format_chats(frame(spark, rows, LOG), TOOLS).collect()
+    parsed = [json.loads(chat.json, parse_constant=pytest.fail) for chat in chats]
+    assert [len(each["messages"]) for each in parsed] == [1] * len(cases)
+
+
 def test_empty_log(spark):
     assert format_chats(frame(spark, [], LOG), TOOLS).collect() == []
 
