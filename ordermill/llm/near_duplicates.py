@@ -178,15 +178,23 @@ def _neighbouring(cells: DataFrame) -> DataFrame:
 def _unsettled(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups and have blocks not compared yet."""
     long = cells.groupBy("bucket").count().where("count > 2").select("bucket")
-    members = (
+    regrouped = (
         cells.join(long, "bucket")
-        .selectExpr("bucket", "explode(members) as doc_id")
+        .selectExpr("bucket", "block", "explode(members) as doc_id")
         .join(groups, "doc_id", "left")
-        .selectExpr("bucket", "doc_id", "coalesce(component_id, doc_id) as component_id")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("doc_id", "component_id")).alias("members"))
+    )
+    own, in_bucket = F.col("members.component_id"), Window.partitionBy("bucket")
+    spans = regrouped.select(
+        "bucket",
+        "block",
+        F.min(F.array_min(own)).over(in_bucket).alias("least"),
+        F.max(F.array_max(own)).over(in_bucket).alias("greatest"),
     )
-    members = materialize(members)
-    mixed = members.groupBy("bucket").agg(F.expr("min(component_id) < max(component_id) as mixed"))
-    return materialize(looked_up(members, mixed.where("mixed"), "bucket", "inner"))
+    mixed = regrouped.join(spans.where("least < greatest"), ["bucket", "block"], "left_semi")
+    return materialize(mixed.selectExpr("bucket", "inline(members)"))
 
 
 def _apart(cells: DataFrame) -> DataFrame:
