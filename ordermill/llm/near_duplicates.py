@@ -254,24 +254,37 @@ def _spanning_pairs(
     """
     registers, sizes, least = sketch(sets), sets.sizes, similarity.percent / 100
     bands = similarity.bands(registers)
-    shingles, codes = np.unique(sets.hashes, return_inverse=True)
-    last_owner, pairs = np.full(len(shingles), -1), []
-    for i in range(split, len(labels)):
-        others = np.flatnonzero((bands[: split or i] == bands[i]).any(axis=1))
-        if not len(others := others[labels[others] != labels[i]]):
-            continue
+    _, codes, uses = np.unique(sets.hashes, return_inverse=True, return_counts=True)
+    # A shingle that only one of the sets has can't be shared, which rules out most strays.
+    shareable = np.add.reduceat(uses[codes] > 1, sets.offsets[:-1], dtype=np.int64)
+    last_owner, pairs = np.full(len(uses), -1), []
+
+    def similar(i: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return others[100 * shared >= similarity.percent * (sizes[i] + sizes[others] - shared)]
+
+    def candidates(i: int) -> np.ndarray:
+        """Those that share a band and may be similar enough, the best estimate first."""
+        others = np.flatnonzero(labels[: split or i] != labels[i])
+        others = similar(i, others, np.minimum(shareable[i], shareable[others]))
+        if not len(others := others[(bands[others] == bands[i]).any(axis=1)]):
+            return others
         guesses, used = jaccard_estimates(registers[i], sizes[i], registers[others], sizes[others])
         likely = guesses + 1 / used >= least - ESTIMATE_MARGIN * np.sqrt(least * (1 - least) / used)
-        others = others[likely][np.argsort(-guesses[likely], kind="stable")]
+        return others[likely][np.argsort(-guesses[likely], kind="stable")]
+
+    def confirmed(i: int, others: np.ndarray) -> np.ndarray:
         last_owner[codes[sets.offsets[i] : sets.offsets[i + 1]]] = i
+        common = last_owner[codes[ranges(sets.offsets[others], sizes[others])]] == i
+        shared = np.add.reduceat(common, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        return similar(i, others, shared)
+
+    for i in range(split, len(labels)):
         # The likeliest partner usually brings the rest along, so it is tried alone first.
-        step = 1
+        others, step = candidates(i), 1
         while len(others := others[labels[others] != labels[i]]):
-            tried, others, step = others[:step], others[step:], 8 * step
-            common = last_owner[codes[ranges(sets.offsets[tried], sizes[tried])]] == i
-            shared = np.add.reduceat(common, offsets_of(sizes[tried])[:-1], dtype=np.int64)
-            for j in tried[100 * shared >= similarity.percent * (sizes[i] + sizes[tried] - shared)]:
+            for j in confirmed(i, others[:step]):
                 if labels[j] != labels[i]:
                     labels[labels == labels[j]] = labels[i]
                     pairs.append((i, j))
+            others, step = others[step:], 8 * step
     return pairs
