@@ -20,7 +20,7 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_small
@@ -198,6 +198,12 @@ def open_landing(spark: SparkSession, source: Source) -> Landing:
         return LandingFolder(spark, location, undated=date.today())
 
 
+def drop_folder(uri: Column, location: str) -> Column:
+    """The second level of a path below the landing folder, which names the drop; else empty."""
+    level = _without_host(location).rstrip("/").count("/") + 3
+    return F.split_part(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("/"), F.lit(level))
+
+
 def report_hidden_files(spark: SparkSession, location: str) -> None:
     """Log the CSV files and folders as errors that Spark's readers skip because of their names."""
     folder = Folder(spark, location)

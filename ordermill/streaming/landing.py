@@ -1,13 +1,21 @@
 """Taking each delivered file exactly once."""
 
-from collections.abc import Callable
+from bisect import bisect
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import LANDING_LINES
 from ordermill.settings import ALL_AT_ONCE, Pace
-from ordermill.sources.landing import FILE, LandingFolder, landing_location, report_hidden_files
+from ordermill.sources.landing import (
+    FILE,
+    LandingFolder,
+    drop_folder,
+    landing_location,
+    report_hidden_files,
+)
 from ordermill.sources.tables import MissingInputError, Source, file_stream
 from ordermill.storage.files import Folder, literal_path
 from ordermill.storage.ledger import Ledger
@@ -18,6 +26,8 @@ from ordermill.streaming.batches import for_each_batch
 # The fixed columns of Spark's binary file source. Only the names are used, so no content is read.
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+NAMES_AT_ONCE = 200_000
+
 
 def for_new_files(
     source: Source,
@@ -43,9 +53,9 @@ def for_new_files(
     )
 
     def note_and_load(names: DataFrame, _: int) -> None:
-        uris = [row["file_path"] for row in collect_small(names)]
-        arrived = LandingFolder(spark, location, uris=uris)
-        ledger.add(arrived.parts(), pace.files_per_batch, whole_drops)
+        for uris in _some_drops_at_a_time(names, location):
+            arrived = LandingFolder(spark, location, uris=uris)
+            ledger.add(arrived.parts(), pace.files_per_batch, whole_drops)
         for batch in ledger.pending():
             with scratch_scope(spark):
                 load(LandingFolder(spark, location, uris=ledger.uris_of(batch)), batch)
@@ -54,6 +64,17 @@ def for_new_files(
     for_each_batch(files, ledger.checkpoint, pace, note_and_load)
 
 
+def _some_drops_at_a_time(names: DataFrame, location: str) -> Iterator[list[str]]:
+    """So that years of drops can be caught up on without holding all their names at once."""
+    names = names.withColumn("drop", drop_folder(F.col("file_path"), location))
+    sizes = sorted(tuple(row.values()) for row in collect_small(names.groupBy("drop").count()))
+    while sizes:
+        fitting = bisect(list(accumulate(size for _, size in sizes)), NAMES_AT_ONCE) or 1
+        some = names.where(F.col("drop").isin([drop for drop, _ in sizes[:fitting]]))
+        yield [row["file_path"] for row in collect_small(some)]
+        del sizes[:fitting]
+
+
 def stream_new_files(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = ALL_AT_ONCE
 ) -> DataFrame:

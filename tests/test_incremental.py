@@ -121,6 +121,15 @@ def test_a_file_in_parts_is_taken_whole(spark, source, output, files_per_batch):
         stream_new_files(spark, source, output)
 
 
+def test_a_long_backlog_is_taken_some_drops_at_a_time(spark, source, output, monkeypatch):
+    monkeypatch.setattr(streaming.landing, "NAMES_AT_ONCE", 2)
+    names = ["1/a", "2/a", "3/a", "3/b", "3/c", "4/a"]
+    write_files(source, {f"reviews/2022-09-0{name}.csv": ["head", "1,5"] for name in names})
+    assert stream_new_files(spark, source, output).count() == len(names)
+    ledger = Warehouse(spark, output).table("raw_files").read().orderBy("path")
+    assert [row.batch for row in ledger.collect()] == [1, 1, 2, 2, 2, 3]
+
+
 def test_an_archive_is_not_taken_for_an_empty_landing_folder(spark, awkward_shop):
     with pytest.raises(MissingInputError, match="archive"):
         stream_new_files(spark, awkward_shop)
