@@ -103,10 +103,16 @@ class Table:
         return [self._folder.path(name) for name in self._version.folders + self._version.updates]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only older versions read, for a retention policy to expire."""
-        used = {name.split("/")[1] for name in self._version.folders + self._version.updates}
-        unused = sorted(set(self._folder.names_in("data")) - used)
-        return [self._folder.path(f"data/{name}") for name in unused]
+        """What only older versions read, for a retention policy to expire.
+
+        Of a folder whose large files were kept when its small ones were merged, the latter.
+        """
+        current = {*self._version.folders, *self._version.updates}
+        used = {name.split("/")[1] for name in current}
+        unused = {f"data/{name}" for name in self._folder.names_in("data") if name not in used}
+        for folder in {name.rpartition("/")[0] for name in current if name.endswith(".parquet")}:
+            unused |= {f"{folder}/{name}" for name in self._folder.names_in(folder)} - current
+        return [self._folder.path(name) for name in sorted(unused)]
 
     @property
     def generation(self) -> int:

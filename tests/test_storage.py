@@ -95,7 +95,10 @@ def test_compaction_rewrites_only_small_files_and_survives_a_stop(spark, output)
     after = files()
     assert after & before == {max(before, key=lambda uri: Path.from_uri(uri).stat().st_size)}
     compact_appended_tables(spark, output, 100_000)
-    assert files() == after and Warehouse(spark, output).table("feed").has_batch(1)
+    feed = Warehouse(spark, output).table("feed")
+    assert files() == after and feed.has_batch(1)
+    expired = tuple(Path.from_uri(uri).as_uri() for uri in feed.superseded_folders())
+    assert {uri for uri in before | after if uri.startswith(expired)} == before - after
     (report,) = compact_appended_tables(spark, output).collect()
     assert report[:6] == ("feed", 20_010, 0, total, 2, 1)
 
