@@ -3,6 +3,8 @@
 Each word has a Levenshtein automaton, which is run down the trie of the terms until it dies. Its
 states are bit masks: bit ``i`` of row ``d`` says that the path so far is within ``d`` edits of the
 word's first ``i`` letters (Wu and Manber). All words take each step down the trie together.
+
+An edit inserts, deletes or replaces a letter, or swaps two neighbours.
 """
 
 from collections.abc import Sequence
@@ -72,7 +74,8 @@ class Trie:
         words, found = np.arange(len(nodes)), []
         start = np.array([(4 << edits) - 2 for edits in range(MAX_EDITS + 1)], np.uint32)
         states = start[:, None] & (2 * ends - 1)
-        depth = 1
+        # The states that the next letter reaches if it completes a swap with the last one.
+        swapping, depth = np.zeros_like(states[:-1]), 1
         while len(words):
             edits = (states & ends[words] == 0).sum(axis=0)
             accepted = (self._term[nodes] >= 0) & (edits <= allowed_edits(depth))
@@ -88,9 +91,11 @@ class Trie:
             for place in range(max(depth - MAX_EDITS, 1), depth + MAX_EDITS + 1):
                 matches |= (letters[place][words] == letter) * np.uint32(2 << place)
             states = before << 1 & matches
+            states[1:] |= swapping[:, parents] & matches << 1
             for row in range(1, MAX_EDITS + 1):
                 states[row] |= before[row - 1] | (before[row - 1] | states[row - 1]) << 1
             states &= 2 * ends[words] - 1
             alive = np.flatnonzero(states[-1])
+            swapping = before[:-1, alive] << 2 & matches[alive]
             words, nodes, states, depth = words[alive], nodes[alive], states[:, alive], depth + 1
         return np.hstack(found)

@@ -5,6 +5,7 @@ stands in quotation marks or near a word of reporting, and rises if somebody is
 total, the density and the densest window of the weighted hits give the score.
 """
 
+import unicodedata
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ordermill.llm.levenshtein import Trie
-from ordermill.llm.ragged import owners
+from ordermill.llm.ragged import from_binary, offsets_of, owners, to_binary
 from ordermill.llm.texts import Words, as_words, filter_texts, map_texts, split_words
 
 THRESHOLD = 0.3
@@ -57,15 +58,35 @@ class Term(NamedTuple):
 
 
 def plain_tokens(words: pa.Array) -> Words:
-    """The runs of letters in each word, in lower case and with stand-ins replaced."""
-    words = pc.utf8_lower(words)
+    """The runs of letters in each word, in lower case and without the usual disguises.
+
+    Those are stand-ins, invisible characters, and wide, styled or stretched letters.
+    """
+    words = pc.utf8_lower(_unstyled(words))
     for stand_in, letter in STAND_INS.items():
         words = pc.replace_substring(words, stand_in, letter)
-    runs = pc.split_pattern_regex(words, r"[^\pL\pM\pN*]+")
+    runs = pc.split_pattern_regex(_unstretched(words), r"[^\pL\pM\pN*]+")
     # An asterisk hides a letter inside a word, and is emphasis around one.
     return as_words(pa.ListArray.from_arrays(runs.offsets, pc.ascii_trim(runs.values, "*")))
 
 
+def _unstyled(words: pa.Array) -> pa.Array:
+    """Arrow's own normalisation won't do: it leaves accents apart from their letters."""
+    unusual = pc.match_substring_regex(words, r"[^\x00-\xac\xae-\x{17f}]")
+    normal = [unicodedata.normalize("NFKC", word) for word in words.filter(unusual).to_pylist()]
+    visible = pc.replace_substring_regex(pa.array(normal, words.type), r"\p{Cf}", "")
+    return pc.replace_with_mask(words, unusual, visible)
+
+
+def _unstretched(words: pa.Array) -> pa.Array:
+    """Runs of one of the letters a to z are shortened to two."""
+    data, offsets = from_binary(words, "u1")
+    repeats = np.append((data == np.roll(data, 1)) & (data >= ord("a")) & (data <= ord("z")), False)
+    repeats[offsets] = False
+    stays = ~(repeats & np.roll(repeats, 1))[:-1]
+    return to_binary(data[stays], offsets_of(stays)[offsets]).cast(pa.string())
+
+
 class ToxicityModel:
     """A lexicon, the ``harmless`` words that only look like its terms, and a logistic scale."""
 

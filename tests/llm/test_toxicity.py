@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ordermill.llm.levenshtein import Trie, allowed_edits
-from ordermill.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
+from ordermill.llm.toxicity import THRESHOLD, Term, ToxicityModel, drop_toxic, score_toxicity
 from ordermill.llm.toxicity_training import fit_toxicity
 from tests.llm.corpus import documents, frame, odd_documents, prose, words
 
@@ -15,11 +15,13 @@ INVENTED_INSULTS = ["blorgnak", "fnarzle", "grubwit", "zonkhead"]
 
 
 def edit_distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
+    before, row = [], list(range(len(b) + 1))
     for i, x in enumerate(a):
-        before, row = row, [i + 1]
+        earlier, before, row = before, row, [i + 1]
         for j, y in enumerate(b):
             row.append(min(before[j] + (x != y), before[j + 1] + 1, row[j] + 1))
+            if i and j and (a[i - 1], x) == (y, b[j - 1]):
+                row[-1] = min(row[-1], earlier[j - 1] + 1)
     return row[-1]
 
 
@@ -43,6 +45,11 @@ def test_automata_find_what_edit_distances_do():
     [
         ("You are an idiot.", True),
         ("you stupd idiiot", True),
+        ("you idoit", True),
+        ("you are so stuuuuupid", True),
+        ("you s\u200bc\u00adu\u200dm", True),
+        ("you ｉｄｉｏｔ", True),
+        ("Sooooo, you looooove the idea.", False),
         ("What a 5TUP1D m0ron,you!", True),
         ("you *worthles* b*stard", True),
         ('He said "you are a stupid idiot" and was banned.', False),
@@ -55,6 +62,11 @@ def test_misspellings_count_and_quotations_hardly(text, toxic):
     assert (ToxicityModel().probabilities(pa.array([text]))[0] >= THRESHOLD) == toxic
 
 
+def test_accented_terms_match_in_either_normal_form():
+    scores = ToxicityModel([Term("zöt")]).probabilities(pa.array(["zöt", "ZO\u0308T", "zot"]))
+    assert scores[0] == scores[1] >= THRESHOLD > scores[2]
+
+
 def test_context_ends_with_its_document():
     texts = ['he said "you', "idiot", 'moron" you']
     alone = [ToxicityModel().probabilities(pa.array([text]))[0] for text in texts]
