@@ -7,16 +7,17 @@ on the executors, nothing is shuffled, and there is no table of values to protec
 
 | kind | must be | stays as it is |
 | --- | --- | --- |
-| email | | the top-level domain, and where letters, capitals and digits stand |
+| email | in Latin-1 | the top-level domain, and where capitals, accents and digits stand |
 | iban | right modulo 97, as its pseudonym is | the country, and all letters |
 | card | right by Luhn's check, as its pseudonym is | the first digit |
 | phone | North American, or international with a plus | the digit after the plus |
 | ssn | in the ranges that are issued | |
 | ip | an IPv4 address | the length of each part |
+| ipv6 | a global IPv6 address | the first group, and where letters and digits stand |
 | date | a day of 1900 to 2099, as yyyy-MM-dd, dd.MM.yyyy or MM/dd/yyyy | |
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,10 @@ IBAN_COUNTRIES = {
 
 DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
+# The first and last character of each run of digits or letters that is permuted within itself.
+EMAIL_RUNS = "09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ"
+HEXADECIMAL_RUNS = "09", "AF", "af"
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<int>")
@@ -148,12 +153,23 @@ def _ip(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(parts) < 256, F.array_join(moved.cast("array<string>"), "."))
 
 
+def _respelled(value: Column, runs: Sequence[str], cipher: Feistel, tweak: str) -> Column:
+    codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
+    spans = [range(ord(first), ord(last) + 1) for first, last in runs]
+    moved = _within_ranges(codes, spans, cipher, tweak)
+    return F.array_join(F.transform(moved, lambda code: F.char(code)), "")
+
+
+def _ipv6(value: Column, cipher: Feistel) -> Column:
+    moved = _respelled(F.substr(value, F.lit(5)), HEXADECIMAL_RUNS, cipher, "ipv6")
+    is_valid = ~value.contains("::") | (F.regexp_count(value, F.lit("[^:]+")) < 8)
+    return F.when(is_valid, F.concat(F.left(value, F.lit(4)), moved))
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
     ending = F.substring_index(value, ".", -1)
-    characters = F.split(F.left(value, F.length(value) - F.length(ending)), "")
-    spans = [range(ord(first), ord(last) + 1) for first, last in ("09", "AZ", "az")]
-    moved = _within_ranges(F.transform(characters, lambda c: F.ascii(c)), spans, cipher, "email")
-    return F.concat(F.array_join(F.transform(moved, lambda code: F.char(code)), ""), ending)
+    name = F.left(value, F.length(value) - F.length(ending))
+    return F.concat(_respelled(name, EMAIL_RUNS, cipher, "email"), ending)
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -185,8 +201,13 @@ class Kind(NamedTuple):
 _YEAR = r"(?:19|20)\d\d"
 _IBANS = [rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()]
 _IP_PART = r"(?:0|[1-9]\d{0,2})"
+_IPV6_PART = r"(?::\p{XDigit}{1,4})"
+_LETTERS = "".join("-".join(run) for run in EMAIL_RUNS)
+_IN_MAILBOX = f"[{_LETTERS}_.%+-]"
 
-EMAIL = Kind("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
+EMAIL = Kind(
+    "email", rf"{_IN_MAILBOX}{{1,64}}+@(?:[{_LETTERS}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email
+)
 NUMBERS = [
     Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
     Kind("card", r"[2-9](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
@@ -197,13 +218,18 @@ NUMBERS = [
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Kind("ip", rf"{_IP_PART}(?:\.{_IP_PART}){{3}}", _ip),
+    Kind(
+        "ipv6",
+        rf"[23]\p{{XDigit}}{{3}}(?:{_IPV6_PART}{{7}}|{_IPV6_PART}{{1,5}}:{_IPV6_PART}{{1,5}})",
+        _ipv6,
+    ),
     Kind("date", rf"{_YEAR}-\d\d-\d\d|\d\d\.\d\d\.{_YEAR}|\d\d/\d\d/{_YEAR}", _date),
 ]
 
 # A number mustn't be part of a word or of a longer dotted number; a date may go on with a time.
 _NUMBER = "|".join(kind.pattern for kind in NUMBERS)
 CANDIDATE = (
-    rf"(?<!\w)(?:(?<![.%+-]){EMAIL.pattern}"
+    rf"(?<!\w)(?:(?<!{_IN_MAILBOX}){EMAIL.pattern}"
     rf"|(?=[A-Z\d+(])(?<!\d\.)(?:{_NUMBER})(?:(?!\w|\.\d)|(?=T\d\d:)))"
 )
 

@@ -2,7 +2,7 @@
 
 import re
 from datetime import date, datetime
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 from itertools import product
 
 import pytest
@@ -16,6 +16,8 @@ KEY = "a key made up for this test"
 
 VALUES = {
     "Jo.Doe+7@mail8.example.com": "email",
+    "josé@example.com": "email",
+    "Élodie.Müller@bücher.example.org": "email",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "4111111111111111": "card",
@@ -26,6 +28,8 @@ VALUES = {
     "+49 30 1234567": "phone",
     "078-05-1120": "ssn",
     "192.0.2.44": "ip",
+    "2001:db8:85a3:0:0:8a2e:370:7334": "ipv6",
+    "2001:DB8::8A2E:7334": "ipv6",
     "2000-02-29": "date",
     "29.02.2000": "date",
     "02/29/2000": "date",
@@ -35,6 +39,7 @@ HARMLESS = [
     "4111111111111112 fails its check, as does DE88 3704 0044 0532 0130 00",
     "2001-02-29, 13/13/2000, 666-05-1120, 300.1.1.1 and 1.2.3.4.5",
     "Version 2.0, 1,299.00 or 1234567890, id x4111111111111111, me @ home",
+    "face::add, 2022:09:05 12:30:45, 2022:09:05:12:30:45 and items[2000::2]",
 ]
 
 
@@ -43,7 +48,9 @@ def texts_of(rows) -> list[str]:
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    for members in ["0-9", "a-z", "A-Z", "ß-öø-ÿ", "À-ÖØ-Þ"]:
+        text = re.sub(f"[{members}]", members[0], text)
+    return text
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +79,7 @@ def test_pseudonyms_are_valid(pseudonyms):
     iban = pseudonyms["GB82WEST12345698765432"]
     assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert IPv4Address(pseudonyms["192.0.2.44"])
+    assert IPv6Address(pseudonyms["2001:DB8::8A2E:7334"])
 
 
 def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
