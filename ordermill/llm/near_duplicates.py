@@ -7,8 +7,11 @@
    sketches, confirms it on the full sets, and returns only enough links to join what belongs
    together.
 4. A bucket's blocks are first compared with the next only, which joins a large group of copies at
-   linear cost. Whatever that leaves apart is then compared with all the rest of its bucket, so no
-   bucket is capped. That part costs the number of such strays times the size of their bucket.
+   linear cost.
+5. What that leaves apart can link only through shingles that occur in several groups. One count of
+   those, again at linear cost, proves for most strays and rival groups that they link with nothing.
+6. The others are compared with all the rest of their bucket, so no bucket is capped. That part
+   costs their number times the size of their bucket.
 """
 
 from dataclasses import dataclass
@@ -23,8 +26,8 @@ from ordermill.llm import hyperminhash
 from ordermill.llm.components import components
 from ordermill.llm.hyperminhash import Sets, band_keys, jaccard_estimates, shingle_sets, sketch
 from ordermill.llm.ragged import from_binary, offsets_of, ranges, to_binary
-from ordermill.llm.spread import looked_up, with_totals_before
-from ordermill.llm.texts import map_texts
+from ordermill.llm.spread import looked_up, restricted, salted_join, with_totals_before
+from ordermill.llm.texts import map_slices, map_texts
 from ordermill.operators.joins import broadcast_if_small, shuffle_partitions
 from ordermill.storage.scratch import materialize
 
@@ -63,9 +66,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     cells = _cells(members, known, similarity)
     links = _links(cells, _neighbouring(cells), known, similarity)
     groups = components(copies.union(links), "doc_id")
-    unsettled = _unsettled(cells, groups)
+    unsettled = _unsettled(members, cells, groups)
     if not unsettled.isEmpty():
-        known = sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id")
+        unsettled = _hopeful(unsettled, sets, similarity)
+    if not unsettled.isEmpty():
+        known = _with_groups(sets, unsettled)
         cells = _cells(unsettled, known, similarity)
         groups = components(groups.union(_links(cells, _apart(cells), known, similarity)), "doc_id")
     return documents.join(groups, "doc_id", "left").selectExpr(
@@ -175,26 +180,55 @@ def _neighbouring(cells: DataFrame) -> DataFrame:
     return listed.selectExpr("bucket", "explode(partners) as low", "block as high")
 
 
-def _unsettled(cells: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups and have blocks not compared yet."""
     long = cells.groupBy("bucket").count().where("count > 2").select("bucket")
-    regrouped = (
-        cells.join(long, "bucket")
-        .selectExpr("bucket", "block", "explode(members) as doc_id")
+    grouped = materialize(
+        restricted(members, long, "bucket")
         .join(groups, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .groupBy("bucket", "block")
-        .agg(F.collect_list(F.struct("doc_id", "component_id")).alias("members"))
-    )
-    own, in_bucket = F.col("members.component_id"), Window.partitionBy("bucket")
-    spans = regrouped.select(
-        "bucket",
-        "block",
-        F.min(F.array_min(own)).over(in_bucket).alias("least"),
-        F.max(F.array_max(own)).over(in_bucket).alias("greatest"),
+        .selectExpr("bucket", "doc_id", "coalesce(component_id, doc_id) as component_id")
     )
-    mixed = regrouped.join(spans.where("least < greatest"), ["bucket", "block"], "left_semi")
-    return materialize(mixed.selectExpr("bucket", "inline(members)"))
+    return _contested(grouped, "bucket")
+
+
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in several groups."""
+    several = F.expr("min(component_id) < max(component_id) as several")
+    return restricted(rows, rows.groupBy(key).agg(several).where("several").select(key), key)
+
+
+def _shareable(sets: DataFrame) -> DataFrame:
+    """For each document, how many of its ``n_shingles`` some other group has too, if any."""
+
+    def listed(packed: pa.Array) -> list[pa.Array]:
+        hashes, offsets = from_binary(packed, "<i8")
+        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes)]
+
+    keep = ["doc_id", "component_id", "n_shingles"]
+    lists = map_slices(sets, [F.col("hashes")], listed, "shingles array<long>", keep)
+    shared = _contested(lists.selectExpr(*keep, "explode(shingles) as shingle"), "shingle")
+    return shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shareable"))
+
+
+def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without the members that provably link with no other group of their bucket.
+
+    At best, a member has all its shareable shingles in common with the bucket's smallest set.
+    """
+
+    def may_link(partner_size: str) -> str:
+        union = f"n_shingles + greatest({partner_size} - shareable, 0)"
+        return f"100 * shareable >= {similarity.percent:d} * ({union})"
+
+    bounds = materialize(_shareable(_with_groups(sets, unsettled)).where(may_link("0")))
+    members = unsettled.join(bounds, "doc_id")
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    hopeful = looked_up(members, smallest, "bucket").where(may_link("smallest"))
+    return _contested(materialize(hopeful.select(unsettled.columns)), "bucket")
+
+
+def _with_groups(sets: DataFrame, members: DataFrame) -> DataFrame:
+    return sets.join(members.select("doc_id", "component_id").distinct(), "doc_id")
 
 
 def _apart(cells: DataFrame) -> DataFrame:
@@ -203,7 +237,7 @@ def _apart(cells: DataFrame) -> DataFrame:
     mains = cells.groupBy("bucket").agg(F.mode("sole", deterministic=True).alias("main"))
     strays = cells.join(mains, "bucket").where("sole is null or sole != main")
     return (
-        strays.join(cells.toDF("bucket", "other", "other_sole"), "bucket")
+        salted_join(strays, cells.toDF("bucket", "other", "other_sole"), ["bucket"], "inner")
         .where("coalesce(sole != other_sole, true)")
         .selectExpr("bucket", "least(block, other) as low", "greatest(block, other) as high")
         .distinct()

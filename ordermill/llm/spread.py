@@ -9,6 +9,7 @@ from ordermill.operators.joins import (
     PIECES_PER_PARTITION,
     broadcast_if_small,
     find_hot_keys,
+    lookup_join,
     shuffle_partitions,
     skew_join,
 )
@@ -20,6 +21,12 @@ def looked_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -
     return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
 
 
+def restricted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows with one of some different integer keys, which are broadcast if few, else salted."""
+    keys = materialize(keys)
+    return lookup_join(rows, keys, key, keys.count(), "inner")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``looked_up`` for keys of any type, and for ``rows`` that differ from each other.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ordermill.llm import hyperminhash
+from ordermill.llm import near_duplicates as grouping
 from ordermill.llm.hyperminhash import Sets, expected_collisions, jaccard_estimates, sketch
 from ordermill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from ordermill.llm.ragged import offsets_of
@@ -77,6 +78,30 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
     assert {row.doc_id: row[1:4] for row in found} == expected
 
 
+def variant(places: dict[int, str]) -> str:
+    return " ".join(places.get(i, f"w{i}") for i in range(150))
+
+
+def test_strays_and_a_rival_group_are_ruled_out_without_comparing(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "_apart", lambda _: pytest.fail("strays were compared"))
+    random, rival = Random(4), {i: f"v{i}" for i in range(9, 150, 25)}
+    texts = [variant({random.randrange(150): f"a{n}"}) for n in range(80)]
+    texts += [variant(rival | {random.randrange(150): f"b{n}"}) for n in range(60)]
+    texts += [variant(dict.fromkeys(range(3 + n % 15, 150, 25), f"c{n}")) for n in range(40)]
+    random.shuffle(texts)
+    found = near_duplicates(documents(spark, texts), Similarity(3, 85, block_documents=16))
+    expected = all_pairs_groups(dict(enumerate(texts)), 3, 85)
+    assert {row.doc_id: row[1:4] for row in found.collect()} == expected
+
+
+def test_strays_find_their_only_partner_many_blocks_away(spark):
+    texts = [variant({}), *(variant({5: f"a{n}", 15: f"b{n}"}) for n in range(120))]
+    texts += [variant(dict.fromkeys(range(40 + n, 140, 25), f"c{n}")) for n in range(6)]
+    assert {low for _, low, _ in all_pairs_groups(dict(enumerate(texts)), 3, 85).values()} == {0}
+    found = near_duplicates(documents(spark, texts), Similarity(3, 85, block_documents=8))
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_threshold_is_reached_exactly(spark):
     sizes = [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
     texts = [" ".join(f"{tag}{i}" for i in range(size + 2)) for tag, size in sizes]
