@@ -26,7 +26,7 @@ from ordermill.llm import hyperminhash
 from ordermill.llm.components import components
 from ordermill.llm.hyperminhash import Sets, band_keys, jaccard_estimates, shingle_sets, sketch
 from ordermill.llm.ragged import from_binary, offsets_of, ranges, to_binary
-from ordermill.llm.spread import looked_up, restricted, salted_join, with_totals_before
+from ordermill.llm.spread import matched, salted_join, with_totals_before
 from ordermill.llm.texts import map_slices, map_texts
 from ordermill.operators.joins import broadcast_if_small, shuffle_partitions
 from ordermill.storage.scratch import materialize
@@ -119,10 +119,16 @@ def _documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     firsts = (
         once.where("doc_id is not null and n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.min_by("check", "doc_id").alias("first_check"))
+        .agg(
+            F.min("doc_id").alias("first"),
+            F.min_by("check", "doc_id").alias("first_check"),
+            F.count("*").alias("size"),
+        )
+        .where("size > 1")
+        .drop("size")
     )
     original = F.expr("if(check = first_check, first, doc_id)")
-    marked = looked_up(once, firsts, "digest").withColumn("original", original)
+    marked = matched(once, firsts, "digest", "left").withColumn("original", original)
     return materialize(marked.drop("check", "first", "first_check"))
 
 
@@ -135,7 +141,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .where("size > 1")
         .drop("size")
     )
-    return materialize(looked_up(entries, shared, "bucket", "inner"))
+    return materialize(matched(entries, shared, "bucket"))
 
 
 def _full_sets(
@@ -181,33 +187,44 @@ def _neighbouring(cells: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups and have blocks not compared yet."""
+    """The members of buckets that hold several groups and have blocks not compared yet.
+
+    A ``stray`` is outside the largest group of its bucket.
+    """
     long = cells.groupBy("bucket").count().where("count > 2").select("bucket")
     grouped = materialize(
-        restricted(members, long, "bucket")
+        matched(members, long, "bucket")
         .join(groups, "doc_id", "left")
         .selectExpr("bucket", "doc_id", "coalesce(component_id, doc_id) as component_id")
     )
-    return _contested(grouped, "bucket")
+    sizes = grouped.groupBy("bucket", "component_id").count()
+    main = F.expr("if(count(*) > 1, max(struct(count, component_id)).component_id, null) as main")
+    mains = sizes.groupBy("bucket").agg(main).where("main is not null")
+    stray = "component_id != main as stray"
+    return matched(grouped, mains, "bucket").selectExpr(*grouped.columns, stray)
 
 
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in several groups."""
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     several = F.expr("min(component_id) < max(component_id) as several")
-    return restricted(rows, rows.groupBy(key).agg(several).where("several").select(key), key)
-
+    return rows.groupBy(key).agg(several).where("several").select(key)
 
-def _shareable(sets: DataFrame) -> DataFrame:
-    """For each document, how many of its ``n_shingles`` some other group has too, if any."""
 
+def _shingle_uses(sets: DataFrame, keep: list[str]) -> DataFrame:
     def listed(packed: pa.Array) -> list[pa.Array]:
         hashes, offsets = from_binary(packed, "<i8")
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes)]
 
-    keep = ["doc_id", "component_id", "n_shingles"]
     lists = map_slices(sets, [F.col("hashes")], listed, "shingles array<long>", keep)
-    shared = _contested(lists.selectExpr(*keep, "explode(shingles) as shingle"), "shingle")
-    return shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("shareable"))
+    return lists.selectExpr(*keep, "explode(shingles) as shingle")
+
+
+def _shareable(known: DataFrame) -> DataFrame:
+    """For each document, at most how many of its ``n_shingles`` another group has too, if any."""
+    keep = ["doc_id", "n_shingles"]
+    common = _in_several_groups(_shingle_uses(known, ["component_id"]), "shingle")
+    shared = matched(_shingle_uses(known.where("stray"), keep), common, "shingle")
+    counted = shared.groupBy(keep).agg(F.count("*").alias("shareable"))
+    return counted.union(known.where("not stray").select(*keep, "n_shingles"))
 
 
 def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -220,15 +237,17 @@ def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> D
         union = f"n_shingles + greatest({partner_size} - shareable, 0)"
         return f"100 * shareable >= {similarity.percent:d} * ({union})"
 
-    bounds = materialize(_shareable(_with_groups(sets, unsettled)).where(may_link("0")))
-    members = unsettled.join(bounds, "doc_id")
+    bounds = _shareable(_with_groups(sets, unsettled)).where(may_link("0"))
+    members = matched(unsettled, bounds, "doc_id")
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    hopeful = looked_up(members, smallest, "bucket").where(may_link("smallest"))
-    return _contested(materialize(hopeful.select(unsettled.columns)), "bucket")
+    hopeful = matched(members, smallest, "bucket").where(may_link("smallest"))
+    hopeful = materialize(hopeful.select(unsettled.columns))
+    return matched(hopeful, _in_several_groups(hopeful, "bucket"), "bucket")
 
 
-def _with_groups(sets: DataFrame, members: DataFrame) -> DataFrame:
-    return sets.join(members.select("doc_id", "component_id").distinct(), "doc_id")
+def _with_groups(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
+    documents = unsettled.groupBy("doc_id", "component_id").agg(F.max("stray").alias("stray"))
+    return matched(sets, documents, "doc_id")
 
 
 def _apart(cells: DataFrame) -> DataFrame:

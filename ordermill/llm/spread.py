@@ -21,10 +21,10 @@ def looked_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -
     return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
 
 
-def restricted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows with one of some different integer keys, which are broadcast if few, else salted."""
-    keys = materialize(keys)
-    return lookup_join(rows, keys, key, keys.count(), "inner")
+def matched(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``looked_up``, but counts the narrow lookup first, to broadcast it if it is small."""
+    lookup = materialize(lookup)
+    return lookup_join(rows, lookup, key, lookup.count(), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
