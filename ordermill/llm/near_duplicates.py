@@ -14,6 +14,7 @@
    costs their number times the size of their bucket.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -204,9 +205,9 @@ def _unsettled(members: DataFrame, cells: DataFrame, groups: DataFrame) -> DataF
     return matched(grouped, mains, "bucket").selectExpr(*grouped.columns, stray)
 
 
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+def _mixed_buckets(members: DataFrame) -> DataFrame:
     several = F.expr("min(component_id) < max(component_id) as several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
+    return members.groupBy("bucket").agg(several).where("several").select("bucket")
 
 
 def _shingle_uses(sets: DataFrame, keep: list[str]) -> DataFrame:
@@ -218,11 +219,27 @@ def _shingle_uses(sets: DataFrame, keep: list[str]) -> DataFrame:
     return lists.selectExpr(*keep, "explode(shingles) as shingle")
 
 
+def _common_shingles(known: DataFrame) -> DataFrame:
+    """The shingles of several groups. A batch names each shingle once, with two groups at most."""
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, offsets = from_binary(batch["hashes"], "<i8")
+            groups = np.repeat(batch["component_id"].to_numpy(), np.diff(offsets))
+            uses = pa.table({"shingle": hashes, "id": groups})
+            by_shingle = uses.group_by("shingle", use_threads=False)
+            yield from by_shingle.aggregate([("id", "min"), ("id", "max")]).to_batches()
+
+    schema = "shingle long, id_min long, id_max long"
+    spans = known.select("component_id", "hashes").mapInArrow(combined, schema)
+    several = F.expr("min(id_min) < max(id_max) as several")
+    return spans.groupBy("shingle").agg(several).where("several").select("shingle")
+
+
 def _shareable(known: DataFrame) -> DataFrame:
     """For each document, at most how many of its ``n_shingles`` another group has too, if any."""
     keep = ["doc_id", "n_shingles"]
-    common = _in_several_groups(_shingle_uses(known, ["component_id"]), "shingle")
-    shared = matched(_shingle_uses(known.where("stray"), keep), common, "shingle")
+    shared = matched(_shingle_uses(known.where("stray"), keep), _common_shingles(known), "shingle")
     counted = shared.groupBy(keep).agg(F.count("*").alias("shareable"))
     return counted.union(known.where("not stray").select(*keep, "n_shingles"))
 
@@ -242,7 +259,7 @@ def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     hopeful = matched(members, smallest, "bucket").where(may_link("smallest"))
     hopeful = materialize(hopeful.select(unsettled.columns))
-    return matched(hopeful, _in_several_groups(hopeful, "bucket"), "bucket")
+    return matched(hopeful, _mixed_buckets(hopeful), "bucket")
 
 
 def _with_groups(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
