@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import hyperminhash
 from ordermill.llm.components import components
 from ordermill.llm.hyperminhash import Sets, band_keys, jaccard_estimates, shingle_sets, sketch
-from ordermill.llm.ragged import from_binary, offsets_of, ranges, to_binary
+from ordermill.llm.ragged import from_binary, offsets_of, owners, ranges, to_binary
 from ordermill.llm.spread import matched, salted_join, with_totals_before
 from ordermill.llm.texts import map_slices, map_texts
 from ordermill.operators.joins import broadcast_if_small, shuffle_partitions
@@ -202,7 +202,7 @@ def _unsettled(members: DataFrame, cells: DataFrame, groups: DataFrame) -> DataF
     main = F.expr("if(count(*) > 1, max(struct(count, component_id)).component_id, null) as main")
     mains = sizes.groupBy("bucket").agg(main).where("main is not null")
     stray = "component_id != main as stray"
-    return matched(grouped, mains, "bucket").selectExpr(*grouped.columns, stray)
+    return materialize(matched(grouped, mains, "bucket").selectExpr(*grouped.columns, stray))
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -210,38 +210,35 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(several).where("several").select("bucket")
 
 
-def _shingle_uses(sets: DataFrame, keep: list[str]) -> DataFrame:
-    def listed(packed: pa.Array) -> list[pa.Array]:
-        hashes, offsets = from_binary(packed, "<i8")
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes)]
-
-    lists = map_slices(sets, [F.col("hashes")], listed, "shingles array<long>", keep)
-    return lists.selectExpr(*keep, "explode(shingles) as shingle")
-
-
-def _common_shingles(known: DataFrame) -> DataFrame:
-    """The shingles of several groups. A batch names each shingle once, with two groups at most."""
+def _shingle_spans(known: DataFrame) -> DataFrame:
+    """Each batch's shingles, with their ``low`` and ``high`` group, or a stray one's ``users``."""
+    figures = ("component_id", "min"), ("component_id", "max"), ("stray", "any"), ("doc_id", "list")
 
     def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, offsets = from_binary(batch["hashes"], "<i8")
-            groups = np.repeat(batch["component_id"].to_numpy(), np.diff(offsets))
-            uses = pa.table({"shingle": hashes, "id": groups})
-            by_shingle = uses.group_by("shingle", use_threads=False)
-            yield from by_shingle.aggregate([("id", "min"), ("id", "max")]).to_batches()
+            uses = pa.Table.from_batches([batch]).drop_columns("hashes")
+            uses = uses.take(owners(np.diff(offsets))).append_column("shingle", pa.array(hashes))
+            found = uses.group_by("shingle", use_threads=False).aggregate(figures)
+            found = found.rename_columns(["shingle", "low", "high", "stray", "users"])
+            yield from found.to_batches()
 
-    schema = "shingle long, id_min long, id_max long"
-    spans = known.select("component_id", "hashes").mapInArrow(combined, schema)
-    several = F.expr("min(id_min) < max(id_max) as several")
-    return spans.groupBy("shingle").agg(several).where("several").select("shingle")
+    schema = "shingle long, low long, high long, stray boolean, users array<long>"
+    spans = known.select("doc_id", "component_id", "stray", "hashes").mapInArrow(combined, schema)
+    return materialize(spans.withColumn("users", F.expr("if(low = high and stray, users, null)")))
 
 
 def _shareable(known: DataFrame) -> DataFrame:
-    """For each document, at most how many of its ``n_shingles`` another group has too, if any."""
-    keep = ["doc_id", "n_shingles"]
-    shared = matched(_shingle_uses(known.where("stray"), keep), _common_shingles(known), "shingle")
-    counted = shared.groupBy(keep).agg(F.count("*").alias("shareable"))
-    return counted.union(known.where("not stray").select(*keep, "n_shingles"))
+    """For each document, at most how many of its ``n_shingles`` another group has too."""
+    spans = _shingle_spans(known)
+    common = spans.groupBy("shingle").agg(F.expr("min(low) < max(high) as common")).where("common")
+    own = matched(spans.where("users is not null"), common, "shingle", "left")
+    return (
+        known.selectExpr("doc_id", "n_shingles", "n_shingles as shareable")
+        .union(own.where("common is null").selectExpr("explode(users)", "0L", "-1L"))
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_shingles", "shareable")))
+    )
 
 
 def _hopeful(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
