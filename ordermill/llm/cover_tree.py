@@ -86,6 +86,22 @@ class CoverTree:
         self.levels = [Level(points, first_levels <= level) for level in range(LEVELS + 1)]
 
 
+def _sketch(points: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """The first coordinates and the length of the rest. Products of those bound the cosines."""
+    head, rest = np.hsplit(points, [max(points.shape[1] // 3, 16)])
+    return np.column_stack([head, np.sqrt(np.vecdot(rest, rest)), *more]).astype(np.float32)
+
+
+def _may_touch(centres: np.ndarray, radii: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """False for the balls that certainly touch no sketched one, even allowing for rounding.
+
+    Balls with radii r and s touch if the cosine of their centres + rs + s²/2 reaches 1 - r²/2.
+    """
+    bounds = _sketch(centres, radii, np.ones(len(radii))) @ sketches.T
+    error = 2 * (sketches.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    return bounds.max(axis=1) >= 1 - radii**2 / 2 - error
+
+
 def close_groups(
     left: CoverTree, right: CoverTree, least_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,11 +115,12 @@ def close_groups(
     def descend(depth: int, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple]:
         own, other = left.levels[depth], right.levels[depth]
         centres, radii = right.points[other.starts[partners]], other.radii[partners]
+        sketches = _sketch(centres, radii, radii**2 / 2)
         for start in range(0, len(nodes), NODES_AT_ONCE):
             some = nodes[start : start + NODES_AT_ONCE]
-            cosines = left.points[own.starts[some]] @ centres.T
-            hopeful = chord(cosines.max(axis=1)) <= reach + own.radii[some] + radii.max() + SLACK
-            for node, row in zip(some[hopeful, None], cosines[hopeful], strict=True):
+            points = left.points[own.starts[some]]
+            hopeful = _may_touch(points, reach + own.radii[some] + SLACK, sketches)
+            for node, row in zip(some[hopeful, None], points[hopeful] @ centres.T, strict=True):
                 distances, spans = chord(row), own.radii[node] + radii + SLACK
                 whole = row >= least_cosine if depth == LEVELS else distances + spans <= reach
                 if whole.any():

@@ -6,10 +6,12 @@ enclosed in ever larger balls. Spark walks down those balls in pairs with the sa
 uses within two blocks: a pair is pruned, taken whole, or replaced by its children's pairs.
 
 The bounds prune as well as the vectors cluster. Where they are spread evenly over many dimensions,
-no ball excludes another, and the work approaches that of comparing all pairs of blocks.
+no ball excludes another, and the work approaches that of comparing all pairs of blocks. The disk
+that it takes stays linear, because the blocks are then read where they lie instead of shuffled.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +23,26 @@ from ordermill.llm.components import components
 from ordermill.llm.cover_tree import SLACK, CoverTree, chord, close_groups, nest
 from ordermill.llm.ragged import rows_from_binary
 from ordermill.llm.spread import looked_up
-from ordermill.operators.joins import shuffle_partitions, union_all
-from ordermill.operators.ordering import with_serial_ids
+from ordermill.operators.joins import broadcast_if_small, is_among, shuffle_partitions, union_all
+from ordermill.operators.ordering import with_places
 from ordermill.storage.scratch import materialize
 
 THRESHOLD = 0.95
 BLOCK_VECTORS = 4096
+BLOCKS_PER_FILE = 4
 FAN_OUT = 16
 
+# Blocks are shuffled to their pairs only if there are at most so many pairs for each block.
+SHUFFLED_PAIRS_PER_BLOCK = 2
+
+# A task keeps about so much of the trees that it has read, for its next pairs.
+KEPT_BYTES = 128 * 2**20
+
 # They only decide which vectors share a block, never which are linked.
 LANDMARKS = 512
 
-_BALL_SCHEMA = "dimensions int, node long, centre binary, radius double, size long, member long"
+_BALL_SCHEMA = "dimensions int, centre binary, radius double, size long, member long"
+_BLOCK_SCHEMA = f"{_BALL_SCHEMA}, ids array<long>, copies binary, tree binary, points binary"
 _BLOCK_COLUMNS = ["ids", "copies", "tree", "points"]
 
 
@@ -47,6 +57,7 @@ class _Forest(NamedTuple):
 
     rows: DataFrame
     points: DataFrame
+    blocks: DataFrame
     levels: list[DataFrame]
 
 
@@ -126,30 +137,34 @@ def _plant(vectors: DataFrame, block_vectors: int) -> _Forest:
         F.when(usable, F.xxhash64("embedding")).otherwise(F.xxhash64("vec_id")).alias("digest"),
         F.when(usable, F.xxhash64(F.lit(1), "embedding")).alias("check"),
     )
-    originals = materialize(
-        keyed.where("check is not null")
-        .groupBy("digest", "check", "embedding")
-        .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-        .withColumn("dimensions", F.size("embedding"))
-    )
-    by_digest = originals.groupBy("digest").agg(
+    keys, valid = materialize(keyed.drop("embedding")), keyed.where("check is not null")
+    original = F.min("vec_id").alias("original")
+    firsts = keys.where("check is not null").groupBy("digest", "check").agg(original)
+    firsts = materialize(firsts)
+    by_digest = firsts.groupBy("digest").agg(
         F.map_from_entries(F.collect_list(F.struct("check", "original"))).alias("originals")
     )
-    rows = looked_up(materialize(keyed.drop("embedding")), by_digest, "digest")
-    order = ["dimensions", "landmark", "distance", "digest"]
-    points = with_serial_ids(_routed(originals), order, "place", 0)
-    points = points.withColumn("node", F.expr(f"place div {block_vectors:d}"))
+    rows = looked_up(keys, by_digest, "digest").selectExpr("vec_id", "originals[check] as original")
+    originals = (
+        valid.groupBy("digest", "check", "embedding")
+        .agg(original, F.count("*").alias("copies"))
+        .selectExpr("original", "copies", "digest", "embedding", "size(embedding) as dimensions")
+    )
+    drawn = [row.original for row in firsts.orderBy("digest").take(LANDMARKS)]
+    routed = _routed(originals, valid.where(is_among("vec_id", drawn)).distinct())
+    blocks = _blocks(routed, firsts.count(), block_vectors)
 
-    levels, count = [_by_node(points, _grow_block, _BLOCK_COLUMNS)], originals.count()
-    while block_vectors * FAN_OUT ** (len(levels) - 1) < count:
-        balls = levels[-1].drop(*_BLOCK_COLUMNS).withColumn("node", F.expr(f"node div {FAN_OUT}"))
-        levels.append(_by_node(balls, _enclose))
-    return _Forest(rows.selectExpr("vec_id", "originals[check] as original"), points, levels)
+    levels = [materialize(blocks.drop(*_BLOCK_COLUMNS))]
+    count = levels[0].count()
+    while FAN_OUT ** (len(levels) - 1) < count:
+        levels.append(_parents(levels[-1]))
+    points = blocks.selectExpr("dimensions", "node", "explode(ids) as original")
+    return _Forest(rows, points, blocks, levels)
 
 
-def _routed(originals: DataFrame) -> DataFrame:
+def _routed(originals: DataFrame, drawn: DataFrame) -> DataFrame:
     """Add the depth-first place of the nearest ``landmark``, and the ``distance`` to it."""
-    sample = [row.embedding for row in originals.orderBy("digest").take(LANDMARKS)]
+    sample = [row.embedding for row in drawn.orderBy("digest").take(LANDMARKS)]
     landmarks = {}
     for size in {len(vector) for vector in sample}:
         points = _unit(np.array([vector for vector in sample if len(vector) == size]))
@@ -169,18 +184,42 @@ def _routed(originals: DataFrame) -> DataFrame:
     return originals.mapInArrow(route, schema)
 
 
-def _by_node(
-    rows: DataFrame, summarise: Callable[[pa.Table], dict], payload: Sequence[str] = ()
-) -> DataFrame:
-    """One ball for each node: its centre and radius, its number of rows, and one id in it."""
+def _blocks(routed: DataFrame, count: int, block_vectors: int) -> DataFrame:
+    """Sort ``count`` vectors and cut them into blocks, each with its ball and its ``node``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        for size in np.unique(sizes := rows["dimensions"].to_numpy()):
+            alike = np.flatnonzero(sizes == size)
+            for places in np.array_split(alike, math.ceil(len(alike) / block_vectors)):
+                block = rows.slice(places[0], len(places)).combine_chunks()
+                yield from _row(block, ["dimensions"], _grow_block(block)).to_batches()
+
+    order = ["dimensions", "landmark", "distance", "digest"]
+    files = max(math.ceil(count / (block_vectors * BLOCKS_PER_FILE)), 1)
+    in_order = routed.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return with_places(in_order.mapInArrow(cut, _BLOCK_SCHEMA), "node", 0)
+
+
+def _parents(balls: DataFrame) -> DataFrame:
+    """One ball for each run of balls: its centre and radius, its number of rows, and one id."""
+
+    def run(children: pa.Table) -> pa.Table:
+        return _row(children, ["node", "dimensions"], _enclose(children))
+
+    runs = (
+        balls.withColumn("node", F.expr(f"node div {FAN_OUT}"))
+        .repartition(shuffle_partitions(balls), "dimensions", "node")
+        .groupBy("dimensions", "node")
+    )
+    return materialize(runs.applyInArrow(run, f"node long, {_BALL_SCHEMA}"))
 
-    def run(node: pa.Table) -> pa.Table:
-        ball = {name: [value] for name, value in summarise(node).items()}
-        return pa.table({name: node[name][:1] for name in ("dimensions", "node")} | ball)
 
-    schema = ", ".join([_BALL_SCHEMA, *(f"{name} binary" for name in payload)])
-    apart = rows.repartition(shuffle_partitions(rows), "dimensions", "node")
-    return materialize(apart.groupBy("dimensions", "node").applyInArrow(run, schema))
+def _row(group: pa.Table, keys: list[str], values: dict) -> pa.Table:
+    columns = {name: [value] for name, value in values.items()}
+    return pa.table({name: group[name][:1] for name in keys} | columns)
 
 
 def _ball(centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> dict:
@@ -190,13 +229,22 @@ def _ball(centres: np.ndarray, radii: np.ndarray, sizes: np.ndarray, ids: np.nda
 
 
 def _grow_block(block: pa.Table) -> dict:
-    block = block.sort_by("place").combine_chunks()
-    points = _unit(block["embedding"].chunk(0).flatten().to_numpy().reshape(len(block), -1))
+    """The vectors are stored as given, which for single precision is half the size of unit ones."""
+    given = block["embedding"].chunk(0).flatten().to_numpy().reshape(len(block), -1)
+    given = given.astype(np.result_type(given, np.float32))
+    points = _unit(given)
     order, first_levels = nest(points)
     ids, copies = block["original"].to_numpy()[order], block["copies"].to_numpy()[order]
-    stored = {"ids": ids, "copies": copies, "tree": first_levels, "points": points[order]}
+    stored = {"copies": copies, "tree": first_levels, "points": given[order]}
     ball = _ball(points, np.zeros(len(points)), copies, ids)
-    return ball | {name: values.tobytes() for name, values in stored.items()}
+    return ball | {"ids": ids} | {name: values.tobytes() for name, values in stored.items()}
+
+
+def _read_block(stored: pa.StructScalar) -> _Block:
+    ids, size = stored["ids"].values.to_numpy(), stored["dimensions"].as_py()
+    copies, tree, given = (stored[name].as_py() for name in ("copies", "tree", "points"))
+    points = _unit(np.frombuffer(given, f"f{len(given) // (len(ids) * size)}").reshape(-1, size))
+    return _Block(ids, np.frombuffer(copies, "i8"), CoverTree(points, np.frombuffer(tree, "u1")))
 
 
 def _enclose(children: pa.Table) -> dict:
@@ -259,17 +307,33 @@ def _compare(
     forest: _Forest, tiles: DataFrame, report: Callable[[_Block, _Block], Iterator], schema: str
 ) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = []
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
-            points = np.frombuffer(row["points"]).reshape(len(ids), -1)
-            blocks.append(_Block(ids, copies, CoverTree(points, np.frombuffer(row["tree"], "u1"))))
-        return report(blocks[0], blocks[-1])
-
-    return (
-        tiles.withColumn("node", F.explode(F.array_distinct(F.array("low", "high"))))
-        .join(forest.levels[0], ["dimensions", "node"])
-        .repartition(shuffle_partitions(tiles), "dimensions", "low", "high")
-        .groupBy("dimensions", "low", "high")
-        .applyInArrow(run, schema)
-    )
+        kept = {}
+
+        def read(stored: pa.StructScalar) -> _Block:
+            if (node := stored["node"].as_py()) not in kept:
+                if sum(block.tree.points.nbytes for block in kept.values()) > KEPT_BYTES:
+                    kept.clear()
+                kept[node] = _read_block(stored)
+            return kept[node]
+
+        for a, b in (pair for batch in batches for pair in zip(*batch.columns, strict=True)):
+            yield from report(read(a), read(b))
+
+    return _paired_blocks(forest, tiles).select("a", "b").mapInArrow(run, schema)
+
+
+def _paired_blocks(forest: _Forest, tiles: DataFrame) -> DataFrame:
+    """The blocks ``a`` and ``b`` of each undecided pair.
+
+    A shuffle writes a block once for each pair that it is in. So if the pairs are many, each task
+    reads two splits of the stored blocks instead, and picks its pairs from those.
+    """
+    block = F.struct("dimensions", "node", *_BLOCK_COLUMNS)
+    lows = forest.blocks.select(F.col("node").alias("low"), block.alias("a"))
+    highs = forest.blocks.select(F.col("node").alias("high"), block.alias("b"))
+    count = tiles.count()
+    if count <= SHUFFLED_PAIRS_PER_BLOCK * forest.levels[0].count():
+        return tiles.join(lows, "low").join(highs, "high")
+    partners = tiles.groupBy("low").agg(F.collect_list("high").alias("partners"))
+    lows = lows.join(broadcast_if_small(partners, count), "low")
+    return lows.join(highs.hint("shuffle_replicate_nl"), F.expr("array_contains(partners, high)"))

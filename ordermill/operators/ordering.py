@@ -18,10 +18,13 @@ MAX_BLOCKS = 10_000
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, start: int) -> DataFrame:
     """Number the rows from ``start`` without gaps, in the given order, which must have no ties."""
+    return with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
+
+
+def with_places(rows: DataFrame, name: str, start: int) -> DataFrame:
+    """Store the rows, and number them from ``start`` as they lie, partition after partition."""
     place = "spark_partition_id() as _block", "monotonically_increasing_id() as _place"
-    placed = materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("*", *place)
-    )
+    placed = materialize(rows.selectExpr("*", *place))
     blocks = placed.groupBy("_block").agg(
         F.expr("count(*) as size"), F.expr("min(_place) as first")
     )

@@ -66,6 +66,35 @@ def test_pairs_are_exact(spark):
     assert [pair.cosine for pair in pairs] == pytest.approx(cosines[cosines >= 0.95])
 
 
+def bytes_shuffled(node) -> int:
+    """By all exchanges of a plan that has run without adaptive execution."""
+    own = node.metrics().get("shuffleBytesWritten")
+    children = (node.children().apply(i) for i in range(node.children().size()))
+    return (own.get().value() if own.isDefined() else 0) + sum(map(bytes_shuffled, children))
+
+
+def test_scattered_vectors_are_not_shuffled_once_for_each_block(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    random = np.random.default_rng(0)
+    given = random.normal(size=(2_000, 64)).astype(np.float32)
+    given[:200] = given[200:400] + 0.3 * random.normal(size=(200, 64))
+    vectors = frame(spark, enumerate(given.tolist()), "vec_id long, embedding array<float>")
+    pairs = close_pairs(vectors, block_vectors=100)
+    points = given / np.linalg.norm(given.astype(float), axis=1, keepdims=True)
+    expected = np.argwhere(np.triu(points @ points.T, 1) >= 0.95).tolist()
+    assert sorted(list(pair[:2]) for pair in pairs.collect()) == expected
+    assert bytes_shuffled(pairs._jdf.queryExecution().executedPlan()) < given.nbytes
+
+
+@pytest.mark.parametrize("margin", [1e-12, -1e-12])
+def test_double_precision_decides_a_pair_at_the_threshold(margin):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
+    cosine = 0.95 + margin
+    turned = cosine * axes[:32] + np.sqrt(1 - cosine**2) * axes[32:]
+    found = list(close_groups(tree_of(axes[:32]), tree_of(turned), 0.95))
+    assert len(found) == (32 if margin > 0 else 0)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1e300, 0.0]), (21, [1e-300, -0.0]), (22, [0.0, 1.0]), (22, [0.0, 1.0])]
