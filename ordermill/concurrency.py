@@ -3,13 +3,20 @@
 import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_THREADS = 8
 
+_at_once: ContextVar[int] = ContextVar("steps_at_once", default=1)
+
+
+def steps_at_once() -> int:
+    """How many steps may be sharing the driver, the calling one included."""
+    return _at_once.get()
+
 
 def concurrently[T, R](spark: SparkSession, step: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run the step on each item in a thread of its own, and return the results in order.
@@ -17,9 +24,11 @@ def concurrently[T, R](spark: SparkSession, step: Callable[[T], R], items: Itera
     The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
     If a step fails, its error is raised once all the others have ended.
     """
+    items, context = list(items), copy_context()
+    context.run(_at_once.set, steps_at_once() * min(len(items), MAX_THREADS))
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
+            pool.submit(context.copy().run, inheritable_thread_target(spark)(step), item)
             for item in items
         ]
     return [future.result() for future in futures]

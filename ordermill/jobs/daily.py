@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.concurrency import concurrently, together
+from ordermill.concurrency import MAX_THREADS, concurrently, together
 from ordermill.jobs.reports import all_reports
 from ordermill.operators.joins import HotKeys, union_all
 from ordermill.plans.pairs import hot_orders
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 _COUNTS = ("orders_stored", "reviews_stored", "shipments_stored")
 
+# The counts and the reports of a day run side by side, with at most so many scans of a fact table.
+_SCANS_PER_DAY = 5
+
 DAILY_RUNS = TableSpec(
     "daily_runs",
     StructType(
@@ -220,7 +223,8 @@ class _Daily:
         start = max(full_days, default=date.min)
         days = sorted(day for day in full_days | merged_days if day >= max(first_day, start))
         since = days[0] if len(days) > 1 else None
-        facts = concurrently(self._spark, lambda each: each.history(since), self._facts())
+        readers = _SCANS_PER_DAY * min(max(len(days), 1), MAX_THREADS)
+        facts = concurrently(self._spark, lambda each: each.history(since, readers), self._facts())
         dimensions, hot = self._dimensions(), hot_orders(facts[0], facts[2])
 
         def summary_on(day: date) -> dict:

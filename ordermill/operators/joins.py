@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from ordermill.concurrency import steps_at_once
+from ordermill.storage.scratch import materialize
+
 SAMPLED_ROWS_PER_PARTITION = 2_000
 
 # No task is slowed down by so few rows or pairs, however small the other partitions are.
@@ -223,12 +226,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None, width: int
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_count: int, how: str = "left"
+    rows: DataFrame, lookup: DataFrame, key: str, row_count: int, how: str = "left", width: int = 1
 ) -> DataFrame:
-    """Join at most ``row_count`` narrow rows, one per key: broadcast if few enough, else salted."""
-    if row_count <= MAX_BROADCAST_ROWS:
+    """Join at most ``row_count`` rows, one per key: broadcast if few enough, else salted.
+
+    A row counts as ``width`` narrow ones. Steps that run side by side share the limit.
+    """
+    if row_count * width * steps_at_once() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
-    return skew_join(rows, lookup, key, how, find_hot_keys(key, rows))
+    # Without the hint Spark goes by the size of the files, in which millions of ids look small.
+    return skew_join(rows, lookup.hint("merge"), key, how, find_hot_keys(key, rows))
 
 
 def key_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -253,25 +260,35 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def rows_without_keys(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], key_count: int | None = None
+    rows: DataFrame,
+    keys: DataFrame,
+    key: Sequence[str],
+    key_count: int | None = None,
+    readers: int = 1,
 ) -> DataFrame:
     """An anti join that leaves most of a large table where it is.
 
     If the keys are too many to broadcast, the ranges that their last column falls into are
     broadcast instead. Only the rows in those ranges are shuffled, and those of hot keys aren't.
+
+    Each of the ``readers`` that scan the result at once has broadcasts of its own, so they share
+    the limit. What has to be shuffled is then shuffled now, once for all of them.
     """
     keys, key, serial = keys.select(*key), list(key), key[-1]
-    key_count = keys.count() if key_count is None else key_count
+    copies = readers * steps_at_once()
+    key_count = copies * (keys.count() if key_count is None else key_count)
     if key_count <= MAX_BROADCAST_ROWS or not isinstance(keys.schema[-1].dataType, IntegralType):
         return rows.join(broadcast_if_small(keys, key_count), key, "left_anti").select(rows.columns)
+    once = materialize if readers > 1 else lambda frame: frame
     low, high = (end or 0 for end in keys.select(F.min(serial), F.max(serial)).first())
-    in_range = F.shiftright(serial, max((high - low).bit_length() - KEY_RANGE_BITS, 0))
-    touched = F.broadcast(keys.select(in_range.alias("_range")).distinct())
+    bits = KEY_RANGE_BITS - (copies - 1).bit_length()
+    in_range = F.shiftright(serial, max((high - low).bit_length() - bits, 0))
+    touched = F.broadcast(once(keys.select(in_range.alias("_range")).distinct()))
     far, near = (rows.join(touched, in_range == F.col("_range"), how) for how in ("anti", "semi"))
     is_hot = is_among(serial, find_hot_keys(serial, near).all)
-    usual = near.where(~is_hot).join(keys, key, "left_anti")
+    usual = near.where(~is_hot).join(keys.hint("merge"), key, "left_anti")
     hot = near.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), key, "left_anti")
-    return union_all([far, usual, hot])
+    return union_all([far, once(usual.union(hot))])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

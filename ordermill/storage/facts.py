@@ -18,6 +18,9 @@ from ordermill.storage.warehouse import Warehouse
 
 _VERSION = f"struct({', '.join(PROVENANCE.names)})"
 
+# For the size of a broadcast: as how many narrow rows one with a version counts.
+_VERSION_WIDTH = 4
+
 
 class LoadedFacts:
     """One dataset's facts, with its quarantine and the lines that newer ones have superseded.
@@ -66,12 +69,13 @@ class LoadedFacts:
             quarantine()
             self.table.append(rows, progress)
 
-    def history(self, first_day: date | None = None) -> DataFrame:
+    def history(self, first_day: date | None = None, readers: int = 1) -> DataFrame:
         """The current rows and, if a day is given, all that have been stored since that day.
 
-        Each is a fact from its ``drop_date`` on, and no longer from ``until`` on.
+        Each is a fact from its ``drop_date`` on, and no longer from ``until`` on. ``readers`` is
+        the number of scans of the result that will run at once.
         """
-        current = self.table.read()
+        current = self.table.read(readers=readers)
         rows = current.withColumn("until", F.expr("date(null)"))
         if not (self._key and first_day):
             return rows
@@ -127,7 +131,7 @@ class LoadedFacts:
         best = materialize(best)
         if not self._superseded.has_batch(batch):
             wins = best.where("rivals > 1").selectExpr(key, f"{_VERSION} winner", "is_new replaces")
-            judged = lookup_join(versions, wins, key, wins.count(), "inner")
+            judged = lookup_join(versions, wins, key, wins.count(), "inner", _VERSION_WIDTH)
             losers = judged.where(f"(is_new or replaces) and {_VERSION} != winner")
             self._superseded.append(losers.select(self._schema.names), {"batch": batch})
         return best.where("is_new").select(self._schema.names)

@@ -119,12 +119,15 @@ class Table:
         """A number that stays the same as long as the table is only appended to."""
         return self._version.generation
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes don't affect the result."""
+    def read(self, partitions: Collection[str] | None = None, readers: int = 1) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes don't affect the result.
+
+        ``readers`` is the number of scans of the result that will run at once.
+        """
         folders = self._version.folders
         if partitions is not None:
             folders = [name for name in folders if _partition_of(name) in partitions]
-        return self._rows(folders, self.schema)
+        return self._rows(folders, self.schema, readers=readers)
 
     def read_keys(self, keys: DataFrame, column: str) -> DataFrame:
         """The current rows whose ``column`` occurs in a batch. No other row leaves its scan."""
@@ -319,6 +322,7 @@ class Table:
         schema: StructType,
         wanted: Callable[[DataFrame], DataFrame] | None = None,
         by_key: bool = False,
+        readers: int = 1,
     ) -> DataFrame:
         """The rows that ``wanted`` keeps. If it goes ``by_key``, it may see old versions too."""
         version, wanted = self._version, wanted or (lambda rows: rows)
@@ -326,7 +330,7 @@ class Table:
         if not version.updates:
             return rows
         updates = wanted(self._updates(schema)) if by_key else self._updates(schema)
-        untouched = rows_without_keys(rows, updates, version.key, version.update_rows)
+        untouched = rows_without_keys(rows, updates, version.key, version.update_rows, readers)
         if len(version.updates) > 1:
             updates = _newest(updates, version.key)
         current = updates.where("not _deleted").select(schema.names)

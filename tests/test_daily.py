@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.jobs.changes import merge_order_changes
 from ordermill.jobs.daily import (
@@ -16,6 +17,7 @@ from ordermill.jobs.daily import (
 from ordermill.jobs.layout import compact_appended_tables
 from ordermill.jobs.products import conform_dim_products
 from ordermill.jobs.quality import dedupe_fact_orders
+from ordermill.operators import joins
 from ordermill.schemas import DAILY_REPORTS, DATASETS
 from ordermill.settings import Pace
 from ordermill.sources.tables import MissingInputError
@@ -179,6 +181,19 @@ def test_a_tiny_drop_on_a_large_table_writes_little(spark, source, dimensions, o
     assert 0 < 20 * sum(sizes) < bytes_in(f"{output}/fact_orders")
 
 
+def test_merges_and_reports_share_the_broadcast_limit(spark, source, dimensions, monkeypatch):
+    broadcast, sizes = F.broadcast, []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 512)
+    monkeypatch.setattr(joins, "KEY_RANGE_BITS", 8)
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    many = [f"{i},9,2021-01-01,5,1,1,1" for i in range(2, 502)]
+    write_files(source, FIRST_DROP | {"orders/2022-09-02/a.csv": [ORDER_HEADER, *many]})
+    runs = sorted(increments_on_full_load(spark, [source, dimensions]).collect())
+    figures = [(run.orders_stored, run.tt_order_hol_jan, run.tt_undelivered_items) for run in runs]
+    assert figures == [(2, 1, 1), (501, 501, 0)]
+    assert max(sizes) <= 512 / len(DATASETS)
+
+
 def test_a_chain_of_jobs_shares_one_output(spark, source, dimensions, output, tmp_path):
     def quantities() -> list[tuple]:
         by_name = f"SELECT order_id, quantity FROM {Path(output).name}_staging.fact_orders"

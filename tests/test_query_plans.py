@@ -92,6 +92,13 @@ def test_reading_an_upserted_table_shuffles_little(upserted, monkeypatch, broadc
     assert rows_shuffled(rows) < 500
 
 
+def test_many_readers_of_an_upserted_table_do_not_each_broadcast_its_keys(upserted, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    rows = upserted.read(readers=20)
+    assert all("_range" in line for line in plan_of(rows).splitlines() if "Join" in line)
+    assert sorted(rows.collect()) == sorted(upserted.read().collect())
+
+
 @pytest.mark.parametrize("column, expected", [("key", [(7, -7), (700, 700)]), ("id", [(700, 700)])])
 def test_a_lookup_in_an_upserted_table_shuffles_little(spark, upserted, column, expected):
     rows = upserted.read_keys(spark.sql(f"FROM VALUES 7L, 700L, 90000L AS ({column})"), column)
