@@ -25,6 +25,9 @@ HARMLESS_PAIRS = 1_000_000
 # More pieces than partitions, because hashing doesn't deal the pieces out evenly.
 PIECES_PER_PARTITION = 8
 
+# The hash tables and sorts of a task hold so many rows of a fact table in a few hundred MB.
+ROWS_PER_TASK = 500_000
+
 # For rows of a few ids or numbers, which keeps a broadcast below about 200 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -40,12 +43,13 @@ class HotKeys:
     """The most frequent values of a join key, each with the number of pieces to cut its rows into.
 
     A value is listed under the side that has more of it. If ``repeats_everywhere``, more values
-    repeat on both sides than are worth listing.
+    repeat on both sides than are worth listing. ``row_count`` is that of all rows of both sides.
     """
 
     left: Mapping[int, int] = field(default_factory=dict)
     right: Mapping[int, int] = field(default_factory=dict)
     repeats_everywhere: bool = False
+    row_count: int = field(default=0, compare=False)
 
     @property
     def all(self) -> list[int]:
@@ -63,7 +67,7 @@ def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) ->
         keys = keys.union(right.selectExpr(key, "false as on_left"))
     total, partitions = keys.count(), shuffle_partitions(left)
     if total <= HARMLESS_ROWS:
-        return HotKeys()
+        return HotKeys(row_count=total)
     fraction, load = min(SAMPLED_ROWS_PER_PARTITION * partitions / total, 1.0), total / partitions
     # Two sampled rows of a key can be chance, and would stand for millions of pairs.
     pairs = f"greatest(lefts - 2, 0) * greatest(rights - 2, 0) / {fraction**2}D as pairs"
@@ -86,6 +90,7 @@ def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) ->
         left={row[key]: pieces(row) for row in found if row.on_left},
         right={row[key]: pieces(row) for row in found if not row.on_left},
         repeats_everywhere=len(found) == room,
+        row_count=total,
     )
 
 
@@ -206,6 +211,20 @@ def summing_join(
     return usual.union(with_amounts(rows, (F.expr(f"{name} * _lefts") for name in amounts)))
 
 
+def split_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> list[DataFrame]:
+    """The usual rows, shuffled once for all following steps that involve ``key``, and the hot ones.
+
+    The partitions grow in number with the rows, so that a task's memory doesn't. The rows of hot
+    values stay spread out, so that the first aggregate can combine them.
+    """
+    hot = find_hot_keys(key, rows) if hot is None else hot
+    is_hot = F.expr(key).isin(hot.all).eqNullSafe(True) if hot.all else F.lit(False)
+    usual, count = rows.where(~is_hot), math.ceil(hot.row_count / ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    placed = usual.repartition(max(count, cores), key) if count > 1 else usual.repartition(key)
+    return [placed, rows.where(is_hot)]
+
+
 def placed_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Shuffle once, for all following aggregates, windows and joins that involve ``key``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.days import DELIVERY_DAY, ORDER_DAY, SHIPMENT_DAY
 from ordermill.functions.measures import finite
 from ordermill.operators.constraints import missing_parents
-from ordermill.operators.joins import find_hot_keys, is_among, skew_join, union_all
+from ordermill.operators.joins import find_hot_keys, skew_join, split_by_key, union_all
 from ordermill.operators.merge import latest_per_key
 
 
@@ -81,11 +81,8 @@ def distinct_orders(orders: DataFrame, version: Sequence[str] = ()) -> DataFrame
     verdict from a broadcast with one row per hot id.
     """
     key = "order_id"
-    is_hot = is_among(key, find_hot_keys(key, orders).all)
-    usual = without_copies(orders.where(~is_hot).repartition(key), version).withColumn(
-        "has_conflict", F.count("*").over(Window.partitionBy(key)) > 1
-    )
-    hot = without_copies(orders.where(is_hot), version)
+    usual, hot = (without_copies(rows, version) for rows in split_by_key(orders, key))
+    usual = usual.withColumn("has_conflict", F.count("*").over(Window.partitionBy(key)) > 1)
     verdicts = hot.groupBy(key).agg(F.expr("count(*) > 1 as has_conflict"))
     return usual.unionByName(hot.join(F.broadcast(verdicts), key))
 

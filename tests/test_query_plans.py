@@ -110,6 +110,17 @@ def test_one_shuffle_by_order_serves_several_steps(spark, inputs, small_shop):
     assert shuffles_in(shipments.customer_delivery_summary(spark, small_shop)) == 3
 
 
+def partitions_by(rows, key: str) -> list[int]:
+    return [int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L?, (\d+)\)", plan_of(rows))]
+
+
+@pytest.mark.parametrize("count", [6_000_000, 24_000_000])
+def test_more_orders_are_deduplicated_in_more_tasks(spark, count):
+    orders = spark.range(count).selectExpr("id as order_id", "id % 9 as quantity")
+    (tasks,) = partitions_by(quality.distinct_orders(orders), "order_id")
+    assert count / tasks <= 500_000
+
+
 def test_bucketed_facts_join_without_a_shuffle(spark, inputs, small_shop, output):
     for _ in range(2):
         stored = bucket_facts_by_order(spark, small_shop, output, buckets=4).collect()
