@@ -13,8 +13,9 @@ from ordermill.operators import joins
 from ordermill.operators.merge import newer_rows
 from ordermill.plans import holidays, quality
 from ordermill.plans.pairs import pairs
+from ordermill.plans.shipments import customer_summary
 from ordermill.schemas import ORDERS
-from ordermill.settings import FIRST_INGESTION_DATE
+from ordermill.settings import DEFAULT_RULES, FIRST_INGESTION_DATE
 from ordermill.sources import csv
 from ordermill.sources.landing import open_landing
 from ordermill.sources.tables import Inputs, MissingInputError
@@ -121,6 +122,14 @@ def test_more_orders_are_deduplicated_in_more_tasks(spark, count):
     assert count / tasks <= 500_000
 
 
+@pytest.mark.parametrize("order_id", ["id", "if(id % 3 = 0, 5, id)"])
+def test_both_sides_of_the_customer_summary_are_grouped_in_small_tasks(spark, order_id):
+    days = (f"date'2022-01-01' as {name}_date" for name in ("order", "shipment", "delivery"))
+    rows = spark.range(6_000_000).selectExpr(f"{order_id} as order_id", "id as customer_id", *days)
+    tasks = partitions_by(customer_summary(rows, rows, DEFAULT_RULES), "order_id")
+    assert len([count for count in tasks if 12_000_000 / count <= 500_000]) == 2
+
+
 def test_bucketed_facts_join_without_a_shuffle(spark, inputs, small_shop, output):
     for _ in range(2):
         stored = bucket_facts_by_order(spark, small_shop, output, buckets=4).collect()
