@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import placed_by_key
+from ordermill.operators.joins import split_by_key, union_all
 from ordermill.schemas import INT, INT_RANGE, TEXT, Limit, TableSpec
 
 
@@ -39,13 +39,13 @@ def limit_violations(rows: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """For each ``key_value`` in several rows: its ``row_count`` and its distinct ``variants``."""
-    return (
-        placed_by_key(rows, key)
-        .groupBy(rows.columns)
+    return union_all(
+        some.groupBy(rows.columns)
         .agg(F.expr("count(*) as _copies"))
         .groupBy(F.expr(f"{key} as key_value"))
         .agg(F.expr("sum(_copies) as row_count"), F.expr("count(*) as variants"))
         .where("row_count > 1")
+        for some in split_by_key(rows, key)
     )
 
 

@@ -225,15 +225,6 @@ def split_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> list[
     return [placed, rows.where(is_hot)]
 
 
-def placed_by_key(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
-    """Shuffle once, for all following aggregates, windows and joins that involve ``key``.
-
-    If it has hot values, the rows stay spread out, so that the first aggregate can combine them.
-    """
-    hot = find_hot_keys(key, rows) if hot is None else hot
-    return rows if hot.all else rows.repartition(key)
-
-
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None, width: int = 1) -> DataFrame:
     """Mark rows for broadcast if there are few enough; count them unless a bound is given.
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.days import ORDER_DAY
 from ordermill.functions.measures import weight_if
-from ordermill.operators.joins import find_hot_keys, is_among, placed_by_key, rows_with_keys
+from ordermill.operators.joins import (
+    find_hot_keys,
+    is_among,
+    rows_with_keys,
+    split_by_key,
+    union_all,
+)
 from ordermill.operators.merge import latest_per_key
 from ordermill.operators.ordering import with_blocks, with_neighbours
 from ordermill.plans.pairs import dated
@@ -93,15 +99,16 @@ def audit_shipment_drops(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     by_drop = Window.partitionBy("shipment_id").orderBy("drop_date")
     earlier = by_drop.rowsBetween(Window.unboundedPreceding, -1)
     stored = rows_with_keys(shipments.select("shipment_id"), changes, "shipment_id").distinct()
-    return (
-        placed_by_key(changes, "shipment_id")
-        .groupBy("shipment_id", "drop_date")
-        .agg(
+    drops = union_all(
+        some.groupBy("shipment_id", "drop_date").agg(
             F.expr("count(*) as received"),
             F.expr("count(distinct change_id) as changes"),
             F.expr("max(change_id) as newest"),
         )
-        .withColumn("newest_before", F.max("newest").over(earlier))
+        for some in split_by_key(changes, "shipment_id")
+    )
+    return (
+        drops.withColumn("newest_before", F.max("newest").over(earlier))
         .join(stored.withColumn("is_stored", F.lit(True)), "shipment_id", "left")
         .selectExpr(
             "*",

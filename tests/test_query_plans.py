@@ -9,7 +9,7 @@ import pytest
 
 from ordermill.jobs import products, shipments
 from ordermill.jobs.layout import bucket_facts_by_order
-from ordermill.operators import joins
+from ordermill.operators import constraints, joins
 from ordermill.operators.merge import newer_rows
 from ordermill.plans import holidays, quality
 from ordermill.plans.pairs import pairs
@@ -130,6 +130,13 @@ def test_both_sides_of_the_customer_summary_are_grouped_in_small_tasks(spark, or
     assert len([count for count in tasks if 12_000_000 / count <= 500_000]) == 2
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 3 = 0, 'hot', string(id))"])
+def test_keys_are_checked_in_small_tasks(spark, key):
+    rows = spark.range(6_000_000).selectExpr(f"{key} as key", "id % 2 as value")
+    tasks = partitions_by(constraints.repeated_keys(rows, "key"), "key")
+    assert 6_000_000 / max(tasks) <= 500_000
+
+
 def test_bucketed_facts_join_without_a_shuffle(spark, inputs, small_shop, output):
     for _ in range(2):
         stored = bucket_facts_by_order(spark, small_shop, output, buckets=4).collect()
