@@ -7,16 +7,19 @@ the landing folder. The dimension tables are taken from ``source``, or failing t
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import batched
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.concurrency import MAX_THREADS, concurrently, together
+from ordermill.concurrency import concurrently, together
+from ordermill.functions.measures import weight_if
 from ordermill.jobs.reports import all_reports
 from ordermill.operators.joins import HotKeys, union_all
 from ordermill.plans.pairs import hot_orders
+from ordermill.plans.report_days import ReportDays
 from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TEXT, TableSpec, struct_of
 from ordermill.settings import ALL_AT_ONCE, DEFAULT_RULES, FIRST_INGESTION_DATE, Pace, Rules
 from ordermill.sources.landing import Landing, LandingFolder, open_landing
@@ -31,8 +34,11 @@ log = logging.getLogger(__name__)
 
 _COUNTS = ("orders_stored", "reviews_stored", "shipments_stored")
 
-# The counts and the reports of a day run side by side, with at most so many scans of a fact table.
-_SCANS_PER_DAY = 5
+# The counts and the reports run side by side, with at most so many scans of a fact table.
+_SCANS_PER_PASS = 5
+
+# So many days share those scans. Each adds columns to the sums, so a long catch-up takes turns.
+_DAYS_PER_PASS = 16
 
 DAILY_RUNS = TableSpec(
     "daily_runs",
@@ -137,6 +143,18 @@ def withdraw_bad_drop(
     return _Daily(Warehouse(spark, output), source, rules).withdraw(drop_date)
 
 
+def _sizes(shop: Shop, days: ReportDays) -> list[dict]:
+    """The number of rows in each of the facts, by day."""
+    facts = union_all(
+        rows.selectExpr(f"'{name}' fact", *days.span) for name, rows in zip(_COUNTS, shop)
+    )
+
+    def counts(weight: str) -> list[Column]:
+        return [weight_if(f"fact = '{name}'", weight).alias(name) for name in _COUNTS]
+
+    return collect_small(days.totals(facts, counts))
+
+
 class _Daily:
     """The facts, reports and ledger of one output. The ledger is the last thing a step writes."""
 
@@ -151,7 +169,8 @@ class _Daily:
         landing.require(DATASETS)
         dimensions, mark = self._dimensions(), {"full_load": uuid4().hex}
         facts = concurrently(self._spark, lambda each: each.replace(landing, mark), self._facts())
-        summary = self._summary(Shop(*facts, *dimensions), ingestion_date, "full")
+        days = ReportDays.of(ingestion_date)
+        (summary,) = self._summaries(Shop(*facts, *dimensions), days, full_days=days.dates)
         self._publish([summary])
         self.ledger.start_from(landing.parts(), mark)
         return summary
@@ -223,32 +242,33 @@ class _Daily:
         start = max(full_days, default=date.min)
         days = sorted(day for day in full_days | merged_days if day >= max(first_day, start))
         since = days[0] if len(days) > 1 else None
-        readers = _SCANS_PER_DAY * min(max(len(days), 1), MAX_THREADS)
-        facts = concurrently(self._spark, lambda each: each.history(since, readers), self._facts())
+        facts = concurrently(
+            self._spark, lambda each: each.history(since, _SCANS_PER_PASS), self._facts()
+        )
         dimensions, hot = self._dimensions(), hot_orders(facts[0], facts[2])
-
-        def summary_on(day: date) -> dict:
-            is_other = f"coalesce(drop_date > date'{day}' or until <= date'{day}', false)"
-            shop = Shop(*(rows.where(f"not {is_other}") for rows in facts), *dimensions)
-            return self._summary(shop, day, "full" if day in full_days else "incremental", hot)
-
-        restated = {max(first_day, start), *days}
-        self._publish(concurrently(self._spark, summary_on, days), restated)
-
-    def _summary(self, shop: Shop, day: date, kind: str, hot: HotKeys | None = None) -> dict:
-        """The sizes of the facts and the columns of those reports that have a row."""
-        facts = union_all(rows.selectExpr(f"'{name}' fact") for name, rows in zip(_COUNTS, shop))
-        sizes = facts.selectExpr(*(f"count_if(fact = '{name}') as {name}" for name in _COUNTS))
-        reports, (summary,) = together(
+        summaries = []
+        for some_days in map(ReportDays, batched(days, _DAYS_PER_PASS)):
+            shop = Shop(*map(some_days.facts, facts), *dimensions)
+            summaries += self._summaries(shop, some_days, full_days, hot)
+        self._publish(summaries, restated={max(first_day, start), *days})
+
+    def _summaries(
+        self, shop: Shop, days: ReportDays, full_days: Collection[date], hot: HotKeys | None = None
+    ) -> list[dict]:
+        """For each day, the sizes of the facts and the columns of those reports that have a row."""
+        reports, sizes = together(
             self._spark,
-            lambda: all_reports(shop, day, self._rules, hot),
-            lambda: collect_small(sizes),
+            lambda: all_reports(shop, days, self._rules, hot),
+            lambda: _sizes(shop, days),
         )
-        log.info("facts for %s: %s", day, summary)
+        summaries = {row["ingestion_date"]: row for row in sizes}
+        for day in days.dates:
+            log.info("facts for %s: %s", day, {name: summaries[day][name] for name in _COUNTS})
+            summaries[day]["load_kind"] = "full" if day in full_days else "incremental"
         for report in reports:
             for row in report.rows:
-                summary |= row
-        return summary | {"ingestion_date": day, "load_kind": kind}
+                summaries[row["ingestion_date"]] |= row
+        return [summaries[day] for day in days.dates]
 
     def _publish(self, summaries: Sequence[dict], restated: Collection[date] = ()) -> None:
         def save(spec: TableSpec) -> None:

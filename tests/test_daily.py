@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.jobs import daily
 from ordermill.jobs.changes import merge_order_changes
 from ordermill.jobs.daily import (
     daily_full_load,
@@ -24,6 +25,7 @@ from ordermill.sources.tables import MissingInputError
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.totals import stream_daily_order_totals, stream_review_scores
 from tests.support.failures import stopped_before_commit_of
+from tests.support.reads import reads_of
 from tests.support.tables import (
     ORDER_HEADER,
     REVIEW_HEADER,
@@ -113,6 +115,23 @@ def test_incremental_load_reports_the_facts_after_each_drop(undisturbed):
     assert [row.tt_review_points for row in tables["best_performing_product"]] == [4, 8]
 
 
+def test_more_drops_in_a_run_do_not_read_the_facts_more_often(spark, source, dimensions):
+    def reads_with(drops: dict) -> int:
+        with reads_of(spark, "fact_reviews") as actions:
+            incremental_daily_load(spark, [write_files(source, drops), dimensions])
+        return len(actions)
+
+    assert 0 < reads_with(FIRST_DROP) == reads_with(SECOND_DROP | THIRD_DROP)
+
+
+def test_days_beyond_one_pass_are_reported_alike(
+    spark, both_drops, output, undisturbed, monkeypatch
+):
+    monkeypatch.setattr(daily, "_DAYS_PER_PASS", 1)
+    runs = incremental_daily_load(spark, both_drops, output)
+    assert (sorted(runs.collect()), contents(spark, output)) == undisturbed
+
+
 def test_daily_runs_read_only_new_files_and_equal_one_run(
     spark, source, dimensions, output, undisturbed
 ):
