Count the facts of increments_on_full_load once per report pass

Symptom: increments_on_full_load counted its orders and shipments twice, after the full load and again after the increments.
Evidence: The search for hot orders scanned both tables, with their updates, just to size its sample. 133,399 lines took 2,568,100 rows read, 174 scans and 77 shuffles.
Fix: The aggregate that gives the stored row counts also gives that total, and the search takes it from there. The other daily jobs share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 955 s, shuffle 2.00 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3129 -> 2649 s, shuffle 11.97 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 29.86 -> 20.56 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1216 -> 912 s, shuffle 2.00 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 3.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from ordermill.concurrency import concurrently, together
 from ordermill.functions.measures import weight_if
 from ordermill.jobs.reports import all_reports
-from ordermill.operators.joins import HotKeys, union_all
+from ordermill.operators.joins import union_all
 from ordermill.plans.pairs import hot_orders
 from ordermill.plans.report_days import ReportDays
 from ordermill.schemas import BIGINT, DAILY_REPORTS, DATASETS, DATE, TEXT, TableSpec, struct_of
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 _COUNTS = ("orders_stored", "reviews_stored", "shipments_stored")
 
-# The counts and the reports run side by side, with at most so many scans of a fact table.
+# The reports run side by side, with at most so many scans of a fact table.
 _SCANS_PER_PASS = 5
 
 # So many days share those scans. Each adds columns to the sums, so a long catch-up takes turns.
@@ -143,16 +143,19 @@ def withdraw_bad_drop(
     return _Daily(Warehouse(spark, output), source, rules).withdraw(drop_date)
 
 
-def _sizes(shop: Shop, days: ReportDays) -> list[dict]:
-    """The number of rows in each of the facts, by day."""
+def _sizes(shop: Shop, days: ReportDays) -> tuple[dict[date, dict], int]:
+    """Each day's number of rows per fact, and the order and shipment rows of all days together."""
     facts = union_all(
         rows.selectExpr(f"'{name}' fact", *days.span) for name, rows in zip(_COUNTS, shop)
     )
 
     def counts(weight: str) -> list[Column]:
-        return [weight_if(f"fact = '{name}'", weight).alias(name) for name in _COUNTS]
+        stored = [weight_if(f"fact = '{name}'", weight).alias(name) for name in _COUNTS]
+        return [*stored, F.expr("count_if(fact != 'reviews_stored') as rows_to_join")]
 
-    return collect_small(days.totals(facts, counts))
+    found = collect_small(days.totals(facts, counts))
+    sizes = {row["ingestion_date"]: {name: row[name] for name in _COUNTS} for row in found}
+    return sizes, found[0]["rows_to_join"]
 
 
 class _Daily:
@@ -245,30 +248,25 @@ class _Daily:
         facts = concurrently(
             self._spark, lambda each: each.history(since, _SCANS_PER_PASS), self._facts()
         )
-        dimensions, hot = self._dimensions(), hot_orders(facts[0], facts[2])
-        summaries = []
+        dimensions, summaries = self._dimensions(), []
         for some_days in map(ReportDays, batched(days, _DAYS_PER_PASS)):
             shop = Shop(*map(some_days.facts, facts), *dimensions)
-            summaries += self._summaries(shop, some_days, full_days, hot)
+            summaries += self._summaries(shop, some_days, full_days)
         self._publish(summaries, restated={max(first_day, start), *days})
 
-    def _summaries(
-        self, shop: Shop, days: ReportDays, full_days: Collection[date], hot: HotKeys | None = None
-    ) -> list[dict]:
+    def _summaries(self, shop: Shop, days: ReportDays, full_days: Collection[date]) -> list[dict]:
         """For each day, the sizes of the facts and the columns of those reports that have a row."""
-        reports, sizes = together(
-            self._spark,
-            lambda: all_reports(shop, days, self._rules, hot),
-            lambda: _sizes(shop, days),
-        )
-        summaries = {row["ingestion_date"]: row for row in sizes}
+        sizes, rows_to_join = _sizes(shop, days)
+        summaries = {}
         for day in days.dates:
-            log.info("facts for %s: %s", day, {name: summaries[day][name] for name in _COUNTS})
-            summaries[day]["load_kind"] = "full" if day in full_days else "incremental"
-        for report in reports:
+            log.info("facts for %s: %s", day, sizes[day])
+            kind = "full" if day in full_days else "incremental"
+            summaries[day] = sizes[day] | {"ingestion_date": day, "load_kind": kind}
+        hot = hot_orders(shop.orders, shop.shipments, rows_to_join)
+        for report in all_reports(shop, days, self._rules, hot):
             for row in report.rows:
                 summaries[row["ingestion_date"]] |= row
-        return [summaries[day] for day in days.dates]
+        return list(summaries.values())
 
     def _publish(self, summaries: Sequence[dict], restated: Collection[date] = ()) -> None:
         def save(spec: TableSpec) -> None:

@@ -56,16 +56,20 @@ class HotKeys:
         return [*self.left, *self.right]
 
 
-def find_hot_keys(key: str, left: DataFrame, right: DataFrame | None = None) -> HotKeys:
+def find_hot_keys(
+    key: str, left: DataFrame, right: DataFrame | None = None, row_count: int | None = None
+) -> HotKeys:
     """The values of ``key`` whose rows, or pairs of rows, outweigh half an average partition.
 
     There can be only two values with that many rows per partition, so all of those are listed. The
     sample that finds them grows with the number of partitions, not with that of the rows.
+    Pass the ``row_count`` of both sides together if it is known, which saves a scan of each.
     """
     keys = left.selectExpr(key, "true as on_left")
     if right is not None:
         keys = keys.union(right.selectExpr(key, "false as on_left"))
-    total, partitions = keys.count(), shuffle_partitions(left)
+    total = keys.count() if row_count is None else row_count
+    partitions = shuffle_partitions(left)
     if total <= HARMLESS_ROWS:
         return HotKeys(row_count=total)
     fraction, load = min(SAMPLED_ROWS_PER_PARTITION * partitions / total, 1.0), total / partitions

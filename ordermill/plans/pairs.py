@@ -22,9 +22,9 @@ from ordermill.plans.report_days import UNDATED, ReportDays
 from ordermill.settings import Rules
 
 
-def hot_orders(orders: DataFrame, shipments: DataFrame) -> HotKeys:
+def hot_orders(orders: DataFrame, shipments: DataFrame, row_count: int | None = None) -> HotKeys:
     """The orders with very many rows. Passed on as ``hot``, they save each join its own search."""
-    return find_hot_keys("order_id", orders, shipments)
+    return find_hot_keys("order_id", orders, shipments, row_count)
 
 
 def pairs(

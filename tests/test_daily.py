@@ -213,6 +213,26 @@ def test_merges_and_reports_share_the_broadcast_limit(spark, source, dimensions,
     assert max(sizes) <= 512 / len(DATASETS)
 
 
+def test_hot_orders_are_found_without_counting_the_facts_again(
+    spark, source, dimensions, monkeypatch
+):
+    hot_orders, searches = daily.hot_orders, []
+
+    def search(orders, shipments, *known):
+        with reads_of(spark, "fact_orders") as actions:
+            hot = hot_orders(orders, shipments, *known)
+        searches.append((actions, hot.all, hot.row_count))
+        return hot
+
+    monkeypatch.setattr(daily, "hot_orders", search)
+    parcels = [SHIPMENT_HEADER, *(f"{i},1,2021-01-07," for i in range(3, 3_003))]
+    write_files(source, FIRST_DROP | {"shipment_deliveries/2022-09-01/b.csv": parcels})
+    write_files(source, {"orders/2022-09-02/empty.csv": [ORDER_HEADER]} | THIRD_DROP)
+    runs = sorted(increments_on_full_load(spark, [source, dimensions]).collect())
+    assert [run.tt_late_shipments for run in runs] == [3_001, 3_001, 3_000]
+    assert searches == [(["collect"], [1], 3_004), (["collect"], [1], 3_005)]
+
+
 def test_a_chain_of_jobs_shares_one_output(spark, source, dimensions, output, tmp_path):
     def quantities() -> list[tuple]:
         by_name = f"SELECT order_id, quantity FROM {Path(output).name}_staging.fact_orders"
