Look the drop of withdraw_bad_drop up once

Symptom: withdraw_bad_drop searched the facts and their superseded lines twice, once to list the withdrawn lines and once to take them out.
Evidence: The line to restore for each id was also picked again at every use. Loading 133,399 lines and withdrawing one drop took 3,133,604 rows read, 196 scans and 106 shuffles.
Fix: One lookup per fact table now serves both steps, and the lines to restore are picked once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 1228 s, shuffle 2.71 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3572 -> 3486 s, shuffle 16.56 -> 13.42 GB, spill 0.00 -> 0.00 GB, read 39.92 -> 26.53 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1433 -> 1180 s, shuffle 2.71 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 4.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -204,11 +204,12 @@ class _Daily:
         if begun or day in merged_days:
             withdrawn = ledger.progress.get("withdrawn", {}) | {str(day): last}
             ledger.note({"withdrawing": str(day), "withdrawn": withdrawn})
+            drops = dict(zip(facts, concurrently(self._spark, lambda f: f.find_drop(day), facts)))
             if not lines.has_batch(number):
-                found = union_all(concurrently(self._spark, lambda f: f.withdrawal(day), facts))
+                found = concurrently(self._spark, lambda each: each.withdrawal(drops[each]), facts)
                 marks = f"date'{day}' as drop_date", f"{number}L as withdrawal"
-                lines.append(found.selectExpr("*", *marks), {"batch": number})
-            concurrently(self._spark, lambda each: each.withdraw(day), facts)
+                lines.append(union_all(found).selectExpr("*", *marks), {"batch": number})
+            concurrently(self._spark, lambda each: each.withdraw(drops[each]), facts)
             self._report_from(day, last)
             ledger.note({"withdrawing": None, "withdrawals": number})
         return lines.read().where(F.col("withdrawal") == number).drop("drop_date", "withdrawal")

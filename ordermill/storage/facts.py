@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ _VERSION = f"struct({', '.join(PROVENANCE.names)})"
 _VERSION_WIDTH = 4
 
 
+class StoredDrop(NamedTuple):
+    """What a fact table holds of the drop of ``day``, and the lines to fall back on without it."""
+
+    day: date
+    rows: DataFrame
+    states: DataFrame
+    earlier: DataFrame
+
+
 class LoadedFacts:
     """One dataset's facts, with its quarantine and the lines that newer ones have superseded.
 
@@ -90,10 +100,14 @@ class LoadedFacts:
         ended = states.drop("state").withColumn("until", ends).where("until is not null")
         return rows.unionByName(materialize(self._rows_of(materialize(ended), earlier)))
 
-    def withdrawal(self, day: date) -> DataFrame:
+    def find_drop(self, day: date) -> StoredDrop:
+        """Look a drop up once, for both ``withdrawal`` and ``withdraw``."""
+        return StoredDrop(day, *self._fallbacks(day))
+
+    def withdrawal(self, drop: StoredDrop) -> DataFrame:
         """The stored lines of a drop, each with the place of the one ``withdraw`` restores."""
         key = self._key or self.dataset.fact.columns[0]
-        gone, states, _ = self._fallbacks(day)
+        gone, states = drop.rows, drop.states
         restored = states.selectExpr(key, *(f"{c} as restored_{c}" for c in csv.ARRIVAL_ORDER))
         return lookup_join(gone, restored, key, states.count()).selectExpr(
             f"'{self.dataset.name}' as dataset",
@@ -104,10 +118,10 @@ class LoadedFacts:
             *restored.columns[1:],
         )
 
-    def withdraw(self, day: date) -> None:
+    def withdraw(self, drop: StoredDrop) -> None:
         """Make the tables what they would be without a merged drop. It is safe to repeat."""
         appended = [self._quarantine, self._superseded if self._key else self.table]
-        gone, states, earlier = self._fallbacks(day)
+        day, gone, states, earlier = drop
         if self._key and not gone.isEmpty():
             rows = gone.unionByName(self._rows_of(states, earlier))
             self.table.upsert(rows, [self._key], deleted=f"drop_date = date'{day}'")
@@ -147,7 +161,7 @@ class LoadedFacts:
             return gone, gone.limit(0), gone.limit(0)
         gone = materialize(gone)
         earlier = self._earlier_versions(gone).where(F.col("drop_date") != day)
-        return gone, latest_per_key(earlier, [self._key], PROVENANCE.names), earlier
+        return gone, materialize(latest_per_key(earlier, [self._key], PROVENANCE.names)), earlier
 
     def _rows_of(self, states: DataFrame, versions: DataFrame) -> DataFrame:
         """A merged line stands for itself, and one of a full load for all such rows of its key."""

@@ -314,6 +314,18 @@ def test_a_withdrawn_drop_leaves_no_trace(spark, source, dimensions, output, tmp
     assert contents(spark, output) == contents(spark, never)
 
 
+def test_a_withdrawal_looks_its_drop_up_once(spark, both_drops, output, undisturbed):
+    incremental_daily_load(spark, both_drops, output)
+    with reads_of(spark, "superseded_shipment_deliveries") as actions:
+        lines = withdraw_bad_drop(spark, both_drops, output, date(2022, 9, 2))
+    assert sorted(lines.collect()) == [
+        ("reviews", "a.csv", 2, 5, "removed", None, None, None),
+        ("shipment_deliveries", "a.csv", 2, 1, "restored", date(2022, 9, 1), "a.csv", 2),
+    ]
+    assert incremental_daily_load(spark, both_drops, output).collect() == undisturbed[0][:1]
+    assert actions.count("write") == 1
+
+
 def test_incremental_load_refuses_the_facts_of_another_job(spark, both_drops, output):
     Warehouse(spark, output).save("fact_reviews", spark.sql("SELECT 5L product_id, 4 review"))
     with pytest.raises(Exception, match="belongs to another job"):
